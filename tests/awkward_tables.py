@@ -14,6 +14,7 @@ from yardlight.config.carriers import FEED_FIELDS, load_carriers
 from yardlight.config.clock import EXTRACT_TIME
 
 FACILITIES = ["AAA1", "BBB2", "CCC3", "DDD4", "EEE5", "aaa1", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "", None]
+SHARED_YARDS = ["AAA1/BBB2", "AAA1/AAA1", "CCC3/", "/DDD4", "EEE5/CCC3/AAA1", "X/EEE5", "/"]
 TRAILERS = [*(f"T{number}" for number in range(12)), "C", "BC", "TBD", "", None]
 VISITS = [*(f"V{number}" for number in range(70)), "", None]
 APPOINTMENTS = [*(f"A{number}" for number in range(25)), "", None]
@@ -43,9 +44,20 @@ DATE_TEXTS = {
     "CARRIER_D": ["2026-03-08 02:30:00", "2026-3-9 8:3:0", "2026-03-01 23:59:59", "2026-03-09 24:00:00", "2026-03-09"],
 }
 ETAS = {
-    "CARRIER_A": ["2026-03-09T14:30:00Z", "2026-03-08T02:30:00Z", "2026-02-30T14:30:00Z", "2026-03-09T14:30:00", "soon"],
+    "CARRIER_A": [
+        "2026-03-09T14:30:00Z",
+        "2026-03-08T02:30:00Z",
+        "2026-02-30T14:30:00Z",
+        "2026-03-09T14:30:00",
+        "soon",
+    ],
     "CARRIER_B": [1772715300, 1772937000, 0, -5, 1.5, 10**18, "soon", True],
-    "CARRIER_E": ["2026-03-09T09:30:00-05:00", "2026-03-08T02:30:00+05:30", "2026-03-09T00:10:00-00:30", "2026-03-09T09:30:00Z"],
+    "CARRIER_E": [
+        "2026-03-09T09:30:00-05:00",
+        "2026-03-08T02:30:00+05:30",
+        "2026-03-09T00:10:00-00:30",
+        "2026-03-09T09:30:00Z",
+    ],
 }
 
 # Instants on which some rule turns: the window's edges, the clock changes, New Year and the stale limit.
@@ -143,7 +155,8 @@ def _poll(dice):
 
 
 def _dashboard(dice):
-    header = dice.sample(["facility", "forecast_p50", "weeks_from_now", "push_delay", "facility", None], dice.randrange(7))
+    names = ["facility", "forecast_p50", "weeks_from_now", "push_delay", "facility", None]
+    header = dice.sample(names, dice.randrange(7))
     cells = [0, 0, 0, 0, 0.0, -0.0, "0", 1, 2.5, -1, "3.5", " 2 ", "n/a", "", None, False, "AAA1"]
     rows = [dice.choices(cells, k=dice.choice([0, 2, 6, 6, 6])) for _ in range(dice.choice([0, 3, 50]))]
     table = dice.choice([[header, *rows]] * 9 + [[], [header, None], [header, *rows, 5], [{}]])
@@ -154,10 +167,11 @@ def _shift(dice, day):
     start, new, resolved = (dice.randrange(4) for _ in range(3))
     figures = {"SOS": start, "New": new, "Resolved": resolved, "EOS": start + new - resolved + (dice.random() < 0.15)}
     days = [str(day), f"{day} 00:00:00"]
-    rows = [
-        ["W", "Cases", metric, dice.choice(days), dice.choice([value, str(value), value * 1.1, value or None, value or ""])]
-        for metric, value in figures.items()
-    ]
+
+    def written(value):
+        return dice.choice([value, str(value), value * 1.1, value or None, value or ""])
+
+    rows = [["W", "Cases", metric, dice.choice(days), written(value)] for metric, value in figures.items()]
     for _ in range(dice.randrange(5)):
         other_day = dice.choice([*days, str(day - timedelta(days=1)), "2026-3-9", "2026-02-30", None])
         value = dice.choice([3, -1.9, "1.5", " 4", "+4", "n/a", True, [1], 2**53 + 1, None])
@@ -255,6 +269,7 @@ def write_awkward_tables(warehouse, seed):
     )
     delays = [timedelta(0)] * 6 + [timedelta(days=3), timedelta(days=8), timedelta(days=8, microseconds=1)]
     newest = datetime(2026, 3, 12 + seed % 2)
+    last_update = newest + timedelta(hours=21)
     tables = {
         "yard_gate_events": [
             {**event, "received_at": (event["event_time"] or EXTRACT_TIME) + dice.choice(delays)} for event in events
@@ -262,11 +277,11 @@ def write_awkward_tables(warehouse, seed):
         "yard_snapshot_raw": dice.rows(
             600,
             appointment_id=[*APPOINTMENTS, *[None] * 8, "unknown"],
-            yard_building_codes=[*FACILITIES, "AAA1/BBB2", "AAA1/AAA1", "CCC3/", "/DDD4", "EEE5/CCC3/AAA1", "X/EEE5", "/"],
+            yard_building_codes=FACILITIES + SHARED_YARDS,
             equipment_id=TRAILERS,
             is_empty=["false", "false", "true", "TRUE", "", None],
             visit_reason=["INBOUND", "INBOUND", "Outbound", " outbound", None],
-            updated_timestamp=lambda: dice.or_null(min(dice.choice([dice.time(), newest]), newest + timedelta(hours=21))),
+            updated_timestamp=lambda: dice.or_null(min(dice.choice([dice.time(), newest]), last_update)),
             owner=["A", "AB", "Z", "", None],
             operator=["A", "", None],
             location_code=["DOOR-1", "SLIP-2", None],
@@ -308,7 +323,7 @@ def write_awkward_tables(warehouse, seed):
             40,
             shipment_id=[*LOADS[4:], *["other"] * 10],
             final_destination=["AAA1", "ZZZ9", "", None, None, None],
-            account_type=["VENDOR", None],
+            account_type=["TRANSFER", "VENDOR", None],
             unit_count=[5, None],
             active_vrid=[*(f"R{number}" for number in range(25)), "", None],
             next_vrid=[*(f"R{number}" for number in range(25)), "", None, None, None],

@@ -8,8 +8,14 @@ from yardlight.plans.carriers.consolidate import (
 from yardlight.plans.carriers.daily import carrier_daily_run
 from yardlight.plans.carriers.enrich import carrier_dwell_enrich, carrier_risk_summary, load_first_appointment
 from yardlight.plans.carriers.files import carrier_feed_file_report, carrier_feed_normalize, carrier_feed_read
-from yardlight.plans.carriers.quality import carrier_blank_history, carrier_feed_silence, carrier_unmapped_destinations
+from yardlight.plans.carriers.quality import (
+    carrier_blank_history,
+    carrier_duplicate_report,
+    carrier_feed_silence,
+    carrier_unmapped_destinations,
+)
 from yardlight.plans.carriers.routes import multi_stop_final_run
+from yardlight.plans.carriers.transfers import warehouse_transfer_lanes
 from yardlight.plans.dashboards.datasets import (
     dashboard_dataset_load,
     dashboard_highest_delays,
@@ -18,7 +24,7 @@ from yardlight.plans.dashboards.datasets import (
 from yardlight.plans.dashboards.delays import arrival_delay_attribution
 from yardlight.plans.dashboards.forecast import facility_arrival_forecast
 from yardlight.plans.dashboards.scheduling import dock_capacity_use
-from yardlight.plans.disruptions.cases import case_open_intervals
+from yardlight.plans.disruptions.cases import case_open_intervals, case_resolution_times
 from yardlight.plans.disruptions.export import disruption_shift_export, ticket_snapshot_insert
 from yardlight.plans.disruptions.shift_reports import shift_balance_gate, shift_tracker_append, tracker_trends
 from yardlight.plans.governance.gate import change_governance_gate
@@ -45,6 +51,7 @@ from yardlight.plans.review.throughput import (
     weekly_review_bridge,
 )
 from yardlight.plans.shipments.agreement import shipment_feed_agreement
+from yardlight.plans.shipments.drift import shipment_eta_drift
 from yardlight.plans.shipments.upsert import (
     shipment_payload_normalize,
     shipment_poll_report,
@@ -56,6 +63,7 @@ from yardlight.plans.yard.appointments import (
     appointment_latest_version,
     trailer_fallback_appointment,
 )
+from yardlight.plans.yard.audits import gate_event_lateness, snapshot_parallel_run, visit_sequence_audit
 from yardlight.plans.yard.facilities import facility_dimension, facility_master_audit, shared_yard_campuses
 from yardlight.plans.yard.history import processed_trailers, yard_history_append
 from yardlight.plans.yard.monitors import (
@@ -92,6 +100,8 @@ JOBS = (
     carrier_feed_silence,
     carrier_unmapped_destinations,
     multi_stop_final_run,
+    carrier_duplicate_report,
+    warehouse_transfer_lanes,
     dashboard_dataset_load,
     dashboard_highest_forecasts,
     dashboard_highest_delays,
@@ -99,6 +109,7 @@ JOBS = (
     facility_arrival_forecast,
     dock_capacity_use,
     case_open_intervals,
+    case_resolution_times,
     ticket_snapshot_insert,
     disruption_shift_export,
     shift_balance_gate,
@@ -128,6 +139,7 @@ JOBS = (
     weekly_metric_cube,
     approx_distinct_trailers,
     shipment_feed_agreement,
+    shipment_eta_drift,
     shipment_payload_normalize,
     shipment_poll_report,
     shipment_poll_upsert,
@@ -153,6 +165,9 @@ JOBS = (
     yard_snapshot_corrected,
     visit_lifecycle,
     yard_snapshot_wide,
+    gate_event_lateness,
+    visit_sequence_audit,
+    snapshot_parallel_run,
     stream_dwell_alerts,
     stream_case_backlog,
     stream_carrier_feed_ingest,

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from yardlight.operators.joins import lookup
 from yardlight.session import materialize
 
+# A breadth-first pass follows this many links before it stores what it has found.
+HOPS_PER_PASS = 6
+
 
 def _links(edges: DataFrame) -> DataFrame:
     """The two columns of ``edges`` as ``source`` and ``target``, without nulls and loops."""
@@ -45,8 +48,11 @@ def reachable_from(edges: DataFrame, starts: Sequence[str]) -> DataFrame:
     direct = links.where(F.col("source").isin(*starts)).select(F.col("target").alias("node"))
     reached = materialize(direct.distinct().withColumn("is_new", F.lit(True)))
     while not (frontier := reached.where("is_new")).isEmpty():
-        further = links.join(frontier, F.col("source") == F.col("node"), "left_semi").select("target", F.lit(True))
-        met = reached.withColumn("is_new", F.lit(False)).union(further)
+        met, wave = reached.withColumn("is_new", F.lit(False)), frontier
+        for hop in range(1, HOPS_PER_PASS + 1):
+            followed = links.join(wave.select(F.col("node").alias("source")), "source", "left_semi")
+            wave = followed.select(F.col("target").alias("node"), F.lit(hop == HOPS_PER_PASS).alias("is_new"))
+            met = met.union(wave)
         reached = materialize(met.groupBy("node").agg(F.bool_and("is_new").alias("is_new")))
     return reached.select("node")
 

@@ -1,50 +1,54 @@
 """From a log of open and close events to the periods in which each key was open.
 
 The log has the columns ``event_time``, ``event_id`` (which breaks ties) and ``is_open`` (the state that
-the event asks for). A key starts closed. Its events are ordered hour by hour, and only one row per hour
-meets the key's other hours, so no task ever holds the whole history of a hot key.
+the event asks for). A key starts closed.
+
+A window per key would put a hot key's whole history into one task. So the log is cut, in order, into slices of
+about equal size. Windows work within a slice, and only one row per slice meets the key's other slices.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yardlight.functions.times import hour_start
 from yardlight.session import materialize
 
+LOG_ORDER = ("event_time", "event_id")
+
 
-def _with_hour(events: DataFrame) -> DataFrame:
-    return events.withColumn("_hour", hour_start(F.col("event_time")))
+def _within_slice(key: str) -> WindowSpec:
+    return Window.partitionBy(key, "_slice").orderBy(*LOG_ORDER)
 
 
-def _within_hour(key: str) -> WindowSpec:
-    return Window.partitionBy(key, "_hour").orderBy("event_time", "event_id")
+def _across_slices(key: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy("_slice")
 
 
-def _across_hours(key: str) -> WindowSpec:
-    return Window.partitionBy(key).orderBy("_hour")
+def _sliced_changes(events: DataFrame, key: str) -> DataFrame:
+    # The cuts come from a sample, so the slices are stored before anything depends on them.
+    in_order = events.distinct().repartitionByRange(key, *LOG_ORDER)
+    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
+
+    ends = sliced.groupBy(key, "_slice").agg(F.max_by("is_open", F.struct(*LOG_ORDER)).alias("_ends_open"))
+    starts = ends.select(key, "_slice", F.lag("_ends_open").over(_across_slices(key)).alias("_starts_open"))
+    was_open = F.coalesce(F.lag("is_open").over(_within_slice(key)), "_starts_open", F.lit(False))
+    linked = sliced.join(starts.where("_starts_open"), [key, "_slice"], "left").withColumn("_was_open", was_open)
+    return linked.where(F.col("is_open") != F.col("_was_open")).select(*sliced.columns)
 
 
 def state_changes(events: DataFrame, key: str) -> DataFrame:
     """The events that open a closed key or close an open one. Repeated rows count once."""
-    whole_hour = _within_hour(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = _with_hour(events.distinct()).withColumns(
-        {"_was_open": F.lag("is_open").over(_within_hour(key)), "_ends_open": F.last("is_open").over(whole_hour)}
-    )
-    first_of_hour = ordered.where(F.isnull("_was_open")).withColumn(
-        "_was_open", F.lag("_ends_open", default=False).over(_across_hours(key))
-    )
-    linked = ordered.where(F.isnotnull("_was_open")).unionByName(first_of_hour)
-    return linked.where(F.col("is_open") != F.col("_was_open")).select(*events.columns)
+    return _sliced_changes(events, key).drop("_slice")
 
 
 def open_intervals(events: DataFrame, key: str) -> DataFrame:
     """One row per period: the opening event's columns, ``interval_no`` from 1 and ``closed_at``."""
-    changes = _with_hour(materialize(state_changes(events, key)))
-    hourly = changes.groupBy(key, "_hour").agg(F.count_if("is_open").alias("_openings"))
-    before_hour = F.sum("_openings").over(_across_hours(key)) - F.col("_openings")
-    numbered = changes.join(hourly.withColumn("_earlier", before_hour), [key, "_hour"]).withColumn(
-        "interval_no", (F.col("_earlier") + F.count_if("is_open").over(_within_hour(key))).cast("int")
-    )
+    changes = materialize(_sliced_changes(events, key))
+    counts = changes.groupBy(key, "_slice").agg(F.count_if("is_open").alias("_openings"))
+    earlier = F.sum("_openings").over(_across_slices(key)) - F.col("_openings")
+    offsets = counts.withColumn("_earlier", earlier).where(F.col("_earlier") > 0)
+
+    interval_no = F.coalesce("_earlier", F.lit(0)) + F.count_if("is_open").over(_within_slice(key))
+    numbered = changes.join(offsets, [key, "_slice"], "left").withColumn("interval_no", interval_no.cast("int"))
     opening_first = Window.partitionBy(key, "interval_no").orderBy(F.desc("is_open"))
     paired = numbered.withColumn("closed_at", F.lead("event_time").over(opening_first))
     return paired.where("is_open").select(*events.columns, "interval_no", "closed_at")

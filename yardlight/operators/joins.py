@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-REPEAT_BLOCK = 10_000
+# How many equal rows a row stands for, and the most that it may stand for when rows are dealt out to tasks.
+COPIES = "copies"
+COPY_BLOCK = 1000
 
 
 def lookup(
@@ -37,22 +39,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Every row ``times`` over (at least 1), produced in blocks so that no large array is built."""
-    blocks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(REPEAT_BLOCK))))
-    in_block = F.least(times - F.col("_done"), F.lit(REPEAT_BLOCK)).cast("int")
-    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_block))).drop("_done", "_copy")
-
-
 def attach_all(rows: DataFrame, matches: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
-    """A left join that keeps every match, repeats included, when the matches have a hot key too.
+    """A left join that keeps every match when the matches have a hot key too. Finish with :func:`spell_out`.
 
-    Spark cannot split the right side of a left join. Equal matches therefore travel as one row with a
-    count and are spelled out again after the join.
+    Spark cannot split the right side of a left join. Equal matches therefore travel as one row, through this
+    join and any later ones, with their number in ``copies``.
     """
-    counted = matches.groupBy(*matches.columns).agg(F.count("*").alias("_copies"))
+    counted = matches.groupBy(*matches.columns).agg(F.count("*").alias("_matches"))
+    so_far = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
     joined = lookup(rows, counted, keys, where=where)
-    return repeat_rows(joined, F.coalesce("_copies", F.lit(1))).drop("_copies")
+    return joined.withColumn(COPIES, so_far * F.coalesce("_matches", F.lit(1))).drop("_matches")
+
+
+def spell_out(rows: DataFrame, day: str) -> DataFrame:
+    """Every row as often as its ``copies`` say, arranged for a table that is divided by the column ``day``.
+
+    Rows are shuffled while they are still compact. A small day ends up in one task; a large day, or a row with
+    very many copies, is spread over many.
+    """
+    copies, done = F.col(COPIES), F.col("_done")
+    blocks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPY_BLOCK))))
+    in_block = F.array_repeat(F.lit(0), F.least(copies - done, F.lit(COPY_BLOCK)).cast("int"))
+    spread = blocks.hint("rebalance", day, "_done")
+    return spread.withColumn("_copy", F.explode(in_block)).drop(COPIES, "_done", "_copy")
 
 
 def attach_next(rows: DataFrame, schedule: DataFrame, keys: Sequence[str], since: str, day: str) -> DataFrame:

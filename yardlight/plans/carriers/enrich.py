@@ -10,7 +10,7 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import switch
 from yardlight.functions.freight import AT_DESTINATION, risk_tier
 from yardlight.functions.times import hour_boundaries, moment
-from yardlight.operators.joins import attach_all, attach_next, lookup
+from yardlight.operators.joins import attach_all, attach_next, lookup, spell_out
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.appointments import active_appointments
 from yardlight.session import output_folder
@@ -70,7 +70,7 @@ def enrich_loads(
             "trailer_id", "scheduled_date", _hours_on_site(as_of).alias("hours_on_site")
         )
         matched = attach_all(located, booked, ["trailer_id"], F.col("scheduled_date") >= F.col("pickup_date"))
-    return matched.select(
+    return spell_out(matched, "load_date").select(
         "load_id",
         "carrier_code",
         "trailer_id",
@@ -87,7 +87,7 @@ def enrich_loads(
 
 def enriched_table(spark: SparkSession, folder: str) -> Table:
     """The table of enriched loads, divided by load date."""
-    return Table(spark, f"{folder}/carrier_enriched", partition_by="load_date")
+    return Table(spark, f"{folder}/carrier_enriched", partition_by="load_date", rebalance=False)
 
 
 def refresh_window(
@@ -114,7 +114,8 @@ def worst_case_loads(loads: DataFrame, summaries: DataFrame, appointments: DataF
     best of each is found first.
     """
     planned = summaries.groupBy(F.col("shipment_id").alias("load_id")).agg(
-        F.min("final_destination").alias("planned"), F.bool_and(F.isnotnull("final_destination")).alias("always_planned")
+        F.min("final_destination").alias("planned"),
+        F.bool_and(F.isnotnull("final_destination")).alias("always_planned"),
     )
     from_this_day_on = Window.partitionBy("trailer_id").orderBy(F.desc("scheduled_date"))
     longest = (
@@ -126,7 +127,10 @@ def worst_case_loads(loads: DataFrame, summaries: DataFrame, appointments: DataF
     matched = attach_next(lookup(loads, planned, ["load_id"]), longest, ["trailer_id"], "pickup_date", "scheduled_date")
     reported = F.when(~F.col("always_planned").eqNullSafe(True), F.coalesce("raw_destination", "next_facility"))
     candidates = matched.select(
-        "carrier_code", "load_id", F.least("planned", reported).alias("destination_facility"), _dwell().alias("dwell_hours")
+        "carrier_code",
+        "load_id",
+        F.least("planned", reported).alias("destination_facility"),
+        _dwell().alias("dwell_hours"),
     )
     order = [F.desc_nulls_last("dwell_hours"), *ascending("destination_facility")]
     return first_per_key(candidates, ["carrier_code", "load_id"], order)
@@ -166,8 +170,9 @@ def carrier_dwell_enrich(
 
 def load_first_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every load to its trailer's first active appointment after pickup, instead of to all later ones."""
-    loads = read_table(spark, data_dir, "carrier_dwell_raw").select("carrier_code", "load_id", "trailer_id", "pickup_date")
-    return with_first_appointment(loads.distinct(), read_table(spark, data_dir, "inbound_appointments"))
+    reports = read_table(spark, data_dir, "carrier_dwell_raw")
+    loads = reports.select("carrier_code", "load_id", "trailer_id", "pickup_date").distinct()
+    return with_first_appointment(loads, read_table(spark, data_dir, "inbound_appointments"))
 
 
 def carrier_risk_summary(

@@ -36,15 +36,11 @@ def report_files(files: DataFrame, carriers: Carriers) -> DataFrame:
         (F.isnull("missing_columns"), "no_header"),
     ]
     usable = F.col("outcome") == "ok"
+    details = ("accepted_rows", "rejected_rows", "missing_columns")
     return (
         counted.join(first_deliveries(files).select("file_id", "file_name"), "file_id", "left")
         .withColumn("outcome", first_match(outcomes, "ok"))
-        .select(
-            "file_id",
-            "sender",
-            "outcome",
-            *(F.when(usable, F.col(name)).alias(name) for name in ("accepted_rows", "rejected_rows", "missing_columns")),
-        )
+        .select("file_id", "sender", "outcome", *(F.when(usable, F.col(name)).alias(name) for name in details))
     )
 
 

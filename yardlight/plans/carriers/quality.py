@@ -11,7 +11,8 @@ from yardlight.functions.branching import switch
 from yardlight.functions.freight import IN_TRANSIT
 from yardlight.functions.text import blank_to_null
 from yardlight.operators.joins import lookup
-from yardlight.plans.carriers.consolidate import feed_carriers
+from yardlight.plans.carriers.consolidate import CARRIER_DAY, IDENTITY, feed_carriers
+from yardlight.sources.feeds import LOAD_COLUMNS
 from yardlight.sources.warehouse import read_table
 
 TOLERATED_SILENT_DAYS = 2
@@ -91,6 +92,18 @@ def unmapped_codes(loads: DataFrame, nodes: DataFrame, hourly: DataFrame) -> Dat
     )
 
 
+def duplicate_reports(loads: DataFrame) -> DataFrame:
+    """Per carrier and day, the rows that merely repeat another and the loads that are described in several ways."""
+    variants = loads.groupBy(*LOAD_COLUMNS).count()
+    identities = variants.groupBy(*IDENTITY).agg(F.sum("count").alias("reports"), F.count("*").alias("variants"))
+    return identities.groupBy(*CARRIER_DAY).agg(
+        F.sum("reports").alias("total_rows"),
+        F.count("*").alias("loads"),
+        F.sum(F.col("reports") - F.col("variants")).alias("copied_rows"),
+        F.count_if(F.col("variants") > 1).alias("conflicting_loads"),
+    )
+
+
 def carrier_blank_history(spark: SparkSession, data_dir: str, *, config: str | None = None) -> DataFrame:
     """Track blank destinations per carrier and day against the thresholds, expected ones apart from the rest."""
     loads, summaries = read_table(spark, data_dir, "carrier_dwell_raw"), read_table(spark, data_dir, "load_summary")
@@ -108,3 +121,8 @@ def carrier_unmapped_destinations(spark: SparkSession, data_dir: str) -> DataFra
     """List the codes that carriers report but no facility master knows, to judge if a mapping would pay."""
     tables = ("carrier_dwell_raw", "facility_nodes", "appointments_hourly")
     return unmapped_codes(*(read_table(spark, data_dir, name) for name in tables))
+
+
+def carrier_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which carriers report a load more than once a day, and whether those reports contradict each other."""
+    return duplicate_reports(read_table(spark, data_dir, "carrier_dwell_raw"))

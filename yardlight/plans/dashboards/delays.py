@@ -32,8 +32,8 @@ def pair_delays(versions: DataFrame) -> DataFrame:
 
 def _with_fitted_effects(pairs: DataFrame) -> DataFrame:
     """Add a least-squares coefficient per factor; each is determined only up to a constant."""
-    indexes, indicators = ([f"{factor}_{kind}" for factor in FACTORS] for kind in ("index", "indicators"))
-    indexer = StringIndexer(inputCols=[f"{factor}_code" for factor in FACTORS], outputCols=indexes, handleInvalid="keep")
+    codes, indexes, indicators = ([f"{factor}_{kind}" for factor in FACTORS] for kind in ("code", "index", "flags"))
+    indexer = StringIndexer(inputCols=codes, outputCols=indexes, handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=indexes, outputCols=indicators)
     assembler = VectorAssembler(inputCols=indicators, outputCol="features")
     regression = LinearRegression(labelCol="mean_delay_hours", weightCol="observations", **SOLVER)

@@ -59,9 +59,8 @@ def forecast_arrivals(events: DataFrame, first: date, origin: date, known_weeks:
     )
     # The median of a Poisson count lies close to its mean plus a third, rounded down.
     median = F.floor(F.col("weighted") * F.col("per_unit") + 1 / 3).cast("double")
-    return horizon.select(
-        "facility_code", "weeks_from_now", median.alias("forecast_p50"), F.get("actuals", "weeks_from_now").alias("actual")
-    )
+    actual = F.get("actuals", "weeks_from_now")
+    return horizon.select("facility_code", "weeks_from_now", median.alias("forecast_p50"), actual.alias("actual"))
 
 
 def facility_arrival_forecast(

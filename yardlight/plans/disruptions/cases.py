@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardlight.functions.times import day_start, each_date, on_dates
+from yardlight.functions.times import day_start, each_date, hours_between, on_dates, week_start
 from yardlight.operators.balances import Shifts, period_balances, span_movements
 from yardlight.operators.intervals import open_intervals, state_changes
 from yardlight.plans.disruptions.balance import CASES_SECTION, FIGURES
@@ -36,6 +36,18 @@ def case_intervals(events: DataFrame) -> DataFrame:
     )
 
 
+def resolution_times(intervals: DataFrame) -> DataFrame:
+    """Per queue and week of opening, the periods that began, how many were reopenings, and how long they lasted."""
+    hours = hours_between(F.col("opened_at"), F.col("resolved_at"))
+    return intervals.groupBy("queue_name", week_start(F.col("opened_at")).alias("week_start")).agg(
+        F.count("*").alias("opened"),
+        F.count_if(F.col("interval_no") > 1).alias("reopened"),
+        F.count_if(F.isnull("resolved_at")).alias("still_open"),
+        F.avg(hours).alias("avg_hours_to_resolve"),
+        F.max(hours).alias("max_hours_to_resolve"),
+    )
+
+
 def shift_figures(events: DataFrame, shifts: Shifts) -> DataFrame:
     """Tracker rows with the cases open at the start and end of each shift, and opened and resolved in it."""
     log = state_events(events).where(on_dates(F.col("event_time"), None, shifts.last))
@@ -46,8 +58,8 @@ def shift_figures(events: DataFrame, shifts: Shifts) -> DataFrame:
     nothing = literal_rows(
         events.sparkSession, [(CASES_SECTION, shifts.first, 0)], "section string, time timestamp_ntz, change int"
     )
-    balances = period_balances(nothing.union(movements), ["section"], shifts)
-    return balances.toDF("section", "report_date", *FIGURES).unpivot(["report_date", "section"], None, "metric", "value")
+    balances = period_balances(nothing.union(movements), ["section"], shifts).toDF("section", "report_date", *FIGURES)
+    return balances.unpivot(["report_date", "section"], None, "metric", "value")
 
 
 def queue_days(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -83,3 +95,8 @@ def queue_counts(events: DataFrame, first: date, last: date, run_time: timedelta
 def case_open_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the case log into the periods in which each case was open, so that counts can honour reopens."""
     return case_intervals(read_table(spark, data_dir, "case_events"))
+
+
+def case_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per queue and week how quickly cases are resolved and how often they come back."""
+    return resolution_times(case_intervals(read_table(spark, data_dir, "case_events")))

@@ -79,7 +79,8 @@ def tracker_rows(entries: DataFrame) -> DataFrame:
 def trends(tracker: DataFrame) -> DataFrame:
     """Each figure's daily total, with its change from exactly one day and one week before."""
     series = ["sender", "section", "metric"]
-    totals = tracker.where(F.isnotnull("report_date")).groupBy(*series, "report_date").agg(F.sum("value").alias("total"))
+    dated = tracker.where(F.isnotnull("report_date"))
+    totals = dated.groupBy(*series, "report_date").agg(F.sum("value").alias("total"))
     changes = {span: F.col("total") - F.col(span) for span in TREND_DAYS}
     return with_earlier_values(totals, series, "report_date", "total", TREND_DAYS).select(
         *totals.columns,
@@ -89,7 +90,7 @@ def trends(tracker: DataFrame) -> DataFrame:
 
 
 def shift_balance_gate(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
-    """Check that in every submitted shift report the cases at the start, plus new, minus resolved, are those at the end."""
+    """Check every submitted shift report: cases at the start, plus new, minus resolved, must be those at the end."""
     reports = check_reports(read_channel(spark, data_dir, "shift", landing))
     return reports.select("file_id", *FIGURES.values(), "outcome")
 

@@ -129,17 +129,20 @@ def _is_blocked(verdicts: DataFrame) -> bool:
 def gate_change(spark: SparkSession, data_dir: str, change: Change, as_of: datetime) -> DataFrame:
     """The verdict before the run and, unless that blocks the change, the one after it."""
     watched = {table.name: table for table in load_registry()}
-    health = check_tables(spark, data_dir, [watched.get(name, WatchedTable(name)) for name in change.reads], as_of.date())
+    sources = [watched.get(name, WatchedTable(name)) for name in change.reads]
+    health = check_tables(spark, data_dir, sources, as_of.date())
     affected = reachable_from(read_lineage(spark, data_dir), change.affects).count()
+
+    def verdict(phase: str, scores: DataFrame) -> DataFrame:
+        return materialize(with_verdict(scores, change, phase, affected))
+
     try:
         current, proposed = _queries(spark, data_dir, change, as_of)
     except AnalysisException as error:
         invalid = {**dict.fromkeys(SCORES, F.lit(0.0)), "findings": _notes(str(error).strip().splitlines()[0])}
-        return with_verdict(score_before(health, invalid), change, "before", affected)
-    before = materialize(with_verdict(score_before(health, score_plan(change, current, proposed)), change, "before", affected))
-    if _is_blocked(before):
-        return before
-    return before.union(materialize(with_verdict(score_after(change, current, proposed), change, "after", affected)))
+        return verdict("before", score_before(health, invalid))
+    before = verdict("before", score_before(health, score_plan(change, current, proposed)))
+    return before if _is_blocked(before) else before.union(verdict("after", score_after(change, current, proposed)))
 
 
 def change_governance_gate(

@@ -23,8 +23,8 @@ def table_health(rows: DataFrame, table: WatchedTable, today: date) -> DataFrame
     findings = [(F.col("row_count") == 0, "empty")]
     if table.freshness:
         findings.append((~fresh.eqNullSafe(True), "stale"))
-    measured = rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"), latest.alias("latest_date"))
-    return measured.withColumn("status", first_match(findings, "ok"))
+    measured = rows.agg(F.count("*").alias("row_count"), latest.alias("latest_date"))
+    return measured.select(F.lit(table.name).alias("table_name"), "*", first_match(findings, "ok").alias("status"))
 
 
 def check_tables(spark: SparkSession, data_dir: str, registry: Sequence[WatchedTable], today: date) -> DataFrame:

@@ -22,7 +22,10 @@ HAZARDS = (
     ),
     Hazard("casts to a decimal type without a precision", (r"(::|\bas\s)\s*(numeric|decimal)\b(?!\s*\()",)),
     Hazard("averages dwell without flooring it at zero", (r"\bavg\s*\((?!\s*greatest\b)[^)]*dwell",)),
-    Hazard("joins on a route's final run instead of the active one", (r"\b(on|using)\b((?!\b(where|select)\b).)*\bfinal_vrid\b",)),
+    Hazard(
+        "joins on a route's final run instead of the active one",
+        (r"\b(on|using)\b((?!\b(where|select)\b).)*\bfinal_vrid\b",),
+    ),
     Hazard(
         "uses check-ins without a lower bound on their time",
         (r"\byard_gate_events\b", r"'CHECK_IN'"),

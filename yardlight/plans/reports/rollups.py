@@ -136,7 +136,8 @@ def top_shares(sums: DataFrame, section: Ranked, report: Report) -> DataFrame:
     """The leading nodes of every period with their share of the section's denominator."""
     leaders = leading_nodes(sums, section, report).join(period_totals(sums, report), period_key(report))
     share = share_of(F.col("value"), section.denominator, report) if section.denominator else F.lit(None).cast("double")
-    return leaders.select(*period_key(report), "position", "node", F.col("value").alias(section.metric), share.alias("share"))
+    value = F.col("value").alias(section.metric)
+    return leaders.select(*period_key(report), "position", "node", value, share.alias("share"))
 
 
 def metric_rollup_pivot(

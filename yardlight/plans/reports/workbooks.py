@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlight.functions.text import cell_address
-from yardlight.operators.comparison import CHANGE_TYPES, TOLERANCE, change_type, presence
+from yardlight.operators.comparison import CHANGE_TYPES, TOLERANCE, change_type
 from yardlight.operators.joins import lookup
 from yardlight.session import output_folder
 from yardlight.sinks.table import Table
@@ -17,23 +17,25 @@ WHOLE_SHEET = "SHEET"
 
 def diff_workbooks(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per changed cell of the sheets that both editions have, and one per sheet that only one has."""
-    old, new = (cells.where(F.col("edition") == edition) for edition in ("old", "new"))
+    edition = F.col("edition")
 
-    def filled(edition: DataFrame, side: str) -> DataFrame:
-        values = edition.where(F.isnotnull("cell_text")).select(*CELL, "cell_text", "cell_number")
+    def filled(side: str) -> DataFrame:
+        values = cells.where((edition == side) & F.isnotnull("cell_text")).select(*CELL, "cell_text", "cell_number")
         return values.toDF(*CELL, f"{side}_value", f"{side}_number")
 
     kind = change_type(F.col("old_value"), F.col("new_value"), F.col("old_number"), F.col("new_number"), tolerance)
-    changed = filled(old, "old").join(filled(new, "new"), CELL, "full").withColumn("change_type", kind)
-    one_sided = presence(old.select(*SHEET), new.select(*SHEET)).where(F.col("in_left") != F.col("in_right"))
+    paired = filled("old").join(filled("new"), CELL, "full")
+    changed = paired.withColumn("change_type", kind).where(F.isnotnull("change_type"))
+    sheets = cells.groupBy(*SHEET).agg(*(F.bool_or(edition == side).alias(f"in_{side}") for side in ("old", "new")))
+    one_sided = sheets.where(F.col("in_old") != F.col("in_new"))
 
-    cell_changes = lookup(changed.where(F.isnotnull("change_type")), one_sided, SHEET, "left_anti").select(
+    cell_changes = lookup(changed, one_sided, SHEET, "left_anti", nulls_match=True).select(
         *SHEET, cell_address(F.col("row_no"), F.col("col_no")).alias("cell"), "change_type", "old_value", "new_value"
     )
     sheet_changes = one_sided.select(
         *SHEET,
         F.lit(WHOLE_SHEET).alias("cell"),
-        F.when(F.col("in_right"), "added").otherwise("removed").alias("change_type"),
+        F.when(F.col("in_new"), "added").otherwise("removed").alias("change_type"),
     )
     return cell_changes.unionByName(sheet_changes, allowMissingColumns=True)
 

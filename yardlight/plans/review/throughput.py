@@ -97,7 +97,8 @@ def weekly_review_bridge(
     weeks = Weeks.spanning(first_date, as_of.date())
     balances = yard_balances(facility_stays(read_table(spark, data_dir, "yard_gate_events")), weeks, as_of)
     bridge = Table(spark, f"{output_folder(spark, output)}/weekly_bridge", partition_by="week_start")
-    bridge.replace_dates(balances.withColumnRenamed("period", "week_start"), lambda day: weeks.first <= day <= weeks.last)
+    rows = balances.withColumnRenamed("period", "week_start")
+    bridge.replace_dates(rows, lambda day: weeks.first <= day <= weeks.last)
     return bridge.read()
 
 

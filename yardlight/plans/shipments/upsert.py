@@ -18,11 +18,12 @@ from yardlight.sources.polls import parse_polls, poll_normalizers, shipment_reco
 log = logging.getLogger(__name__)
 
 SHIPMENT_COLUMNS = ("shipment_id", "carrier", "origin", "destination", "status", "eta", "updated_at")
+RECORD_ORDER = ("polled_at", "file_id", "position")
 
 
 def as_shipments(records: DataFrame) -> DataFrame:
     """Every record as a shipment of its own, with its place in the order of all records."""
-    place = F.struct("polled_at", "file_id", "position")
+    place = F.struct(*RECORD_ORDER)
     return records.withColumn("updated_at", F.col("polled_at")).select(
         *SHIPMENT_COLUMNS, place.alias("first_record"), place.alias("last_record")
     )

@@ -11,7 +11,7 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import nulls_last
 from yardlight.functions.freight import YARD_ZONE, dwell_hours
 from yardlight.functions.times import day_start, latest_first, moment, on_dates, wall_time
-from yardlight.operators.joins import lookup
+from yardlight.operators.joins import lookup, spell_out
 from yardlight.plans.yard.facilities import reconcile_facilities
 from yardlight.plans.yard.positions import positions_by_mark
 from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, YardSources, assemble, with_appointments
@@ -37,13 +37,14 @@ def closing_snapshots(
         "close_date", F.least("snapshot_date", F.lit(as_of.date()))
     )
     last_second = day_start(F.col("close_date")) + F.lit(timedelta(days=1, seconds=-1))
-    return assemble(
+    counted = assemble(
         positions,
         closing_lifecycles(sources.events, as_of, first, last),
         reconcile_facilities(sources.nodes, sources.hourly),
         F.least(last_second, moment(as_of)),
         visit_key=["equipment_visit_id", "close_date"],
-    ).select(*SNAPSHOT_COLUMNS)
+    )
+    return spell_out(counted, "snapshot_date").select(*SNAPSHOT_COLUMNS)
 
 
 def append_history(history: Table, sources: YardSources, dates: Sequence[date], as_of: datetime) -> None:
@@ -111,7 +112,8 @@ def yard_history_append(
     catch-up is saved every ``dates_per_write`` dates, so a stopped run goes on from there.
     """
     sources = YardSources.read(spark, data_dir)
-    history = Table(spark, f"{output_folder(spark, output)}/yard_history", partition_by="snapshot_date")
+    path = f"{output_folder(spark, output)}/yard_history"
+    history = Table(spark, path, partition_by="snapshot_date", rebalance=False)
     if first_date or last_date:
         first, last = first_date or last_date, last_date or first_date
         dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

@@ -71,9 +71,8 @@ def match_coverage(positions: DataFrame, versions: DataFrame) -> DataFrame:
     """How many positions find their appointment by its id, through their trailer, or not at all."""
     known = versions.select("appointment_id", F.lit(True).alias("by_id")).distinct()
     booked = active_appointments(current_appointments(versions)).select("trailer_id", F.lit(True).alias("by_trailer"))
-    matched = lookup(
-        lookup(positions, known, ["appointment_id"]), booked.distinct(), ["trailer_id"], where=F.isnull("appointment_id")
-    )
+    named = lookup(positions, known, ["appointment_id"])
+    matched = lookup(named, booked.distinct(), ["trailer_id"], where=F.isnull("appointment_id"))
     counts = matched.agg(
         F.count("*").alias("positions"),
         F.count("by_id").alias("primary"),

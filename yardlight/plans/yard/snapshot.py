@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.errors import CheckFailed
+from yardlight.functions.branching import first_match
 from yardlight.functions.freight import dwell_hours, inbound_flag, yard_codes
 from yardlight.functions.times import moment
 from yardlight.operators.comparison import repeated_keys
-from yardlight.operators.joins import attach_all, lookup
+from yardlight.operators.joins import COPIES, attach_all, lookup, spell_out
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.appointments import current_appointments, fallback_appointments
 from yardlight.plans.yard.facilities import reconcile_facilities
@@ -72,31 +73,33 @@ class YardSources:
 def with_appointments(positions: DataFrame, versions: DataFrame, *, corrected: bool = False) -> DataFrame:
     """Give positions the carrier, status and units of their appointment, and the inbound flag.
 
-    By default every tied version of the named appointment gives a row, the trailer's fallback applies only
-    where no appointment is named, and a fallback never makes a trailer inbound. ``corrected`` takes one
-    version, falls back whenever the named appointment is not found, and lets the fallback count.
+    By default every tied version of the named appointment counts (equal ones as ``copies`` of one row), the
+    trailer's fallback applies only where no appointment is named, and a fallback never makes a trailer inbound.
+    ``corrected`` takes one version, falls back whenever the named appointment is not found, and lets the
+    fallback count.
     """
     current = current_appointments(versions)
     booking = F.struct(*BOOKING_COLUMNS)
     named = current.select("appointment_id", *BOOKING_COLUMNS, F.lit(True).alias("found"))
     if corrected:
         one_each = first_per_key(named, ["appointment_id"], ascending(*BOOKING_COLUMNS))
-        matched, missed = lookup(positions, one_each, ["appointment_id"]), F.isnull("found")
+        matched = lookup(positions, one_each, ["appointment_id"]).withColumn(COPIES, F.lit(1))
     else:
-        matched, missed = attach_all(positions, named, ["appointment_id"]), F.isnull("appointment_id")
+        matched = attach_all(positions, named, ["appointment_id"])
     fallbacks = fallback_appointments(current).select(
         "trailer_id", F.col("appointment_id").alias("fallback_id"), booking.alias("fallback")
     )
+    missed = F.isnull("found" if corrected else "appointment_id")
     status = F.coalesce("status", "fallback.status")
+    inbound = inbound_flag(status if corrected else F.col("status"), F.col("visit_reason"), F.col("is_empty"))
     return lookup(matched, fallbacks, ["trailer_id"], where=missed).select(
         *positions.columns,
+        COPIES,
         F.coalesce("carrier_code", "fallback.carrier_code").alias("carrier_code"),
         status.alias("appointment_status"),
         F.coalesce("unit_count", "fallback.unit_count").alias("unit_count"),
-        inbound_flag(status if corrected else F.col("status"), F.col("visit_reason"), F.col("is_empty")).alias(
-            "inbound_check"
-        ),
-        F.when(F.col("found"), "primary").when(F.isnotnull("fallback"), "fallback").otherwise("none").alias("match_type"),
+        inbound.alias("inbound_check"),
+        first_match([(F.col("found"), "primary"), (F.isnotnull("fallback"), "fallback")], "none").alias("match_type"),
         F.when(F.col("found"), F.col("appointment_id")).otherwise(F.col("fallback_id")).alias("matched_appointment_id"),
     )
 
@@ -122,12 +125,13 @@ def assemble(
 
 def live_details(sources: YardSources, as_of: datetime) -> DataFrame:
     """The rows of :func:`live_snapshot` with the working columns that went into them."""
-    return assemble(
+    counted = assemble(
         with_appointments(positions_by_mark(newest_day(sources.updates)), sources.appointments),
         recent_lifecycles(sources.events, as_of),
         reconcile_facilities(sources.nodes, sources.hourly),
         moment(as_of),
     )
+    return spell_out(counted, "snapshot_date")
 
 
 def live_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:

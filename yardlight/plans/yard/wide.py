@@ -149,7 +149,8 @@ def capacity_facts(hourly: DataFrame, versions: DataFrame, as_of: datetime) -> D
     bookings = standing_bookings(current_appointments(versions)).select(
         "facility_code", "scheduled_datetime", "appointment_id"
     )
-    slots = hourly.select("facility_code", "slot_hour", F.nvl("dock_slots", F.lit(0)).alias("slots"), F.lit(0).alias("booked"))
+    released = F.coalesce("dock_slots", F.lit(0))
+    slots = hourly.select("facility_code", "slot_hour", released.alias("slots"), F.lit(0).alias("booked"))
     both = slots.union(bookings.distinct().select("facility_code", "scheduled_datetime", F.lit(0), F.lit(1)))
     columns = []
     for name, span in spans.items():
@@ -180,7 +181,7 @@ def load_facts(summaries: DataFrame) -> DataFrame:
         F.sum("units").alias("planned_units"),
         F.avg("units").alias("planned_units_per_load"),
         F.count_if("multi_stop").alias("planned_multi_stop_loads"),
-        *(F.count_if(F.col("account") == account).alias(f"planned_{account.lower()}_loads") for account in ACCOUNT_TYPES),
+        *(F.count_if(F.col("account") == kind).alias(f"planned_{kind.lower()}_loads") for kind in ACCOUNT_TYPES),
     )
 
 

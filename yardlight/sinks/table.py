@@ -7,7 +7,8 @@ table::
     <table>/data/write=<id>/[<column>=<value>/]part-*.parquet
     <table>/versions/000000000007.json
 
-Published files are never changed or removed, so readers of an older version are not disturbed.
+Published files are never changed or removed, so readers of an older version are not disturbed;
+:meth:`Table.superseded` tells a retention policy what may go. A table has one writer at a time.
 """
 
 import json
@@ -27,18 +28,20 @@ from yardlight.sources.literals import no_rows, schema_text
 class Table:
     """A stored table, seen at the version it had when it was opened plus this object's own writes.
 
-    ``partition_by`` names a date column by which new rows are divided into folders.
+    ``partition_by`` names a date column by which new rows are divided into folders. They are shuffled for this
+    unless ``rebalance`` is off because they come arranged by date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, *, rebalance: bool = True):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.rebalance = rebalance
         self._root = Folder(spark, path)
         latest = self._root.last_name("versions/*.json")
         self._state = {"version": 0, "schema": None, "folders": [], "notes": {}}
         if latest:
-            self._state = json.loads(self._root.read_text(f"versions/{latest}"))
+            self._state = self._version(latest)
 
     @property
     def exists(self) -> bool:
@@ -55,6 +58,11 @@ class Table:
         """What jobs recorded together with their writes, such as the last stream batch."""
         return self._state["notes"]
 
+    def superseded(self, keep_versions: int) -> list[str]:
+        """The folders under ``data`` that were published once, but are part of none of the last versions."""
+        versions = [self._version(name)["folders"] for name in self._root.names("versions/*.json")]
+        return sorted(set().union(*versions).difference(*versions[-max(keep_versions, 1) :]))
+
     def read(self) -> DataFrame:
         """The table's rows."""
         if not self.exists:
@@ -112,13 +120,17 @@ class Table:
         with self.staged(rows, keep, **notes) as written:
             return written
 
+    def _version(self, name: str) -> dict[str, Any]:
+        return json.loads(self._root.read_text(f"versions/{name}"))
+
     def _write(self, rows: DataFrame, staging: str) -> list[str]:
         target = f"{self.path}/data/{staging}"
         if not self.partition_by:
             rows.write.parquet(target)
             return [staging]
         # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+        arranged = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+        arranged.write.partitionBy(self.partition_by).parquet(target)
         return [f"{staging}/{name}" for name in self._root.names(f"data/{staging}/{self.partition_by}=*")]
 
     def _read(self, folders: Sequence[str], schema: str) -> DataFrame:

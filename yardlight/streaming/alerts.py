@@ -24,8 +24,9 @@ def tiers_reached(log: DataFrame, since: datetime, clock: datetime) -> DataFrame
     event_time, checkin_time = F.col("event_time"), F.col("checkin_time")
     horizon = moment(since) - F.lit(LONGEST_TIER)
     checkins = log.where(is_type(CHECK_IN)).groupBy("equipment_visit_id").agg(F.min(event_time).alias("checkin_time"))
+    recent = log.where(event_time >= horizon)
     visits = (
-        lookup(log.where(event_time >= horizon), checkins.where(checkin_time >= horizon), ["equipment_visit_id"], "inner")
+        lookup(recent, checkins.where(checkin_time >= horizon), ["equipment_visit_id"], "inner")
         .groupBy("equipment_visit_id", "checkin_time")
         .agg(F.min(F.when(is_type(*EXITS) & (event_time >= checkin_time), event_time)).alias("exit_time"))
     )
@@ -71,7 +72,8 @@ class DwellAlerts:
 def raise_dwell_alerts(events: DataFrame, folder: str, as_of: datetime) -> DataFrame:
     """Follow a stream of gate events, let the clock run on to ``as_of``, and return all alerts."""
     state = DwellAlerts(events.sparkSession, folder)
-    accepted = passages(events).where(came_in_time()).select("equipment_visit_id", "event_type", "event_time", "received_at")
+    in_time = passages(events).where(came_in_time())
+    accepted = in_time.select("equipment_visit_id", "event_type", "event_time", "received_at")
     drain(accepted, f"{folder}/progress/dwell_alerts", lambda batch, batch_id: state.record(batch, batch_id, as_of))
     if state.clock != as_of:
         state.advance(as_of)

@@ -83,4 +83,5 @@ def stream_poll_heartbeat(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``poll_alarms``: the stretches of hours in which no poll of a carrier arrived, failed or not."""
-    return watch_heartbeats(stream_channel(spark, data_dir, "api", files_per_batch), output_folder(spark, output), as_of)
+    files = stream_channel(spark, data_dir, "api", files_per_batch)
+    return watch_heartbeats(files, output_folder(spark, output), as_of)

@@ -11,7 +11,9 @@ from yardlight.sources.literals import no_rows, schema_text
 BEFORE_FIRST_BATCH = -1
 
 
-def drain(stream: DataFrame, progress: str, apply_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def drain(
+    stream: DataFrame, progress: str, apply_batch: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Hand all input that is new since the checkpoint ``progress`` to ``apply_batch``, and wait for it.
 
     A batch that was under way when a run stopped comes again with the same id and rows. A stream that has

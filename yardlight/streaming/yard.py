@@ -58,7 +58,8 @@ def stream_visit_state(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``visits`` current from the gate events; those over eight days late go to ``late_gate_events``."""
-    return track_visits(stream_table(spark, data_dir, "yard_gate_events", files_per_batch), output_folder(spark, output))
+    events = stream_table(spark, data_dir, "yard_gate_events", files_per_batch)
+    return track_visits(events, output_folder(spark, output))
 
 
 def stream_yard_positions(
