@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from yardlight.definitions import definition
 from yardlight.sinks.table import Table
 from yardlight.sources.schemas import SCHEMAS
 
@@ -169,3 +170,14 @@ def gate_event(visit, event_type, event_time, **fields):
         "received_at": at(str(event_time)),
         **fields,
     }
+
+
+def defined(data_dir, job):
+    """The rows that a job's SQL definition gives on a data folder."""
+    return connect(data_dir).sql(definition(job.__name__)).fetchall()
+
+
+def only_row(result):
+    """The single row of a DataFrame as a dict."""
+    (row,) = result.toArrow().to_pylist()
+    return row

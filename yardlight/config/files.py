@@ -23,7 +23,10 @@ def _parse(name: str, text: str) -> dict[str, Any]:
         return tomllib.loads(text)
     if yaml is None:
         raise ConfigError(f"{name}: reading YAML needs PyYAML")
-    return yaml.safe_load(text)
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error
 
 
 @contextmanager

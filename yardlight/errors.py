@@ -1,4 +1,9 @@
-"""Errors that stop a job on purpose."""
+"""Errors that stop a job on purpose, and those that a user's SQL can cause."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+QUERY_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class JobError(Exception):
@@ -13,5 +18,15 @@ class CheckFailed(JobError):
     """Data failed a gate, so the table behind the gate was left as it was."""
 
 
+class MissingTable(JobError):
+    """A job needs a stored table that no run has published yet."""
+
+
 class WriteConflict(JobError):
     """Another run changed a table after this one opened it. Running again is safe."""
+
+
+def error_text(error: Exception) -> str:
+    """What went wrong in one of the ``QUERY_ERRORS``, without the JVM's stack trace."""
+    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    return (text or type(error).__name__).strip()

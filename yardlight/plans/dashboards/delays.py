@@ -32,17 +32,19 @@ def pair_delays(versions: DataFrame) -> DataFrame:
 
 def _with_fitted_effects(pairs: DataFrame) -> DataFrame:
     """Add a least-squares coefficient per factor; each is determined only up to a constant."""
-    codes, indexes, indicators = ([f"{factor}_{kind}" for factor in FACTORS] for kind in ("code", "index", "flags"))
-    indexer = StringIndexer(inputCols=codes, outputCols=indexes, handleInvalid="keep")
+    labels, indexes, indicators = ([f"{factor}_{kind}" for factor in FACTORS] for kind in ("label", "index", "flags"))
+    # A feature must have a name, but a code may be empty.
+    labelled = pairs.withColumns({f"{name}_label": F.concat(F.lit(f"{name} "), f"{name}_code") for name in FACTORS})
+    indexer = StringIndexer(inputCols=labels, outputCols=indexes, handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=indexes, outputCols=indicators)
     assembler = VectorAssembler(inputCols=indicators, outputCol="features")
     regression = LinearRegression(labelCol="mean_delay_hours", weightCol="observations", **SOLVER)
-    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(pairs)
+    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(labelled)
 
     coefficients = model.stages[-1].coefficients.toArray()
     carrier_count = len(model.stages[0].labelsArray[-1])
     carrier = F.get(F.lit(coefficients[-carrier_count:]), F.col("carrier_index").cast("int"))
-    return model.transform(pairs).select(
+    return model.transform(labelled).select(
         *pairs.columns, (F.col("prediction") - carrier).alias("facility"), carrier.alias("carrier")
     )
 

@@ -14,14 +14,13 @@ grain_integrity   1 if the new result has the whole key distinct keys per row of
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlight.config.changes import Change, load_change
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.config.tables import WatchedTable, load_registry
-from yardlight.errors import CheckFailed
+from yardlight.errors import QUERY_ERRORS, CheckFailed, error_text
 from yardlight.functions.branching import first_match
 from yardlight.operators.graphs import reachable_from
 from yardlight.plans.governance.health import check_tables
@@ -29,6 +28,7 @@ from yardlight.plans.governance.lineage import read_lineage
 from yardlight.plans.governance.sql_safety import find_hazards
 from yardlight.plans.yard.snapshot import YardSources, corrected_snapshot, live_snapshot
 from yardlight.session import materialize
+from yardlight.sources.literals import literal_rows
 from yardlight.sources.warehouse import mentions, register_views
 
 SCORES = ("schema_match", "sql_safety", "completeness", "grain_integrity")
@@ -108,6 +108,12 @@ def score_after(change: Change, current: DataFrame, proposed: DataFrame) -> Data
     )
 
 
+def score_failure(spark: SparkSession, error: Exception) -> DataFrame:
+    """One row of zeros for a query that cannot be planned or run."""
+    scores = literal_rows(spark, [(0.0,) * len(SCORES)], ", ".join(f"{name} double" for name in SCORES))
+    return scores.withColumn("findings", _notes(error_text(error).splitlines()[0]))
+
+
 def with_verdict(scores: DataFrame, change: Change, phase: str, affected_tables: int) -> DataFrame:
     """Add the mean score as ``confidence``, and PROCEED, REVIEW_REQUIRED or BLOCKED."""
     lowest, bar = F.least(*SCORES), PROCEED_WITH_CONSUMERS_FROM if affected_tables else PROCEED_FROM
@@ -138,11 +144,15 @@ def gate_change(spark: SparkSession, data_dir: str, change: Change, as_of: datet
 
     try:
         current, proposed = _queries(spark, data_dir, change, as_of)
-    except AnalysisException as error:
-        invalid = {**dict.fromkeys(SCORES, F.lit(0.0)), "findings": _notes(str(error).strip().splitlines()[0])}
-        return verdict("before", score_before(health, invalid))
+    except QUERY_ERRORS as error:
+        return verdict("before", score_failure(spark, error))
     before = verdict("before", score_before(health, score_plan(change, current, proposed)))
-    return before if _is_blocked(before) else before.union(verdict("after", score_after(change, current, proposed)))
+    if _is_blocked(before):
+        return before
+    try:
+        return before.union(verdict("after", score_after(change, current, proposed)))
+    except QUERY_ERRORS as error:
+        return before.union(verdict("after", score_failure(spark, error)))
 
 
 def change_governance_gate(

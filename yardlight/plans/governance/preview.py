@@ -5,11 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlight.errors import QUERY_ERRORS, CheckFailed, error_text
 from yardlight.session import materialize
 from yardlight.sources.literals import literal_rows
 from yardlight.sources.warehouse import register_views
@@ -42,7 +41,7 @@ def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     threading.Thread(target=watch, daemon=True).start()
     try:
         yield
-    except (PySparkException, Py4JJavaError) as error:
+    except QUERY_ERRORS as error:
         if expired.is_set():
             raise TimeoutError(f"still running after {seconds:g} seconds") from error
         raise
@@ -63,11 +62,17 @@ def preview(result: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def query_preview(
-    spark: SparkSession, data_dir: str, *, sql: str = GATE_ACTIVITY, timeout: float = TIMEOUT_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql: str = GATE_ACTIVITY,
+    timeout: float = TIMEOUT_SECONDS,
+    strict: bool = False,
 ) -> DataFrame:
     """Run any SQL over the source tables and return its first 20 rows, its row count and its column names.
 
-    A statement that fails or outlasts ``timeout`` seconds gives one row of ``status`` and ``error`` instead.
+    A statement that fails or outlasts ``timeout`` seconds gives one row of ``status`` and ``error`` instead,
+    or fails the run if ``strict``.
     """
     try:
         with time_limit(spark, timeout):
@@ -75,8 +80,8 @@ def query_preview(
             return preview(spark.sql(sql))
     except TimeoutError as error:
         outcome = ("timed_out", str(error))
-    except Py4JJavaError as error:
-        outcome = ("failed", error.java_exception.getMessage())
-    except PySparkException as error:
-        outcome = ("failed", str(error))
+    except QUERY_ERRORS as error:
+        outcome = ("failed", error_text(error))
+    if strict:
+        raise CheckFailed(": ".join(outcome))
     return literal_rows(spark, [outcome], "status string, error string")

@@ -20,7 +20,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardlight.errors import CheckFailed, WriteConflict
+from yardlight.errors import CheckFailed, MissingTable, WriteConflict
 from yardlight.folder import Folder
 from yardlight.sources.literals import no_rows, schema_text
 
@@ -66,7 +66,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows."""
         if not self.exists:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
+            raise MissingTable(f"no table has been published at {self.path}")
         return self._read(self.folders, self._state["schema"])
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
