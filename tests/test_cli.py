@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,11 @@ def test_every_job_is_a_command():
     assert set(FAILS_WHEN) <= {job.__name__ for job in JOBS}
 
 
+def test_every_job_is_documented():
+    catalogue = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert [job.__name__ for job in JOBS if f"| `{job.__name__}` |" not in catalogue] == []
+
+
 def test_options_take_the_types_of_their_parameters():
     given = ["--as-of", "2026-03-12T13:30-07:00", "--report-date", "2026-03-11", "--tickets", "1", "2", "--dry-run"]
     options = parse("disruption_shift_export", *given)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import session_settings
 from yardlight.config.clock import EXTRACT_TIME
+from yardlight.operators import joins
 from yardlight.operators.intervals import state_changes
-from yardlight.operators.joins import COPIES, lookup, spell_out
+from yardlight.operators.joins import COPIES, lookup, sift, spell_out
 from yardlight.operators.ranking import greatest_per_key
 from yardlight.plans.carriers.enrich import enrich_loads, enrichment_sources
 from yardlight.plans.carriers.files import carrier_feed_normalize
@@ -18,6 +19,7 @@ from yardlight.plans.disruptions.shift_reports import shift_balance_gate
 from yardlight.plans.reports.uploads import metric_csv_cells
 from yardlight.plans.shipments.upsert import shipment_payload_normalize
 from yardlight.plans.yard.history import closing_snapshots
+from yardlight.plans.yard.positions import yard_latest_positions
 from yardlight.plans.yard.snapshot import YardSources, corrected_snapshot, live_snapshot
 
 ROWS = 300_000
@@ -62,11 +64,15 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize("build", [live_snapshot, corrected_snapshot, closing_snapshots])
-def test_snapshots_use_equi_joins_and_no_python(spark, awkward, plan_of, build):
+def test_snapshots_use_equi_joins_and_force_no_broadcast_but_of_bloom_filters(spark, awkward, plan_of, build):
     with session_settings(spark, AS_IF_LARGE):
         plan = plan_of(build(YardSources.read(spark, awkward.path), EXTRACT_TIME))
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    assert all("_word" in join for join in re.findall("BroadcastHashJoin.*", plan))
+
+
+def test_a_hot_trailer_is_cut_to_one_update_per_task_before_the_shuffle(spark, awkward, plan_of):
+    assert re.search("Exchange.*\n.*WindowGroupLimit .* Partial", plan_of(yard_latest_positions(spark, awkward.path)))
 
 
 def test_the_hourly_snapshot_reads_only_recent_events_and_needed_columns(spark, awkward, plan_of):
@@ -76,18 +82,19 @@ def test_the_hourly_snapshot_reads_only_recent_events_and_needed_columns(spark,
     assert "received_at" not in scan and "facility_code" not in scan
 
 
-def test_one_day_of_history_reads_only_its_part_of_the_logs(spark, awkward, plan_of):
-    day = date(2026, 3, 10)
-    plan = plan_of(closing_snapshots(YardSources.read(spark, awkward.path), EXTRACT_TIME, day, day))
+def test_a_month_of_history_reads_only_its_part_of_the_logs(spark, awkward, plan_of):
+    month = (date(2026, 2, 10), date(2026, 3, 10))
+    plan = plan_of(closing_snapshots(YardSources.read(spark, awkward.path), EXTRACT_TIME, *month))
     (events,), (updates,) = scans_of(plan, "yard_gate_events"), scans_of(plan, "yard_snapshot_raw")
-    assert "GreaterThanOrEqual(event_time,2026-03-02T00:00)" in events
-    assert "GreaterThanOrEqual(updated_timestamp,2026-03-10T00:00)" in updates
+    assert "GreaterThanOrEqual(event_time,2026-02-02T00:00)" in events
+    assert "GreaterThanOrEqual(updated_timestamp,2026-02-10T00:00)" in updates
 
 
-def test_enrichment_reads_each_source_once_and_only_the_window(spark, awkward, plan_of):
+def test_enrichment_reads_the_window_of_the_loads_and_the_other_sources_once(spark, awkward, plan_of):
     plan = plan_of(enrich_loads(*enrichment_sources(spark, awkward.path), EXTRACT_TIME))
-    assert plan.count("FileScan") == 3
-    assert "GreaterThanOrEqual(load_date,2026-03-05)" in scans_of(plan, "carrier_dwell_raw")[0]
+    assert len(scans_of(plan, "load_summary")) == len(scans_of(plan, "inbound_appointments")) == 1
+    loads = scans_of(plan, "carrier_dwell_raw")
+    assert loads and all("GreaterThanOrEqual(load_date,2026-03-05)" in scan for scan in loads)
 
 
 @pytest.mark.parametrize(
@@ -109,6 +116,15 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed):
     assert largest_share(lookup(skewed, totals, ["key"])) < 0.1
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(joins.FILTER_WORDS, 3100), (300, 30_000), (1, ROWS)])
+def test_sifting_keeps_every_wanted_row_however_full_the_filter_is(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    table = spark.range(ROWS).withColumn("key", F.nullif("id", F.lit(0)).cast("string"))
+    kept = sift(table, "key", table.where("id % 100 = 0"))
+    assert kept.where("id % 100 = 0").count() == 3000
+    assert kept.count() <= most_kept
+
+
 def test_tied_rows_of_a_hot_key_are_spread(skewed):
     assert largest_share(greatest_per_key(skewed, ["key"], F.lit(1))) < 0.1
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 COPIES = "copies"
 COPY_BLOCK = 1000
 
+# The number of 64-bit words in a Bloom filter. It sifts well up to about ten million keys.
+FILTER_WORDS = 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -39,7 +42,31 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def attach_all(rows: DataFrame, matches: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
+def _filter_place(key: str) -> tuple[Column, Column]:
+    """The word of a Bloom filter in which a value lies, and its three bits there."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    offsets = (F.shiftrightunsigned(hashed, start).cast("int") % 64 for start in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, offset) for offset in offsets)
+    return F.pmod(hashed, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def sift(table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
+    """``table`` without most of the rows whose ``key`` does not occur in ``wanted``, and without a shuffle.
+
+    This spares a job that needs little of a long history from shuffling all of it. All rows of a wanted key
+    stay, null included, and so do those of a few others; the exact join must still follow. What is broadcast is
+    a Bloom filter of at most ``FILTER_WORDS`` rows. Too many keys make it let more rows pass, not grow.
+    """
+    word, bits = _filter_place(wanted_key or key)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _filter_place(key)
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
+def attach_all(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], where: Column | None = None, *, nulls_match: bool = False
+) -> DataFrame:
     """A left join that keeps every match when the matches have a hot key too. Finish with :func:`spell_out`.
 
     Spark cannot split the right side of a left join. Equal matches therefore travel as one row, through this
@@ -47,7 +74,7 @@ def attach_all(rows: DataFrame, matches: DataFrame, keys: Sequence[str], where:
     """
     counted = matches.groupBy(*matches.columns).agg(F.count("*").alias("_matches"))
     so_far = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
-    joined = lookup(rows, counted, keys, where=where)
+    joined = lookup(rows, counted, keys, where=where, nulls_match=nulls_match)
     return joined.withColumn(COPIES, so_far * F.coalesce("_matches", F.lit(1))).drop("_matches")
 
 

@@ -10,7 +10,7 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import switch
 from yardlight.functions.freight import AT_DESTINATION, risk_tier
 from yardlight.functions.times import hour_boundaries, moment
-from yardlight.operators.joins import attach_all, attach_next, lookup, spell_out
+from yardlight.operators.joins import attach_all, attach_next, lookup, sift, spell_out
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.appointments import active_appointments
 from yardlight.session import output_folder
@@ -47,6 +47,11 @@ def _dwell() -> Column:
     return F.when(F.col("current_stage") == AT_DESTINATION, F.col("hours_on_site"))
 
 
+def _relevant_to(loads: DataFrame, summaries: DataFrame, appointments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summaries and appointments without most of those that a few days' loads cannot meet."""
+    return sift(summaries, "shipment_id", loads, "load_id"), sift(appointments, "trailer_id", loads)
+
+
 def with_first_appointment(loads: DataFrame, appointments: DataFrame) -> DataFrame:
     """Give each load its trailer's earliest active appointment from the day of pickup on."""
     order = ascending("scheduled_datetime", "checkin_datetime", "appointment_id", "appointment_status")
@@ -61,8 +66,10 @@ def enrich_loads(
 
     ``first_only`` keeps just the earliest of these appointments.
     """
+    recent = loads.where(F.col("load_date") >= window_start(as_of))
+    summaries, appointments = _relevant_to(recent, summaries, appointments)
     planned = summaries.select(F.col("shipment_id").alias("load_id"), "final_destination")
-    located = attach_all(loads.where(F.col("load_date") >= window_start(as_of)), planned, ["load_id"])
+    located = attach_all(recent, planned, ["load_id"])
     if first_only:
         matched = with_first_appointment(located, appointments).withColumn("hours_on_site", _hours_on_site(as_of))
     else:
@@ -113,6 +120,7 @@ def worst_case_loads(loads: DataFrame, summaries: DataFrame, appointments: DataF
     The enriched rows are not spelled out. A load's destinations and appointments combine freely, so the
     best of each is found first.
     """
+    summaries, appointments = _relevant_to(loads, summaries, appointments)
     planned = summaries.groupBy(F.col("shipment_id").alias("load_id")).agg(
         F.min("final_destination").alias("planned"),
         F.bool_and(F.isnotnull("final_destination")).alias("always_planned"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yardlight.functions.casts import safe_decimal, safe_int, safe_timestamp
 from yardlight.functions.freight import ACTIVE_STATUSES
+from yardlight.operators.joins import sift
 from yardlight.operators.ranking import ascending, first_per_key, greatest_per_key
 from yardlight.sources.warehouse import read_table
 
@@ -46,6 +47,15 @@ def active_appointments(appointments: DataFrame) -> DataFrame:
     return appointments.where(F.isnotnull("trailer_id") & F.col("status").isin(*ACTIVE_STATUSES))
 
 
+def versions_for(positions: DataFrame, versions: DataFrame) -> DataFrame:
+    """The versions without most of those that cannot matter to some positions.
+
+    An appointment keeps all its versions if a position names it, or if any version books one of their trailers.
+    """
+    booked = sift(active_appointments(versions), "trailer_id", positions)
+    return sift(versions, "appointment_id", positions.select("appointment_id").union(booked.select("appointment_id")))
+
+
 def standing_bookings(current: DataFrame) -> DataFrame:
     """The appointments that take up a dock slot: placed at a facility and a time, and not cancelled."""
     placed = F.isnotnull("appointment_id") & F.isnotnull("facility_code") & F.isnotnull("scheduled_datetime")

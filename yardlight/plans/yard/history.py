@@ -11,17 +11,20 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import nulls_last
 from yardlight.functions.freight import YARD_ZONE, dwell_hours
 from yardlight.functions.times import day_start, latest_first, moment, on_dates, wall_time
-from yardlight.operators.joins import lookup, spell_out
+from yardlight.operators.joins import lookup, sift, spell_out
 from yardlight.plans.yard.facilities import reconcile_facilities
 from yardlight.plans.yard.positions import positions_by_mark
 from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, YardSources, assemble, with_appointments
 from yardlight.plans.yard.visits import CHECK_IN, EXITS, closing_lifecycles, home_events, is_type, passages
-from yardlight.session import cached, output_folder
+from yardlight.session import cached, materialize, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)
 
+# A range of dates shorter than this needs so little of the history that sifting it pays.
+SHORT_RANGE = timedelta(days=14)
+
 
 def _dates_in(days: DataFrame) -> list[date]:
     """The distinct values of a single date column, which the calendar keeps few."""
@@ -32,13 +35,14 @@ def closing_snapshots(
     sources: YardSources, as_of: datetime, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """The live snapshot as it stood at the close of each day from ``first`` to ``last``, all in one pass."""
-    updates = sources.updates.where(on_dates(F.col("updated_timestamp"), first, last))
-    positions = with_appointments(positions_by_mark(updates), sources.appointments).withColumn(
-        "close_date", F.least("snapshot_date", F.lit(as_of.date()))
-    )
+    positions = positions_by_mark(sources.updates.where(on_dates(F.col("updated_timestamp"), first, last)))
+    if first and last and last - first < SHORT_RANGE:
+        positions = materialize(positions)
+        sources = sources.narrowed_to(positions)
+    booked = with_appointments(positions, sources.appointments)
     last_second = day_start(F.col("close_date")) + F.lit(timedelta(days=1, seconds=-1))
     counted = assemble(
-        positions,
+        booked.withColumn("close_date", F.least("snapshot_date", F.lit(as_of.date()))),
         closing_lifecycles(sources.events, as_of, first, last),
         reconcile_facilities(sources.nodes, sources.hourly),
         F.least(last_second, moment(as_of)),
@@ -89,9 +93,12 @@ def correct_departures(table: Table, events: DataFrame, received_since: datetime
     visit = ["equipment_visit_id"]
     touched = passages(events).where(F.col("received_at") >= moment(received_since)).select(*visit).distinct()
     stored = table.read()
-    with cached(departed_trailers(lookup(events, touched, visit, "left_semi"))) as corrected:
-        outdated = lookup(stored, touched, visit, "left_semi")
-        dates = _dates_in(outdated.unionByName(corrected).select("checkout_date"))
+
+    def of_touched_visits(rows: DataFrame) -> DataFrame:
+        return lookup(sift(rows, "equipment_visit_id", touched), touched, visit, "left_semi")
+
+    with cached(departed_trailers(of_touched_visits(events))) as corrected:
+        dates = _dates_in(of_touched_visits(stored).unionByName(corrected).select("checkout_date"))
         untouched = lookup(stored.where(F.col("checkout_date").isin(*dates)), touched, visit, "left_anti")
         table.replace_dates(untouched.unionByName(corrected), lambda day: day in dates)
 

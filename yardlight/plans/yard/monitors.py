@@ -11,10 +11,11 @@ from yardlight.functions.times import week_start
 from yardlight.operators.comparison import overlap_counts, presence, repeated_keys
 from yardlight.operators.joins import lookup
 from yardlight.operators.trends import with_earlier_values
-from yardlight.plans.yard.appointments import active_appointments, current_appointments
+from yardlight.plans.yard.appointments import active_appointments, current_appointments, versions_for
 from yardlight.plans.yard.history import closing_snapshots
 from yardlight.plans.yard.positions import newest_day, positions_by_mark
 from yardlight.plans.yard.snapshot import SNAPSHOT_KEY, YardSources, live_snapshot
+from yardlight.session import materialize
 from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
 
@@ -156,8 +157,8 @@ def snapshot_grain_violations(
 
 def appointment_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the shares of trailers whose appointment is found directly, by fallback or not at all."""
-    positions = positions_by_mark(newest_day(read_table(spark, data_dir, "yard_snapshot_raw")))
-    return match_coverage(positions, read_table(spark, data_dir, "inbound_appointments"))
+    positions = materialize(positions_by_mark(newest_day(read_table(spark, data_dir, "yard_snapshot_raw"))))
+    return match_coverage(positions, versions_for(positions, read_table(spark, data_dir, "inbound_appointments")))
 
 
 def weekly_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.errors import CheckFailed
-from yardlight.functions.branching import first_match
 from yardlight.functions.freight import dwell_hours, inbound_flag, yard_codes
 from yardlight.functions.times import moment
 from yardlight.operators.comparison import repeated_keys
-from yardlight.operators.joins import COPIES, attach_all, lookup, spell_out
+from yardlight.operators.joins import attach_all, lookup, sift, spell_out
 from yardlight.operators.ranking import ascending, first_per_key
-from yardlight.plans.yard.appointments import current_appointments, fallback_appointments
+from yardlight.plans.yard.appointments import current_appointments, fallback_appointments, versions_for
 from yardlight.plans.yard.facilities import reconcile_facilities
 from yardlight.plans.yard.positions import newest_day, positions_by_mark, positions_by_owner_and_id
 from yardlight.plans.yard.visits import recent_lifecycles, whole_lifecycles
-from yardlight.session import output_folder
+from yardlight.session import materialize, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
 
@@ -69,39 +68,50 @@ class YardSources:
             appointments=read_table(spark, data_dir, "inbound_appointments"),
         )
 
+    def narrowed_to(self, positions: DataFrame) -> "YardSources":
+        """The sources without most of the visits and appointments that these positions cannot meet."""
+        events = sift(self.events, "equipment_visit_id", positions)
+        return replace(self, events=events, appointments=versions_for(positions, self.appointments))
 
-def with_appointments(positions: DataFrame, versions: DataFrame, *, corrected: bool = False) -> DataFrame:
+
+def _shared_appointments(versions: DataFrame) -> DataFrame:
+    """The current appointments, computed once for both the lookup by id and the fallback."""
+    needed = ("appointment_id", "trailer_id", "facility_code", "created_at", *BOOKING_COLUMNS)
+    return materialize(current_appointments(versions).select(*needed))
+
+
+def _inbound(status: Column) -> Column:
+    return inbound_flag(status, F.col("visit_reason"), F.col("is_empty"))
+
+
+def with_appointments(positions: DataFrame, versions: DataFrame) -> DataFrame:
     """Give positions the carrier, status and units of their appointment, and the inbound flag.
 
-    By default every tied version of the named appointment counts (equal ones as ``copies`` of one row), the
-    trailer's fallback applies only where no appointment is named, and a fallback never makes a trailer inbound.
-    ``corrected`` takes one version, falls back whenever the named appointment is not found, and lets the
-    fallback count.
+    Every tied version of the named appointment counts, equal ones as ``copies`` of one row. The trailer's
+    fallback applies only where no appointment is named, and never makes a trailer inbound. As a position asks
+    either by appointment or by trailer, one join answers both.
     """
-    current = current_appointments(versions)
-    booking = F.struct(*BOOKING_COLUMNS)
-    named = current.select("appointment_id", *BOOKING_COLUMNS, F.lit(True).alias("found"))
-    if corrected:
-        one_each = first_per_key(named, ["appointment_id"], ascending(*BOOKING_COLUMNS))
-        matched = lookup(positions, one_each, ["appointment_id"]).withColumn(COPIES, F.lit(1))
-    else:
-        matched = attach_all(positions, named, ["appointment_id"])
-    fallbacks = fallback_appointments(current).select(
-        "trailer_id", F.col("appointment_id").alias("fallback_id"), booking.alias("fallback")
-    )
-    missed = F.isnull("found" if corrected else "appointment_id")
-    status = F.coalesce("status", "fallback.status")
-    inbound = inbound_flag(status if corrected else F.col("status"), F.col("visit_reason"), F.col("is_empty"))
-    return lookup(matched, fallbacks, ["trailer_id"], where=missed).select(
-        *positions.columns,
-        COPIES,
-        F.coalesce("carrier_code", "fallback.carrier_code").alias("carrier_code"),
-        status.alias("appointment_status"),
-        F.coalesce("unit_count", "fallback.unit_count").alias("unit_count"),
-        inbound.alias("inbound_check"),
-        first_match([(F.col("found"), "primary"), (F.isnotnull("fallback"), "fallback")], "none").alias("match_type"),
-        F.when(F.col("found"), F.col("appointment_id")).otherwise(F.col("fallback_id")).alias("matched_appointment_id"),
+    current, is_named = _shared_appointments(versions), F.isnotnull("appointment_id")
+    details = (*BOOKING_COLUMNS, F.col("appointment_id").alias("matched_id"))
+    named = current.where(is_named).select("appointment_id", *details)
+    assumed = fallback_appointments(current).select(F.col("trailer_id").alias("unnamed_for"), *details)
+    bookings = named.unionByName(assumed, allowMissingColumns=True).withColumn(
+        "match_type", F.when(is_named, "primary").otherwise("fallback")
     )
+    asking = positions.withColumn("unnamed_for", F.when(~is_named, F.col("trailer_id")))
+    matched = attach_all(asking, bookings, ["appointment_id", "unnamed_for"], nulls_match=True)
+    return matched.withColumn("inbound_check", _inbound(F.when(is_named, F.col("status")))).fillna("none", "match_type")
+
+
+def with_one_appointment(positions: DataFrame, versions: DataFrame) -> DataFrame:
+    """As :func:`with_appointments`, but with one version, and a fallback that counts and covers every miss."""
+    current, booking = _shared_appointments(versions), F.struct(*BOOKING_COLUMNS)
+    named = first_per_key(current, ["appointment_id"], ascending(*BOOKING_COLUMNS))
+    assumed = fallback_appointments(current)
+    matched = lookup(positions, named.select("appointment_id", booking.alias("named")), ["appointment_id"])
+    matched = lookup(matched, assumed.select("trailer_id", booking.alias("assumed")), ["trailer_id"])
+    chosen = matched.withColumn("booking", F.coalesce("named", "assumed")).select(*positions.columns, "booking.*")
+    return chosen.withColumn("inbound_check", _inbound(F.col("status")))
 
 
 def assemble(
@@ -120,13 +130,16 @@ def assemble(
         "yard_dwell_hours", dwell_hours(F.col("checkin_time"), F.coalesce("checkout_time", now))
     )
     placed = timed.withColumn("facility_code", F.explode(yard_codes(F.col("yard_building_codes"))))
-    return lookup(placed, facilities, ["facility_code"], "inner").withColumnRenamed("trailer_id", "equipment_number")
+    listed = lookup(placed, facilities, ["facility_code"], "inner")
+    return listed.withColumnsRenamed({"trailer_id": "equipment_number", "status": "appointment_status"})
 
 
 def live_details(sources: YardSources, as_of: datetime) -> DataFrame:
     """The rows of :func:`live_snapshot` with the working columns that went into them."""
+    positions = materialize(positions_by_mark(newest_day(sources.updates)))
+    sources = sources.narrowed_to(positions)
     counted = assemble(
-        with_appointments(positions_by_mark(newest_day(sources.updates)), sources.appointments),
+        with_appointments(positions, sources.appointments),
         recent_lifecycles(sources.events, as_of),
         reconcile_facilities(sources.nodes, sources.hourly),
         moment(as_of),
@@ -145,9 +158,10 @@ def live_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
 
 def corrected_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
     """The snapshot with one row per trailer and facility, true dwell and a fallback for every miss."""
-    facilities = reconcile_facilities(sources.nodes, sources.hourly)
+    positions = materialize(positions_by_owner_and_id(newest_day(sources.updates)))
+    sources, facilities = sources.narrowed_to(positions), reconcile_facilities(sources.nodes, sources.hourly)
     return assemble(
-        with_appointments(positions_by_owner_and_id(newest_day(sources.updates)), sources.appointments, corrected=True),
+        with_one_appointment(positions, sources.appointments),
         whole_lifecycles(sources.events),
         first_per_key(facilities, ["facility_code"], ascending("facility_type", "region")),
         moment(as_of),

@@ -13,7 +13,7 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.freight import FREE_HOURS, floored, risk_tier, yard_codes
 from yardlight.functions.text import is_word
 from yardlight.functions.times import hours_between, moment, week_start
-from yardlight.operators.joins import lookup
+from yardlight.operators.joins import lookup, sift
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.appointments import current_appointments, standing_bookings
 from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, YardSources, live_details, publish
@@ -47,7 +47,7 @@ def position_facts(details: DataFrame, as_of: datetime) -> DataFrame:
         _hours("updated_timestamp", moment(as_of)).alias("position_age_hours"),
         F.col("appointment_id").alias("reported_appointment_id"),
         "match_type",
-        F.col("matched_appointment_id").alias("appointment_id"),
+        F.col("matched_id").alias("appointment_id"),
     )
 
 
@@ -146,9 +146,10 @@ def capacity_facts(hourly: DataFrame, versions: DataFrame, as_of: datetime) -> D
     def during(start: datetime, end: datetime) -> Column:
         return (F.col("slot_hour") >= moment(start)) & (F.col("slot_hour") < moment(end))
 
-    bookings = standing_bookings(current_appointments(versions)).select(
-        "facility_code", "scheduled_datetime", "appointment_id"
-    )
+    whole_span = (midnight - 7 * day, hour + day)
+    ever_in_span = versions.withColumnRenamed("scheduled_datetime", "slot_hour").where(during(*whole_span))
+    current = current_appointments(sift(versions, "appointment_id", ever_in_span))
+    bookings = standing_bookings(current).select("facility_code", "scheduled_datetime", "appointment_id")
     released = F.coalesce("dock_slots", F.lit(0))
     slots = hourly.select("facility_code", "slot_hour", released.alias("slots"), F.lit(0).alias("booked"))
     both = slots.union(bookings.distinct().select("facility_code", "scheduled_datetime", F.lit(0), F.lit(1)))
@@ -158,7 +159,7 @@ def capacity_facts(hourly: DataFrame, versions: DataFrame, as_of: datetime) -> D
         ratio = F.try_divide(taken, offered)
         columns += [offered.alias(f"slots_{name}"), taken.alias(f"booked_{name}"), ratio.alias(f"utilization_{name}")]
     return (
-        both.where(during(midnight - 7 * day, hour + day))
+        both.where(during(*whole_span))
         .groupBy("facility_code")
         .agg(*columns)
         .withColumn("overbooked_today", F.col("booked_today") > F.col("slots_today"))
@@ -207,9 +208,12 @@ def wide_snapshot(sources: YardSources, summaries: DataFrame, as_of: datetime) -
         .join(capacity_facts(sources.hourly, sources.appointments, as_of), "facility_code", "left")
         .join(load_facts(summaries), "facility_code", "left")
     )
-    rows = lookup(positions, appointment_facts(sources.appointments), ["appointment_id"])
-    rows = lookup(rows, visit_facts(sources.events, as_of), ["equipment_visit_id"])
-    rows = lookup(rows, trailer_facts(sources.events, as_of), ["equipment_number"])
+    events, visit = sources.events, "equipment_visit_id"
+    trailers_checkins = sift(events.where(is_type(CHECK_IN)), "equipment_number", positions)
+    appointments = appointment_facts(sift(sources.appointments, "appointment_id", positions))
+    rows = lookup(positions, appointments, ["appointment_id"])
+    rows = lookup(rows, visit_facts(sift(events, visit, positions), as_of), [visit])
+    rows = lookup(rows, trailer_facts(sift(events, visit, trailers_checkins), as_of), ["equipment_number"])
     return lookup(rows, facilities, ["facility_code"]).withColumns(
         {
             "is_at_booked_facility": F.col("facility_code") == F.col("booked_facility_code"),

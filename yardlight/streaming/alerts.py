@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.freight import RISK_TIERS
 from yardlight.functions.times import moment, week_start
-from yardlight.operators.joins import lookup
+from yardlight.operators.joins import lookup, sift
 from yardlight.plans.yard.visits import CHECK_IN, EXITS, is_type, passages
 from yardlight.session import output_folder
 from yardlight.sinks.table import Table
@@ -20,11 +20,15 @@ LONGEST_TIER = timedelta(hours=max(RISK_TIERS.values()))
 
 
 def tiers_reached(log: DataFrame, since: datetime, clock: datetime) -> DataFrame:
-    """The tiers that visits reached from ``since`` to ``clock``, no later than their first exit after check-in."""
+    """The tiers that visits reached from ``since`` to ``clock``, no later than their first exit after check-in.
+
+    Only a recent check-in can lead to one. The older log is just sifted for an earlier check-in of the same visit.
+    """
     event_time, checkin_time = F.col("event_time"), F.col("checkin_time")
     horizon = moment(since) - F.lit(LONGEST_TIER)
-    checkins = log.where(is_type(CHECK_IN)).groupBy("equipment_visit_id").agg(F.min(event_time).alias("checkin_time"))
     recent = log.where(event_time >= horizon)
+    candidates = sift(log.where(is_type(CHECK_IN)), "equipment_visit_id", recent.where(is_type(CHECK_IN)))
+    checkins = candidates.groupBy("equipment_visit_id").agg(F.min(event_time).alias("checkin_time"))
     visits = (
         lookup(recent, checkins.where(checkin_time >= horizon), ["equipment_visit_id"], "inner")
         .groupBy("equipment_visit_id", "checkin_time")
