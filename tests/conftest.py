@@ -12,6 +12,8 @@ from yardlight.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    # Spark's Python workers must find the library even if it is not installed.
+    os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",

@@ -3,16 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, session_settings
+from yardlight.operators import intervals
 from yardlight.operators.balances import Shifts, period_balances, span_movements
 from yardlight.operators.comparison import diff_tables, repeated_keys
 from yardlight.operators.graphs import chain_ends, component_roots, reachable_from, shortest_paths
 from yardlight.operators.intervals import open_intervals
-from yardlight.operators.joins import COPY_BLOCK, attach_all, attach_next, spell_out
+from yardlight.operators.joins import COPY_BLOCK, attach_all, attach_next, lookup, spell_out, spell_out_in_order
 from yardlight.operators.ranking import greatest_per_key
 from yardlight.operators.trends import with_earlier_values
 
@@ -78,7 +80,9 @@ def test_chain_ends(spark, dice):
     assert_same_rows(rows_of(ends), [(node, *follow(node)) for node in successors])
 
 
-def test_intervals_continue_across_slices(spark, dice):
+@pytest.mark.parametrize("long_log", [0, 60, 1000], ids=["all keys sliced", "some sliced", "none sliced"])
+def test_intervals_continue_across_slices(spark, dice, monkeypatch, long_log):
+    monkeypatch.setattr(intervals, "LONG_LOG", long_log)
     log = [
         (dice.choice([0, dice.randrange(9)]), MIDNIGHT + timedelta(minutes=dice.randrange(4)), number, is_open)
         for number, is_open in enumerate(dice.choices([True, False], k=400))
@@ -116,12 +120,17 @@ def test_balances_equal_counting_at_each_instant(spark, dice):
     assert_same_rows(rows_of(balances), [count(yard, day) for yard in "AB" for day in range(7)])
 
 
-def test_counted_matches_multiply_like_a_plain_join(spark):
+@pytest.mark.parametrize(
+    "finish",
+    [spell_out, partial(spell_out, day="day"), partial(spell_out_in_order, order=["key"])],
+    ids=["in place", "by day", "in order"],
+)
+def test_counted_matches_multiply_like_a_plain_join(spark, finish):
     loads = frame(spark, "key string, day date", [("hot", DAY), ("hot", DAY), ("lone", DAY), (None, DAY)])
     many = 2 * COPY_BLOCK + 1
     first = frame(spark, "key string, first int", [("hot", 1)] * many + [("hot", None), (None, 2)])
     second = frame(spark, "key string, second int", [("hot", 5)] * 3 + [("lone", 6)])
-    joined = spell_out(attach_all(attach_all(loads, first, ["key"]), second, ["key"]), "day")
+    joined = finish(attach_all(attach_all(loads, first, ["key"]), second, ["key"]))
     assert Counter(rows_of(joined, "key", "first", "second")) == {
         ("hot", 1, 5): 2 * many * 3,
         ("hot", None, 5): 2 * 3,
@@ -130,6 +139,14 @@ def test_counted_matches_multiply_like_a_plain_join(spark):
     }
 
 
+@pytest.mark.parametrize(("nulls_match", "for_null"), [(False, None), (True, "unnamed")])
+def test_a_lookup_pairs_keys_of_different_widths_and_nulls_only_on_request(spark, nulls_match, for_null):
+    rows = frame(spark, "code string, number int", [("A", 1), ("A", 2), ("", 1), (None, 1)])
+    table = frame(spark, "code string, number bigint, name string", [("A", 1, "first"), (None, 1, "unnamed")])
+    found = lookup(rows, table, ["code", "number"], nulls_match=nulls_match)
+    assert rows_of(found) == [("", 1, None), ("A", 1, "first"), ("A", 2, None), (None, 1, for_null)]
+
+
 def test_attach_next_finds_the_first_day_not_before(spark, dice):
     days = [DAY + timedelta(days=offset) for offset in range(12)]
     schedule = [(key, day) for key in ("A", "B", None) for day in dice.sample(days, 4)]
@@ -171,3 +188,12 @@ def test_tables_are_compared_with_a_tolerance(spark):
         (None, "number", "modified", "1.0", "2.0"),
         (None, "text", "removed", "", None),
     ]
+
+
+def test_a_diff_takes_the_first_of_repeated_keys_and_sees_added_and_dropped_columns(spark):
+    old = frame(spark, "key string, line int, kept int, dropped string", [("A", 2, 1, "x"), ("A", 1, 5, "y")])
+    new = frame(spark, "key string, line int, kept string, added boolean", [("A", 7, "5.0", True), ("A", 9, "1", None)])
+    assert rows_of(diff_tables(old, new, ["key"], first_by=["line"])) == [
+        ("A", "added", "added", None, "true"),
+        ("A", "dropped", "removed", "y", None),
+    ]

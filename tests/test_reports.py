@@ -8,6 +8,7 @@ from tests.support import gate_event, only_row, rows_of, stored
 from yardlight.errors import CheckFailed, ConfigError
 from yardlight.plans.reports.build import metric_report_build
 from yardlight.plans.reports.exports import metric_export_diff
+from yardlight.plans.reports.sheets import metric_report_sheet
 from yardlight.plans.reports.workbooks import workbook_cell_diff
 from yardlight.plans.review.throughput import weekly_metric_cube
 
@@ -20,7 +21,7 @@ week,year,grain,node,facility_type,site_rank,is_top_20,avg_metric,item_count
 1,2026,site,BBB2,Hub,1,1,,30
 """
 
-# Ranks the sites itself, and has settings for the layout of a sheet that are of no concern here.
+# Ranks the sites itself. Its first section lies on the header row, which matters only to a sheet.
 BUSIEST_SITE = """\
 data: {tab_name: Data, dimensions: [week, year, grain, node], metrics: [avg_metric, item_count]}
 periods: {column: week, header_format: "{year}-W{value}", count: 2}
@@ -93,6 +94,40 @@ def test_a_faulty_configuration_is_named(spark, warehouse, file_of, mistake, mes
         metric_report_build(spark, warehouse.path, config=file_of("site.yaml", BUSIEST_SITE.replace(*mistake)))
 
 
+def test_a_sheet_keeps_lookup_keys_apart_from_headers_and_labels(spark, warehouse, file_of):
+    sheet = metric_report_sheet(spark, warehouse.path, csv=file_of("export.csv", EXPORT))
+    assert {cell: text or number for cell, text, number in rows_of(sheet, "cell", "cell_text", "cell_number")} == {
+        "C1": "2025-52",
+        "D1": "2026-1",
+        "C2": "WK52",
+        "D2": "WK1",
+        "B4": "Overall",
+        "C4": 0.0,
+        "D4": 0.0,
+        "B16": "AAA1 | Sort, small",
+        "C16": 0.25,
+        "D16": 0.4,
+        "Z16": "AAA1",
+    }
+
+
+def test_sections_follow_each_other_on_a_sheet_and_may_not_overlap(spark, warehouse, file_of):
+    export = file_of("export.csv", EXPORT)
+    with pytest.raises(ConfigError, match="would overwrite"):
+        metric_report_sheet(spark, warehouse.path, csv=export, config=file_of("site.yaml", BUSIEST_SITE))
+    unplaced = file_of("site.yaml", BUSIEST_SITE.replace("target_row: 2, ", ""))
+    labels = metric_report_sheet(spark, warehouse.path, csv=export, config=unplaced).where("role = 'label'")
+    assert rows_of(labels, "cell", "cell_text") == [("B4", "Overall"), ("B5", "Overall"), ("B7", "BBB2")]
+
+
+def test_two_csv_exports_can_be_compared(spark, warehouse, file_of):
+    old, new = file_of("old.csv", EXPORT), file_of("new.csv", EXPORT.replace(",30", ",31").replace(",50", ",5e1"))
+    changes = metric_export_diff(spark, warehouse.path, old=old, new=new)
+    assert rows_of(changes, "node", "column_name", "old_value", "new_value") == [("BBB2", "item_count", "30", "31")]
+    with pytest.raises(ConfigError, match="both"):
+        metric_export_diff(spark, warehouse.path, old=old)
+
+
 def test_the_key_and_tolerance_of_an_export_diff_are_parameters(spark, warehouse):
     line = {"report_id": 1, "line_no": 1, "node": "AAA1"}
     old = {**line, "export_no": 1, "week": "1", "avg_metric": "2.0", "item_count": "10"}

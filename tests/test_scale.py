@@ -6,21 +6,23 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
+from tests.support import assert_same_rows, defined, landed, rows_of, session_settings
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.operators import joins
 from yardlight.operators.intervals import state_changes
-from yardlight.operators.joins import COPIES, lookup, sift, spell_out
+from yardlight.operators.joins import COPIES, broadcast_if_small, lookup, sift, spell_out, spell_out_in_order
 from yardlight.operators.ranking import greatest_per_key
 from yardlight.plans.carriers.enrich import enrich_loads, enrichment_sources
 from yardlight.plans.carriers.files import carrier_feed_normalize
 from yardlight.plans.dashboards.datasets import dashboard_highest_delays
 from yardlight.plans.disruptions.shift_reports import shift_balance_gate
 from yardlight.plans.reports.uploads import metric_csv_cells
-from yardlight.plans.shipments.upsert import shipment_payload_normalize
+from yardlight.plans.shipments.upsert import Shipments, shipment_payload_normalize, shipment_poll_upsert
 from yardlight.plans.yard.history import closing_snapshots
+from yardlight.plans.yard.inputs import YardSources
 from yardlight.plans.yard.positions import yard_latest_positions
-from yardlight.plans.yard.snapshot import YardSources, corrected_snapshot, live_snapshot
+from yardlight.plans.yard.snapshot import corrected_snapshot, live_snapshot
+from yardlight.sources.landing import read_channel
 
 ROWS = 300_000
 
@@ -106,6 +108,33 @@ def test_files_are_parsed_where_they_are_read(spark, awkward, plan_of, job):
     assert "EqualTo(channel," in plan
 
 
+def test_files_are_dealt_out_only_if_the_scan_would_leave_cores_idle(spark, awkward, plan_of):
+    (size,) = (path.stat().st_size for path in awkward.folder.glob("landed_files.parquet/*"))
+    cores, job = spark.sparkContext.defaultParallelism, carrier_feed_normalize
+    for splits, dealt_out in ((2, cores > 1), (4 * cores, False)):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size // splits + 1)}):
+            assert ("Exchange" in plan_of(job(spark, awkward.path))) == dealt_out
+            assert_same_rows(rows_of(job(spark, awkward.path)), defined(awkward.path, job))
+
+
+def test_a_later_run_neither_reads_nor_shuffles_the_text_of_old_polls(spark, warehouse, output, plan_of):
+    warehouse.add("landed_files", [landed(1, "api", "CARRIER_A", "[]", "2026-03-01")])
+    shipment_poll_upsert(spark, warehouse.path, output=output)
+    warehouse.add("landed_files", [landed(2, "api", "CARRIER_A", "[]", "2026-03-12 08:00")])
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "16"}):
+        plan = plan_of(Shipments(spark, output).pending(read_channel(spark, warehouse.path, "api")))
+    (scan,) = scans_of(plan, "landed_files")
+    assert "GreaterThanOrEqual(landed_at,2026-03-12T00:00)" in scan
+    assert "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_table_is_broadcast_only_if_it_measures_small(spark, skewed, plan_of, monkeypatch, text_length, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5000)
+    table = spark.range(10).toDF("key").withColumn("text", F.lit("x" * text_length))
+    assert ("BroadcastHashJoin" in plan_of(lookup(skewed, broadcast_if_small(table), ["key"]))) == is_broadcast
+
+
 def test_a_dataset_is_parsed_once(spark, awkward, plan_of):
     assert plan_of(dashboard_highest_delays(spark, awkward.path)).count("from_json") == 1
 
@@ -142,3 +171,4 @@ def test_the_copies_of_one_row_are_spelled_out_by_many_tasks(spark):
     counted = spark.range(1).select(F.lit(date(2026, 3, 1)).alias("day"), F.lit(ROWS).alias(COPIES))
     with session_settings(spark, AS_IF_LARGE):
         assert largest_share(spell_out(counted, "day")) < 0.15
+        assert largest_share(spell_out_in_order(counted, ["day"])) < 0.15

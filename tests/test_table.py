@@ -68,6 +68,7 @@ def test_replaced_dates_vanish_even_without_new_rows(spark, output, rows):
     table.replace_dates(rows((THIRD, 30)), lambda day: day >= SECOND)
     assert stored(spark, output) == [(FIRST, 1), (THIRD, 30)]
     assert untouched in table.folders
+    assert table.dates == [FIRST, THIRD]
     assert (table.superseded(keep_versions=1), table.superseded(keep_versions=2)) == (outdated, [])
 
 
@@ -90,6 +91,17 @@ def test_upserts_give_the_same_rows_before_and_after_compaction(spark, output, r
     assert folder_counts == [1, 2, 1, 2]
 
 
+def test_recent_upserts_are_merged_without_rewriting_the_older_ones(spark, output, rows):
+    table = KeyedTable(spark, output, lambda parts: parts.groupBy("day").agg(F.sum("value").alias("value")), 1)
+    folders = []
+    for write_no in range(1, 9):
+        table.upsert(rows((FIRST, 1)))
+        folders.append(table.folders)
+        assert rows_of(table.read()) == [(FIRST, write_no)]
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert len({oldest for oldest, *_ in folders[3:7]}) == 1
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.glob("rdd-*"))

@@ -19,10 +19,16 @@ from tests.support import (
 )
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.errors import CheckFailed
-from yardlight.plans.review.dwell import detention_scorecard
+from yardlight.plans.governance.preview import query_preview
+from yardlight.plans.review.dwell import detention_scorecard, inbound_dwell_flash
 from yardlight.plans.review.throughput import weekly_review_bridge
 from yardlight.plans.yard.history import processed_trailers, yard_history_append
-from yardlight.plans.yard.monitors import facility_zero_inbound, snapshot_daily_totals, snapshot_grain_violations
+from yardlight.plans.yard.monitors import (
+    facility_zero_inbound,
+    network_dwell_sanity,
+    snapshot_daily_totals,
+    snapshot_grain_violations,
+)
 from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, publish, yard_snapshot_corrected, yard_snapshot_publish
 from yardlight.plans.yard.wide import yard_snapshot_wide
 from yardlight.sinks.table import Table
@@ -156,7 +162,7 @@ def test_a_late_check_out_moves_a_processed_trailer(spark, warehouse, output):
     assert other_day in Table(spark, f"{output}/processed_trailers").folders
 
 
-def test_a_facility_that_was_busy_yesterday_raises_an_alert(spark, network):
+def test_a_facility_that_was_busy_yesterday_raises_an_alert(spark, network, output):
     busy = {"AAA1": 101, "BBB2": 100}
     yesterday = [
         position(f"{code}-{number}", "2026-03-11 12:00", yard_building_codes=code, appointment_id="A")
@@ -165,7 +171,35 @@ def test_a_facility_that_was_busy_yesterday_raises_an_alert(spark, network):
     ]
     network.add("inbound_appointments", [booking("A", "other")])
     network.add("yard_snapshot_raw", [*yesterday, position("T1", yard_building_codes="AAA1/BBB2")])
-    assert rows_of(facility_zero_inbound(spark, network.path)) == [("AAA1", 1, 101, True), ("BBB2", 1, 100, False)]
+    expected = [("AAA1", 1, 101, True), ("BBB2", 1, 100, False)]
+    assert rows_of(facility_zero_inbound(spark, network.path)) == expected
+
+    for job in (yard_snapshot_publish, yard_history_append):
+        job(spark, network.path, output=output)
+    network.add("yard_snapshot_raw", [position("T1", "2026-03-13 01:00")])
+    assert rows_of(facility_zero_inbound(spark, network.path, published=output)) == expected
+    assert rows_of(facility_zero_inbound(spark, network.path)) == []
+
+
+def test_the_latest_totals_pass_over_days_with_an_empty_snapshot(spark, network):
+    updates = [
+        position("T1", f"2026-02-{day:02} 12:00", yard_building_codes="AAA1" if day < 9 or day == 18 else "nowhere")
+        for day in range(1, 21)
+    ]
+    network.add("yard_snapshot_raw", updates)
+    totals = snapshot_daily_totals(spark, network.path)
+    changes = [(day.day, change) for day, change in rows_of(totals, "snapshot_date", "inbound_change")]
+    assert changes == [(5, 0), (6, 0), (7, 0), (8, 0), (18, None)]
+
+
+def test_checks_and_previews_can_use_a_published_snapshot(spark, yard, output):
+    yard_snapshot_corrected(spark, yard.path, output=output)
+    yard.add("yard_snapshot_raw", [position("T9", "2026-03-13 01:00")])
+    table = f"{output}/yard_corrected"
+    assert rows_of(network_dwell_sanity(spark, yard.path, table=table)) == [(0.5, 3, True)]
+    assert rows_of(inbound_dwell_flash(spark, yard.path, table=table), "trailers", "units") == [(3, 120)]
+    sql = "SELECT sum(inbound_check) AS inbound FROM yard_corrected"
+    assert only_row(query_preview(spark, yard.path, sql=sql, published=output))["inbound"] == 3
 
 
 def test_the_wide_table_has_exactly_the_rows_of_the_snapshot(spark, awkward):

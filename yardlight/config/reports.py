@@ -89,8 +89,8 @@ class Report:
         return list(dict.fromkeys([*self.dimensions, *self.metrics, *ranking, *self.label_columns]))
 
 
-def _sections(block: Mapping[str, Any]) -> Iterator[Rollup | Ranked]:
-    """A block with several metrics becomes one section per metric."""
+def sections_of(block: Mapping[str, Any]) -> Iterator[Rollup | Ranked]:
+    """The sections that a block of the configuration stands for, one per metric."""
     denominator = Total(**block["denominator"]) if "denominator" in block else None
     for metric in block["metrics"]:
         name = block["name"] if len(block["metrics"]) == 1 else f"{block['name']}: {metric}"
@@ -103,7 +103,7 @@ def _sections(block: Mapping[str, Any]) -> Iterator[Rollup | Ranked]:
 
 
 def load_report(path: str | None = None) -> Report:
-    """The report configuration at ``path``, or the packaged one. Settings for sheet layout are ignored."""
+    """The report configuration at ``path``, or the packaged one."""
     with settings_from(path, "weekly_report.toml") as settings:
         data, periods = settings["data"], settings["periods"]
         ranking = data.get("ranking_columns", {})
@@ -115,5 +115,5 @@ def load_report(path: str | None = None) -> Report:
             period_column=periods["column"],
             header_format=periods["header_format"],
             period_count=periods["count"],
-            sections=tuple(section for block in settings["sections"] for section in _sections(block)),
+            sections=tuple(section for block in settings["sections"] for section in sections_of(block)),
         )

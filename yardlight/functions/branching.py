@@ -33,3 +33,12 @@ def once(value: Column) -> Column:
 def nulls_last(name: str) -> tuple[Column, Column]:
     """Two struct fields that make ``min(struct(...))`` order a column with its nulls last."""
     return F.isnull(name).alias(f"no_{name}"), F.col(name)
+
+
+def hash_first(*keys: str) -> list[Column | str]:
+    """The keys behind their hash, for a window or grouping that Spark carries out by sorting.
+
+    The groups stay the same. A sort is quick only where the first eight bytes of its first key differ, and those of
+    ids with a common prefix do not.
+    """
+    return [F.xxhash64(*keys), *keys]

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from itertools import accumulate
-from string import Formatter
+from string import Formatter, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,3 +87,11 @@ def cell_address(row_no: Column, col_no: Column) -> Column:
         ),
     )
     return F.concat(F.array_join(F.reverse(letters), ""), row_no.cast("string"))
+
+
+def column_number(address: str) -> int:
+    """The column of a spreadsheet address, with or without its row: ``AB3`` and ``AB`` give 28."""
+    letters = address.upper().rstrip(digits)
+    if not letters or set(letters) - set(ascii_uppercase):
+        raise ValueError(f"{address!r} names no column")
+    return sum((ascii_uppercase.index(letter) + 1) * weight for letter, weight in zip(letters[::-1], LETTER_WEIGHTS))

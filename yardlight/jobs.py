@@ -34,6 +34,7 @@ from yardlight.plans.governance.preview import query_preview
 from yardlight.plans.reports.build import metric_completeness_check, metric_report_build
 from yardlight.plans.reports.exports import metric_export_diff
 from yardlight.plans.reports.rollups import metric_rollup_pivot, metric_top_sites
+from yardlight.plans.reports.sheets import metric_report_sheet
 from yardlight.plans.reports.uploads import metric_csv_cells, metric_csv_validate
 from yardlight.plans.reports.workbooks import workbook_cell_diff, workbook_diff_summary
 from yardlight.plans.review.dwell import (
@@ -120,6 +121,7 @@ JOBS = (
     lineage_blast_radius,
     query_preview,
     metric_report_build,
+    metric_report_sheet,
     metric_completeness_check,
     metric_export_diff,
     metric_rollup_pivot,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from yardlight.functions.branching import first_match
+from yardlight.functions.branching import first_match, hash_first
 from yardlight.functions.casts import safe_number
 
 TOLERANCE = 1e-9
@@ -51,34 +51,42 @@ def change_type(old: Column, new: Column, old_number: Column, new_number: Column
     )
 
 
-def _as_number(value: Column, table: DataFrame, name: str) -> Column:
+def _text_and_number(table: DataFrame, row: str, name: str) -> tuple[Column, Column]:
+    """A table's value in the struct ``row``, as text and as a number; both null if the table lacks the column."""
+    if name not in table.columns:
+        return F.lit(None).cast("string"), F.lit(None).cast("double")
+    value = F.col(row)[name]
     if isinstance(table.schema[name].dataType, NumericType | BooleanType):
-        return value.cast("double")
-    return safe_number(value.cast("string"))
+        return value.cast("string"), value.cast("double")
+    return value.cast("string"), safe_number(value.cast("string"))
 
 
-def diff_tables(old: DataFrame, new: DataFrame, key: Sequence[str], tolerance: float = TOLERANCE) -> DataFrame:
-    """One row per value that differs between two tables with the same columns and a unique ``key``.
+def diff_tables(
+    old: DataFrame, new: DataFrame, key: Sequence[str], tolerance: float = TOLERANCE, first_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per value that differs between two tables, whose rows pair by ``key``.
 
-    Null keys pair with each other, a missing row counts as all nulls, and text that reads as a number is
-    compared as one.
+    Of a key's rows in one table, the one that sorts first by the columns ``first_by`` counts; these are not
+    compared. Null keys pair with each other, a missing row or column counts as null, and text that reads as a
+    number is compared as one. Choosing and pairing the rows takes a single shuffle.
     """
-    compared = [name for name in new.columns if name not in key]
+    compared = [name for name in dict.fromkeys(new.columns + old.columns) if name not in (*key, *first_by)]
 
     def packed(table: DataFrame, side: str) -> DataFrame:
-        return table.select(F.struct(*key).alias("key"), F.struct(*compared).alias(side))
+        values = (name for name in compared if name in table.columns)
+        return table.select(*key, F.struct(*first_by, *values).alias(side))
 
     def change(name: str) -> Column:
-        before, after = F.col("old")[name], F.col("new")[name]
-        old_text, new_text = before.cast("string"), after.cast("string")
-        kind = change_type(old_text, new_text, _as_number(before, old, name), _as_number(after, new, name), tolerance)
+        before, old_number = _text_and_number(old, "old", name)
+        after, new_number = _text_and_number(new, "new", name)
+        kind = F.when(~before.eqNullSafe(after), change_type(before, after, old_number, new_number, tolerance))
         return F.struct(
             F.lit(name).alias("column_name"),
             kind.alias("change_type"),
-            old_text.alias("old_value"),
-            new_text.alias("new_value"),
+            before.alias("old_value"),
+            after.alias("new_value"),
         )
 
-    pairs = packed(old, "old").join(packed(new, "new"), "key", "full")
-    unequal = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
-    return unequal.select("key.*", F.inline(F.array(*map(change, compared)))).where(F.isnotnull("change_type"))
+    both = packed(old, "old").unionByName(packed(new, "new"), allowMissingColumns=True)
+    pairs = both.groupBy(*hash_first(*key)).agg(F.min("old").alias("old"), F.min("new").alias("new"))
+    return pairs.select(*key, F.inline(F.array(*map(change, compared)))).where(F.isnotnull("change_type"))

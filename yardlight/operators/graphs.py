@@ -26,20 +26,21 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """``source``, ``target`` and the fewest ``hops`` for every two different nodes that a path connects.
 
     Once all distances up to n are known, a shortest path of up to 2n hops is one of exactly n hops
-    followed by a known one. The known depth thus doubles with each pass.
+    followed by a known one. The known depth thus doubles with each pass, which stores only the paths that it adds.
     """
-    paths = materialize(_links(edges).distinct().withColumn("hops", F.lit(1)))
+    known = latest = materialize(_links(edges).distinct().withColumn("hops", F.lit(1)))
     depth = 1
-    while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
+    while not (longest := latest.where(F.col("hops") == depth)).isEmpty():
         extended = (
             longest.select("source", F.col("target").alias("via"))
-            .join(paths.withColumnRenamed("source", "via"), "via")
+            .join(known.withColumnRenamed("source", "via"), "via")
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (F.col("hops") + depth).alias("hops"))
         )
-        paths = materialize(paths.union(extended).groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        depth *= 2
-    return paths
+        shortest = known.union(extended).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        latest = materialize(shortest.where(F.col("hops") > depth))
+        known, depth = known.union(latest), depth * 2
+    return known
 
 
 def reachable_from(edges: DataFrame, starts: Sequence[str]) -> DataFrame:

@@ -3,26 +3,46 @@
 The log has the columns ``event_time``, ``event_id`` (which breaks ties) and ``is_open`` (the state that
 the event asks for). A key starts closed.
 
-A window per key would put a hot key's whole history into one task. So the log is cut, in order, into slices of
-about equal size. Windows work within a slice, and only one row per slice meets the key's other slices.
+An ordinary key's events pass through one window. That would put a hot key's whole history into one task, so long
+logs are cut, in order, into slices of about equal size. Windows then work within a slice, and only one row per
+slice meets the key's other slices.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from yardlight.operators.joins import broadcast_if_small, lookup
 from yardlight.session import materialize
 
 LOG_ORDER = ("event_time", "event_id")
 
+# The log of a key with more events than this is sliced.
+LONG_LOG = 10_000
+
+LogStep = Callable[[DataFrame, str], DataFrame]
+
 
-def _within_slice(key: str) -> WindowSpec:
-    return Window.partitionBy(key, "_slice").orderBy(*LOG_ORDER)
+def _in_log_order(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*LOG_ORDER)
 
 
 def _across_slices(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("_slice")
 
 
+def _changes(events: DataFrame, key: str) -> DataFrame:
+    linked = events.withColumn("_was_open", F.lag("is_open", default=False).over(_in_log_order(key)))
+    return linked.where(F.col("is_open") != F.col("_was_open")).drop("_was_open")
+
+
+def _intervals(events: DataFrame, key: str) -> DataFrame:
+    log = _in_log_order(key)
+    periods = {"interval_no": F.count_if("is_open").over(log).cast("int"), "closed_at": F.lead("event_time").over(log)}
+    return _changes(events, key).withColumns(periods).where("is_open")
+
+
 def _sliced_changes(events: DataFrame, key: str) -> DataFrame:
     # The cuts come from a sample, so the slices are stored before anything depends on them.
     in_order = events.distinct().repartitionByRange(key, *LOG_ORDER)
@@ -30,25 +50,38 @@ def _sliced_changes(events: DataFrame, key: str) -> DataFrame:
 
     ends = sliced.groupBy(key, "_slice").agg(F.max_by("is_open", F.struct(*LOG_ORDER)).alias("_ends_open"))
     starts = ends.select(key, "_slice", F.lag("_ends_open").over(_across_slices(key)).alias("_starts_open"))
-    was_open = F.coalesce(F.lag("is_open").over(_within_slice(key)), "_starts_open", F.lit(False))
+    was_open = F.coalesce(F.lag("is_open").over(_in_log_order(key, "_slice")), "_starts_open", F.lit(False))
     linked = sliced.join(starts.where("_starts_open"), [key, "_slice"], "left").withColumn("_was_open", was_open)
     return linked.where(F.col("is_open") != F.col("_was_open")).select(*sliced.columns)
 
 
-def state_changes(events: DataFrame, key: str) -> DataFrame:
-    """The events that open a closed key or close an open one. Repeated rows count once."""
-    return _sliced_changes(events, key).drop("_slice")
-
-
-def open_intervals(events: DataFrame, key: str) -> DataFrame:
-    """One row per period: the opening event's columns, ``interval_no`` from 1 and ``closed_at``."""
+def _sliced_intervals(events: DataFrame, key: str) -> DataFrame:
     changes = materialize(_sliced_changes(events, key))
     counts = changes.groupBy(key, "_slice").agg(F.count_if("is_open").alias("_openings"))
     earlier = F.sum("_openings").over(_across_slices(key)) - F.col("_openings")
     offsets = counts.withColumn("_earlier", earlier).where(F.col("_earlier") > 0)
 
-    interval_no = F.coalesce("_earlier", F.lit(0)) + F.count_if("is_open").over(_within_slice(key))
+    interval_no = F.coalesce("_earlier", F.lit(0)) + F.count_if("is_open").over(_in_log_order(key, "_slice"))
     numbered = changes.join(offsets, [key, "_slice"], "left").withColumn("interval_no", interval_no.cast("int"))
     opening_first = Window.partitionBy(key, "interval_no").orderBy(F.desc("is_open"))
-    paired = numbered.withColumn("closed_at", F.lead("event_time").over(opening_first))
-    return paired.where("is_open").select(*events.columns, "interval_no", "closed_at")
+    return numbered.withColumn("closed_at", F.lead("event_time").over(opening_first)).where("is_open")
+
+
+def _by_length(events: DataFrame, key: str, if_short: LogStep, if_long: LogStep) -> DataFrame:
+    """Put every key's log through one of two steps that give the same result."""
+    hot_keys = events.groupBy(key).count().where(F.col("count") > LONG_LOG).select(key)
+    if hot_keys.isEmpty():
+        return if_short(events, key)
+    hot_keys = broadcast_if_small(materialize(hot_keys))
+    short = if_short(lookup(events, hot_keys, [key], "left_anti"), key)
+    return short.union(if_long(lookup(events, hot_keys, [key], "left_semi"), key).select(*short.columns))
+
+
+def state_changes(events: DataFrame, key: str) -> DataFrame:
+    """The events that open a closed key or close an open one. Repeated rows count once."""
+    return _by_length(events, key, _changes, _sliced_changes)
+
+
+def open_intervals(events: DataFrame, key: str) -> DataFrame:
+    """One row per period: the opening event's columns, ``interval_no`` from 1 and ``closed_at``."""
+    return _by_length(events, key, _intervals, _sliced_intervals)

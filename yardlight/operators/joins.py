@@ -12,6 +12,9 @@ COPY_BLOCK = 1000
 # The number of 64-bit words in a Bloom filter. It sifts well up to about ten million keys.
 FILTER_WORDS = 2**20
 
+# The largest table, measured as JSON text, that is sent to every executor.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -37,11 +40,24 @@ def lookup(
         for key in keys:
             table = table.where(F.isnotnull(key))
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    shared_columns = set(rows.dtypes) & set(table.dtypes)
+    if texts := [key for key in keys if (key, "string") in shared_columns]:
+        # A merge join sorts by its first condition, and hashes sort faster than ids with a common prefix.
+        conditions.insert(0, F.xxhash64(*texts) == F.xxhash64(*map(renamed.get, texts)))
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it is small; otherwise joins to it shuffle.
+
+    Adaptive execution would come to the same choice, but only after shuffling the large side of the join.
+    """
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+
+
 def _filter_place(key: str) -> tuple[Column, Column]:
     """The word of a Bloom filter in which a value lies, and its three bits there."""
     hashed, one = F.xxhash64(key), F.lit(1).cast("long")
@@ -64,6 +80,10 @@ def sift(table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None =
     return table.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
+def _copies_of(rows: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
 def attach_all(
     rows: DataFrame, matches: DataFrame, keys: Sequence[str], where: Column | None = None, *, nulls_match: bool = False
 ) -> DataFrame:
@@ -73,22 +93,34 @@ def attach_all(
     join and any later ones, with their number in ``copies``.
     """
     counted = matches.groupBy(*matches.columns).agg(F.count("*").alias("_matches"))
-    so_far = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
     joined = lookup(rows, counted, keys, where=where, nulls_match=nulls_match)
-    return joined.withColumn(COPIES, so_far * F.coalesce("_matches", F.lit(1))).drop("_matches")
+    return joined.withColumn(COPIES, _copies_of(rows) * F.coalesce("_matches", F.lit(1))).drop("_matches")
 
 
-def spell_out(rows: DataFrame, day: str) -> DataFrame:
-    """Every row as often as its ``copies`` say, arranged for a table that is divided by the column ``day``.
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Cut rows with very many copies into several, which differ in the number of copies ``_before`` them."""
+    copies = _copies_of(rows)
+    blocks = rows.withColumn("_before", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPY_BLOCK))))
+    return blocks.withColumn(COPIES, F.least(copies - F.col("_before"), F.lit(COPY_BLOCK)).cast("int"))
 
-    Rows are shuffled while they are still compact. A small day ends up in one task; a large day, or a row with
-    very many copies, is spread over many.
+
+def _repeated(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), COPIES))).drop(COPIES, "_before", "_copy")
+
+
+def spell_out(rows: DataFrame, day: str | None = None) -> DataFrame:
+    """Every row as often as its ``copies`` say. Without ``day`` this needs no shuffle, which suits an aggregation.
+
+    With ``day`` the rows are arranged, while still compact, for a table that is divided by that column. A small day
+    ends up in one task; a large day, or a row with very many copies, is spread over many.
     """
-    copies, done = F.col(COPIES), F.col("_done")
-    blocks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPY_BLOCK))))
-    in_block = F.array_repeat(F.lit(0), F.least(copies - done, F.lit(COPY_BLOCK)).cast("int"))
-    spread = blocks.hint("rebalance", day, "_done")
-    return spread.withColumn("_copy", F.explode(in_block)).drop(COPIES, "_done", "_copy")
+    blocks = _in_blocks(rows)
+    return _repeated(blocks.hint("rebalance", day, "_before") if day else blocks)
+
+
+def spell_out_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """As :func:`spell_out`, but sorted. Sorting afterwards would gather all copies of a row in one task."""
+    return _repeated(_in_blocks(rows).orderBy(*order, "_before"))
 
 
 def attach_next(rows: DataFrame, schedule: DataFrame, keys: Sequence[str], since: str, day: str) -> DataFrame:

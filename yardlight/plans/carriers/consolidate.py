@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from yardlight.config.carriers import Carriers, load_carriers
 from yardlight.config.clock import EXTRACT_TIME, HISTORY_START
-from yardlight.functions.times import each_date
+from yardlight.functions.times import each_date, on_dates
 from yardlight.operators.joins import lookup
 from yardlight.operators.ranking import first_per_key
 from yardlight.session import cached, output_folder
@@ -20,7 +20,7 @@ from yardlight.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)
 
-IDENTITY = ["carrier_code", "load_id", "trailer_id", "load_date"]
+IDENTITY = ["load_id", "trailer_id", "carrier_code", "load_date"]
 CARRIER_DAY = ["carrier_code", "load_date"]
 
 
@@ -57,7 +57,8 @@ class RawLoads:
         with self.seen_files.staged(deliveries, keep=self.seen_files.folders) as taken:
             first, last = taken.agg(F.to_date(F.min("landed_at")), F.to_date(F.max("landed_at"))).first()
             stored = self.read().where(F.col("load_date").between(F.lit(first), F.lit(last)))
-            with cached(read_loads(files.join(taken, "file_id", "left_semi"), carriers)) as lines:
+            chosen = files.where(on_dates(F.col("landed_at"), first, last)).join(taken, "file_id", "left_semi")
+            with cached(_without_accepted_text(read_loads(chosen, carriers))) as lines:
                 accepted = lines.where(F.isnull("reject_reason"))
                 candidates = first_per_key(accepted, IDENTITY, [*ARRIVAL_ORDER, "line_no"])
                 new = candidates.join(stored.select(*IDENTITY).distinct(), IDENTITY, "left_anti")
@@ -67,6 +68,12 @@ class RawLoads:
         return inserted
 
 
+def _without_accepted_text(lines: DataFrame) -> DataFrame:
+    """Only the quarantine needs what the carrier wrote, so the other lines need not take up memory with it."""
+    rejected = F.isnotnull("reject_reason")
+    return lines.withColumns({name: F.when(rejected, F.col(name)) for name in TEXT_COLUMNS})
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with where they stand, why, and what the carrier wrote."""
     rejected = lines.where(F.isnotnull("reject_reason"))

@@ -11,7 +11,7 @@ from yardlight.operators.trends import with_earlier_values
 from yardlight.plans.disruptions.balance import CASES_SECTION, FIGURES, balance_outcome
 from yardlight.session import cached, output_folder
 from yardlight.sinks.table import Table
-from yardlight.sources.landing import json_number, read_channel, with_typed_json_rows
+from yardlight.sources.landing import json_number, read_channel, unlisted, with_typed_json_rows
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +109,7 @@ def shift_tracker_append(
     """
     folder = output_folder(spark, output)
     tracker, quarantine = Table(spark, f"{folder}/shift_tracker"), Table(spark, f"{folder}/shift_quarantine")
-    entries = balanced_entries(tracker.absent(read_channel(spark, data_dir, "shift", landing), ["file_id"]))
+    entries = balanced_entries(unlisted(read_channel(spark, data_dir, "shift", landing), tracker))
     if dry_run:
         log.info("%s: would append %d rows", tracker.path, tracker_rows(entries).count())
         return tracker_rows(entries)

@@ -12,8 +12,10 @@ grain_integrity   1 if the new result has the whole key distinct keys per row of
 ================  ====================================  ==========================================
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from yardlight.operators.graphs import reachable_from
 from yardlight.plans.governance.health import check_tables
 from yardlight.plans.governance.lineage import read_lineage
 from yardlight.plans.governance.sql_safety import find_hazards
-from yardlight.plans.yard.snapshot import YardSources, corrected_snapshot, live_snapshot
+from yardlight.plans.yard.inputs import YardSources
+from yardlight.plans.yard.snapshot import corrected_snapshot, live_snapshot
 from yardlight.session import materialize
 from yardlight.sources.literals import literal_rows
 from yardlight.sources.warehouse import mentions, register_views
@@ -45,9 +48,10 @@ def _queries(spark: SparkSession, data_dir: str, change: Change, as_of: datetime
     """The current and the proposed result. As subqueries, statements that would change data do not even parse."""
     both = f"{change.current_sql}\n{change.proposed_sql}"
     register_views(spark, data_dir, both)
-    for name, build in DERIVED_VIEWS.items():
-        if mentions(both, name):
-            build(YardSources.read(spark, data_dir), as_of).createOrReplaceTempView(name)
+    if derived := [name for name in DERIVED_VIEWS if mentions(both, name)]:
+        sources = YardSources.read(spark, data_dir)
+        for name in derived:
+            DERIVED_VIEWS[name](sources, as_of).createOrReplaceTempView(name)
     current, proposed = (
         spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)") for sql in (change.current_sql, change.proposed_sql)
     )
@@ -114,45 +118,56 @@ def score_failure(spark: SparkSession, error: Exception) -> DataFrame:
     return scores.withColumn("findings", _notes(error_text(error).splitlines()[0]))
 
 
-def with_verdict(scores: DataFrame, change: Change, phase: str, affected_tables: int) -> DataFrame:
-    """Add the mean score as ``confidence``, and PROCEED, REVIEW_REQUIRED or BLOCKED."""
-    lowest, bar = F.least(*SCORES), PROCEED_WITH_CONSUMERS_FROM if affected_tables else PROCEED_FROM
-    return scores.select(
-        F.lit(change.name).alias("change"),
-        F.lit(phase).alias("phase"),
-        *SCORES,
-        (sum(map(F.col, SCORES)) / len(SCORES)).alias("confidence"),
-        F.lit(affected_tables).cast("long").alias("affected_tables"),
-        first_match([(lowest < BLOCK_BELOW, "BLOCKED"), (lowest < bar, "REVIEW_REQUIRED")], "PROCEED").alias("verdict"),
-        F.array_join("findings", "; ").alias("findings"),
-    )
-
-
-def _is_blocked(verdicts: DataFrame) -> bool:
-    return not verdicts.where(F.col("verdict") == "BLOCKED").isEmpty()
+def _is_blocked() -> Column:
+    return F.least(*SCORES) < BLOCK_BELOW
 
 
-def gate_change(spark: SparkSession, data_dir: str, change: Change, as_of: datetime) -> DataFrame:
-    """The verdict before the run and, unless that blocks the change, the one after it."""
+def score_change(spark: SparkSession, data_dir: str, change: Change, as_of: datetime) -> DataFrame:
+    """The scores before the run and, unless they block the change, those after it."""
     watched = {table.name: table for table in load_registry()}
     sources = [watched.get(name, WatchedTable(name)) for name in change.reads]
     health = check_tables(spark, data_dir, sources, as_of.date())
-    affected = reachable_from(read_lineage(spark, data_dir), change.affects).count()
 
-    def verdict(phase: str, scores: DataFrame) -> DataFrame:
-        return materialize(with_verdict(scores, change, phase, affected))
+    def scored(phase: str, scores: DataFrame) -> DataFrame:
+        return materialize(scores.withColumn("phase", F.lit(phase)))
 
     try:
         current, proposed = _queries(spark, data_dir, change, as_of)
     except QUERY_ERRORS as error:
-        return verdict("before", score_failure(spark, error))
-    before = verdict("before", score_before(health, score_plan(change, current, proposed)))
-    if _is_blocked(before):
+        return scored("before", score_failure(spark, error))
+    before = scored("before", score_before(health, score_plan(change, current, proposed)))
+    if not before.where(_is_blocked()).isEmpty():
         return before
     try:
-        return before.union(verdict("after", score_after(change, current, proposed)))
+        return before.union(scored("after", score_after(change, current, proposed)))
     except QUERY_ERRORS as error:
-        return before.union(verdict("after", score_failure(spark, error)))
+        return before.union(scored("after", score_failure(spark, error)))
+
+
+def with_verdict(scores: DataFrame, change: Change, affected_tables: int) -> DataFrame:
+    """Add the mean score as ``confidence``, and PROCEED, REVIEW_REQUIRED or BLOCKED."""
+    needs_review = F.least(*SCORES) < (PROCEED_WITH_CONSUMERS_FROM if affected_tables else PROCEED_FROM)
+    return scores.select(
+        F.lit(change.name).alias("change"),
+        "phase",
+        *SCORES,
+        (sum(map(F.col, SCORES)) / len(SCORES)).alias("confidence"),
+        F.lit(affected_tables).cast("long").alias("affected_tables"),
+        first_match([(_is_blocked(), "BLOCKED"), (needs_review, "REVIEW_REQUIRED")], "PROCEED").alias("verdict"),
+        F.array_join("findings", "; ").alias("findings"),
+    )
+
+
+def gate_change(spark: SparkSession, data_dir: str, change: Change, as_of: datetime) -> DataFrame:
+    """A verdict for each phase. Tracing the lineage takes many small steps, so it runs beside the scoring."""
+
+    @inheritable_thread_target(spark)
+    def count_affected() -> int:
+        return reachable_from(read_lineage(spark, data_dir), change.affects).count()
+
+    with ThreadPoolExecutor(1) as pool:
+        affected = pool.submit(count_affected)
+        return with_verdict(score_change(spark, data_dir, change, as_of), change, affected.result())
 
 
 def change_governance_gate(

@@ -1,5 +1,6 @@
 """Trying a query on the full data before it goes into a job."""
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
@@ -9,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlight.errors import QUERY_ERRORS, CheckFailed, error_text
+from yardlight.folder import Folder
+from yardlight.plans.governance.sql_safety import find_hazards
 from yardlight.session import materialize
+from yardlight.sinks.table import Table
 from yardlight.sources.literals import literal_rows
-from yardlight.sources.warehouse import register_views
+from yardlight.sources.warehouse import mentions, register_views
+
+log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 TIMEOUT_SECONDS = 120.0
@@ -61,22 +67,35 @@ def preview(result: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     )
 
 
+def register_published(spark: SparkSession, folder: str, sql: str) -> None:
+    """Make the stored tables of a folder that SQL text mentions available to it as temporary views."""
+    for name in Folder(spark, folder).names("*"):
+        if mentions(sql, name) and (table := Table(spark, f"{folder}/{name}")).exists:
+            table.read().createOrReplaceTempView(name)
+
+
 def query_preview(
     spark: SparkSession,
     data_dir: str,
     *,
     sql: str = GATE_ACTIVITY,
+    published: str | None = None,
     timeout: float = TIMEOUT_SECONDS,
     strict: bool = False,
 ) -> DataFrame:
     """Run any SQL over the source tables and return its first 20 rows, its row count and its column names.
 
-    A statement that fails or outlasts ``timeout`` seconds gives one row of ``status`` and ``error`` instead,
-    or fails the run if ``strict``.
+    It may also use the tables that jobs have stored in the folder ``published``. Known mistakes in it are logged. A
+    statement that fails or outlasts ``timeout`` seconds gives one row of ``status`` and ``error`` instead, or fails
+    the run if ``strict``.
     """
+    for hazard in find_hazards(sql):
+        log.warning("the statement %s", hazard)
     try:
         with time_limit(spark, timeout):
             register_views(spark, data_dir, sql)
+            if published:
+                register_published(spark, published, sql)
             return preview(spark.sql(sql))
     except TimeoutError as error:
         outcome = ("timed_out", str(error))

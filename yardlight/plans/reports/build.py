@@ -37,15 +37,14 @@ def _rollup_rows(periods: DataFrame, section: Rollup, report: Report) -> DataFra
 def _ranked_rows(sums: DataFrame, periods: DataFrame, section: Ranked, report: Report) -> DataFrame:
     """The latest period decides which node stands at each position; the row then follows that node back."""
     period = period_key(report)
+    latest = sums.join(periods.where(F.col("recency") == 1), period, "left_semi")
     if report.rank_column:
-        ranked = sums.where(in_grain(section.grain) & F.isnotnull("node") & F.col("rank").between(1, section.top_n))
+        ranked = latest.where(in_grain(section.grain) & F.isnotnull("node") & F.col("rank").between(1, section.top_n))
         leaders = first_per_key(ranked, [*period, "rank"], ["first_line"]).withColumnRenamed("rank", "position")
     else:
-        leaders = leading_nodes(sums, section, report)
+        leaders = leading_nodes(latest, section, report)
     label = fill_template(section.label_format, {name: F.col("first_line")[name] for name in report.label_columns})
-    rows = leaders.join(periods.where(F.col("recency") == 1), period, "left_semi").select(
-        "report_id", "position", "node", label.alias("label")
-    )
+    rows = leaders.select("report_id", "position", "node", label.alias("label"))
     cells = rows.join(periods, "report_id").join(node_values(sums, section, report), [*period, "node"], "left")
     return cells.withColumn("value", share_of(F.coalesce("value", F.lit(0.0)), section.denominator, report))
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlight.errors import ConfigError
 from yardlight.operators.comparison import TOLERANCE, diff_tables
-from yardlight.operators.ranking import first_per_key, top_per_key
+from yardlight.operators.joins import broadcast_if_small
+from yardlight.operators.ranking import top_per_key
+from yardlight.session import materialize
 from yardlight.sources.warehouse import read_table
 
 EXPORT = ["report_id", "export_no"]
@@ -14,7 +17,7 @@ BUSINESS_KEY = ("year", "week", "grain", "node")
 def latest_exports(lines: DataFrame) -> DataFrame:
     """The lines of every report's newest export."""
     newest = lines.groupBy("report_id").agg(F.max("export_no").alias("export_no"))
-    return lines.join(newest, EXPORT, "left_semi")
+    return lines.join(broadcast_if_small(materialize(newest)), EXPORT, "left_semi")
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
@@ -29,21 +32,39 @@ def read_exports(spark: SparkSession, data_dir: str, csv: str | None) -> DataFra
     return read_csv_export(spark, csv) if csv else latest_exports(read_table(spark, data_dir, "metric_rows"))
 
 
+def diff_exports(old: DataFrame, new: DataFrame, key: tuple[str, ...], tolerance: float) -> DataFrame:
+    """The values that differ between two exports of each report; of a repeated key the first line counts."""
+    return diff_tables(old, new, ["report_id", *key], tolerance, first_by=["line_no"])
+
+
 def diff_latest_exports(lines: DataFrame, key: tuple[str, ...], tolerance: float) -> DataFrame:
-    """The values that differ between each report's two newest exports; of a repeated key the first line counts."""
+    """The values that differ between each report's two newest exports. A report with a single export has none."""
     last_two = top_per_key(lines.select(*EXPORT).distinct(), ["report_id"], [F.desc("export_no")], 2)
     pairs = last_two.groupBy("report_id").agg(F.min("export_no").alias("old"), F.max("export_no").alias("new"))
+    pairs = broadcast_if_small(materialize(pairs.where(F.col("old") < F.col("new"))))
 
     def edition(name: str) -> DataFrame:
-        chosen = pairs.where(F.col("old") < F.col("new")).select("report_id", F.col(name).alias("export_no"))
-        keyed = first_per_key(lines.join(chosen, EXPORT, "left_semi"), ["report_id", *key], ["line_no"])
-        return keyed.drop("export_no", "line_no")
+        chosen = pairs.select("report_id", F.col(name).alias("export_no"))
+        return lines.join(chosen, EXPORT, "left_semi").drop("export_no")
 
-    return diff_tables(edition("old"), edition("new"), ["report_id", *key], tolerance)
+    return diff_exports(edition("old"), edition("new"), key, tolerance)
 
 
 def metric_export_diff(
-    spark: SparkSession, data_dir: str, *, key: tuple[str, ...] = BUSINESS_KEY, tolerance: float = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key: tuple[str, ...] = BUSINESS_KEY,
+    tolerance: float = TOLERANCE,
+    old: str | None = None,
+    new: str | None = None,
 ) -> DataFrame:
-    """List the values that were added, removed or modified between each report's two latest exports."""
+    """List the values that were added, removed or modified between each report's two latest exports.
+
+    ``old`` and ``new`` are two CSV exports to compare instead.
+    """
+    if old and new:
+        return diff_exports(read_csv_export(spark, old), read_csv_export(spark, new), key, tolerance)
+    if old or new:
+        raise ConfigError("give both the old and the new export, or neither")
     return diff_latest_exports(read_table(spark, data_dir, "metric_rows"), key, tolerance)

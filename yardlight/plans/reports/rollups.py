@@ -50,26 +50,28 @@ def share_of(value: Column, denominator: Total | None, report: Report) -> Column
 
 
 def node_sums(lines: DataFrame, report: Report) -> DataFrame:
-    """The export, read once and reduced to a row per period, lower-cased grain, node and given ``rank``.
+    """The export, read once and reduced to a row per period, lower-cased grain, node, given ``rank`` and label.
 
     A row has the metrics' sums, the number of its ``lines``, and in ``first_line`` the columns for labels.
     Lines without a readable period are kept under a null one.
     """
     require_columns(lines, report)
     rank = whole_number(F.col(report.rank_column)) if report.rank_column else F.lit(None).cast("int")
-    return materialize(
-        lines.groupBy(
-            "report_id",
-            *(whole_number(F.col(name)).alias(name) for name in report.period),
-            F.lower("grain").alias("grain"),
-            "node",
-            rank.alias("rank"),
-        ).agg(
-            F.count("*").alias("lines"),
-            F.min(F.struct("line_no", *report.label_columns)).alias("first_line"),
-            *(sum_or_zero(safe_number(F.col(metric))).alias(metric) for metric in report.metrics),
-        )
+    labels = {name: f"_label_{name}" for name in report.label_columns}
+    sums = lines.groupBy(
+        "report_id",
+        *(whole_number(F.col(name)).alias(name) for name in report.period),
+        F.lower("grain").alias("grain"),
+        "node",
+        rank.alias("rank"),
+        *(F.col(name).alias(label) for name, label in labels.items()),
+    ).agg(
+        F.count("*").alias("lines"),
+        F.min("line_no").alias("line_no"),
+        *(sum_or_zero(safe_number(F.col(metric))).alias(metric) for metric in report.metrics),
     )
+    first_line = F.struct("line_no", *(F.col(label).alias(name) for name, label in labels.items()))
+    return materialize(sums).withColumn("first_line", first_line)
 
 
 def period_totals(sums: DataFrame, report: Report) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlight.errors import ConfigError
 from yardlight.functions.text import cell_address
 from yardlight.operators.comparison import CHANGE_TYPES, TOLERANCE, change_type
 from yardlight.operators.joins import lookup
-from yardlight.session import output_folder
+from yardlight.session import materialize, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
+from yardlight.sources.workbooks import read_workbooks
 
 SHEET = ["workbook_id", "sheet_name"]
 CELL = [*SHEET, "row_no", "col_no"]
@@ -50,17 +52,37 @@ def summarize_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
     return cells.select("workbook_id").distinct().join(counts, "workbook_id", "left").fillna(0)
 
 
+def read_editions(spark: SparkSession, data_dir: str, old: str | None, new: str | None) -> DataFrame:
+    """The cells of the ``old`` and ``new`` workbook, or folder of workbooks; by default the table of cells."""
+    if old and new:
+        return materialize(read_workbooks(spark, old, "old").union(read_workbooks(spark, new, "new")))
+    if old or new:
+        raise ConfigError("give both the old and the new workbooks, or neither")
+    return read_table(spark, data_dir, "workbook_cells")
+
+
 def workbook_cell_diff(
-    spark: SparkSession, data_dir: str, *, tolerance: float = TOLERANCE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: float = TOLERANCE,
+    old: str | None = None,
+    new: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Compare the editions of every workbook cell by cell into ``workbook_changes`` and ``workbook_summary``."""
-    cells, folder = read_table(spark, data_dir, "workbook_cells"), output_folder(spark, output)
+    """Compare the editions of every workbook cell by cell into ``workbook_changes`` and ``workbook_summary``.
+
+    ``old`` and ``new`` are two ``.xlsx`` files, or folders whose files pair by name, to compare instead of the table.
+    """
+    cells, folder = read_editions(spark, data_dir, old, new), output_folder(spark, output)
     changes = Table(spark, f"{folder}/workbook_changes").replace(diff_workbooks(cells, tolerance))
     Table(spark, f"{folder}/workbook_summary").replace(summarize_changes(cells, changes))
     return changes
 
 
-def workbook_diff_summary(spark: SparkSession, data_dir: str, *, tolerance: float = TOLERANCE) -> DataFrame:
+def workbook_diff_summary(
+    spark: SparkSession, data_dir: str, *, tolerance: float = TOLERANCE, old: str | None = None, new: str | None = None
+) -> DataFrame:
     """Count each workbook's changes by kind and the sheets that they affect, without storing the changes."""
-    cells = read_table(spark, data_dir, "workbook_cells")
+    cells = read_editions(spark, data_dir, old, new)
     return summarize_changes(cells, diff_workbooks(cells, tolerance))

@@ -9,8 +9,10 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.freight import FREE_HOURS, NO_RISK, RISK_TIERS, equipment_owner, floored, risk_tier
 from yardlight.functions.times import week_start
 from yardlight.operators.ranking import ascending, first_per_key
-from yardlight.plans.yard.snapshot import YardSources, corrected_snapshot
+from yardlight.plans.yard.inputs import YardSources
+from yardlight.plans.yard.snapshot import corrected_snapshot
 from yardlight.plans.yard.visits import facility_stays, is_stale, stay_hours, stays
+from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
 
 PERCENTILES = (50, 90, 99)
@@ -112,8 +114,15 @@ def open_visits_stale_guard(spark: SparkSession, data_dir: str, *, as_of: dateti
     return count_open_visits(facility_stays(read_table(spark, data_dir, "yard_gate_events")), as_of)
 
 
-def inbound_dwell_flash(spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME) -> DataFrame:
-    """Flash report: waiting inbound trailers, units and dwell bands per facility, each trailer counted once."""
+def inbound_dwell_flash(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME, table: str | None = None
+) -> DataFrame:
+    """Flash report: waiting inbound trailers, units and dwell bands per facility, each trailer counted once.
+
+    ``table`` is the path of the stored corrected snapshot; without it a fresh one is computed.
+    """
+    if table:
+        return dwell_flash(Table(spark, table).read())
     return dwell_flash(corrected_snapshot(YardSources.read(spark, data_dir), as_of))
 
 

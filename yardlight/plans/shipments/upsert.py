@@ -12,7 +12,7 @@ from yardlight.functions.branching import first_match
 from yardlight.functions.times import moment
 from yardlight.session import cached, output_folder
 from yardlight.sinks.table import KeyedTable, Table
-from yardlight.sources.landing import read_channel
+from yardlight.sources.landing import read_channel, unlisted
 from yardlight.sources.polls import parse_polls, poll_normalizers, shipment_records
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ class Shipments:
 
     def pending(self, files: DataFrame) -> DataFrame:
         """The polls that the run report does not list yet."""
-        return self.runs.absent(files, ["file_id"])
+        return unlisted(files, self.runs)
 
     def apply(self, files: DataFrame, carriers: Carriers) -> None:
         """Upsert the pending polls in one write, then report them. A stop between the two is harmless."""
@@ -115,7 +115,7 @@ def shipment_poll_report(
 ) -> DataFrame:
     """Record in ``poll_runs``, once per poll, how many records it delivered or why it failed."""
     runs = Table(spark, f"{output_folder(spark, output)}/poll_runs")
-    unreported = runs.absent(read_channel(spark, data_dir, "api", landing), ["file_id"])
+    unreported = unlisted(read_channel(spark, data_dir, "api", landing), runs)
     runs.append(poll_outcomes(parse_polls(unreported, poll_normalizers(load_carriers(config)))))
     return runs.read()
 

@@ -9,8 +9,9 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import first_match
 from yardlight.functions.times import hours_between, week_start
 from yardlight.operators.comparison import overlap_counts
-from yardlight.plans.yard.snapshot import SNAPSHOT_KEY, YardSources, corrected_snapshot, live_snapshot
-from yardlight.plans.yard.visits import CHECK_IN, EXITS, WINDOW_DAYS, is_type
+from yardlight.plans.yard.inputs import YardSources
+from yardlight.plans.yard.snapshot import SNAPSHOT_KEY, corrected_snapshot, live_snapshot
+from yardlight.plans.yard.visits import CHECK_IN, EXITS, WINDOW_DAYS, time_of
 from yardlight.sources.warehouse import read_table
 
 # The longest delay of each band: in time for the hourly snapshot, for the daily jobs, and for the streams.
@@ -41,7 +42,7 @@ def _varies(value: Column) -> Column:
 def visit_faults(events: DataFrame) -> DataFrame:
     """Per week in which they were first heard of, the visits and how many of them show each fault."""
     event_time = F.col("event_time")
-    checkin, checkout = F.when(is_type(CHECK_IN), event_time), F.when(is_type(*EXITS), event_time)
+    checkin, checkout = time_of(CHECK_IN), time_of(*EXITS)
     faults = {
         "without_checkin": F.count(checkin) == 0,
         "without_checkout": F.count(checkout) == 0,

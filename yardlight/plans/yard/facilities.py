@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from yardlight.functions.branching import first_match
 from yardlight.functions.freight import HOME_COUNTRIES, HOME_REGION, yard_codes
 from yardlight.operators.graphs import component_roots
-from yardlight.operators.joins import lookup
+from yardlight.operators.joins import broadcast_if_small, lookup
 from yardlight.operators.ranking import ascending, first_per_key
+from yardlight.session import materialize
 from yardlight.sources.warehouse import read_table
 
 NO_REGION = "unassigned"
@@ -72,17 +73,16 @@ def audit_masters(nodes: DataFrame, hourly: DataFrame, updates: DataFrame) -> Da
 def find_campuses(updates: DataFrame) -> DataFrame:
     """Group facilities that share yards, directly or through others, and count each campus's visits once."""
     codes = F.array_remove(yard_codes(F.col("yard_building_codes")), "")
-    yards = updates.select("yard_building_codes").distinct().select(codes.alias("codes"))
-    roots = component_roots(yards.select(F.get("codes", 0), F.get("codes", 1))).toDF("facility_code", "root")
+    yards = materialize(updates.select("yard_building_codes").distinct().withColumn("codes", codes))
+    roots = component_roots(yards.select(F.get("codes", 0), F.get("codes", 1))).toDF("first_code", "root")
+    # Both codes of a yard lie on one campus, so the first is enough to place it.
+    rooted = lookup(yards.withColumn("first_code", F.get("codes", 0)), roots, ["first_code"])
+    campuses = materialize(rooted.select(*yards.columns, F.coalesce("root", "first_code").alias("campus_code")))
 
-    def with_campus(rows: DataFrame) -> DataFrame:
-        return lookup(rows, roots, ["facility_code"]).withColumn("campus_code", F.coalesce("root", "facility_code"))
-
-    members = with_campus(yards.select(F.explode("codes").alias("facility_code")).distinct())
+    members = campuses.select(F.explode("codes").alias("facility_code"), "campus_code").distinct()
     sizes = members.groupBy("campus_code").agg(F.count("*").alias("campus_size"))
-    # Both codes of an update lie on one campus, so the first is enough to place its visit.
     visits = (
-        with_campus(updates.select(F.get(codes, 0).alias("facility_code"), "equipment_visit_id").distinct())
+        lookup(updates, broadcast_if_small(campuses), ["yard_building_codes"], "inner")
         .groupBy("campus_code")
         .agg(F.count_distinct("equipment_visit_id").alias("campus_visits"))
     )

@@ -12,42 +12,46 @@ from yardlight.functions.branching import nulls_last
 from yardlight.functions.freight import YARD_ZONE, dwell_hours
 from yardlight.functions.times import day_start, latest_first, moment, on_dates, wall_time
 from yardlight.operators.joins import lookup, sift, spell_out
-from yardlight.plans.yard.facilities import reconcile_facilities
+from yardlight.plans.yard.inputs import SnapshotInputs, YardSources
 from yardlight.plans.yard.positions import positions_by_mark
-from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, YardSources, assemble, with_appointments
+from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, assemble, with_appointments
 from yardlight.plans.yard.visits import CHECK_IN, EXITS, closing_lifecycles, home_events, is_type, passages
-from yardlight.session import cached, materialize, output_folder
+from yardlight.session import cached, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)
 
-# A range of dates shorter than this needs so little of the history that sifting it pays.
-SHORT_RANGE = timedelta(days=14)
-
 
 def _dates_in(days: DataFrame) -> list[date]:
     """The distinct values of a single date column, which the calendar keeps few."""
     return sorted(day for (day,) in days.distinct().dropna().collect())
 
 
-def closing_snapshots(
-    sources: YardSources, as_of: datetime, first: date | None = None, last: date | None = None
-) -> DataFrame:
-    """The live snapshot as it stood at the close of each day from ``first`` to ``last``, all in one pass."""
-    positions = positions_by_mark(sources.updates.where(on_dates(F.col("updated_timestamp"), first, last)))
-    if first and last and last - first < SHORT_RANGE:
-        positions = materialize(positions)
-        sources = sources.narrowed_to(positions)
-    booked = with_appointments(positions, sources.appointments)
+def reported_dates(updates: DataFrame) -> list[date]:
+    """The dates that have yard updates, oldest first."""
+    return _dates_in(updates.select(F.to_date("updated_timestamp")))
+
+
+def closing_details(inputs: SnapshotInputs, as_of: datetime, first: date | None, last: date | None) -> DataFrame:
+    """The rows of :func:`closing_snapshots` with their working columns, equal ones as ``copies`` of one row."""
+    positions = positions_by_mark(inputs.updates.where(on_dates(F.col("updated_timestamp"), first, last)))
+    booked = with_appointments(positions, inputs.appointments)
     last_second = day_start(F.col("close_date")) + F.lit(timedelta(days=1, seconds=-1))
-    counted = assemble(
+    return assemble(
         booked.withColumn("close_date", F.least("snapshot_date", F.lit(as_of.date()))),
-        closing_lifecycles(sources.events, as_of, first, last),
-        reconcile_facilities(sources.nodes, sources.hourly),
+        closing_lifecycles(inputs.events, as_of, first, last),
+        inputs.facilities,
         F.least(last_second, moment(as_of)),
         visit_key=["equipment_visit_id", "close_date"],
     )
+
+
+def closing_snapshots(
+    sources: YardSources, as_of: datetime, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The live snapshot as it stood at the close of each day from ``first`` to ``last``, all in one pass."""
+    counted = closing_details(sources.between(first, last), as_of, first, last)
     return spell_out(counted, "snapshot_date").select(*SNAPSHOT_COLUMNS)
 
 
@@ -126,8 +130,7 @@ def yard_history_append(
         dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     else:
         closed = set(history.notes.get("closed", ()))
-        reported = _dates_in(sources.updates.select(F.to_date("updated_timestamp")))
-        dates = [day for day in reported if str(day) not in closed]
+        dates = [day for day in reported_dates(sources.updates) if str(day) not in closed]
     for start in range(0, len(dates), dates_per_write):
         append_history(history, sources, dates[start : start + dates_per_write], as_of)
     return history.read() if history.exists else closing_snapshots(sources, as_of).limit(0)
@@ -143,8 +146,7 @@ def processed_trailers(
     """
     events = read_table(spark, data_dir, "yard_gate_events")
     table = Table(spark, f"{output_folder(spark, output)}/processed_trailers", partition_by="checkout_date")
-    if received_since and table.exists:
-        correct_departures(table, events, received_since)
-    else:
-        table.replace(departed_trailers(events))
+    if not (received_since and table.exists):
+        return table.replace(departed_trailers(events))
+    correct_departures(table, events, received_since)
     return table.read()

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.sketches import distinct_sketch, sketch_overlap
-from yardlight.functions.times import week_start
+from yardlight.functions.times import on_dates, week_start
 from yardlight.operators.comparison import overlap_counts, presence, repeated_keys
-from yardlight.operators.joins import lookup
+from yardlight.operators.joins import lookup, spell_out
 from yardlight.operators.trends import with_earlier_values
 from yardlight.plans.yard.appointments import active_appointments, current_appointments, versions_for
-from yardlight.plans.yard.history import closing_snapshots
+from yardlight.plans.yard.history import closing_details, reported_dates
+from yardlight.plans.yard.inputs import YardSources
 from yardlight.plans.yard.positions import newest_day, positions_by_mark
-from yardlight.plans.yard.snapshot import SNAPSHOT_KEY, YardSources, live_snapshot
+from yardlight.plans.yard.snapshot import SNAPSHOT_KEY, live_details, live_snapshot
 from yardlight.session import materialize
 from yardlight.sinks.table import Table
+from yardlight.sources.literals import no_rows
 from yardlight.sources.warehouse import read_table
 
 # A larger overnight change of inbound trailers points to a fault in the classification.
@@ -26,10 +28,32 @@ BUSY_FACILITY = 100
 # The range, in days, in which the network's average inbound dwell is expected.
 USUAL_DWELL_DAYS = (1.5, 4)
 
+# The number of latest snapshots whose totals are watched.
+WATCHED_SNAPSHOTS = 5
 
-def daily_totals(history: DataFrame, days: int = 5) -> DataFrame:
-    """Rows and inbound trailers of the latest ``days`` snapshots, with the change from the day before."""
-    totals = history.groupBy("snapshot_date").agg(F.count("*").alias("total"), F.sum("inbound_check").alias("inbound"))
+
+def snapshot_totals(history: DataFrame) -> DataFrame:
+    """The rows and inbound trailers of each day's snapshot."""
+    return history.groupBy("snapshot_date").agg(F.count("*").alias("total"), F.sum("inbound_check").alias("inbound"))
+
+
+def latest_totals(sources: YardSources, as_of: datetime, snapshots: int) -> DataFrame:
+    """The totals of at least the latest ``snapshots`` closing snapshots, without assembling the whole history.
+
+    A day with updates may still have an empty snapshot, so this goes further back until it has enough.
+    """
+    dates, step = reported_dates(sources.updates), snapshots
+    totals = no_rows(sources.updates.sparkSession, "snapshot_date date, total bigint, inbound bigint")
+    while dates and totals.count() < snapshots:
+        first, last = dates[-step:][0], dates[-1]
+        history = spell_out(closing_details(sources.between(first, last), as_of, first, last))
+        totals = materialize(totals.union(snapshot_totals(history)))
+        dates, step = dates[:-step], step * 2
+    return totals
+
+
+def inbound_jumps(totals: DataFrame) -> DataFrame:
+    """The latest totals, with the change of inbound trailers from the day before."""
     change = F.col("inbound") - F.col("day_before")
     return (
         with_earlier_values(totals, [], "snapshot_date", "inbound", {"day_before": 1})
@@ -39,7 +63,18 @@ def daily_totals(history: DataFrame, days: int = 5) -> DataFrame:
             F.coalesce(F.abs(change) > INBOUND_JUMP, F.lit(False)).alias("jump"),
         )
         .orderBy(F.desc("snapshot_date"))
-        .limit(days)
+        .limit(WATCHED_SNAPSHOTS)
+    )
+
+
+def today_and_yesterday(sources: YardSources, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The live snapshot, if it is today's, and yesterday's closing one. The sources are sifted once for both."""
+    today, yesterday, updated = as_of.date(), as_of.date() - timedelta(days=1), F.col("updated_timestamp")
+    live_updates = newest_day(sources.updates).where(on_dates(updated, today, today))
+    inputs = sources.narrowed_to(live_updates.union(sources.updates.where(on_dates(updated, yesterday, yesterday))))
+    return (
+        spell_out(live_details(inputs, as_of)).where(F.col("snapshot_date") == today),
+        spell_out(closing_details(inputs, as_of, yesterday, yesterday)),
     )
 
 
@@ -115,31 +150,45 @@ def estimate_visit_overlap(events: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _stored_or_fresh(spark: SparkSession, data_dir: str, as_of: datetime, table: str | None) -> DataFrame:
+    return Table(spark, table).read() if table else live_snapshot(YardSources.read(spark, data_dir), as_of)
+
+
 def snapshot_daily_totals(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME, history: str | None = None
 ) -> DataFrame:
     """Watch the last five snapshots for a jump in inbound trailers.
 
-    ``history`` is the path of the stored history; without it the history is computed from the sources.
+    ``history`` is the path of the stored history; without it the snapshots are computed from the sources.
     """
-    if history:
-        return daily_totals(Table(spark, history).read())
-    return daily_totals(closing_snapshots(YardSources.read(spark, data_dir), as_of))
+    if not history:
+        return inbound_jumps(latest_totals(YardSources.read(spark, data_dir), as_of, WATCHED_SNAPSHOTS + 1))
+    stored = Table(spark, history)
+    latest = stored.read().where(F.col("snapshot_date").isin(stored.dates[-(WATCHED_SNAPSHOTS + 1) :]))
+    return inbound_jumps(snapshot_totals(latest))
 
 
-def facility_zero_inbound(spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME) -> DataFrame:
-    """List facilities without inbound trailers today, and alert on those that were busy yesterday."""
-    sources = YardSources.read(spark, data_dir)
-    yesterday = as_of.date() - timedelta(days=1)
+def facility_zero_inbound(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME, published: str | None = None
+) -> DataFrame:
+    """List facilities without inbound trailers today, and alert on those that were busy yesterday.
+
+    ``published`` is the folder of ``yard_live`` and ``yard_history``; without it both days come from the sources.
+    """
+    if not published:
+        return facilities_without_inbound(*today_and_yesterday(YardSources.read(spark, data_dir), as_of))
+    day, today = F.col("snapshot_date"), as_of.date()
     return facilities_without_inbound(
-        live_snapshot(sources, as_of).where(F.col("snapshot_date") == as_of.date()),
-        closing_snapshots(sources, as_of, yesterday, yesterday),
+        Table(spark, f"{published}/yard_live").read().where(day == today),
+        Table(spark, f"{published}/yard_history").read().where(day == today - timedelta(days=1)),
     )
 
 
-def network_dwell_sanity(spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME) -> DataFrame:
-    """Check that the live snapshot's average inbound dwell lies in its usual range."""
-    return average_inbound_dwell(live_snapshot(YardSources.read(spark, data_dir), as_of))
+def network_dwell_sanity(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME, table: str | None = None
+) -> DataFrame:
+    """Check that average inbound dwell is in its usual range in the stored ``table``, or in a fresh live snapshot."""
+    return average_inbound_dwell(_stored_or_fresh(spark, data_dir, as_of, table))
 
 
 def snapshot_grain_violations(
@@ -151,8 +200,7 @@ def snapshot_grain_violations(
     key: tuple[str, ...] = SNAPSHOT_KEY,
 ) -> DataFrame:
     """List the values of ``key`` that repeat in the stored ``table``, or by default in a fresh live snapshot."""
-    rows = Table(spark, table).read() if table else live_snapshot(YardSources.read(spark, data_dir), as_of)
-    return repeated_keys(rows, key)
+    return repeated_keys(_stored_or_fresh(spark, data_dir, as_of, table), key)
 
 
 def appointment_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardlight.functions.branching import nulls_last
+from yardlight.functions.branching import hash_first, nulls_last
 from yardlight.functions.freight import equipment_owner, is_trailer
 from yardlight.functions.text import is_word
 from yardlight.functions.times import day_start, latest_first
@@ -41,9 +41,9 @@ def trailer_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def _latest(trailers: DataFrame, unit: Sequence[str | Column]) -> DataFrame:
+def _latest(trailers: DataFrame, unit: Sequence[str]) -> DataFrame:
     order = [F.desc("updated_timestamp"), *ascending("trailer_id", "owner", *STATE_COLUMNS)]
-    return first_per_key(trailers, [*unit, "snapshot_date"], order).drop("mark")
+    return first_per_key(trailers, hash_first(*unit, "snapshot_date"), order).drop("mark")
 
 
 def positions_by_mark(updates: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def count_inventory(updates: DataFrame) -> DataFrame:
     )
     units = (
         updates.where(F.isnotnull("equipment_id") & F.isnotnull("updated_timestamp"))
-        .groupBy("equipment_id", "owner", F.to_date("updated_timestamp").alias("snapshot_date"))
+        .withColumn("snapshot_date", F.to_date("updated_timestamp"))
+        .groupBy(*hash_first("equipment_id", "owner", "snapshot_date"))
         .agg(F.min(state).alias("last"), F.count("*").alias("updates"))
     )
     return units.groupBy("snapshot_date", "last.yard_building_codes").agg(

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +12,14 @@ from yardlight.errors import CheckFailed
 from yardlight.functions.freight import dwell_hours, inbound_flag, yard_codes
 from yardlight.functions.times import moment
 from yardlight.operators.comparison import repeated_keys
-from yardlight.operators.joins import attach_all, lookup, sift, spell_out
+from yardlight.operators.joins import COPIES, attach_all, lookup, spell_out, spell_out_in_order
 from yardlight.operators.ranking import ascending, first_per_key
-from yardlight.plans.yard.appointments import current_appointments, fallback_appointments, versions_for
-from yardlight.plans.yard.facilities import reconcile_facilities
-from yardlight.plans.yard.positions import newest_day, positions_by_mark, positions_by_owner_and_id
+from yardlight.plans.yard.appointments import fallback_appointments
+from yardlight.plans.yard.inputs import SnapshotInputs, YardSources
+from yardlight.plans.yard.positions import positions_by_mark, positions_by_owner_and_id
 from yardlight.plans.yard.visits import recent_lifecycles, whole_lifecycles
-from yardlight.session import materialize, output_folder
+from yardlight.session import output_folder
 from yardlight.sinks.table import Table
-from yardlight.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,54 +42,23 @@ SNAPSHOT_COLUMNS = (
     "yard_dwell_hours",
     "inbound_check",
 )
+# The trailing columns let the rows of a large facility spread over several files.
+STORED_ORDER = ("snapshot_date", "facility_code", "equipment_number", "equipment_visit_id")
 BOOKING_COLUMNS = ("status", "unit_count", "carrier_code")
 
 
-@dataclass(frozen=True)
-class YardSources:
-    """The five tables that the snapshot is made of."""
-
-    updates: DataFrame
-    nodes: DataFrame
-    hourly: DataFrame
-    events: DataFrame
-    appointments: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "YardSources":
-        """The sources under their declared schemas."""
-        return cls(
-            updates=read_table(spark, data_dir, "yard_snapshot_raw"),
-            nodes=read_table(spark, data_dir, "facility_nodes"),
-            hourly=read_table(spark, data_dir, "appointments_hourly"),
-            events=read_table(spark, data_dir, "yard_gate_events"),
-            appointments=read_table(spark, data_dir, "inbound_appointments"),
-        )
-
-    def narrowed_to(self, positions: DataFrame) -> "YardSources":
-        """The sources without most of the visits and appointments that these positions cannot meet."""
-        events = sift(self.events, "equipment_visit_id", positions)
-        return replace(self, events=events, appointments=versions_for(positions, self.appointments))
-
-
-def _shared_appointments(versions: DataFrame) -> DataFrame:
-    """The current appointments, computed once for both the lookup by id and the fallback."""
-    needed = ("appointment_id", "trailer_id", "facility_code", "created_at", *BOOKING_COLUMNS)
-    return materialize(current_appointments(versions).select(*needed))
-
-
 def _inbound(status: Column) -> Column:
     return inbound_flag(status, F.col("visit_reason"), F.col("is_empty"))
 
 
-def with_appointments(positions: DataFrame, versions: DataFrame) -> DataFrame:
-    """Give positions the carrier, status and units of their appointment, and the inbound flag.
+def with_appointments(positions: DataFrame, current: DataFrame) -> DataFrame:
+    """Give positions the carrier, status and units of their ``current`` appointment, and the inbound flag.
 
     Every tied version of the named appointment counts, equal ones as ``copies`` of one row. The trailer's
     fallback applies only where no appointment is named, and never makes a trailer inbound. As a position asks
     either by appointment or by trailer, one join answers both.
     """
-    current, is_named = _shared_appointments(versions), F.isnotnull("appointment_id")
+    is_named = F.isnotnull("appointment_id")
     details = (*BOOKING_COLUMNS, F.col("appointment_id").alias("matched_id"))
     named = current.where(is_named).select("appointment_id", *details)
     assumed = fallback_appointments(current).select(F.col("trailer_id").alias("unnamed_for"), *details)
@@ -103,9 +70,9 @@ def with_appointments(positions: DataFrame, versions: DataFrame) -> DataFrame:
     return matched.withColumn("inbound_check", _inbound(F.when(is_named, F.col("status")))).fillna("none", "match_type")
 
 
-def with_one_appointment(positions: DataFrame, versions: DataFrame) -> DataFrame:
+def with_one_appointment(positions: DataFrame, current: DataFrame) -> DataFrame:
     """As :func:`with_appointments`, but with one version, and a fallback that counts and covers every miss."""
-    current, booking = _shared_appointments(versions), F.struct(*BOOKING_COLUMNS)
+    booking = F.struct(*BOOKING_COLUMNS)
     named = first_per_key(current, ["appointment_id"], ascending(*BOOKING_COLUMNS))
     assumed = fallback_appointments(current)
     matched = lookup(positions, named.select("appointment_id", booking.alias("named")), ["appointment_id"])
@@ -134,17 +101,10 @@ def assemble(
     return listed.withColumnsRenamed({"trailer_id": "equipment_number", "status": "appointment_status"})
 
 
-def live_details(sources: YardSources, as_of: datetime) -> DataFrame:
-    """The rows of :func:`live_snapshot` with the working columns that went into them."""
-    positions = materialize(positions_by_mark(newest_day(sources.updates)))
-    sources = sources.narrowed_to(positions)
-    counted = assemble(
-        with_appointments(positions, sources.appointments),
-        recent_lifecycles(sources.events, as_of),
-        reconcile_facilities(sources.nodes, sources.hourly),
-        moment(as_of),
-    )
-    return spell_out(counted, "snapshot_date")
+def live_details(inputs: SnapshotInputs, as_of: datetime) -> DataFrame:
+    """The rows of :func:`live_snapshot` with their working columns, equal ones as ``copies`` of one row."""
+    booked = with_appointments(positions_by_mark(inputs.updates), inputs.appointments)
+    return assemble(booked, recent_lifecycles(inputs.events, as_of), inputs.facilities, moment(as_of))
 
 
 def live_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
@@ -153,17 +113,16 @@ def live_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
     Tied appointments, visits with several trailer numbers and ambiguous facilities each multiply rows, and
     an open visit's dwell runs from yard time to UTC. :func:`corrected_snapshot` has none of these faults.
     """
-    return live_details(sources, as_of).select(*SNAPSHOT_COLUMNS)
+    return spell_out(live_details(sources.live, as_of)).select(*SNAPSHOT_COLUMNS)
 
 
 def corrected_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
     """The snapshot with one row per trailer and facility, true dwell and a fallback for every miss."""
-    positions = materialize(positions_by_owner_and_id(newest_day(sources.updates)))
-    sources, facilities = sources.narrowed_to(positions), reconcile_facilities(sources.nodes, sources.hourly)
+    inputs = sources.live
     return assemble(
-        with_one_appointment(positions, sources.appointments),
-        whole_lifecycles(sources.events),
-        first_per_key(facilities, ["facility_code"], ascending("facility_type", "region")),
+        with_one_appointment(positions_by_owner_and_id(inputs.updates), inputs.appointments),
+        whole_lifecycles(inputs.events),
+        first_per_key(inputs.facilities, ["facility_code"], ascending("facility_type", "region")),
         moment(as_of),
     ).select(*SNAPSHOT_COLUMNS)
 
@@ -171,20 +130,18 @@ def corrected_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
 def publish(snapshot: DataFrame, path: str, *, unique: bool = False, strict: bool = False) -> DataFrame:
     """Stage a snapshot, check it, make it the live table at ``path`` and return what is live afterwards.
 
-    An empty snapshot is refused. Repeated keys are listed in ``<path>_repeated_keys``, and refuse the snapshot
-    too if it must be ``unique``. A refusal leaves the previous snapshot live; it is logged, or raised if
-    ``strict``.
+    Rows may come with a count of ``copies``. An empty snapshot is refused. Repeated keys are listed in
+    ``<path>_repeated_keys``, and refuse the snapshot too if it must be ``unique``. A refusal leaves the previous
+    snapshot live; it is logged, or raised if ``strict``.
     """
-    live = Table(snapshot.sparkSession, path)
-    # The trailing columns let the rows of a large facility spread over several files.
-    ordered = snapshot.orderBy("snapshot_date", "facility_code", "equipment_number", "equipment_visit_id")
+    live, ordered = Table(snapshot.sparkSession, path), spell_out_in_order(snapshot, STORED_ORDER)
     try:
         with live.staged(ordered) as staged:
             row_count = staged.count()
             if row_count == 0:
                 raise CheckFailed(f"{path}: the snapshot is empty")
-            report = Table(live.spark, f"{path}_repeated_keys").replace(repeated_keys(staged, SNAPSHOT_KEY))
-            if repeats := report.count():
+            repeated = repeated_keys(staged.select(*SNAPSHOT_COLUMNS), SNAPSHOT_KEY)
+            if repeats := Table(live.spark, f"{path}_repeated_keys").replace(repeated).count():
                 log.warning("%s: %d trailers appear more than once at a facility", path, repeats)
                 if unique:
                     raise CheckFailed(f"{path}: {repeats} keys are not unique")
@@ -193,7 +150,7 @@ def publish(snapshot: DataFrame, path: str, *, unique: bool = False, strict: boo
         if strict:
             raise
         log.error("not published: %s", refusal)
-    return live.read() if live.exists else snapshot.limit(0)
+    return live.read() if live.exists else ordered.limit(0)
 
 
 def yard_snapshot_publish(
@@ -205,7 +162,7 @@ def yard_snapshot_publish(
     strict: bool = False,
 ) -> DataFrame:
     """Hourly: build the snapshot of trailers in every yard, validate it and publish it as ``yard_live``."""
-    snapshot = live_snapshot(YardSources.read(spark, data_dir), as_of)
+    snapshot = live_details(YardSources.read(spark, data_dir).live, as_of).select(*SNAPSHOT_COLUMNS, COPIES)
     return publish(snapshot, f"{output_folder(spark, output)}/yard_live", strict=strict)
 
 

@@ -26,6 +26,11 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+def time_of(*event_types: str) -> Column:
+    """A gate event's time if it is of one of these types, else null."""
+    return F.when(is_type(*event_types), F.col("event_time"))
+
+
 def home_events(events: DataFrame) -> DataFrame:
     """The dated gate events of the network's region."""
     return events.where((F.col("region_id") == HOME_REGION) & F.isnotnull("event_time"))
@@ -95,14 +100,13 @@ def closing_lifecycles(events: DataFrame, as_of: datetime, first: date | None, l
 
 def whole_lifecycles(events: DataFrame) -> DataFrame:
     """One lifecycle per visit over all time, in UTC, with a move that was sent twice counted once."""
-    event_time = F.col("event_time")
     return (
         home_events(events)
         .groupBy("equipment_visit_id")
         .agg(
-            F.min(F.when(is_type(CHECK_IN), event_time)).alias("checkin_time"),
-            F.max(F.when(is_type(*EXITS), event_time)).alias("checkout_time"),
-            F.count_distinct(F.when(is_type(MOVE), event_time)).alias("location_changes"),
+            F.min(time_of(CHECK_IN)).alias("checkin_time"),
+            F.max(time_of(*EXITS)).alias("checkout_time"),
+            F.count_distinct(time_of(MOVE)).alias("location_changes"),
         )
     )
 
@@ -120,7 +124,7 @@ def stays(events: DataFrame, *at_checkin: str) -> DataFrame:
         .groupBy("equipment_visit_id")
         .agg(
             F.min(F.when(is_type(CHECK_IN), checkin)).alias("checkin"),
-            F.max(F.when(is_type(*EXITS), event_time)).alias("checkout_time"),
+            F.max(time_of(*EXITS)).alias("checkout_time"),
         )
     )
     return visits.where(F.isnotnull("checkin")).select(

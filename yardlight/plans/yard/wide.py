@@ -13,11 +13,12 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.freight import FREE_HOURS, floored, risk_tier, yard_codes
 from yardlight.functions.text import is_word
 from yardlight.functions.times import hours_between, moment, week_start
-from yardlight.operators.joins import lookup, sift
+from yardlight.operators.joins import COPIES, lookup, sift, spell_out
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.appointments import current_appointments, standing_bookings
-from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, YardSources, live_details, publish
-from yardlight.plans.yard.visits import CHECK_IN, EXITS, MOVE, is_stale, is_type, stay_hours, stays
+from yardlight.plans.yard.inputs import YardSources
+from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, live_details, publish
+from yardlight.plans.yard.visits import CHECK_IN, EXITS, MOVE, is_stale, is_type, passages, stay_hours, time_of
 from yardlight.session import materialize, output_folder
 from yardlight.sources.warehouse import read_table
 
@@ -48,12 +49,13 @@ def position_facts(details: DataFrame, as_of: datetime) -> DataFrame:
         F.col("appointment_id").alias("reported_appointment_id"),
         "match_type",
         F.col("matched_id").alias("appointment_id"),
+        COPIES,
     )
 
 
-def appointment_facts(versions: DataFrame) -> DataFrame:
+def appointment_facts(current: DataFrame, versions: DataFrame) -> DataFrame:
     """Per appointment, the times of one of its newest versions and how it was booked, moved and kept."""
-    timed = current_appointments(versions).select(
+    timed = current.select(
         "appointment_id",
         F.col("facility_code").alias("booked_facility_code"),
         F.col("trailer_id").alias("booked_trailer_id"),
@@ -81,10 +83,6 @@ def appointment_facts(versions: DataFrame) -> DataFrame:
 def visit_facts(events: DataFrame, as_of: datetime) -> DataFrame:
     """Per visit, its whole gate history: milestones, counts of events, true dwell and detention."""
     now = moment(as_of)
-
-    def time_of(*event_types: str) -> Column:
-        return F.when(is_type(*event_types), F.col("event_time"))
-
     visits = events.groupBy("equipment_visit_id").agg(
         F.min(time_of(CHECK_IN)).alias("gate_in_at"),
         F.max(time_of(*EXITS)).alias("gate_out_at"),
@@ -119,7 +117,9 @@ def visit_facts(events: DataFrame, as_of: datetime) -> DataFrame:
 def trailer_facts(events: DataFrame, as_of: datetime) -> DataFrame:
     """Per trailer, its visits of the last year and how long the finished ones took."""
     return (
-        stays(events, "equipment_number")
+        passages(events)
+        .groupBy("equipment_visit_id", "equipment_number")
+        .agg(F.min(time_of(CHECK_IN)).alias("checkin_time"), F.max(time_of(*EXITS)).alias("checkout_time"))
         .where(~is_stale(as_of))
         .groupBy("equipment_number")
         .agg(
@@ -200,20 +200,20 @@ def yard_facts(positions: DataFrame) -> DataFrame:
     )
 
 
-def wide_snapshot(sources: YardSources, summaries: DataFrame, as_of: datetime) -> DataFrame:
-    """The live snapshot with the facts of each row's appointment, visit, trailer, facility and planned loads."""
-    positions = materialize(position_facts(live_details(sources, as_of), as_of))
+def wide_details(sources: YardSources, summaries: DataFrame, as_of: datetime) -> DataFrame:
+    """The snapshot's rows and ``copies`` with the facts of their appointment, visit, trailer, facility and loads."""
+    inputs = sources.live
+    positions = materialize(position_facts(live_details(inputs, as_of), as_of))
     facilities = (
-        yard_facts(positions)
+        yard_facts(spell_out(positions))
         .join(capacity_facts(sources.hourly, sources.appointments, as_of), "facility_code", "left")
         .join(load_facts(summaries), "facility_code", "left")
     )
-    events, visit = sources.events, "equipment_visit_id"
-    trailers_checkins = sift(events.where(is_type(CHECK_IN)), "equipment_number", positions)
-    appointments = appointment_facts(sift(sources.appointments, "appointment_id", positions))
+    appointments = appointment_facts(inputs.appointments, sift(sources.appointments, "appointment_id", positions))
+    trailers = trailer_facts(sift(sources.events, "equipment_number", positions), as_of)
     rows = lookup(positions, appointments, ["appointment_id"])
-    rows = lookup(rows, visit_facts(sift(events, visit, positions), as_of), [visit])
-    rows = lookup(rows, trailer_facts(sift(events, visit, trailers_checkins), as_of), ["equipment_number"])
+    rows = lookup(rows, visit_facts(inputs.events, as_of), ["equipment_visit_id"])
+    rows = lookup(rows, trailers, ["equipment_number"])
     return lookup(rows, facilities, ["facility_code"]).withColumns(
         {
             "is_at_booked_facility": F.col("facility_code") == F.col("booked_facility_code"),
@@ -233,5 +233,5 @@ def yard_snapshot_wide(
     strict: bool = False,
 ) -> DataFrame:
     """Hourly: publish ``yard_wide``, the snapshot with appointment, gate, capacity and load planning data."""
-    wide = wide_snapshot(YardSources.read(spark, data_dir), read_table(spark, data_dir, "load_summary"), as_of)
+    wide = wide_details(YardSources.read(spark, data_dir), read_table(spark, data_dir, "load_summary"), as_of)
     return publish(wide, f"{output_folder(spark, output)}/yard_wide", strict=strict)

@@ -25,6 +25,10 @@ from yardlight.folder import Folder
 from yardlight.sources.literals import no_rows, schema_text
 
 
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
 class Table:
     """A stored table, seen at the version it had when it was opened plus this object's own writes.
 
@@ -53,6 +57,11 @@ class Table:
         """The folders under ``data`` that hold the table. Any others there are superseded or abandoned."""
         return self._state["folders"]
 
+    @property
+    def dates(self) -> list[date]:
+        """The dates for which a table that is divided by date has rows, oldest first."""
+        return sorted(set(map(_date_of, self.folders)))
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """What jobs recorded together with their writes, such as the last stream batch."""
@@ -99,13 +108,11 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, this returns the rows as written."""
-        with self.staged(rows, **notes) as written:
-            return written
+        return self._publish(rows, (), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add all of ``rows``, or none if the run stops."""
-        with self.staged(rows, self.folders, **notes) as written:
-            return written
+        return self._publish(rows, self.folders, notes)
 
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key is new. Stored rows never change, so repeating this adds nothing."""
@@ -116,7 +123,10 @@ class Table:
 
         The other dates are neither read nor rewritten.
         """
-        keep = [folder for folder in self.folders if not replaced(date.fromisoformat(folder.rpartition("=")[2]))]
+        keep = [folder for folder in self.folders if not replaced(_date_of(folder))]
+        return self._publish(rows, keep, notes)
+
+    def _publish(self, rows: DataFrame, keep: Sequence[str], notes: Mapping[str, Any]) -> DataFrame:
         with self.staged(rows, keep, **notes) as written:
             return written
 
@@ -145,8 +155,9 @@ class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.
 
     ``combine`` reduces rows of the table's shape to one per key, and must give the same result however the
-    rows are split between calls. An upsert then only has to write its own rows: readers combine them with
-    the earlier ones, and after ``compact_after`` writes the table is rewritten in one piece.
+    rows are split between calls. An upsert then only has to write its own rows, which readers combine with
+    the earlier ones. Once ``compact_after`` folders of the same generation have piled up, the next upsert takes
+    them in, so a row is rewritten only a few times however long the table lives.
     """
 
     def __init__(
@@ -163,7 +174,9 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Merge ``rows`` into the table."""
-        if len(self.folders) < self.compact_after:
-            self.append(self.combine(rows), **notes)
-        else:
-            self.replace(self.combine(super().read().unionByName(rows)), **notes)
+        kept, write_no = self.folders, self._state["version"] + 1
+        while kept and write_no % (self.compact_after + 1) == 0:
+            kept, write_no = kept[: -self.compact_after], write_no // (self.compact_after + 1)
+        if taken_in := self.folders[len(kept) :]:
+            rows = self._read(taken_in, self._state["schema"]).unionByName(rows)
+        self._publish(self.combine(rows), kept, notes)

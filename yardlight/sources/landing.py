@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlight.functions.branching import once
-from yardlight.functions.times import utc_time
+from yardlight.functions.times import on_dates, utc_time
+from yardlight.operators.joins import broadcast_if_small
 from yardlight.operators.ranking import first_per_key
+from yardlight.session import materialize
+from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table, stream_table
 
 ARRIVAL_ORDER = ("landed_at", "file_id")
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,21 +24,36 @@ STRICT_JSON = {
 def read_channel(spark: SparkSession, data_dir: str, channel: str, landing: str | None = None) -> DataFrame:
     """One channel's files: from the table ``landed_files``, or from the folder ``landing`` if given."""
     if landing:
-        return read_folder(spark, landing, channel)
-    return read_table(spark, data_dir, "landed_files").where(F.col("channel") == channel)
+        return _as_landed(spark.read.load(landing, "binaryFile", recursiveFileLookup=True), channel)
+    return spread(read_table(spark, data_dir, "landed_files").where(F.col("channel") == channel))
 
 
-def stream_channel(spark: SparkSession, data_dir: str, channel: str, files_per_batch: int | None) -> DataFrame:
-    """One channel's files as they are added to the table ``landed_files``."""
+def stream_channel(
+    spark: SparkSession, data_dir: str, channel: str, files_per_batch: int | None, landing: str | None = None
+) -> DataFrame:
+    """One channel's files as they are added to the table ``landed_files``, or to the folder ``landing`` if given."""
+    if landing:
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        files = spark.readStream.load(landing, "binaryFile", BINARY_FILE, recursiveFileLookup=True, **limit)
+        return _as_landed(files, channel)
     return stream_table(spark, data_dir, "landed_files", files_per_batch).where(F.col("channel") == channel)
 
 
-def read_folder(spark: SparkSession, folder: str, channel: str) -> DataFrame:
+def spread(files: DataFrame) -> DataFrame:
+    """Files fresh from a scan, dealt out to all cores if the scan would leave most of those idle.
+
+    Only the splits in which a Parquet row group lies get any rows, and parsing costs many times as much as a shuffle.
+    A single split is not worth one, and with more splits than cores none is needed.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if 1 < files.rdd.getNumPartitions() <= cores else files
+
+
+def _as_landed(files: DataFrame, channel: str) -> DataFrame:
     """Files laid out as ``<folder>/<sender>/<file name>``, in the shape of ``landed_files``.
 
     A file landed when it was last modified, and its id is a hash of its sender and name.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     pieces = F.split("path", "/")
     sender, file_name = F.element_at(pieces, -2), F.element_at(pieces, -1)
     return files.select(
@@ -53,6 +72,19 @@ def first_deliveries(files: DataFrame) -> DataFrame:
     return first_per_key(files.select("file_name", "sender", *ARRIVAL_ORDER), ["file_name"], ARRIVAL_ORDER)
 
 
+def unlisted(files: DataFrame, done: Table) -> DataFrame:
+    """The files whose ``file_id`` the table ``done`` does not hold.
+
+    They are picked by id first, so the text of older files is not read, let alone shuffled.
+    """
+    if not done.exists:
+        return files
+    pending = materialize(done.absent(files.select(*ARRIVAL_ORDER), ["file_id"]))
+    (first,) = pending.agg(F.to_date(F.min("landed_at"))).first()
+    recent = files.where(on_dates(F.col("landed_at"), first, None))
+    return recent.join(broadcast_if_small(pending.select("file_id")), "file_id", "left_semi")
+
+
 def with_json_array(files: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
     """Add the column ``name``: ``text`` as a JSON array, or null unless all of it is one of such elements.
 

@@ -1,32 +1,70 @@
-"""The source tables: Parquet files or folders named ``<table>.parquet`` under one data folder."""
+"""The source tables.
+
+``data_dir`` is either a folder of Parquet files or folders named ``<table>.parquet``, or ``catalog:<database>`` for
+the tables of a database in the session's catalog.
+"""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardlight.folder import Folder
+from yardlight.functions.times import utc_time
 from yardlight.sources.schemas import SCHEMAS
 
+CATALOG = "catalog:"
+
+
+def _catalog_name(data_dir: str, name: str) -> str | None:
+    return f"{data_dir.removeprefix(CATALOG)}.{name}" if data_dir.startswith(CATALOG) else None
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """A catalog table in its declared types, whatever its owner has changed them to. What does not convert is null."""
+    if name not in SCHEMAS:
+        return rows
+    zoned = {column for column, data_type in rows.dtypes if data_type == "timestamp"}
+
+    def converted(column: str, data_type: str) -> Column:
+        value = utc_time(F.col(column)) if column in zoned else F.col(column)
+        return value.try_cast(data_type).alias(column)
+
+    return rows.select(*(converted(*field.split()) for field in SCHEMAS[name].split(",")))
+
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a source table lies."""
+    """Where a source table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the data folder has a table of this name."""
+    """Whether there is a table of this name."""
+    if listed := _catalog_name(data_dir, name):
+        return spark.catalog.tableExists(listed)
     return Folder(spark, table_path(data_dir, name)).exists()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema, or any other table as it is stored."""
+    if listed := _catalog_name(data_dir, name):
+        return _as_declared(spark.table(listed), name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A source table as a stream of the files that are added to it, oldest first."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    if listed := _catalog_name(data_dir, name):
+        return _as_declared(reader.table(listed), name)
+    # A stream refuses the path of a single file, but accepts a pattern that matches a file or a folder.
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def mentions(sql: str, name: str) -> bool:
     """Whether SQL text has a name as a word of its own, in any case."""
-    return re.search(rf"\b{name}\b", sql, re.IGNORECASE) is not None
+    return re.search(rf"\b{re.escape(name)}\b", sql, re.IGNORECASE) is not None
 
 
 def register_views(spark: SparkSession, data_dir: str, sql: str) -> None:
@@ -34,12 +72,3 @@ def register_views(spark: SparkSession, data_dir: str, sql: str) -> None:
     for name in SCHEMAS:
         if mentions(sql, name):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream of the Parquet files that are added to it, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream refuses the path of a single file, but accepts a pattern that matches a file or a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

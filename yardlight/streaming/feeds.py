@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardlight.config.carriers import Carriers, load_carriers
 from yardlight.plans.carriers.consolidate import RawLoads
 from yardlight.session import output_folder
-from yardlight.sources.landing import stream_channel
+from yardlight.sources.landing import spread, stream_channel
 from yardlight.sources.literals import no_rows
 from yardlight.sources.schemas import SCHEMAS
 from yardlight.streaming.runner import drain
@@ -19,7 +19,7 @@ def ingest_feeds(files: DataFrame, folder: str, carriers: Carriers) -> DataFrame
     raw = RawLoads(no_rows(files.sparkSession, SCHEMAS["carrier_dwell_raw"]), folder)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        raw.load(batch, raw.unseen(batch), carriers)
+        raw.load(spread(batch), raw.unseen(batch), carriers)
 
     drain(files, f"{folder}/progress/carrier_raw", apply_batch)
     return raw.added.read()
@@ -31,8 +31,9 @@ def stream_carrier_feed_ingest(
     *,
     output: str | None = None,
     config: str | None = None,
+    landing: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Normalise and load carrier files into ``carrier_raw`` as they arrive, once per name and without duplicates."""
-    files = stream_channel(spark, data_dir, "feed", files_per_batch)
+    files = stream_channel(spark, data_dir, "feed", files_per_batch, landing)
     return ingest_feeds(files, output_folder(spark, output), load_carriers(config))

@@ -11,14 +11,14 @@ from yardlight.functions.times import hour_boundaries, hour_start, moment
 from yardlight.plans.shipments.upsert import Shipments
 from yardlight.session import output_folder
 from yardlight.sinks.table import KeyedTable, Table
-from yardlight.sources.landing import stream_channel
+from yardlight.sources.landing import spread, stream_channel
 from yardlight.streaming.runner import drain
 
 
 def upsert_shipments(files: DataFrame, folder: str, carriers: Carriers) -> DataFrame:
     """Apply a stream of polls to the stored shipments and return those. Failed polls go to the run report."""
     shipments = Shipments(files.sparkSession, folder)
-    drain(files, f"{folder}/progress/shipments", lambda batch, _: shipments.apply(batch, carriers))
+    drain(files, f"{folder}/progress/shipments", lambda batch, _: shipments.apply(spread(batch), carriers))
     return shipments.read()
 
 
@@ -67,10 +67,11 @@ def stream_shipment_upsert(
     *,
     output: str | None = None,
     config: str | None = None,
+    landing: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``shipments`` current as poll answers arrive."""
-    files = stream_channel(spark, data_dir, "api", files_per_batch)
+    files = stream_channel(spark, data_dir, "api", files_per_batch, landing)
     return upsert_shipments(files, output_folder(spark, output), load_carriers(config))
 
 
@@ -80,8 +81,9 @@ def stream_poll_heartbeat(
     *,
     as_of: datetime = EXTRACT_TIME,
     output: str | None = None,
+    landing: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``poll_alarms``: the stretches of hours in which no poll of a carrier arrived, failed or not."""
-    files = stream_channel(spark, data_dir, "api", files_per_batch)
+    files = stream_channel(spark, data_dir, "api", files_per_batch, landing)
     return watch_heartbeats(files, output_folder(spark, output), as_of)

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlight.functions.branching import hash_first
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.positions import STATE_COLUMNS, trailer_updates
 from yardlight.plans.yard.visits import WINDOW_DAYS, combine_lifecycles, home_events, lifecycle_parts
@@ -41,7 +42,7 @@ def track_visits(events: DataFrame, folder: str) -> DataFrame:
 def latest_positions(positions: DataFrame) -> DataFrame:
     """The newest row of every trailer."""
     order = [F.desc("updated_timestamp"), *ascending(*STATE_COLUMNS)]
-    return first_per_key(positions, ["equipment_id", "owner"], order)
+    return first_per_key(positions, hash_first("equipment_id", "owner"), order)
 
 
 def track_positions(updates: DataFrame, folder: str) -> DataFrame:
