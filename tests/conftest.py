@@ -17,6 +17,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # On tables this small, optimised machine code would never repay the time spent on compiling it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -46,3 +48,11 @@ def warehouse(tmp_path):
 def output(tmp_path):
     """A folder for a job's tables."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """The empty database ``freight`` in the session's catalog, named as a source of tables."""
+    spark.sql(f"CREATE DATABASE freight LOCATION '{tmp_path}/freight'")
+    yield "catalog:freight"
+    spark.sql("DROP DATABASE freight CASCADE")

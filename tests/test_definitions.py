@@ -1,8 +1,10 @@
 """Every job returns what its SQL definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, connect, rows_of, session_settings
+from tests.support import Warehouse, assert_same_rows, connect, rows_of
 from yardlight.definitions import defined_names, definition
 from yardlight.jobs import JOBS
 
@@ -17,33 +19,44 @@ FOREIGN_SESSION = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+# The tables and the session settings of each situation in which the jobs are tried.
+SITUATIONS = {
+    "sample": ("sample", {}),
+    "awkward": ("awkward", {}),
+    "foreign_session": ("awkward", FOREIGN_SESSION),
+    "empty": ("empty", {}),
+}
 
-def check(spark, job, data_dir):
-    result, expected = job(spark, str(data_dir)), connect(data_dir).sql(definition(job.__name__))
-    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(rows_of(result), expected.fetchall())
 
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_tables, awkward, tmp_path_factory):
+    """The runs of all selected tests, under way side by side, since one job on small tables leaves most cores idle."""
+    empty = Warehouse(tmp_path_factory.mktemp("empty"))
+    folders = {"sample": str(sample_tables / "sf0.01"), "awkward": awkward.path, "empty": empty.path}
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_the_sample_tables(spark, job, sample_tables):
-    check(spark, job, sample_tables / "sf0.01")
+    def run(job, situation):
+        (tables, settings), session = SITUATIONS[situation], spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = job(session, folders[tables])
+        return folders[tables], result.dtypes, rows_of(result)
 
-
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_awkward_tables(spark, job, awkward):
-    check(spark, job, awkward.path)
+    selected = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["job"], case["situation"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("situation", SITUATIONS)
 @pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_in_a_foreign_session(spark, job, awkward):
-    with session_settings(spark, FOREIGN_SESSION):
-        check(spark, job, awkward.path)
+def test_a_job_returns_what_its_definition_states(runs, job, situation):
+    data_dir, columns, rows = runs.pop((job, situation)).result()
+    expected = connect(data_dir).sql(definition(job.__name__))
+    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert columns == list(zip(expected.columns, types, strict=True))
+    assert_same_rows(rows, expected.fetchall())
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, job, warehouse):
-    if job in DEFINED_JOBS:
-        check(spark, job, warehouse.path)
-    else:
-        job(spark, warehouse.path).collect()
+@pytest.mark.parametrize("job", [job for job in JOBS if job not in DEFINED_JOBS])
+def test_the_other_jobs_cope_with_empty_tables(spark, job, warehouse):
+    job(spark, warehouse.path).collect()

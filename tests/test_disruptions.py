@@ -44,6 +44,12 @@ def test_the_export_honours_reopens_and_appends_once(spark, case_log, output):
         assert stored(spark, f"{output}/ticket_snapshot", "open_count") == [(1,), (2,), (3,), (4,)]
 
 
+def test_without_given_counts_the_morning_is_taken_from_the_case_log(spark, case_log, output):
+    disruption_shift_export(spark, case_log.path, output=output)
+    counts = stored(spark, f"{output}/ticket_snapshot")
+    assert counts == [(DAY, "Queue A", 1), (DAY, "Queue B", 0), (DAY, "Queue C", 0), (DAY, "Queue D", 0)]
+
+
 def test_a_dry_export_writes_nothing(spark, case_log, output):
     offered = disruption_shift_export(
         spark, case_log.path, first_date=DAY, tickets=(1, 2, 3, 4), output=output, dry_run=True

@@ -46,10 +46,18 @@ def distances(edges, start):
     return found
 
 
-def test_shortest_paths(spark, edges):
+def all_distances(edges):
     sources = {source for source, _ in edges if source}
-    expected = [(source, *path) for source in sources for path in distances(edges, source).items() if path[1]]
-    assert_same_rows(rows_of(shortest_paths(frame(spark, EDGES, edges))), expected)
+    return [(source, *path) for source in sources for path in distances(edges, source).items() if path[1]]
+
+
+def test_shortest_paths(spark, edges):
+    assert_same_rows(rows_of(shortest_paths(frame(spark, EDGES, edges))), all_distances(edges))
+
+
+def test_shortest_paths_in_a_graph_too_dense_for_long_strides(spark, dice):
+    dense = [(f"n{number}", f"n{dice.randrange(80)}") for number in range(80) for _ in range(3)]
+    assert_same_rows(rows_of(shortest_paths(frame(spark, EDGES, dense))), all_distances(dense))
 
 
 def test_reachable_from(spark, edges):

@@ -19,13 +19,6 @@ SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    spark.sql(f"CREATE DATABASE freight LOCATION '{tmp_path}/freight'")
-    yield "catalog:freight"
-    spark.sql("DROP DATABASE freight CASCADE")
-
-
 def write_workbook(path, sheets, shared_strings=""):
     """Write the members of a workbook that hold its data; ``sheets`` gives each one's rows as XML."""
     path.parent.mkdir(exist_ok=True)

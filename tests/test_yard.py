@@ -93,6 +93,17 @@ def test_an_empty_snapshot_is_not_published(spark, yard, output):
         yard_snapshot_publish(spark, yard.path, output=output, strict=True)
 
 
+def test_sql_clients_follow_the_live_snapshot_in_the_catalog(spark, yard, output, database):
+    def trailers_after(update):
+        yard.add("yard_snapshot_raw", [update])
+        yard_snapshot_publish(spark, yard.path, output=output, catalog_name="freight.yard_live")
+        return spark.table("freight.yard_live").count()
+
+    assert trailers_after(position("T4")) == 4
+    assert trailers_after(position("T5")) == 5
+    assert trailers_after(position("T1", "2026-03-13 01:00", yard_building_codes="nowhere")) == 5
+
+
 def test_repeated_keys_are_reported_and_can_refuse_a_snapshot(spark, yard, output):
     yard.add("inbound_appointments", [booking("A-T1", "T1", record_version="1.0", unit_count="41")])
     live = yard_snapshot_publish(spark, yard.path, output=output)

@@ -27,6 +27,7 @@ FAILS_WHEN = {
     "carrier_feed_silence": "alert",
     "facility_zero_inbound": "alert",
     "network_dwell_sanity": "investigate",
+    "shipment_poll_outages": "recovered_at IS NULL",
     "snapshot_daily_totals": "jump",
     "snapshot_grain_violations": "true",
     "table_health_check": "status <> 'ok'",
@@ -59,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="folder of the source tables")
+        command.add_argument("--data", default=".", help="folder of the source tables, or catalog:<database>")
         command.add_argument("--save", metavar="PATH", help="also publish the result as a table here")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default 20)")
         for name, parameter in inspect.signature(job).parameters.items():

@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def address(self, name: str) -> str:
+        """A name as an absolute path with its file system."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._files.exists(self._path_class(self.path))

@@ -8,12 +8,8 @@ from yardlight.plans.carriers.consolidate import (
 from yardlight.plans.carriers.daily import carrier_daily_run
 from yardlight.plans.carriers.enrich import carrier_dwell_enrich, carrier_risk_summary, load_first_appointment
 from yardlight.plans.carriers.files import carrier_feed_file_report, carrier_feed_normalize, carrier_feed_read
-from yardlight.plans.carriers.quality import (
-    carrier_blank_history,
-    carrier_duplicate_report,
-    carrier_feed_silence,
-    carrier_unmapped_destinations,
-)
+from yardlight.plans.carriers.mapping import carrier_destination_mapping, carrier_unmapped_destinations
+from yardlight.plans.carriers.quality import carrier_blank_history, carrier_duplicate_report, carrier_feed_silence
 from yardlight.plans.carriers.routes import multi_stop_final_run
 from yardlight.plans.carriers.transfers import warehouse_transfer_lanes
 from yardlight.plans.dashboards.datasets import (
@@ -53,6 +49,7 @@ from yardlight.plans.review.throughput import (
 )
 from yardlight.plans.shipments.agreement import shipment_feed_agreement
 from yardlight.plans.shipments.drift import shipment_eta_drift
+from yardlight.plans.shipments.outages import shipment_poll_outages
 from yardlight.plans.shipments.upsert import (
     shipment_payload_normalize,
     shipment_poll_report,
@@ -100,6 +97,7 @@ JOBS = (
     carrier_blank_history,
     carrier_feed_silence,
     carrier_unmapped_destinations,
+    carrier_destination_mapping,
     multi_stop_final_run,
     carrier_duplicate_report,
     warehouse_transfer_lanes,
@@ -144,6 +142,7 @@ JOBS = (
     shipment_eta_drift,
     shipment_payload_normalize,
     shipment_poll_report,
+    shipment_poll_outages,
     shipment_poll_upsert,
     shipment_upsert_dry_run,
     appointment_latest_version,

@@ -6,6 +6,7 @@ pass. No walk has an iteration limit: each ends when a pass finds nothing new.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,30 +17,45 @@ from yardlight.session import materialize
 # A breadth-first pass follows this many links before it stores what it has found.
 HOPS_PER_PASS = 6
 
+# A pass over all paths is meant to produce at most this many candidates for each path that it already knows.
+JOIN_GROWTH = 4
+
 
 def _links(edges: DataFrame) -> DataFrame:
     """The two columns of ``edges`` as ``source`` and ``target``, without nulls and loops."""
     return edges.toDF("source", "target").where(F.col("source") != F.col("target"))
 
 
+def _stride(paths_by_length: Sequence[int], sources: int) -> int:
+    """The most hops by which the longest paths can be extended at once within ``JOIN_GROWTH``; at least one."""
+    join_sizes = (paths_by_length[-1] * paths / sources for paths in accumulate(paths_by_length))
+    return max(1, sum(size <= JOIN_GROWTH * sum(paths_by_length) for size in join_sizes))
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``source``, ``target`` and the fewest ``hops`` for every two different nodes that a path connects.
 
-    Once all distances up to n are known, a shortest path of up to 2n hops is one of exactly n hops
-    followed by a known one. The known depth thus doubles with each pass, which stores only the paths that it adds.
+    Once all distances up to n are known, a longer shortest path is one of exactly n hops followed by a known one.
+    Along chains the known depth thus doubles with each pass. In a dense graph that would find each pair by very many
+    routes, so there the passes take shorter strides. A pass stores only the paths that it adds.
     """
+    hops = F.col("hops")
     known = latest = materialize(_links(edges).distinct().withColumn("hops", F.lit(1)))
-    depth = 1
-    while not (longest := latest.where(F.col("hops") == depth)).isEmpty():
+    links, sources = known.agg(F.count("*"), F.approx_count_distinct("source")).first()
+    paths_by_length, depth = [links] if links else [], 1
+    while len(paths_by_length) == depth:
+        stride = _stride(paths_by_length, sources)
         extended = (
-            longest.select("source", F.col("target").alias("via"))
-            .join(known.withColumnRenamed("source", "via"), "via")
+            latest.where(hops == depth)
+            .select("source", F.col("target").alias("via"))
+            .join(known.where(hops <= stride).withColumnRenamed("source", "via"), "via")
             .where(F.col("source") != F.col("target"))
-            .select("source", "target", (F.col("hops") + depth).alias("hops"))
+            .select("source", "target", (hops + depth).alias("hops"))
         )
-        shortest = known.union(extended).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        latest = materialize(shortest.where(F.col("hops") > depth))
-        known, depth = known.union(latest), depth * 2
+        shortest = known.union(extended).groupBy("source", "target").agg(F.min(hops).alias("hops"))
+        latest = materialize(shortest.where(hops > depth))
+        paths_by_length += [paths for _, paths in sorted(latest.groupBy(hops).count().collect())]
+        known, depth = known.union(latest), depth + stride
     return known
 
 

@@ -9,7 +9,6 @@ from yardlight.config.carriers import Carriers, load_carriers
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import switch
 from yardlight.functions.freight import IN_TRANSIT
-from yardlight.functions.text import blank_to_null
 from yardlight.operators.joins import lookup
 from yardlight.plans.carriers.consolidate import CARRIER_DAY, IDENTITY, feed_carriers
 from yardlight.sources.feeds import LOAD_COLUMNS
@@ -76,22 +75,6 @@ def silent_carriers(loads: DataFrame, carriers: Carriers, today: date) -> DataFr
     )
 
 
-def unmapped_codes(loads: DataFrame, nodes: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Per carrier, the reported destinations and relays that neither facility master has ever listed."""
-    known = nodes.select("node_code").union(hourly.select("facility_code")).toDF("reported_code").distinct()
-    reported = loads.withColumn("reported_code", F.coalesce("raw_destination", "next_facility"))
-    return (
-        lookup(reported.where(F.isnotnull("reported_code")), known, ["reported_code"], "left_anti")
-        .groupBy("carrier_code", "reported_code")
-        .agg(
-            F.count("*").alias("report_rows"),
-            F.count_distinct(blank_to_null(F.col("load_id"))).alias("loads"),
-            F.min("load_date").alias("first_seen"),
-            F.max("load_date").alias("last_seen"),
-        )
-    )
-
-
 def duplicate_reports(loads: DataFrame) -> DataFrame:
     """Per carrier and day, the rows that merely repeat another and the loads that are described in several ways."""
     variants = loads.groupBy(*LOAD_COLUMNS).count()
@@ -117,12 +100,6 @@ def carrier_feed_silence(
     return silent_carriers(read_table(spark, data_dir, "carrier_dwell_raw"), load_carriers(config), as_of.date())
 
 
-def carrier_unmapped_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes that carriers report but no facility master knows, to judge if a mapping would pay."""
-    tables = ("carrier_dwell_raw", "facility_nodes", "appointments_hourly")
-    return unmapped_codes(*(read_table(spark, data_dir, name) for name in tables))
-
-
 def carrier_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which carriers report a load more than once a day, and whether those reports contradict each other."""
     return duplicate_reports(read_table(spark, data_dir, "carrier_dwell_raw"))

@@ -27,13 +27,12 @@ def ticket_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/ticket_snapshot")
 
 
-def store_ticket_counts(table: Table, day: date, tickets: Sequence[int]) -> None:
-    """Store counts that were read off the queues by hand, one per queue, where the day has none yet."""
+def given_counts(spark: SparkSession, day: date, tickets: Sequence[int]) -> DataFrame:
+    """Ticket rows from counts that were read off the queues by hand, one per queue."""
     if len(tickets) != len(QUEUES):
         raise ConfigError(f"give one ticket count for each of {', '.join(QUEUES)}")
     rows = [(day, queue, count) for queue, count in zip(QUEUES, tickets, strict=True)]
-    offered = literal_rows(table.spark, rows, "snapshot_date date, section string, open_count bigint")
-    table.insert_absent(offered, TICKET_KEY)
+    return literal_rows(spark, rows, "snapshot_date date, section string, open_count bigint")
 
 
 def require_balance(figures: DataFrame) -> None:
@@ -84,19 +83,22 @@ def disruption_shift_export(
 ) -> DataFrame:
     """Daily: count the cases of every shift up to ``report_date``, check the balance and append to ``case_tracker``.
 
-    ``report_date`` is by default that of the last shift finished at ``as_of``, and ``tickets`` are its morning
-    counts for the four queues. An imbalance fails the run and appends nothing. A dry run checks the figures and
-    returns those that it would append.
+    ``report_date`` is by default that of the last shift finished at ``as_of``. Its morning counts for the four queues
+    go to ``ticket_snapshot`` unless that has them: the given ``tickets``, or else those that the case log shows. An
+    imbalance fails the run and appends nothing. A dry run checks the figures and returns those that it would append.
     """
     report_date, folder = report_date or (as_of - SHIFT_END).date(), output_folder(spark, output)
     shifts = Shifts(min(first_date, report_date), report_date, SHIFT_START, SHIFT_END)
-    figures = shift_figures(read_table(spark, data_dir, "case_events"), shifts)
-    tracker = Table(spark, f"{folder}/case_tracker")
+    events, tracker = read_table(spark, data_dir, "case_events"), Table(spark, f"{folder}/case_tracker")
+    figures = shift_figures(events, shifts)
     if dry_run:
         require_balance(figures)
         return tracker.absent(figures, TRACKER_KEY)
     if tickets:
-        store_ticket_counts(ticket_table(spark, folder), report_date, tickets)
+        morning = given_counts(spark, report_date, tickets)
+    else:
+        morning = queue_counts(events, report_date, report_date, SHIFT_START)
+    ticket_table(spark, folder).insert_absent(morning, TICKET_KEY)
     append_figures(tracker, figures)
     log.info("%s: complete up to %s", tracker.path, report_date)
     return tracker.read()

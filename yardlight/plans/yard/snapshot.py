@@ -19,6 +19,7 @@ from yardlight.plans.yard.inputs import SnapshotInputs, YardSources
 from yardlight.plans.yard.positions import positions_by_mark, positions_by_owner_and_id
 from yardlight.plans.yard.visits import recent_lifecycles, whole_lifecycles
 from yardlight.session import output_folder
+from yardlight.sinks.exports import show_in_catalog
 from yardlight.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -127,12 +128,14 @@ def corrected_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
-def publish(snapshot: DataFrame, path: str, *, unique: bool = False, strict: bool = False) -> DataFrame:
+def publish(
+    snapshot: DataFrame, path: str, catalog_name: str | None = None, *, unique: bool = False, strict: bool = False
+) -> DataFrame:
     """Stage a snapshot, check it, make it the live table at ``path`` and return what is live afterwards.
 
     Rows may come with a count of ``copies``. An empty snapshot is refused. Repeated keys are listed in
     ``<path>_repeated_keys``, and refuse the snapshot too if it must be ``unique``. A refusal leaves the previous
-    snapshot live; it is logged, or raised if ``strict``.
+    snapshot live; it is logged, or raised if ``strict``. With a ``catalog_name``, SQL clients find the table under it.
     """
     live, ordered = Table(snapshot.sparkSession, path), spell_out_in_order(snapshot, STORED_ORDER)
     try:
@@ -146,6 +149,8 @@ def publish(snapshot: DataFrame, path: str, *, unique: bool = False, strict: boo
                 if unique:
                     raise CheckFailed(f"{path}: {repeats} keys are not unique")
         log.info("%s: published %d rows", path, row_count)
+        if catalog_name:
+            show_in_catalog(live, catalog_name)
     except CheckFailed as refusal:
         if strict:
             raise
@@ -159,11 +164,12 @@ def yard_snapshot_publish(
     *,
     as_of: datetime = EXTRACT_TIME,
     output: str | None = None,
+    catalog_name: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Hourly: build the snapshot of trailers in every yard, validate it and publish it as ``yard_live``."""
     snapshot = live_details(YardSources.read(spark, data_dir).live, as_of).select(*SNAPSHOT_COLUMNS, COPIES)
-    return publish(snapshot, f"{output_folder(spark, output)}/yard_live", strict=strict)
+    return publish(snapshot, f"{output_folder(spark, output)}/yard_live", catalog_name, strict=strict)
 
 
 def yard_snapshot_corrected(
@@ -172,8 +178,9 @@ def yard_snapshot_corrected(
     *,
     as_of: datetime = EXTRACT_TIME,
     output: str | None = None,
+    catalog_name: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Hourly: publish the snapshot without its known faults as ``yard_corrected``, if its key is unique."""
     snapshot = corrected_snapshot(YardSources.read(spark, data_dir), as_of)
-    return publish(snapshot, f"{output_folder(spark, output)}/yard_corrected", unique=True, strict=strict)
+    return publish(snapshot, f"{output_folder(spark, output)}/yard_corrected", catalog_name, unique=True, strict=strict)

@@ -6,7 +6,10 @@ SELECT p.snapshot_date, f.facility_code, f.facility_type, f.region, p.equipment_
        if(p.appointment_id IS NULL, assumed.status, named.status) AS appointment_status,
        if(p.appointment_id IS NULL, assumed.unit_count, named.unit_count) AS unit_count,
        if(lower(p.visit_reason) IS DISTINCT FROM 'outbound' AND lower(p.is_empty) IS DISTINCT FROM 'true'
-          AND named.status IN ('ARRIVED', 'CHECKED_IN', 'CLOSED', 'DEFECT', 'SCHEDULED', 'NEW'), 1, 0) AS inbound_check
+          AND named.status IN ('ARRIVED', 'CHECKED_IN', 'CLOSED', 'DEFECT', 'SCHEDULED', 'NEW'), 1, 0) AS inbound_check,
+       struct_pack(f.country, p.yard_building_codes, p.location_code, p.visit_reason, p.updated_timestamp,
+                   reported_id := p.appointment_id,
+                   matched_id := if(p.appointment_id IS NULL, assumed.appointment_id, named.appointment_id)) AS detail
 FROM (SELECT *, unnest(list_distinct(string_split(yard_building_codes || '/', '/')[1:2])) AS code FROM daily_positions) p
 JOIN facility_dimension f ON f.facility_code = p.code
 LEFT JOIN appointment_latest_version named ON named.appointment_id = p.appointment_id

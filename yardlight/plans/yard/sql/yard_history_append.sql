@@ -11,7 +11,7 @@ WITH closes AS (
     FROM closes JOIN yard_time_events ON event_time > closed_at - INTERVAL 8 DAY AND event_time <= closed_at
     GROUP BY ALL
 )
-SELECT p.* EXCLUDE (inbound_check), checkin_time, checkout_time, location_changes,
+SELECT p.* EXCLUDE (detail, inbound_check), checkin_time, checkout_time, location_changes,
        round(date_diff('second', checkin_time, ifnull(checkout_time, closed_at)) / 36) / 100 AS yard_dwell_hours,
        inbound_check
 FROM placed_positions p

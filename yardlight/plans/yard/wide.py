@@ -230,8 +230,9 @@ def yard_snapshot_wide(
     *,
     as_of: datetime = EXTRACT_TIME,
     output: str | None = None,
+    catalog_name: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Hourly: publish ``yard_wide``, the snapshot with appointment, gate, capacity and load planning data."""
     wide = wide_details(YardSources.read(spark, data_dir), read_table(spark, data_dir, "load_summary"), as_of)
-    return publish(wide, f"{output_folder(spark, output)}/yard_wide", strict=strict)
+    return publish(wide, f"{output_folder(spark, output)}/yard_wide", catalog_name, strict=strict)

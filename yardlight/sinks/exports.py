@@ -1,4 +1,4 @@
-"""Files for people and tools outside the warehouse."""
+"""Handing results to people and tools that do not use this library."""
 
 import logging
 import uuid
@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from yardlight.sinks.table import Table
+
 log = logging.getLogger(__name__)
 
 
@@ -18,3 +20,17 @@ def export_csv(rows: DataFrame, folder: str, as_of: datetime) -> str:
     rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     log.info("exported %s", path)
     return path
+
+
+def show_in_catalog(table: Table, name: str) -> None:
+    """Point the external catalog table ``name`` at a table that was written in one piece, for SQL clients.
+
+    Moving the location is a single change to the catalog, so they too see the old rows or the new.
+    """
+    (folder,) = table.folders
+    spark, location = table.spark, table.location_of(folder)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {{location}}", location=location)
+    else:
+        spark.catalog.createTable(name, location, "parquet", table.read().schema)
+    log.info("%s now shows %s", name, location)

@@ -67,6 +67,10 @@ class Table:
         """What jobs recorded together with their writes, such as the last stream batch."""
         return self._state["notes"]
 
+    def location_of(self, folder: str) -> str:
+        """The full address of one of the table's folders."""
+        return self._root.address(f"data/{folder}")
+
     def superseded(self, keep_versions: int) -> list[str]:
         """The folders under ``data`` that were published once, but are part of none of the last versions."""
         versions = [self._version(name)["folders"] for name in self._root.names("versions/*.json")]

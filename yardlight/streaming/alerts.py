@@ -1,6 +1,7 @@
 """Alerts for stays that reach a risk tier, which time alone can raise and a late event can withdraw."""
 
 from datetime import datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ def tiers_reached(log: DataFrame, since: datetime, clock: datetime) -> DataFrame
     """
     event_time, checkin_time = F.col("event_time"), F.col("checkin_time")
     horizon = moment(since) - F.lit(LONGEST_TIER)
-    recent = log.where(event_time >= horizon)
-    candidates = sift(log.where(is_type(CHECK_IN)), "equipment_visit_id", recent.where(is_type(CHECK_IN)))
+    recent, candidates = log.where(event_time >= horizon), log.where(is_type(CHECK_IN))
+    if since > datetime.min:
+        candidates = sift(candidates, "equipment_visit_id", recent.where(is_type(CHECK_IN)))
     checkins = candidates.groupBy("equipment_visit_id").agg(F.min(event_time).alias("checkin_time"))
     visits = (
         lookup(recent, checkins.where(checkin_time >= horizon), ["equipment_visit_id"], "inner")
@@ -57,12 +59,17 @@ class DwellAlerts:
         """The time up to which the alerts have been raised."""
         return datetime.fromisoformat(self.alerts.notes["clock"]) if self.alerts.exists else datetime.min
 
-    def record(self, batch: DataFrame, batch_id: int, as_of: datetime) -> None:
-        """Store a batch of passages, and bring the alerts up to when its last one was received."""
+    def record(self, batch: DataFrame, batch_id: int, as_of: datetime, more_to_come: bool) -> None:
+        """Store a batch of passages and bring the alerts up to ``as_of``.
+
+        If there may be ``more_to_come``, they go only up to the batch's last receipt, as an unread exit must not look
+        like a long stay.
+        """
         if lacks_batch(self.log, batch_id):
-            self.log.append(batch.drop("received_at"), batch=batch_id)
+            batch = self.log.append(batch, batch=batch_id)
         earliest, received = batch.agg(F.min("event_time"), F.max("received_at")).first()
-        self.advance(min(max(received or self.clock, self.clock), as_of), changed_from=earliest)
+        clock = min(max(received or self.clock, self.clock), as_of) if more_to_come else as_of
+        self.advance(clock, changed_from=earliest)
 
     def advance(self, clock: datetime, changed_from: datetime | None = None) -> None:
         """Move the clock. An event cannot alter alerts older than itself, so earlier weeks stay as they are."""
@@ -73,12 +80,15 @@ class DwellAlerts:
         self.alerts.replace_dates(dated, lambda week: week >= first_week, clock=clock.isoformat())
 
 
-def raise_dwell_alerts(events: DataFrame, folder: str, as_of: datetime) -> DataFrame:
-    """Follow a stream of gate events, let the clock run on to ``as_of``, and return all alerts."""
+def raise_dwell_alerts(events: DataFrame, folder: str, as_of: datetime, *, limited_batches: bool = True) -> DataFrame:
+    """Follow a stream of gate events, let the clock run on to ``as_of``, and return all alerts.
+
+    Without ``limited_batches``, a batch is known to hold everything that has arrived.
+    """
     state = DwellAlerts(events.sparkSession, folder)
     in_time = passages(events).where(came_in_time())
     accepted = in_time.select("equipment_visit_id", "event_type", "event_time", "received_at")
-    drain(accepted, f"{folder}/progress/dwell_alerts", lambda batch, batch_id: state.record(batch, batch_id, as_of))
+    drain(accepted, f"{folder}/progress/dwell_alerts", partial(state.record, as_of=as_of, more_to_come=limited_batches))
     if state.clock != as_of:
         state.advance(as_of)
     return state.alerts.read().drop("week")
