@@ -172,3 +172,9 @@ def test_the_copies_of_one_row_are_spelled_out_by_many_tasks(spark):
     with session_settings(spark, AS_IF_LARGE):
         assert largest_share(spell_out(counted, "day")) < 0.15
         assert largest_share(spell_out_in_order(counted, ["day"])) < 0.15
+
+
+def test_a_sort_spreads_the_copies_of_one_row_among_many_single_ones(spark):
+    counted = spark.range(2 * ROWS // 3).withColumn(COPIES, F.when(F.col("id") == 7, ROWS // 3).otherwise(1))
+    with session_settings(spark, AS_IF_LARGE):
+        assert largest_share(spell_out_in_order(counted, ["id"])) < 0.15

@@ -10,6 +10,7 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     at,
+    connect,
     defined,
     gate_event,
     only_row,
@@ -18,6 +19,7 @@ from tests.support import (
     stored,
 )
 from yardlight.config.clock import EXTRACT_TIME
+from yardlight.definitions import definition
 from yardlight.errors import CheckFailed
 from yardlight.plans.governance.preview import query_preview
 from yardlight.plans.review.dwell import detention_scorecard, inbound_dwell_flash
@@ -142,6 +144,12 @@ def test_the_history_resumes_and_never_doubles(spark, awkward, output, monkeypat
     assert_same_rows(rows_of(totals), defined(awkward.path, snapshot_daily_totals))
 
 
+@pytest.mark.parametrize("as_of", ["2026-03-09 00:00:00", "2026-03-11 23:59:59.5", "2026-04-01 06:00:00"])
+def test_the_history_is_right_at_other_run_times(spark, awkward, as_of):
+    expected = connect(awkward.path).sql(definition("yard_history_append").replace(str(EXTRACT_TIME), as_of))
+    assert_same_rows(rows_of(yard_history_append(spark, awkward.path, as_of=at(as_of))), expected.fetchall())
+
+
 def test_the_current_day_is_taken_again_once_it_has_closed(spark, yard, output):
     yard_history_append(spark, yard.path, output=output)
     closed = yard_history_append(spark, yard.path, output=output, as_of=EXTRACT_TIME + timedelta(days=1))

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardlight.operators.joins import lookup
+from yardlight.operators.joins import lookup, sift
 from yardlight.session import materialize
 
 # A breadth-first pass follows this many links before it stores what it has found.
@@ -37,22 +37,22 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Once all distances up to n are known, a longer shortest path is one of exactly n hops followed by a known one.
     Along chains the known depth thus doubles with each pass. In a dense graph that would find each pair by very many
-    routes, so there the passes take shorter strides. A pass stores only the paths that it adds.
+    routes, so there the passes take shorter strides. A pass shuffles only what it can use and stores only what it adds.
     """
     hops = F.col("hops")
     known = latest = materialize(_links(edges).distinct().withColumn("hops", F.lit(1)))
     links, sources = known.agg(F.count("*"), F.approx_count_distinct("source")).first()
     paths_by_length, depth = [links] if links else [], 1
     while len(paths_by_length) == depth:
-        stride = _stride(paths_by_length, sources)
+        stride, longest = _stride(paths_by_length, sources), latest.where(hops == depth)
+        from_their_ends = sift(known, "source", longest.select(F.explode(F.array("source", "target")).alias("source")))
         extended = (
-            latest.where(hops == depth)
-            .select("source", F.col("target").alias("via"))
-            .join(known.where(hops <= stride).withColumnRenamed("source", "via"), "via")
+            longest.select("source", F.col("target").alias("via"))
+            .join(from_their_ends.where(hops <= stride).withColumnRenamed("source", "via"), "via")
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (hops + depth).alias("hops"))
         )
-        shortest = known.union(extended).groupBy("source", "target").agg(F.min(hops).alias("hops"))
+        shortest = from_their_ends.union(extended).groupBy("source", "target").agg(F.min(hops).alias("hops"))
         latest = materialize(shortest.where(hops > depth))
         paths_by_length += [paths for _, paths in sorted(latest.groupBy(hops).count().collect())]
         known, depth = known.union(latest), depth + stride
@@ -81,11 +81,12 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     where the chain runs into a loop. Pointers jump twice as far in each pass; once a pass brings no chain to
     its end, only loops are left.
     """
-    nodes = successors.toDF("node", "successor")
-    known = nodes.select(F.col("node").alias("successor"), F.lit(True).alias("continues"))
-    continues = F.isnotnull("continues")
+    # A node without a successor looks itself up, so that such nodes do not all meet under the null key.
+    nodes = successors.toDF("node", "successor").withColumn("sought", F.coalesce("successor", "node"))
+    known = nodes.select(F.col("node").alias("sought"), F.lit(True).alias("found"))
+    continues = F.isnotnull("successor") & F.isnotnull("found")
     latest = materialize(
-        lookup(nodes, known, ["successor"]).select(
+        lookup(nodes, known, ["sought"]).select(
             "node",
             F.when(continues, F.col("successor")).otherwise(F.col("node")).alias("last"),
             continues.cast("long").alias("steps"),

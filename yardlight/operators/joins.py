@@ -40,10 +40,6 @@ def lookup(
         for key in keys:
             table = table.where(F.isnotnull(key))
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    shared_columns = set(rows.dtypes) & set(table.dtypes)
-    if texts := [key for key in keys if (key, "string") in shared_columns]:
-        # A merge join sorts by its first condition, and hashes sort faster than ids with a common prefix.
-        conditions.insert(0, F.xxhash64(*texts) == F.xxhash64(*map(renamed.get, texts)))
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
@@ -60,10 +56,9 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def _filter_place(key: str) -> tuple[Column, Column]:
     """The word of a Bloom filter in which a value lies, and its three bits there."""
-    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
-    offsets = (F.shiftrightunsigned(hashed, start).cast("int") % 64 for start in (40, 46, 52))
-    first, second, third = (F.call_function("shiftleft", one, offset) for offset in offsets)
-    return F.pmod(hashed, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    hashed = f"xxhash64(`{key}`)"
+    bits = " | ".join(f"(1L << (int({hashed} >>> {start}) % 64))" for start in (40, 46, 52))
+    return F.expr(f"pmod({hashed}, {FILTER_WORDS})"), F.expr(bits)
 
 
 def sift(table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
@@ -105,7 +100,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _repeated(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), COPIES))).drop(COPIES, "_before", "_copy")
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), COPIES))).drop(COPIES, "_copy")
 
 
 def spell_out(rows: DataFrame, day: str | None = None) -> DataFrame:
@@ -115,12 +110,13 @@ def spell_out(rows: DataFrame, day: str | None = None) -> DataFrame:
     ends up in one task; a large day, or a row with very many copies, is spread over many.
     """
     blocks = _in_blocks(rows)
-    return _repeated(blocks.hint("rebalance", day, "_before") if day else blocks)
+    return _repeated(blocks.hint("rebalance", day, "_before") if day else blocks).drop("_before")
 
 
 def spell_out_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """As :func:`spell_out`, but sorted. Sorting afterwards would gather all copies of a row in one task."""
-    return _repeated(_in_blocks(rows).orderBy(*order, "_before"))
+    """As :func:`spell_out`, but sorted. A plain sort would gather all copies of a row in one task."""
+    spread = _in_blocks(rows).hint("rebalance", *order, "_before")
+    return _repeated(spread).orderBy(*order, "_before").drop("_before")
 
 
 def attach_next(rows: DataFrame, schedule: DataFrame, keys: Sequence[str], since: str, day: str) -> DataFrame:

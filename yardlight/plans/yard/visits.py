@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import nulls_last
 from yardlight.functions.freight import HOME_REGION, YARD_ZONE
-from yardlight.functions.times import day_start, hours_between, moment, on_dates, wall_time
+from yardlight.functions.times import hours_between, moment, on_dates, wall_time
 from yardlight.sources.warehouse import read_table
 
 VISIT_KEY = ("equipment_visit_id", "equipment_number")
@@ -76,25 +76,23 @@ def closing_lifecycles(events: DataFrame, as_of: datetime, first: date | None, l
     and are found under its date. The log is read once and reduced to one part per visit and day. Only these
     parts are repeated for the closes that see them, after the shuffle that brings a visit's days together.
     """
-    window, today = timedelta(days=WINDOW_DAYS), as_of.date()
+    window, today, event_time = timedelta(days=WINDOW_DAYS), as_of.date(), F.col("event_time")
     first, last = first and min(first, today), min(last or today, today)
     latest_close = min(datetime.combine(today, DAY_CLOSE), as_of)
-    event_time, close_date = F.col("event_time"), F.col("close_date")
-
     in_reach = on_dates(event_time, first and first - window, last) & (event_time <= moment(latest_close))
+
     # A fraction of a second past a day's close already belongs to the next day.
-    next_close = F.to_date(event_time + F.lit(timedelta(seconds=1) - timedelta.resolution))
+    first_close = F.to_date(event_time + F.lit(timedelta(seconds=1) - timedelta.resolution))
+    seen_today = event_time > moment(latest_close - window)
+    last_close = F.when(seen_today, today).otherwise(F.date_add(first_close, WINDOW_DAYS - 1))
     parts = lifecycle_parts(
         home_events(events).where(in_reach),
-        next_close.alias("next_close"),
-        (event_time > moment(latest_close - window)).alias("seen_today"),
-    )
-    daily = combine_lifecycles(parts, "next_close", "seen_today").repartition(*VISIT_KEY)
+        F.greatest(first_close, F.lit(first)).alias("seen_from"),
+        F.least(last_close, F.lit(last)).alias("seen_until"),
+    ).where(F.col("seen_from") <= F.col("seen_until"))
 
-    closes = F.array(*(F.date_add("next_close", offset) for offset in range(WINDOW_DAYS)), F.lit(today))
-    seen = daily.withColumn("close_date", F.explode(F.array_distinct(closes))).where(
-        on_dates(day_start(close_date), first, last) & ((close_date < today) | F.col("seen_today"))
-    )
+    daily = combine_lifecycles(parts, "seen_from", "seen_until").repartition(*VISIT_KEY)
+    seen = daily.withColumn("close_date", F.explode(F.sequence("seen_from", "seen_until")))
     return combine_lifecycles(seen, "close_date")
 
 
