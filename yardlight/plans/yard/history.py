@@ -15,7 +15,7 @@ from yardlight.operators.joins import lookup, sift, spell_out
 from yardlight.plans.yard.inputs import SnapshotInputs, YardSources
 from yardlight.plans.yard.positions import positions_by_mark
 from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, assemble, with_appointments
-from yardlight.plans.yard.visits import CHECK_IN, EXITS, closing_lifecycles, home_events, is_type, passages
+from yardlight.plans.yard.visits import CHECK_IN, EXITS, closing_lifecycles, home_events, is_type, passages, running_day
 from yardlight.session import cached, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
@@ -39,7 +39,7 @@ def closing_details(inputs: SnapshotInputs, as_of: datetime, first: date | None,
     booked = with_appointments(positions, inputs.appointments)
     last_second = day_start(F.col("close_date")) + F.lit(timedelta(days=1, seconds=-1))
     return assemble(
-        booked.withColumn("close_date", F.least("snapshot_date", F.lit(as_of.date()))),
+        booked.withColumn("close_date", F.least("snapshot_date", F.lit(running_day(as_of)))),
         closing_lifecycles(inputs.events, as_of, first, last),
         inputs.facilities,
         F.least(last_second, moment(as_of)),

@@ -1,6 +1,6 @@
 """Trailer visits, rebuilt from the gate system's event log."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from yardlight.sources.warehouse import read_table
 
 VISIT_KEY = ("equipment_visit_id", "equipment_number")
 WINDOW_DAYS = 8
-DAY_CLOSE = time(23, 59, 59)
+
+# A day closes at its last whole second. The rest of it, this long, already belongs to the next day's close.
+AFTER_CLOSE = timedelta(seconds=1) - timedelta.resolution
 
 # The gate's event types that start a visit, end it, and record a move within the yard.
 CHECK_IN = "CHECK_IN"
@@ -69,21 +71,24 @@ def recent_lifecycles(events: DataFrame, as_of: datetime, window_days: int | Non
     return combine_lifecycles(lifecycle_parts(home_events(events)))
 
 
+def running_day(as_of: datetime) -> date:
+    """The first day that has not closed before ``as_of``. It and all later days close at ``as_of``."""
+    return (as_of + AFTER_CLOSE).date()
+
+
 def closing_lifecycles(events: DataFrame, as_of: datetime, first: date | None, last: date | None) -> DataFrame:
     """The lifecycles as seen at the close of every ``close_date`` from ``first`` to ``last`` (None is open).
 
-    A day closes at its last whole second, and the day of ``as_of`` at ``as_of``; later dates share that close
-    and are found under its date. The log is read once and reduced to one part per visit and day. Only these
-    parts are repeated for the closes that see them, after the shuffle that brings a visit's days together.
+    Dates after the :func:`running_day` are found under that one. The log is read once and reduced to one part per
+    visit and day. Only these parts are repeated for the closes that see them, after the shuffle that brings a visit's
+    days together.
     """
-    window, today, event_time = timedelta(days=WINDOW_DAYS), as_of.date(), F.col("event_time")
+    window, today, event_time = timedelta(days=WINDOW_DAYS), running_day(as_of), F.col("event_time")
     first, last = first and min(first, today), min(last or today, today)
-    latest_close = min(datetime.combine(today, DAY_CLOSE), as_of)
-    in_reach = on_dates(event_time, first and first - window, last) & (event_time <= moment(latest_close))
+    in_reach = on_dates(event_time, first and first - window, last) & (event_time <= moment(as_of))
 
-    # A fraction of a second past a day's close already belongs to the next day.
-    first_close = F.to_date(event_time + F.lit(timedelta(seconds=1) - timedelta.resolution))
-    seen_today = event_time > moment(latest_close - window)
+    first_close = F.to_date(event_time + F.lit(AFTER_CLOSE))
+    seen_today = event_time > moment(as_of - window)
     last_close = F.when(seen_today, today).otherwise(F.date_add(first_close, WINDOW_DAYS - 1))
     parts = lifecycle_parts(
         home_events(events).where(in_reach),
