@@ -12,8 +12,9 @@ from yardlight.operators import joins
 from yardlight.operators.intervals import state_changes
 from yardlight.operators.joins import COPIES, broadcast_if_small, lookup, sift, spell_out, spell_out_in_order
 from yardlight.operators.ranking import greatest_per_key
+from yardlight.plans.carriers.consolidate import carrier_feed_consolidate
 from yardlight.plans.carriers.enrich import enrich_loads, enrichment_sources
-from yardlight.plans.carriers.files import carrier_feed_normalize
+from yardlight.plans.carriers.files import carrier_feed_file_report, carrier_feed_normalize
 from yardlight.plans.dashboards.datasets import dashboard_highest_delays
 from yardlight.plans.disruptions.shift_reports import shift_balance_gate
 from yardlight.plans.reports.uploads import metric_csv_cells
@@ -22,6 +23,7 @@ from yardlight.plans.yard.history import closing_snapshots
 from yardlight.plans.yard.inputs import YardSources
 from yardlight.plans.yard.positions import yard_latest_positions
 from yardlight.plans.yard.snapshot import corrected_snapshot, live_snapshot
+from yardlight.sources import landing
 from yardlight.sources.landing import read_channel
 
 ROWS = 300_000
@@ -117,6 +119,19 @@ def test_files_are_dealt_out_only_if_the_scan_would_leave_cores_idle(spark, awkw
             assert_same_rows(rows_of(job(spark, awkward.path)), defined(awkward.path, job))
 
 
+@pytest.mark.parametrize(("job", "channel"), [(carrier_feed_normalize, "feed"), (metric_csv_cells, "metric")])
+def test_one_long_file_is_parsed_by_all_cores(spark, warehouse, job, channel):
+    lines = ["load_ref", *["L" * 99] * (landing.LONG_FILE_BYTES // 99)]
+    warehouse.add("landed_files", [landed(1, channel, "CARRIER_B", "\n".join(lines))])
+    assert largest_share(job(spark, warehouse.path)) < 1.5 / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("job", [carrier_feed_consolidate, carrier_feed_file_report, metric_csv_cells])
+def test_files_give_the_same_rows_whether_or_not_they_count_as_long(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(landing, "LONG_FILE_BYTES", 200)
+    assert_same_rows(rows_of(job(spark, awkward.path)), defined(awkward.path, job))
+
+
 def test_a_later_run_neither_reads_nor_shuffles_the_text_of_old_polls(spark, warehouse, output, plan_of):
     warehouse.add("landed_files", [landed(1, "api", "CARRIER_A", "[]", "2026-03-01")])
     shipment_poll_upsert(spark, warehouse.path, output=output)

@@ -7,7 +7,7 @@ from yardlight.config.reports import Report, load_report
 from yardlight.functions.branching import first_match
 from yardlight.functions.casts import safe_number
 from yardlight.functions.text import absent_names, blank_to_null, split_fields, split_lines
-from yardlight.sources.landing import read_channel
+from yardlight.sources.landing import line_by_line, read_channel
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -31,18 +31,23 @@ def validate_uploads(files: DataFrame, report: Report) -> DataFrame:
     return checked.select("file_id", status.alias("status"), "missing_columns", "data_rows")
 
 
+def _data_lines(files: DataFrame) -> DataFrame:
+    """Each upload's data lines, numbered from 0. An upload without any gets one null line."""
+    return _with_header(files).select("file_id", "header", F.posexplode_outer("data").alias("line_no", "line"))
+
+
 def upload_cells(files: DataFrame) -> DataFrame:
     """The uploads' data as sheet cells below the header row, each typed as a whole number, decimal or text."""
-    lines = _with_header(files).select("file_id", "header", F.posexplode_outer("data").alias("line_index", "line"))
+    lines = line_by_line(files, _data_lines)
     fields = F.slice(split_fields(F.col("line"), F.lit(",")), 1, F.array_size("header")).alias("field")
     cells = lines.where(F.isnotnull("line")).select(
-        "file_id", "line_index", F.posexplode(F.arrays_zip("header", fields)).alias("column_index", "cell")
+        "file_id", "line_no", F.posexplode(F.arrays_zip("header", fields)).alias("column_index", "cell")
     )
     text, number = blank_to_null(F.col("cell.field")), F.col("cell_number")
     kinds = [(F.isnull("cell_text"), "empty"), (number.isNull(), "text"), (number % 1 == 0, "int")]
     return cells.select(
         "file_id",
-        (F.col("line_index") + 2).alias("row_no"),
+        (F.col("line_no") + 2).alias("row_no"),
         (F.col("column_index") + 1).alias("col_no"),
         F.col("cell.header").alias("column_name"),
         text.alias("cell_text"),

@@ -1,5 +1,7 @@
 """The landing zone: one row per file, with its whole text in ``body``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from yardlight.sources.warehouse import read_table, stream_table
 ARRIVAL_ORDER = ("landed_at", "file_id")
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A delimited file with more text than this is parsed by many tasks.
+LONG_FILE_BYTES = 2**20
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,6 +54,19 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_id") if 1 < files.rdd.getNumPartitions() <= cores else files
 
 
+def line_by_line(files: DataFrame, to_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows per ``file_id`` and ``line_no`` that ``to_lines`` makes of files, ready to be parsed.
+
+    The lines of long files are dealt out to all cores. The others stay in the task that read them.
+    """
+    is_long = F.coalesce(F.octet_length("body"), F.lit(0)) > LONG_FILE_BYTES
+    if files.where(is_long).isEmpty():
+        return to_lines(files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    dealt_out = to_lines(files.where(is_long)).repartition(cores, "file_id", "line_no")
+    return to_lines(files.where(~is_long)).union(dealt_out)
+
+
 def _as_landed(files: DataFrame, channel: str) -> DataFrame:
     """Files laid out as ``<folder>/<sender>/<file name>``, in the shape of ``landed_files``.
 
