@@ -45,13 +45,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Measure a stored table, and say whether it may be sent to every executor."""
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table and mark it for broadcast if it is small; otherwise joins to it shuffle.
 
     Adaptive execution would come to the same choice, but only after shuffling the large side of the join.
     """
-    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def _filter_place(key: str) -> tuple[Column, Column]:
