@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlight.llm.arrays import text_slices
@@ -25,9 +25,6 @@ CALIBRATION_EVERY = 5
 MIN_PRECISION = 0.6
 MIN_EVIDENCE = 9.0
 
-# Each toxic text nominates its strongest terms only. The ordinary words of a much-copied toxic text thus stay out.
-NOMINATIONS = 2
-
 # The weight of the uncalibrated score, which keeps an order among texts on the same step of the calibration.
 TIE_BREAK = 0.001
 
@@ -75,7 +72,10 @@ class ToxicityModel:
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words and stems that mark the texts with ``label`` 1, in any language, with their share of toxic uses."""
+    """The words and stems that mark the texts with ``label`` 1, in any language, with their share of toxic uses.
+
+    Each toxic text brings in only its strongest term, so the ordinary words of a much-copied one stay out.
+    """
 
     @F.arrow_udf("array<string>")
     def words_of(texts: pa.Array) -> pa.Array:
@@ -104,16 +104,14 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
-    nominated = (
+    strongest = (
         uses.where("label = 1")
-        .select("example", word, term)
+        .select("example", term)
         .join(F.broadcast(candidates), "term")
-        .groupBy("example", word)
+        .groupBy("example")
         .agg(F.max(F.struct("evidence", F.length("term"), "term", "weight")).alias("best"))
-        .withColumn("place", F.dense_rank().over(Window.partitionBy("example").orderBy(F.desc("best"))))
-        .where(F.col("place") <= NOMINATIONS)
     )
-    return dict(sorted(nominated.select("best.term", "best.weight").distinct().collect()))
+    return dict(sorted(strongest.select("best.term", "best.weight").distinct().collect()))
 
 
 def _training_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

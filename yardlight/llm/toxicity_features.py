@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_END = "$"
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 
 # Common English insults and profanity, which count even where no label has shown them.
 INSULTS = """
