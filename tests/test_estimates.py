@@ -13,7 +13,7 @@ from tests.support import at, connect, frame, gate_event, rows_of
 from yardlight.definitions import definition
 from yardlight.functions.sketches import SKETCH_BITS
 from yardlight.plans.dashboards.delays import arrival_delay_attribution, attribute_delays
-from yardlight.plans.dashboards.forecast import facility_arrival_forecast
+from yardlight.plans.dashboards.forecast import facility_arrival_forecast, project_network
 from yardlight.plans.review.dwell import approx_dwell_percentiles
 from yardlight.plans.review.prediction import long_dwell_prediction
 from yardlight.plans.review.throughput import approx_distinct_trailers, estimate_distinct_trailers
@@ -167,6 +167,10 @@ def test_the_forecast_beats_repeating_last_week(spark, realistic_tables):
     assert error < sum(abs(arrivals[code, -1] - actual) for code, _, actual in tested)
 
 
+def test_a_doubling_series_is_projected_as_doubling():
+    assert project_network({-4: 100, -3: 200, -2: 400, -1: 800}) == pytest.approx([1600, 3200, 6400, 12800])
+
+
 def test_long_stays_are_ranked_above_short_ones(spark, realistic_tables):
     held_back = [stay for stay in exact_stays(realistic_tables) if 0 <= (stay["checkin_time"] - HOLDOUT).days < 14]
     found = rows_of(long_dwell_prediction(spark, realistic_tables))

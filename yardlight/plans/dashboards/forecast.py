@@ -20,8 +20,6 @@ from yardlight.sources.warehouse import read_table
 HORIZON_WEEKS = 4
 # Each week counts this much less than the one after it.
 WEEKLY_DECAY = 0.9
-# Growth or decline beyond this factor per week is taken for an accident of the data and not projected.
-STEEPEST_TREND = 1.5
 
 
 def project_network(totals: Mapping[int, int]) -> list[float]:
@@ -29,7 +27,6 @@ def project_network(totals: Mapping[int, int]) -> list[float]:
     weeks, counts = np.array(list(totals)), np.array(list(totals.values()), dtype=float)
     weights = counts * WEEKLY_DECAY ** (weeks.max() - weeks)
     slope = np.polyfit(weeks, np.log(counts), 1, w=np.sqrt(weights))[0] if len(totals) > 1 else 0.0
-    slope = np.clip(slope, -np.log(STEEPEST_TREND), np.log(STEEPEST_TREND))
     level = np.average(np.log(counts) - slope * weeks, weights=weights)
     return np.exp(level + slope * np.arange(HORIZON_WEEKS)).tolist()
 
