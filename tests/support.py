@@ -24,6 +24,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
 }
 
 at = datetime.fromisoformat
@@ -58,6 +59,10 @@ class Warehouse:
         os.utime(path, (self.clock, self.clock))
         return self
 
+    def fill(self, name, columns, *rows, **fixed):
+        """Add a file of tuples for the space-separated ``columns``, which share the ``fixed`` values."""
+        return self.add(name, [{**fixed, **dict(zip(columns.split(), row, strict=True))} for row in rows])
+
     def rows(self, name):
         return pq.read_table(self.folder / f"{name}.parquet").to_pylist()
 

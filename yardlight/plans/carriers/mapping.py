@@ -3,18 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlight.functions.branching import first_match
 from yardlight.functions.text import blank_to_null
 from yardlight.operators.joins import broadcast_if_small, lookup
 from yardlight.session import materialize
 from yardlight.sources.warehouse import read_table
 
+# Fewer loads than this say nothing about a code.
+FEWEST_VOTES = 3
 
-def unmapped_reports(loads: DataFrame, nodes: DataFrame, hourly: DataFrame) -> DataFrame:
-    """The load reports whose ``reported_code`` neither facility master has ever listed."""
-    listed = nodes.select("node_code").union(hourly.select("facility_code")).toDF("reported_code")
-    known = broadcast_if_small(materialize(listed.distinct()))
+
+def known_codes(nodes: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Every code that either facility master has ever listed."""
+    listed = nodes.select("node_code").union(hourly.select("facility_code"))
+    return broadcast_if_small(materialize(listed.distinct()))
+
+
+def unmapped_reports(loads: DataFrame, known: DataFrame) -> DataFrame:
+    """The load reports whose ``reported_code`` is not among the :func:`known_codes`."""
     reported = loads.withColumn("reported_code", F.coalesce("raw_destination", "next_facility"))
-    return lookup(reported.where(F.isnotnull("reported_code")), known, ["reported_code"], "left_anti")
+    return lookup(reported.dropna(subset="reported_code"), known.toDF("reported_code"), ["reported_code"], "left_anti")
 
 
 def count_codes(unmapped: DataFrame) -> DataFrame:
@@ -27,10 +35,12 @@ def count_codes(unmapped: DataFrame) -> DataFrame:
     )
 
 
-def suggest_facilities(unmapped: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Per carrier and code, the destination planned for most of its loads and the ``confidence`` of that guess.
+def suggest_facilities(unmapped: DataFrame, summaries: DataFrame, known: DataFrame) -> DataFrame:
+    """Per carrier and code, the known facility planned for most of its loads and the ``confidence`` of that guess.
 
-    Each load has one vote, and none if its plans name no destination or several. A tie goes to the smallest code.
+    Each load has one vote, and none if its plans name no destination, an unknown one or several. A tie goes to the
+    smallest code. The ``advice`` is to 'map' a code only if most of several loads agree; a code whose loads go on to
+    many facilities is a 'relay', and mapping it would misplace them.
     """
     plans = (
         summaries.where(F.col("final_destination") != "")
@@ -40,25 +50,30 @@ def suggest_facilities(unmapped: DataFrame, summaries: DataFrame) -> DataFrame:
     )
     code = ["carrier_code", "reported_code"]
     loads = unmapped.where(F.col("load_id") != "").select(*code, "load_id").distinct()
+    plans = lookup(plans, known.toDF("facility"), ["facility"], "left_semi")
     votes = lookup(loads, plans, ["load_id"], "inner").groupBy(*code, "facility").count()
+    confidence = F.max("count") / F.sum("count")
+    advice = first_match([(F.sum("count") < FEWEST_VOTES, "too_few_loads"), (confidence > 0.5, "map")], "relay")
     return votes.groupBy(*code).agg(
         F.min_by("facility", F.struct(-F.col("count"), "facility")).alias("suggested_facility"),
         F.max("count").alias("agreeing_loads"),
         F.sum("count").alias("planned_loads"),
-        (F.max("count") / F.sum("count")).alias("confidence"),
+        confidence.alias("confidence"),
+        advice.alias("advice"),
     )
 
 
-def _read_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = ("carrier_dwell_raw", "facility_nodes", "appointments_hourly")
-    return unmapped_reports(*(read_table(spark, data_dir, name) for name in tables))
+def _read_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known_codes(*(read_table(spark, data_dir, name) for name in ("facility_nodes", "appointments_hourly")))
 
 
 def carrier_unmapped_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes that carriers report but no facility master knows, to judge if a mapping would pay."""
-    return count_codes(_read_unmapped(spark, data_dir))
+    return count_codes(unmapped_reports(read_table(spark, data_dir, "carrier_dwell_raw"), _read_known(spark, data_dir)))
 
 
 def carrier_destination_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft a mapping table: for each unknown code, the facility that most of its loads were planned for."""
-    return suggest_facilities(_read_unmapped(spark, data_dir), read_table(spark, data_dir, "load_summary"))
+    """Say for each unknown code whether it stands for one known facility, and so can be mapped, or serves many."""
+    known = _read_known(spark, data_dir)
+    unmapped = unmapped_reports(read_table(spark, data_dir, "carrier_dwell_raw"), known)
+    return suggest_facilities(unmapped, read_table(spark, data_dir, "load_summary"), known)

@@ -1,12 +1,14 @@
 -- Transfer loads per lane and week of pickup.
 WITH latest_reports AS (
-    SELECT DISTINCT ON (carrier_code, load_id) *
-    FROM carrier_dwell_raw
-    WHERE load_id <> ''
+    SELECT DISTINCT ON (load_id) *
+    FROM (SELECT load_id, load_date, pickup_date, delivery_date, nullif(origin_facility, '') AS origin_facility,
+                 nullif(raw_destination, '') AS raw_destination
+          FROM carrier_dwell_raw)
+    WHERE load_id NOT IN ('', 'UNKNOWN')
     ORDER BY load_date DESC, origin_facility, raw_destination, pickup_date, delivery_date
 ), plans AS (
     SELECT DISTINCT ON (shipment_id) *
-    FROM load_summary
+    FROM (SELECT * REPLACE (nullif(final_destination, '') AS final_destination) FROM load_summary)
     WHERE account_type = 'TRANSFER'
     ORDER BY final_destination, unit_count
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlight.functions.text import blank_to_null
 from yardlight.functions.times import week_start
 from yardlight.operators.joins import lookup
 from yardlight.operators.ranking import ascending, first_per_key
@@ -10,17 +11,25 @@ from yardlight.sources.warehouse import read_table
 
 TRANSFER_ACCOUNT = "TRANSFER"
 
+# What carriers write where they do not know a load's id.
+PLACEHOLDER_IDS = ("", "UNKNOWN")
+
 
 def transfer_lanes(reports: DataFrame, summaries: DataFrame) -> DataFrame:
     """Per lane and week of pickup, the transfer loads, their units and how long the delivered ones took.
 
-    A load is reported day after day, so only its carrier's latest report counts. The plan's destination goes
-    before the reported one, which may be a stop on the way.
+    A load is reported day after day, at times by several carriers, so only its latest report counts. The plan's
+    destination goes before the reported one, which may be a stop on the way. A blank place is an unknown one.
     """
     reported = ("origin_facility", "raw_destination", "pickup_date", "delivery_date")
-    identified = reports.where(F.col("load_id") != "")
-    loads = first_per_key(identified, ["load_id", "carrier_code"], [F.desc("load_date"), *ascending(*reported)])
-    transfers = summaries.where(F.col("account_type") == TRANSFER_ACCOUNT).withColumnRenamed("shipment_id", "load_id")
+    places = {name: blank_to_null(F.col(name)) for name in ("origin_facility", "raw_destination")}
+    identified = reports.where(~F.col("load_id").isin(*PLACEHOLDER_IDS)).withColumns(places)
+    loads = first_per_key(identified, ["load_id"], [F.desc("load_date"), *ascending(*reported)])
+    transfers = summaries.where(F.col("account_type") == TRANSFER_ACCOUNT).select(
+        F.col("shipment_id").alias("load_id"),
+        blank_to_null(F.col("final_destination")).alias("final_destination"),
+        "unit_count",
+    )
     plans = first_per_key(transfers, ["load_id"], ascending("final_destination", "unit_count"))
 
     days = F.datediff("delivery_date", "pickup_date")

@@ -33,6 +33,10 @@ def failed_hours(polls: DataFrame) -> DataFrame:
 def shipment_poll_outages(
     spark: SparkSession, data_dir: str, *, config: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """List the hours in which all of a carrier's polls failed; one without ``recovered_at`` still needs a retry."""
-    files = read_channel(spark, data_dir, "api", landing)
-    return failed_hours(parse_polls(files, poll_normalizers(load_carriers(config))))
+    """List the hours in which all of a carrier's polls failed; one without ``recovered_at`` still needs a retry.
+
+    Senders that are not configured are left out, as no retry could succeed; the run report lists their polls.
+    """
+    normalizers = poll_normalizers(load_carriers(config))
+    files = read_channel(spark, data_dir, "api", landing).where(F.col("sender").isin(*normalizers))
+    return failed_hours(parse_polls(files, normalizers))

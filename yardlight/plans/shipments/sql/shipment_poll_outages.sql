@@ -2,6 +2,7 @@
 -- uses: shipment_poll_report
 WITH polls AS (
     SELECT file_id, carrier, error_kind, landed_at FROM shipment_poll_report JOIN landed_files USING (file_id)
+    WHERE carrier IN ('CARRIER_A', 'CARRIER_B', 'CARRIER_E')
 ), failed AS (
     SELECT carrier, date_trunc('hour', landed_at) AS poll_hour, count(*) AS failed_polls,
            last(error_kind ORDER BY landed_at, file_id) AS last_error, min(landed_at) AS failing_since

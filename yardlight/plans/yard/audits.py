@@ -48,7 +48,8 @@ def visit_faults(events: DataFrame) -> DataFrame:
         "without_checkout": F.count(checkout) == 0,
         "checked_in_twice": _varies(checkin),
         "left_before_arriving": F.max(checkout) < F.min(checkin),
-        "several_numbers": _varies(F.col("equipment_number")),
+        # A missing number makes a lifecycle of its own, so it counts as one more; inside a struct it is a value.
+        "several_numbers": _varies(F.struct("equipment_number")),
         "several_facilities": _varies(F.col("facility_code")),
     }
     visits = (

@@ -4,7 +4,8 @@ WITH visits AS (
            count(DISTINCT event_time) FILTER (event_type = 'CHECK_IN') AS checkins,
            min(event_time) FILTER (event_type = 'CHECK_IN') AS checkin_time,
            max(event_time) FILTER (event_type IN ('CHECK_OUT', 'REMOVE_EQUIPMENT')) AS checkout_time,
-           count(DISTINCT equipment_number) AS numbers, count(DISTINCT facility_code) AS facilities
+           count(DISTINCT equipment_number) + bool_or(equipment_number IS NULL)::INTEGER AS numbers,
+           count(DISTINCT facility_code) AS facilities
     FROM yard_gate_events
     WHERE equipment_visit_id IS NOT NULL AND event_time IS NOT NULL
     GROUP BY equipment_visit_id
