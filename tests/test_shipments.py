@@ -1,11 +1,22 @@
 """Applying polls to the shipments table. All answers here are made up, the broken ones too."""
 
 import json
+import os
+from datetime import date
 
 import pytest
 
 from tests.support import Stopped, assert_same_rows, at, defined, files_under, landed, rows_of, stopping_before, stored
-from yardlight.plans.shipments.upsert import shipment_poll_report, shipment_poll_upsert, shipment_upsert_dry_run
+from yardlight.plans.governance.preview import query_preview
+from yardlight.plans.shipments.agreement import shipment_feed_agreement
+from yardlight.plans.shipments.drift import shipment_eta_drift
+from yardlight.plans.shipments.outages import shipment_poll_outages
+from yardlight.plans.shipments.upsert import (
+    shipment_payload_normalize,
+    shipment_poll_report,
+    shipment_poll_upsert,
+    shipment_upsert_dry_run,
+)
 
 
 def poll(file_id, hour, *records, sender="CARRIER_A", **fields):
@@ -72,3 +83,70 @@ def test_a_dry_run_previews_the_pending_polls_and_writes_nothing(spark, warehous
     preview = shipment_upsert_dry_run(spark, warehouse.add("landed_files", [pending]).path, output=output)
     assert rows_of(preview, "shipment_id", "action") == [("moved", "update"), ("new", "insert"), ("same", "unchanged")]
     assert files_under(output) == before
+
+
+def test_a_poll_that_reuses_a_file_name_is_applied(spark, warehouse, output, tmp_path):
+    path = tmp_path / "landing" / "CARRIER_A" / "poll.json"
+    path.parent.mkdir(parents=True)
+    for hour, status in enumerate(["booked", "loaded"]):
+        path.write_text(json.dumps([shipment("S1", status)]))
+        os.utime(path, (hour * 3600, hour * 3600))
+        table = shipment_poll_upsert(spark, warehouse.path, output=output, landing=str(path.parents[1]))
+        assert rows_of(table, "status") == [(status,)]
+
+
+def test_no_text_after_the_array_gets_past_the_parser(spark, warehouse):
+    tails = ['],"x":[1', ',"x":1', "} junk", "] junk", ',"values":[]', ",[]", "]"]
+    polls = [landed(number, "api", "CARRIER_A", '[{"shipment_id":"X"}]' + tail) for number, tail in enumerate(tails)]
+    report = shipment_poll_report(spark, warehouse.add("landed_files", polls).path)
+    assert rows_of(report, "error_kind") == [("not_a_list",)] * len(tails)
+
+
+def test_text_does_not_pass_for_a_number_or_an_object(spark, warehouse):
+    epochs = poll(1, 1, {"ref": "A", "eta_epoch": 60}, {"ref": "B", "eta_epoch": "60"}, sender="CARRIER_B")
+    lane = {"start": "AAA1"}
+    lanes = poll(2, 1, {"id": "C", "lane": lane}, {"id": "D", "lane": json.dumps(lane)}, sender="CARRIER_E")
+    records = shipment_payload_normalize(spark, warehouse.add("landed_files", [epochs, lanes]).path)
+    assert rows_of(records, "shipment_id", "origin", "eta") == [
+        ("A", None, at("1970-01-01 00:01")),
+        ("B", None, None),
+        ("C", "AAA1", None),
+        ("D", None, None),
+    ]
+
+
+def test_every_reader_sees_one_row_per_shipment(spark, warehouse, output, database):
+    for hour, status in enumerate(["booked", "delivered"]):
+        warehouse.add("landed_files", [poll(hour, hour, shipment("S1", status))])
+        shipment_poll_upsert(spark, warehouse.path, output=output, catalog_name="freight.shipments")
+        assert rows_of(spark.newSession().table("freight.shipments"), "status") == [(status,)]
+    preview = query_preview(spark, warehouse.path, sql="SELECT status FROM shipments", published=output)
+    assert rows_of(preview, "status", "total_rows") == [("delivered", 1)]
+
+
+def test_outages_are_those_of_configured_carriers(spark, warehouse):
+    polls = [poll(1, 1, http_status=503), poll(2, 3), poll(3, 3, http_status=500), poll(4, 4, shipment(None, "lost"))]
+    warehouse.add("landed_files", [*polls, poll(5, 1, sender="CARRIER_F")])
+    outages = shipment_poll_outages(spark, warehouse.path)
+    assert rows_of(outages, "carrier", "poll_hour", "last_error", "hours_to_recover") == [
+        ("CARRIER_A", at("2026-03-12 01:00"), "http_error", 2.0),
+        ("CARRIER_A", at("2026-03-12 04:00"), "bad_record", None),
+    ]
+
+
+def test_drift_runs_from_the_first_eta_to_the_latest(spark, warehouse):
+    def due(shipment_id, hour):
+        return {"shipment_id": shipment_id, "eta": hour and f"2026-03-13T{hour}:00:00Z"}
+
+    polls = [poll(1, 1, due("S1", 10), due("S2", 12)), poll(2, 2, due("S1", 16), due("S2", 10), due("S1", None))]
+    drift = shipment_eta_drift(spark, warehouse.add("landed_files", polls).path)
+    assert rows_of(drift) == [("CARRIER_A", date(2026, 3, 13), 2, 1, 1, 2.0, 6.0)]
+
+
+def test_polls_and_feeds_are_compared_by_load_and_destination(spark, warehouse):
+    polled = [{"shipment_id": name, "destination": "AAA1"} for name in ("same", "moved", "polled")]
+    reported = [("same", "AAA1"), ("same", "BBB2"), ("moved", "BBB2"), ("fed", None), ("", None)]
+    warehouse.add("landed_files", [poll(1, 1, *polled)])
+    fixed = {"carrier_code": "CARRIER_A", "load_date": date(2026, 3, 5)}
+    warehouse.fill("carrier_dwell_raw", "load_id raw_destination", *reported, **fixed)
+    assert rows_of(shipment_feed_agreement(spark, warehouse.path)) == [("CARRIER_A", 2, 1, 1, 1, 0.5)]

@@ -1,14 +1,18 @@
 """Input from the catalog, from a landing folder and from workbook files."""
 
+from decimal import Decimal
 from zipfile import ZipFile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from tests.support import assert_same_rows, at, defined, only_row, rows_of, session_settings
+from yardlight.plans.carriers.consolidate import carrier_feed_consolidate
 from yardlight.plans.governance.health import table_health_check
 from yardlight.plans.reports.workbooks import workbook_cell_diff, workbook_diff_summary
-from yardlight.plans.yard.appointments import appointment_latest_version
+from yardlight.plans.yard.appointments import appointment_delivery_load, appointment_latest_version
 from yardlight.sources.schemas import SCHEMAS
 from yardlight.sources.warehouse import table_path
 from yardlight.sources.workbooks import read_workbooks
@@ -64,6 +68,37 @@ def test_a_job_outlives_changed_column_types(spark, database):
     assert expected.items() <= current.items()
 
 
+def test_parquet_deliveries_of_different_types_are_one_source(spark, tmp_path):
+    zoned = pa.array([at("2026-03-08 02:30Z")], pa.timestamp("us", "UTC"))
+    deliveries = [
+        {"record_version": ["1"], "unit_count": [" 7 "]},
+        {"record_version": ["2"], "unit_count": [Decimal("120.00")], "scheduled_datetime": ["soon"]},
+        {"RECORD_VERSION": [3], "unit_count": [120], "creation_datetime": zoned, "extra": [True]},
+    ]
+    data_dir = tmp_path / "100% data"
+    for number, columns in enumerate(deliveries, 1):
+        folder = data_dir / "inbound_appointments.parquet" / f"delivery={number}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"appointment_id": ["A"], **columns}), folder / "rows.parquet")
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        loaded = appointment_delivery_load(spark, str(data_dir))
+        assert rows_of(loaded, "delivery", "unit_count", "units", "creation_datetime", "retyped_columns") == [
+            (1, " 7 ", 7, None, ""),
+            (2, "120.00", None, None, "scheduled_datetime,unit_count"),
+            (3, "120", 120, "2026-03-08 02:30:00", "creation_datetime,record_version,unit_count"),
+        ]
+        assert rows_of(appointment_latest_version(spark, str(data_dir)), "unit_count") == [(120,)]
+
+
+def test_a_feed_that_is_sent_again_under_its_name_is_skipped(spark, warehouse, output, tmp_path):
+    path = tmp_path / "landing" / "CARRIER_B" / "loads.csv"
+    path.parent.mkdir(parents=True)
+    for load_id in ("L1", "L22"):
+        path.write_text(f"load_ref\n{load_id}")
+        loads = carrier_feed_consolidate(spark, warehouse.path, output=output, landing=str(path.parents[1]))
+        assert rows_of(loads, "load_id") == [("L1",)]
+
+
 def test_a_stream_follows_a_landing_folder(spark, warehouse, output, tmp_path):
     def loads_after(file_name, *load_ids):
         (sender / file_name).write_text("\n".join(["load_ref", *load_ids]))

@@ -82,17 +82,17 @@ def test_an_empty_table_differs_from_a_missing_one(spark, output, rows):
 
 
 def test_upserts_give_the_same_rows_before_and_after_compaction(spark, output, rows):
-    table = KeyedTable(spark, output, lambda parts: parts.groupBy("day").agg(F.max("value").alias("value")), 2)
+    table = KeyedTable(spark, output, "SELECT day, max(value) AS value FROM {rows} GROUP BY day", 2)
     folder_counts = []
     for value, greatest in ((3, 3), (1, 3), (2, 3), (5, 5)):
         table.upsert(rows((FIRST, value), (FIRST, 0)))
         folder_counts.append(len(table.folders))
-        assert rows_of(table.read()) == [(FIRST, greatest)]
+        assert rows_of(table.read()) == stored(spark, output) == [(FIRST, greatest)]
     assert folder_counts == [1, 2, 1, 2]
 
 
 def test_recent_upserts_are_merged_without_rewriting_the_older_ones(spark, output, rows):
-    table = KeyedTable(spark, output, lambda parts: parts.groupBy("day").agg(F.sum("value").alias("value")), 1)
+    table = KeyedTable(spark, output, "SELECT day, sum(value) AS value FROM {rows} GROUP BY day", 1)
     folders = []
     for write_no in range(1, 9):
         table.upsert(rows((FIRST, 1)))
@@ -102,6 +102,14 @@ def test_recent_upserts_are_merged_without_rewriting_the_older_ones(spark, outpu
     assert len({oldest for oldest, *_ in folders[3:7]}) == 1
 
 
+def test_appended_folders_do_not_pile_up(spark, output, rows, monkeypatch):
+    monkeypatch.setattr(Table, "compact_after", 2)
+    table = Table(spark, output)
+    for value in range(7):
+        assert rows_of(table.append(rows((FIRST, value)))) == [(FIRST, value)]
+    assert (len(table.folders), stored(spark, output)) == (2, [(FIRST, value) for value in range(7)])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.glob("rdd-*"))

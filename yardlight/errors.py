@@ -30,3 +30,8 @@ def error_text(error: Exception) -> str:
     """What went wrong in one of the ``QUERY_ERRORS``, without the JVM's stack trace."""
     text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
     return (text or type(error).__name__).strip()
+
+
+def has_condition(error: Exception, condition: str) -> bool:
+    """Whether one of the ``QUERY_ERRORS``, or the failure of a task behind it, is of one of Spark's named kinds."""
+    return f"[{condition}" in str(error)

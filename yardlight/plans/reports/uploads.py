@@ -7,7 +7,7 @@ from yardlight.config.reports import Report, load_report
 from yardlight.functions.branching import first_match
 from yardlight.functions.casts import safe_number
 from yardlight.functions.text import absent_names, blank_to_null, split_fields, split_lines
-from yardlight.sources.landing import line_by_line, read_channel
+from yardlight.sources.landing import dealt_out, read_channel
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
 
 def upload_cells(files: DataFrame) -> DataFrame:
     """The uploads' data as sheet cells below the header row, each typed as a whole number, decimal or text."""
-    lines = line_by_line(files, _data_lines)
+    lines = dealt_out(_data_lines(files))
     fields = F.slice(split_fields(F.col("line"), F.lit(",")), 1, F.array_size("header")).alias("field")
     cells = lines.where(F.isnotnull("line")).select(
         "file_id", "line_no", F.posexplode(F.arrays_zip("header", fields)).alias("column_index", "cell")

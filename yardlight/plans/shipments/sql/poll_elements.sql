@@ -12,7 +12,8 @@ WITH paths(sender, fields) AS (VALUES
 SELECT file_id, place::INTEGER AS position, landed_at AS polled_at, texts[1] AS shipment_id, sender AS carrier,
        texts[2] AS origin, texts[3] AS destination, texts[4] AS status,
        CASE WHEN sender = 'CARRIER_B'
-                THEN if(texts[5] SIMILAR TO '-?\d{1,11}', TIMESTAMP '1970-01-01' + to_seconds(texts[5]::BIGINT), NULL)
+                THEN if(texts[5] SIMILAR TO '-?\d{1,11}' AND json_type(element, fields[5]) <> 'VARCHAR',
+                        TIMESTAMP '1970-01-01' + to_seconds(texts[5]::BIGINT), NULL)
             WHEN texts[5] SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d'
                                      || if(sender = 'CARRIER_A', 'Z', '[+-]\d\d:\d\d')
                 THEN try_cast(texts[5] AS TIMESTAMPTZ) AT TIME ZONE 'UTC'

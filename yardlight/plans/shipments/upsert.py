@@ -11,7 +11,8 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import first_match
 from yardlight.functions.times import moment
 from yardlight.session import cached, output_folder
-from yardlight.sinks.table import KeyedTable, Table
+from yardlight.sinks.exports import show_as_view
+from yardlight.sinks.table import KeyedTable, Table, merged
 from yardlight.sources.landing import read_channel, unlisted
 from yardlight.sources.polls import parse_polls, poll_normalizers, shipment_records
 
@@ -20,6 +21,17 @@ log = logging.getLogger(__name__)
 SHIPMENT_COLUMNS = ("shipment_id", "carrier", "origin", "destination", "status", "eta", "updated_at")
 RECORD_ORDER = ("polled_at", "file_id", "position")
 
+# A shipment's first record fixes its carrier and lane, and its last gives status and eta. Rows carry the places of
+# both records, so applying a poll again or out of turn changes nothing.
+MERGE_SHIPMENTS = """
+    SELECT shipment_id, fixed.carrier, fixed.origin, fixed.destination, latest.status, latest.eta, latest.updated_at,
+           fixed.first_record, latest.last_record
+    FROM (SELECT shipment_id, min(struct(first_record, carrier, origin, destination)) AS fixed,
+                 max(struct(last_record, status, eta, updated_at)) AS latest
+          FROM {rows}
+          GROUP BY shipment_id)
+"""
+
 
 def as_shipments(records: DataFrame) -> DataFrame:
     """Every record as a shipment of its own, with its place in the order of all records."""
@@ -29,18 +41,6 @@ def as_shipments(records: DataFrame) -> DataFrame:
     )
 
 
-def combine_shipments(shipments: DataFrame) -> DataFrame:
-    """One row per shipment: its first record fixes carrier and lane, and its last gives status and eta.
-
-    Rows carry the places of both records, so applying a poll again or out of turn changes nothing.
-    """
-    combined = shipments.groupBy("shipment_id").agg(
-        F.min(F.struct("first_record", "carrier", "origin", "destination")).alias("fixed"),
-        F.max(F.struct("last_record", "status", "eta", "updated_at")).alias("current"),
-    )
-    return combined.select("shipment_id", "fixed.*", "current.*").select(*shipments.columns)
-
-
 def poll_outcomes(polls: DataFrame) -> DataFrame:
     """One line of the run report per poll."""
     return polls.select(
@@ -53,10 +53,14 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
 
 
 class Shipments:
-    """The stored shipments, and the run report that lists every poll applied to them."""
+    """The stored shipments, and the run report that lists every poll applied to them.
+
+    With a ``catalog_name``, SQL clients find the current shipments under it after every upsert.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/shipments", combine_shipments)
+    def __init__(self, spark: SparkSession, folder: str, catalog_name: str | None = None):
+        self.catalog_name = catalog_name
+        self.table = KeyedTable(spark, f"{folder}/shipments", MERGE_SHIPMENTS)
         self.runs = Table(spark, f"{folder}/shipment_runs")
 
     def read(self) -> DataFrame:
@@ -72,6 +76,8 @@ class Shipments:
         with cached(parse_polls(self.pending(files), poll_normalizers(carriers))) as polls:
             self.table.upsert(as_shipments(shipment_records(polls)))
             report = self.runs.append(poll_outcomes(polls))
+        if self.catalog_name:
+            show_as_view(self.table, self.catalog_name)
         applied, failed = report.agg(F.count("record_count"), F.count("error_kind")).first()
         log.info("%s: applied %d polls, %d failed", self.table.path, applied, failed)
 
@@ -127,9 +133,10 @@ def shipment_poll_upsert(
     output: str | None = None,
     config: str | None = None,
     landing: str | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Hourly: validate and normalise the new polls, upsert them into ``shipments`` and return that table."""
-    shipments = Shipments(spark, output_folder(spark, output))
+    shipments = Shipments(spark, output_folder(spark, output), catalog_name)
     shipments.apply(read_channel(spark, data_dir, "api", landing), load_carriers(config))
     return shipments.read()
 
@@ -154,4 +161,4 @@ def shipment_upsert_dry_run(
         return preview_upsert(shipments.read() if shipments.table.exists else records.limit(0), records)
     records = polled_records(files, carriers)
     is_pending = F.col("polled_at") >= moment(datetime.combine(as_of.date(), time.min))
-    return preview_upsert(combine_shipments(as_shipments(records.where(~is_pending))), records.where(is_pending))
+    return preview_upsert(merged(as_shipments(records.where(~is_pending)), MERGE_SHIPMENTS), records.where(is_pending))

@@ -34,3 +34,14 @@ def show_in_catalog(table: Table, name: str) -> None:
     else:
         spark.catalog.createTable(name, location, "parquet", table.read().schema)
     log.info("%s now shows %s", name, location)
+
+
+def show_as_view(table: Table, name: str) -> None:
+    """Define the catalog view ``name`` as the present version of a table that is kept by upserts, for SQL clients.
+
+    The view holds the table's merge rule and folders, so it gives one row per key without this library.
+    """
+    files = f"parquet.`{table.location_of('')}/{{{','.join(table.folders)}}}`"
+    rows = f"(SELECT {', '.join(table.parts().columns)} FROM {files})"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {table.notes['merge_rule'].format(rows=rows)}")
+    log.info("%s now shows %s", name, table.path)

@@ -24,11 +24,19 @@ from yardlight.errors import CheckFailed, MissingTable, WriteConflict
 from yardlight.folder import Folder
 from yardlight.sources.literals import no_rows, schema_text
 
+# Once this many folders of the same generation have piled up, they are rewritten as one.
+COMPACT_AFTER = 24
+
 
 def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
+def merged(rows: DataFrame, rule: str) -> DataFrame:
+    """Apply a merge rule, which is a query over ``{rows}``."""
+    return rows.sparkSession.sql(rule, rows=rows)
+
+
 class Table:
     """A stored table, seen at the version it had when it was opened plus this object's own writes.
 
@@ -36,6 +44,8 @@ class Table:
     unless ``rebalance`` is off because they come arranged by date.
     """
 
+    compact_after = COMPACT_AFTER
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, *, rebalance: bool = True):
         self.spark = spark
         self.path = path
@@ -77,7 +87,12 @@ class Table:
         return sorted(set().union(*versions).difference(*versions[-max(keep_versions, 1) :]))
 
     def read(self) -> DataFrame:
-        """The table's rows."""
+        """The table's rows; of a table that is kept by upserts, the current row of every key."""
+        rows, rule = self.parts(), self.notes.get("merge_rule")
+        return merged(rows, rule) if rule and len(self.folders) > 1 else rows
+
+    def parts(self) -> DataFrame:
+        """The rows as they are stored, before the upserts of a key are merged."""
         if not self.exists:
             raise MissingTable(f"no table has been published at {self.path}")
         return self._read(self.folders, self._state["schema"])
@@ -116,8 +131,15 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add all of ``rows``, or none if the run stops."""
+        self.compact()
         return self._publish(rows, self.folders, notes)
 
+    def compact(self) -> None:
+        """Rewrite the folders that have piled up as one. A row is rewritten only a few times in a table's life."""
+        kept, due = self._due_folders()
+        if due and not self.partition_by:
+            self._publish(self._read(due, self._state["schema"]), kept, {})
+
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key is new. Stored rows never change, so repeating this adds nothing."""
         return self.append(self.absent(rows, key))
@@ -134,6 +156,13 @@ class Table:
         with self.staged(rows, keep, **notes) as written:
             return written
 
+    def _due_folders(self) -> tuple[list[str], list[str]]:
+        """The folders that the next write leaves alone, and those that it is to take in."""
+        kept, write_no = self.folders, self._state["version"] + 1
+        while kept and write_no % (self.compact_after + 1) == 0:
+            kept, write_no = kept[: -self.compact_after], write_no // (self.compact_after + 1)
+        return kept, self.folders[len(kept) :]
+
     def _version(self, name: str) -> dict[str, Any]:
         return json.loads(self._root.read_text(f"versions/{name}"))
 
@@ -158,29 +187,19 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.
 
-    ``combine`` reduces rows of the table's shape to one per key, and must give the same result however the
-    rows are split between calls. An upsert then only has to write its own rows, which readers combine with
-    the earlier ones. Once ``compact_after`` folders of the same generation have piled up, the next upsert takes
-    them in, so a row is rewritten only a few times however long the table lives.
+    ``rule`` is a query that reduces ``{rows}`` of the table's shape to one per key, and must give the same result
+    however the rows are split between calls. An upsert then only has to write its own rows. The rule is stored with
+    the table, so every reader merges them with the earlier ones, knowing nothing but the path.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], compact_after: int = 24
-    ):
+    def __init__(self, spark: SparkSession, path: str, rule: str, compact_after: int = COMPACT_AFTER):
         super().__init__(spark, path)
-        self.combine = combine
+        self.rule = rule
         self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = super().read()
-        return self.combine(rows) if len(self.folders) > 1 else rows
-
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Merge ``rows`` into the table."""
-        kept, write_no = self.folders, self._state["version"] + 1
-        while kept and write_no % (self.compact_after + 1) == 0:
-            kept, write_no = kept[: -self.compact_after], write_no // (self.compact_after + 1)
-        if taken_in := self.folders[len(kept) :]:
-            rows = self._read(taken_in, self._state["schema"]).unionByName(rows)
-        self._publish(self.combine(rows), kept, notes)
+        """Merge ``rows`` into the table, taking in the folders that have piled up."""
+        kept, due = self._due_folders()
+        if due:
+            rows = rows.unionByName(self._read(due, self._state["schema"]))
+        self._publish(merged(rows, self.rule), kept, {**notes, "merge_rule": self.rule})

@@ -1,6 +1,6 @@
 """Carriers' delimited load reports, read as text and normalised to one load record.
 
-A file is split, searched for its header and parsed in the task that read it. Only long files are shuffled.
+A file is split and searched for its header in the task that read it. Its lines are then dealt out to be parsed.
 """
 
 from collections.abc import Mapping
@@ -13,7 +13,7 @@ from yardlight.functions.branching import once, switch
 from yardlight.functions.casts import parse_date
 from yardlight.functions.freight import AT_DESTINATION, IN_TRANSIT, facility_code
 from yardlight.functions.text import blank_to_null, split_fields, split_lines, strip
-from yardlight.sources.landing import line_by_line
+from yardlight.sources.landing import dealt_out
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 TEXT_COLUMNS = tuple(f"{field}_text" for field in FEED_FIELDS)
@@ -69,20 +69,16 @@ def text_fields(headed: DataFrame, *file_columns: str | Column, keep_empty_files
     numbered = F.transform("lines", lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")))
     data = F.filter(numbered, lambda entry: (entry["line_no"] > header_no) & (entry["line"] != ""))
     indexes = F.transform("expected", lambda name: F.array_position("header", name).cast("int") - 1)
-
-    def to_lines(files: DataFrame) -> DataFrame:
-        per_file = files.select(
-            *file_columns,
-            "file_id",
-            "landed_at",
-            F.col("sender").alias("carrier_code"),
-            "delimiter",
-            indexes.alias("indexes"),
-            F.when(header_no > 0, data).alias("data"),
-        )
-        return per_file.select("*", F.inline_outer("data")).drop("data")
-
-    lines = line_by_line(headed, to_lines)
+    per_file = headed.select(
+        *file_columns,
+        "file_id",
+        "landed_at",
+        F.col("sender").alias("carrier_code"),
+        "delimiter",
+        indexes.alias("indexes"),
+        F.when(header_no > 0, data).alias("data"),
+    )
+    lines = dealt_out(per_file.select("*", F.inline_outer("data")).drop("data"))
     if not keep_empty_files:
         lines = lines.where(F.isnotnull("line_no"))
     texts = {name: blank_to_null(F.get("fields", F.get("indexes", place))) for place, name in enumerate(TEXT_COLUMNS)}

@@ -1,7 +1,5 @@
 """The landing zone: one row per file, with its whole text in ``body``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from yardlight.sources.warehouse import read_table, stream_table
 ARRIVAL_ORDER = ("landed_at", "file_id")
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A delimited file with more text than this is parsed by many tasks.
-LONG_FILE_BYTES = 2**20
+# So many consecutive lines of a delimited file are parsed by the same task.
+LINES_TOGETHER = 256
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -30,13 +28,16 @@ def read_channel(spark: SparkSession, data_dir: str, channel: str, landing: str
     """One channel's files: from the table ``landed_files``, or from the folder ``landing`` if given."""
     if landing:
         return _as_landed(spark.read.load(landing, "binaryFile", recursiveFileLookup=True), channel)
-    return spread(read_table(spark, data_dir, "landed_files").where(F.col("channel") == channel))
+    return read_table(spark, data_dir, "landed_files").where(F.col("channel") == channel)
 
 
 def stream_channel(
     spark: SparkSession, data_dir: str, channel: str, files_per_batch: int | None, landing: str | None = None
 ) -> DataFrame:
-    """One channel's files as they are added to the table ``landed_files``, or to the folder ``landing`` if given."""
+    """One channel's files as they are added to the table ``landed_files``, or to the folder ``landing`` if given.
+
+    A file stream never reads a path again, so every delivery to that folder needs a name of its own.
+    """
     if landing:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         files = spark.readStream.load(landing, "binaryFile", BINARY_FILE, recursiveFileLookup=True, **limit)
@@ -44,38 +45,21 @@ def stream_channel(
     return stream_table(spark, data_dir, "landed_files", files_per_batch).where(F.col("channel") == channel)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Files fresh from a scan, dealt out to all cores if the scan would leave most of those idle.
-
-    Only the splits in which a Parquet row group lies get any rows, and parsing costs many times as much as a shuffle.
-    A single split is not worth one, and with more splits than cores none is needed.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if 1 < files.rdd.getNumPartitions() <= cores else files
-
-
-def line_by_line(files: DataFrame, to_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows per ``file_id`` and ``line_no`` that ``to_lines`` makes of files, ready to be parsed.
-
-    The lines of long files are dealt out to all cores. The others stay in the task that read them.
-    """
-    is_long = F.coalesce(F.octet_length("body"), F.lit(0)) > LONG_FILE_BYTES
-    if files.where(is_long).isEmpty():
-        return to_lines(files)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    dealt_out = to_lines(files.where(is_long)).repartition(cores, "file_id", "line_no")
-    return to_lines(files.where(~is_long)).union(dealt_out)
+def dealt_out(lines: DataFrame) -> DataFrame:
+    """Rows per ``file_id`` and ``line_no``, dealt evenly to tasks. Parsing a line costs far more than moving it."""
+    return lines.repartition("file_id", F.floor(F.col("line_no") / LINES_TOGETHER))
 
 
 def _as_landed(files: DataFrame, channel: str) -> DataFrame:
     """Files laid out as ``<folder>/<sender>/<file name>``, in the shape of ``landed_files``.
 
-    A file landed when it was last modified, and its id is a hash of its sender and name.
+    A file landed when it was last modified. Its id is a hash of its path, that time and its length, so a file that
+    is written again under the same name is a new delivery.
     """
     pieces = F.split("path", "/")
     sender, file_name = F.element_at(pieces, -2), F.element_at(pieces, -1)
     return files.select(
-        F.xxhash64(sender, file_name).alias("file_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.lit(channel).alias("channel"),
         sender.alias("sender"),
         file_name.alias("file_name"),
@@ -106,15 +90,14 @@ def unlisted(files: DataFrame, done: Table) -> DataFrame:
 def with_json_array(files: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
     """Add the column ``name``: ``text`` as a JSON array, or null unless all of it is one of such elements.
 
-    Spark's parser stops after the first value and would accept ``[1] junk``. The text is therefore put
-    into an envelope whose last field is reached only if nothing else follows the array.
+    Spark's parser stops after the first value and would accept ``[1] junk``. The text is therefore read once inside
+    braces and once inside brackets. Whatever follows its first value may end one of these, but never both.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = f"values array<array<{element_type}>>, complete boolean, corrupt string"
-    parsed = F.col(name)
-    valid = parsed["complete"] & parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 1)
-    with_envelope = files.withColumn(name, once(F.from_json(envelope, schema, STRICT_JSON)))
-    return with_envelope.withColumn(name, F.when(valid, F.get(parsed["values"], 0)))
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    envelope = F.when(is_single, F.concat(F.lit('{"values":'), text, F.lit("}")))
+    parsed = F.from_json(envelope, f"values array<{element_type}>, corrupt string", STRICT_JSON)
+    valid = F.when(F.col(name)["corrupt"].isNull(), F.col(name)["values"])
+    return files.withColumn(name, once(parsed)).withColumn(name, valid)
 
 
 def with_json_rows(files: DataFrame) -> DataFrame:

@@ -10,11 +10,17 @@ from yardlight.functions.branching import first_match, once, switch
 from yardlight.functions.casts import utc_from_epoch, utc_from_offset, utc_from_zulu
 from yardlight.sources.landing import with_json_array
 
-JSON_OBJECT = "map<string,string>"
+JSON_OBJECT = "map<string,variant>"
 SHIPMENT = "struct<shipment_id string, origin string, destination string, status string, eta timestamp_ntz>"
-ETA_READERS = {"zulu": utc_from_zulu, "offset": utc_from_offset, "epoch": utc_from_epoch}
 FIRST_HTTP_ERROR = 400
 
+# Each form of eta with the JSON type in which it must come, and what reads its text.
+ETA_READERS = {
+    "zulu": ("STRING", utc_from_zulu),
+    "offset": ("STRING", utc_from_offset),
+    "epoch": ("BIGINT", utc_from_epoch),
+}
+
 # Turns one JSON_OBJECT of a carrier into a SHIPMENT.
 Normalizer = Callable[[Column], Column]
 
@@ -22,7 +28,7 @@ Normalizer = Callable[[Column], Column]
 def _member(record: Column, path: str) -> Column:
     *parents, name = path.split(".")
     for parent in parents:
-        record = F.from_json(record[parent], JSON_OBJECT)
+        record = record[parent].try_cast(JSON_OBJECT)
     return record[name]
 
 
@@ -30,8 +36,10 @@ def poll_normalizer(poll: Poll) -> Normalizer:
     """The normaliser that a carrier's configuration describes."""
 
     def normalize(record: Column) -> Column:
-        values = {name: _member(record, poll.fields[name]) for name in POLL_FIELDS}
-        values["eta"] = ETA_READERS[poll.eta_form](values["eta"])
+        members = {name: _member(record, poll.fields[name]) for name in POLL_FIELDS}
+        values = {name: member.cast("string") for name, member in members.items()}
+        json_type, read_eta = ETA_READERS[poll.eta_form]
+        values["eta"] = F.when(F.schema_of_variant(members["eta"]) == json_type, read_eta(values["eta"]))
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
     return normalize

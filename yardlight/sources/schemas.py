@@ -39,4 +39,13 @@ SCHEMAS = {
         cell_text string, cell_number double""",
     "lineage_edges": """
         upstream_table string, downstream_table string, job_name string""",
+    "job_scripts": """
+        script_id bigint, job_name string, sql_text string""",
+    "table_registry": """
+        table_name string, is_snapshot boolean, column_names array<string>""",
+    "job_changes": """
+        change_id bigint, job_name string, key_columns array<string>, current_sql string, proposed_sql string""",
 }
+
+# The source tables that hold repeated states of the same things.
+SNAPSHOT_SOURCES = ("yard_snapshot_raw", "facility_nodes")

@@ -6,11 +6,10 @@ the tables of a database in the session's catalog.
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from yardlight.folder import Folder
-from yardlight.functions.times import utc_time
+from yardlight.sources.declared import RETYPED, as_declared, read_parquet
 from yardlight.sources.schemas import SCHEMAS
 
 CATALOG = "catalog:"
@@ -21,16 +20,7 @@ def _catalog_name(data_dir: str, name: str) -> str | None:
 
 
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
-    """A catalog table in its declared types, whatever its owner has changed them to. What does not convert is null."""
-    if name not in SCHEMAS:
-        return rows
-    zoned = {column for column, data_type in rows.dtypes if data_type == "timestamp"}
-
-    def converted(column: str, data_type: str) -> Column:
-        value = utc_time(F.col(column)) if column in zoned else F.col(column)
-        return value.try_cast(data_type).alias(column)
-
-    return rows.select(*(converted(*field.split()) for field in SCHEMAS[name].split(",")))
+    return as_declared(rows, SCHEMAS[name]).drop(RETYPED) if name in SCHEMAS else rows
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,11 +36,19 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table under its declared schema, or any other table as it is stored."""
+    """A source table converted to its declared schema, or any other table as it is stored."""
     if listed := _catalog_name(data_dir, name):
         return _as_declared(spark.table(listed), name)
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return read_parquet(spark, path, SCHEMAS[name]).drop(RETYPED) if name in SCHEMAS else spark.read.parquet(path)
+
+
+def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table with the ``delivery`` by which it is partitioned, if any, and each row's ``retyped_columns``."""
+    schema = f"delivery int, {SCHEMAS[name]}"
+    if listed := _catalog_name(data_dir, name):
+        return as_declared(spark.table(listed), schema)
+    return read_parquet(spark, table_path(data_dir, name), schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,5 +68,5 @@ def mentions(sql: str, name: str) -> bool:
 def register_views(spark: SparkSession, data_dir: str, sql: str) -> None:
     """Make the source tables that SQL text mentions available to it as temporary views."""
     for name in SCHEMAS:
-        if mentions(sql, name):
+        if mentions(sql, name) and table_exists(spark, data_dir, name):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -11,14 +11,14 @@ from yardlight.functions.times import hour_boundaries, hour_start, moment
 from yardlight.plans.shipments.upsert import Shipments
 from yardlight.session import output_folder
 from yardlight.sinks.table import KeyedTable, Table
-from yardlight.sources.landing import spread, stream_channel
+from yardlight.sources.landing import stream_channel
 from yardlight.streaming.runner import drain
 
 
-def upsert_shipments(files: DataFrame, folder: str, carriers: Carriers) -> DataFrame:
+def upsert_shipments(files: DataFrame, folder: str, carriers: Carriers, catalog_name: str | None = None) -> DataFrame:
     """Apply a stream of polls to the stored shipments and return those. Failed polls go to the run report."""
-    shipments = Shipments(files.sparkSession, folder)
-    drain(files, f"{folder}/progress/shipments", lambda batch, _: shipments.apply(spread(batch), carriers))
+    shipments = Shipments(files.sparkSession, folder, catalog_name)
+    drain(files, f"{folder}/progress/shipments", lambda batch, _: shipments.apply(batch, carriers))
     return shipments.read()
 
 
@@ -48,7 +48,7 @@ def watch_heartbeats(files: DataFrame, folder: str, as_of: datetime) -> DataFram
     silence. It then moves on to ``as_of``, which raises alarms even if nothing arrived at all.
     """
     spark = files.sparkSession
-    heard = KeyedTable(spark, f"{folder}/poll_hours", lambda hours: hours.distinct())
+    heard = KeyedTable(spark, f"{folder}/poll_hours", "SELECT DISTINCT * FROM {rows}")
     alarms = Table(spark, f"{folder}/poll_alarms")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -69,10 +69,11 @@ def stream_shipment_upsert(
     config: str | None = None,
     landing: str | None = None,
     files_per_batch: int | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Keep ``shipments`` current as poll answers arrive."""
     files = stream_channel(spark, data_dir, "api", files_per_batch, landing)
-    return upsert_shipments(files, output_folder(spark, output), load_carriers(config))
+    return upsert_shipments(files, output_folder(spark, output), load_carriers(config), catalog_name)
 
 
 def stream_poll_heartbeat(

@@ -9,63 +9,109 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardlight.functions.branching import hash_first
-from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.positions import STATE_COLUMNS, trailer_updates
-from yardlight.plans.yard.visits import WINDOW_DAYS, combine_lifecycles, home_events, lifecycle_parts
+from yardlight.plans.yard.visits import WINDOW_DAYS, home_events, lifecycle_parts
 from yardlight.session import output_folder
+from yardlight.sinks.exports import show_as_view
 from yardlight.sinks.table import KeyedTable, Table
 from yardlight.sources.warehouse import stream_table
 from yardlight.streaming.runner import drain, lacks_batch
 
+MERGE_VISITS = """
+    SELECT equipment_visit_id, equipment_number, min(checkin_time) AS checkin_time, max(checkout_time) AS checkout_time,
+           sum(location_changes) AS location_changes
+    FROM {rows}
+    GROUP BY equipment_visit_id, equipment_number
+"""
+
+# The hash changes no group, but makes the sort quick for ids with a common prefix.
+MERGE_POSITIONS = f"""
+    SELECT * EXCEPT (place)
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY xxhash64(equipment_id, owner), equipment_id, owner
+              ORDER BY updated_timestamp DESC, {", ".join(f"{name} NULLS LAST" for name in STATE_COLUMNS)}) AS place
+          FROM {{rows}})
+    WHERE place = 1
+"""
+
 
 def came_in_time() -> Column:
     """Whether a gate event was received soon enough. Unlike a watermark, this does not depend on the batches."""
     return F.col("received_at") <= F.col("event_time") + F.lit(timedelta(days=WINDOW_DAYS))
 
 
-def track_visits(events: DataFrame, folder: str) -> DataFrame:
+def visits_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The lifecycle of every visit and trailer number."""
+    return KeyedTable(spark, f"{folder}/visits", MERGE_VISITS)
+
+
+def positions_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The newest update of every trailer."""
+    return KeyedTable(spark, f"{folder}/positions", MERGE_POSITIONS)
+
+
+def as_visits(events: DataFrame) -> DataFrame:
+    """The gate events that count, as rows of the :func:`visits_table`."""
+    return lifecycle_parts(home_events(events).where(came_in_time()))
+
+
+def as_positions(updates: DataFrame) -> DataFrame:
+    """The updates of identified trailers, as rows of the :func:`positions_table`."""
+    trailers = trailer_updates(updates.where(F.isnotnull("equipment_id")))
+    return trailers.select("owner", F.col("trailer_id").alias("equipment_id"), "updated_timestamp", *STATE_COLUMNS)
+
+
+def track_visits(events: DataFrame, folder: str, catalog_name: str | None = None) -> DataFrame:
     """Merge a stream of gate events into the stored lifecycles and return those."""
-    visits = KeyedTable(events.sparkSession, f"{folder}/visits", combine_lifecycles)
+    visits = visits_table(events.sparkSession, folder)
     too_late = Table(events.sparkSession, f"{folder}/late_gate_events")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(too_late, batch_id):
             too_late.append(batch.where(~came_in_time()), batch=batch_id)
         if lacks_batch(visits, batch_id):
-            visits.upsert(lifecycle_parts(batch.where(came_in_time())), batch=batch_id)
+            visits.upsert(as_visits(batch), batch=batch_id)
+        if catalog_name:
+            show_as_view(visits, catalog_name)
 
     drain(home_events(events), f"{folder}/progress/visits", apply_batch)
     return visits.read()
 
 
-def latest_positions(positions: DataFrame) -> DataFrame:
-    """The newest row of every trailer."""
-    order = [F.desc("updated_timestamp"), *ascending(*STATE_COLUMNS)]
-    return first_per_key(positions, hash_first("equipment_id", "owner"), order)
+def track_positions(updates: DataFrame, folder: str, catalog_name: str | None = None) -> DataFrame:
+    """Merge a stream of yard updates, in any order, into the stored positions and return those."""
+    positions = positions_table(updates.sparkSession, folder)
 
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        positions.upsert(batch)
+        if catalog_name:
+            show_as_view(positions, catalog_name)
 
-def track_positions(updates: DataFrame, folder: str) -> DataFrame:
-    """Merge a stream of yard updates, in any order, into the stored positions and return those."""
-    positions = KeyedTable(updates.sparkSession, f"{folder}/positions", latest_positions)
-    trailers = trailer_updates(updates.where(F.isnotnull("equipment_id"))).select(
-        "owner", F.col("trailer_id").alias("equipment_id"), "updated_timestamp", *STATE_COLUMNS
-    )
-    drain(trailers, f"{folder}/progress/positions", lambda batch, _: positions.upsert(batch))
+    drain(as_positions(updates), f"{folder}/progress/positions", apply_batch)
     return positions.read()
 
 
 def stream_visit_state(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Keep ``visits`` current from the gate events; those over eight days late go to ``late_gate_events``."""
     events = stream_table(spark, data_dir, "yard_gate_events", files_per_batch)
-    return track_visits(events, output_folder(spark, output))
+    return track_visits(events, output_folder(spark, output), catalog_name)
 
 
 def stream_yard_positions(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Keep the latest known position of every trailer in ``positions`` as updates arrive out of order."""
     updates = stream_table(spark, data_dir, "yard_snapshot_raw", files_per_batch)
-    return track_positions(updates, output_folder(spark, output))
+    return track_positions(updates, output_folder(spark, output), catalog_name)
