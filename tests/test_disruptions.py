@@ -8,9 +8,16 @@ import pytest
 
 from tests.support import Stopped, at, files_under, frame, landed, rows_of, stopping_before, stored
 from yardlight.errors import CheckFailed, ConfigError
-from yardlight.plans.disruptions.export import append_figures, disruption_shift_export, ticket_snapshot_insert
+from yardlight.plans.disruptions.cases import case_open_intervals, case_resolution_times
+from yardlight.plans.disruptions.export import (
+    append_figures,
+    disruption_shift_export,
+    missing_shifts,
+    ticket_snapshot_insert,
+)
 from yardlight.plans.disruptions.shift_reports import shift_tracker_append, tracker_trends
 from yardlight.sinks.table import Table
+from yardlight.sources.landing import read_channel, unlisted
 
 DAY = date(2026, 3, 12)
 
@@ -100,3 +107,33 @@ def test_balanced_reports_are_appended_once(spark, warehouse, output, monkeypatc
 
     trends = tracker_trends(spark, warehouse.path, tracker=f"{output}/shift_tracker").where("metric = 'SOS'")
     assert rows_of(trends, "total", "day_change", "day_change_ratio") == [(4, None, None), (5, 1, 0.25)]
+
+
+def test_a_report_that_does_not_balance_is_not_pending_for_ever(spark, warehouse, output):
+    warehouse.add("landed_files", [report(1, "2026-03-01", 1, 1, 1, 2), report(2, "2026-03-02", 1, 1, 1, 1)])
+    shift_tracker_append(spark, warehouse.path, output=output)
+    assert stored(spark, f"{output}/shift_files", "file_id", "outcome") == [(1, "unbalanced"), (2, "balanced")]
+    assert unlisted(read_channel(spark, warehouse.path, "shift"), Table(spark, f"{output}/shift_files")).isEmpty()
+
+
+def test_the_export_computes_only_the_shifts_that_the_tracker_lacks(spark, case_log, output):
+    first = date(2026, 3, 1)
+    disruption_shift_export(spark, case_log.path, first_date=first, report_date=date(2026, 3, 10), output=output)
+    shifts = missing_shifts(Table(spark, f"{output}/case_tracker"), first, DAY)
+    assert (shifts.first, shifts.last) == (date(2026, 3, 11), DAY)
+    assert disruption_shift_export(spark, case_log.path, first_date=first, output=output).count() == 4 * 12
+
+    before = files_under(output)
+    for dry_run in (False, True):
+        disruption_shift_export(spark, case_log.path, first_date=first, output=output, dry_run=dry_run)
+    assert files_under(output) == before
+
+
+def test_a_reopened_case_has_two_periods(spark, case_log):
+    assert rows_of(case_open_intervals(spark, case_log.path).drop("queue_name")) == [
+        (1, 1, at(f"{DAY} 01:00"), at(f"{DAY} 07:00")),
+        (1, 2, at(f"{DAY} 09:00"), None),
+        (2, 1, at(f"{DAY} 06:30"), at(f"{DAY} 18:00")),
+        (3, 1, at(f"{DAY} 17:00"), None),
+    ]
+    assert rows_of(case_resolution_times(spark, case_log.path)) == [("Queue A", date(2026, 3, 9), 4, 1, 2, 8.75, 11.5)]

@@ -2,11 +2,23 @@
 
 from datetime import timedelta
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, defined, gate_event, landed, rows_of, stopping_before, stored
+from tests.support import (
+    assert_same_rows,
+    at,
+    defined,
+    files_under,
+    gate_event,
+    landed,
+    rows_of,
+    stopping_before,
+    stored,
+)
+from yardlight.sinks.table import Table
 from yardlight.streaming.alerts import stream_dwell_alerts
 from yardlight.streaming.cases import stream_case_backlog
 from yardlight.streaming.feeds import stream_carrier_feed_ingest
@@ -101,3 +113,35 @@ def test_a_backlog_group_disappears_with_its_last_case(spark, warehouse, output)
     assert backlog_after(2, "RESOLVED", "2026-03-05") == []
     assert backlog_after(3, "REOPENED", "2026-03-03") == []
     assert backlog_after(4, "REOPENED", "2026-03-06") == [(1, 1)]
+
+
+def test_a_batch_writes_only_its_own_cases_and_the_oldest_moves_on(spark, warehouse, output):
+    columns, fixed = "case_id event_id event_type event_time", {"queue_name": "Queue A"}
+    warehouse.fill("case_events", columns, *((n, n, "OPENED", at(f"2026-03-0{n}")) for n in range(1, 9)), **fixed)
+    stream_case_backlog(spark, warehouse.path, output=output)
+    warehouse.fill("case_events", columns, (1, 9, "RESOLVED", at("2026-03-02")), **fixed)
+    backlog = stream_case_backlog(spark, warehouse.path, output=output)
+    assert rows_of(backlog) == [("Queue A", None, 7, 0, at("2026-03-02"))]
+    assert [Table(spark, f"{output}/{name}").parts().count() for name in ("case_states", "open_case_counts")] == [9, 9]
+    assert not list(Path(output).rglob("state"))
+
+
+def test_alerts_are_written_once_and_the_clock_alone_changes_nothing_else(spark, warehouse, output):
+    warehouse.add("yard_gate_events", [gate_event("V", "CHECK_IN", "2026-03-05")])
+    stream_dwell_alerts(spark, warehouse.path, as_of=at("2026-03-06"), output=output)
+    assert len(list(Path(output, "dwell_alerts", "versions").glob("*.json"))) == 1
+
+    before = files_under(output)
+    assert stream_dwell_alerts(spark, warehouse.path, as_of=at("2026-03-08"), output=output).count() == 2
+    assert {path.relative_to(output).parts[0] for path in files_under(output).keys() - before} == {"dwell_alerts"}
+
+
+def test_visits_and_positions_have_one_row_per_key_for_every_reader(spark, warehouse, output, database):
+    for day, event_type in enumerate(["CHECK_IN", "CHECK_OUT"], 1):
+        warehouse.add("yard_gate_events", [gate_event("V", event_type, f"2026-03-0{day}")])
+        warehouse.fill("yard_snapshot_raw", "equipment_id updated_timestamp", ("T1", at(f"2026-03-0{day}")))
+        visits = stream_visit_state(spark, warehouse.path, output=output, catalog_name="freight.visits")
+        positions = stream_yard_positions(spark, warehouse.path, output=output, catalog_name="freight.positions")
+    for name, table in (("visits", visits), ("positions", positions)):
+        (current,) = rows_of(table)
+        assert stored(spark, f"{output}/{name}") == rows_of(spark.table(f"freight.{name}")) == [current]

@@ -156,6 +156,16 @@ def test_the_current_day_is_taken_again_once_it_has_closed(spark, yard, output):
     assert rows_of(closed, "yard_dwell_hours") == [(22.5,)] * 3
 
 
+def test_a_date_that_arrives_late_is_found_between_closed_ones(spark, network, output):
+    network.add("yard_snapshot_raw", [position("T1", "2026-03-01 12:00"), position("T1", "2026-03-03 12:00")])
+    yard_history_append(spark, network.path, output=output)
+    closed = Table(spark, f"{output}/yard_history").folders
+    network.add("yard_snapshot_raw", [position("T1", "2026-03-02 12:00")])
+    history = yard_history_append(spark, network.path, output=output)
+    assert [day.day for (day,) in rows_of(history, "snapshot_date")] == [1, 2, 3]
+    assert Table(spark, f"{output}/yard_history").folders[:2] == closed
+
+
 def test_a_late_check_out_moves_a_processed_trailer(spark, warehouse, output):
     warehouse.add(
         "yard_gate_events",
@@ -260,6 +270,13 @@ def test_the_wide_table_adds_appointment_gate_capacity_and_load_data(spark, netw
     assert only_row(yard_snapshot_wide(spark, network.path).select(*expected)) == expected
 
 
+def test_the_wide_table_counts_a_trailer_once_however_its_rows_multiply(spark, yard):
+    yard.add("inbound_appointments", [booking("A-T1", "T1"), booking("A-T1", "T1", unit_count="41")])
+    wide = yard_snapshot_wide(spark, yard.path).where("equipment_number = 'T1'")
+    counted = ("yard_trailers", "yard_inbound_trailers", "yard_inbound_units", "appointment_versions")
+    assert rows_of(wide, *counted) == [(3, 1, 41, 2)] * 3
+
+
 def test_the_bridge_replaces_only_the_weeks_that_a_run_covers(spark, warehouse, output):
     warehouse.add("yard_gate_events", [gate_event("early", "CHECK_IN", "2026-02-24")])
     weekly_review_bridge(spark, warehouse.path, output=output, first_date=date(2026, 2, 23))

@@ -5,6 +5,7 @@ which shifts times that fall into a daylight-saving gap. These functions subtrac
 results are the same in every session.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -78,3 +79,17 @@ def on_dates(time: Column, first: date | None, last: date | None) -> Column:
     since = datetime.combine(first or date.min, datetime.min.time())
     until = datetime.combine(last or date.max, datetime.max.time())
     return time.between(moment(since), moment(until))
+
+
+def on_days(time: Column, days: Iterable[date]) -> Column:
+    """Whether a time lies on any of these days, as one :func:`on_dates` for each unbroken run of them."""
+
+    def on_any(runs: list[tuple[date, date]]) -> Column:
+        half = len(runs) // 2
+        return on_any(runs[:half]) | on_any(runs[half:]) if half else on_dates(time, *runs[0])
+
+    runs = []
+    for day in sorted(set(days)):
+        continues = runs and (day - runs[-1][1]).days == 1
+        runs.append((runs.pop()[0] if continues else day, day))
+    return on_any(runs) if runs else F.lit(False)

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yardlight.operators.joins import broadcast_if_small, lookup
+from yardlight.operators.ranking import top_per_key
 from yardlight.session import materialize
 
 LOG_ORDER = ("event_time", "event_id")
 
-# The log of a key with more events than this is sliced.
-LONG_LOG = 10_000
+# The log of a key with more events than this is sliced. Spark cuts a log before the shuffle only up to 1000 rows.
+LONG_LOG = 999
 
 LogStep = Callable[[DataFrame, str], DataFrame]
 
@@ -68,13 +69,20 @@ def _sliced_intervals(events: DataFrame, key: str) -> DataFrame:
 
 
 def _by_length(events: DataFrame, key: str, if_short: LogStep, if_long: LogStep) -> DataFrame:
-    """Put every key's log through one of two steps that give the same result."""
-    hot_keys = events.groupBy(key).count().where(F.col("count") > LONG_LOG).select(key)
+    """Put every key's log through one of two steps that give the same result.
+
+    The first step also finds the long logs, so without any there is no other pass. Each task sends it only the
+    beginning of a key's log; one that turns out long is made to open, so that it leaves a row to say so.
+    """
+    is_long = F.col("_is_long")
+    beginnings = top_per_key(events, [key], LOG_ORDER, LONG_LOG + 1, "_place")
+    measured = beginnings.withColumn("_is_long", F.count("*").over(Window.partitionBy(key)) > LONG_LOG).drop("_place")
+    results = materialize(if_short(measured.withColumn("is_open", F.col("is_open") | is_long), key))
+    short, hot_keys = results.where(~is_long).drop("_is_long"), results.where(is_long).select(key)
     if hot_keys.isEmpty():
-        return if_short(events, key)
-    hot_keys = broadcast_if_small(materialize(hot_keys))
-    short = if_short(lookup(events, hot_keys, [key], "left_anti"), key)
-    return short.union(if_long(lookup(events, hot_keys, [key], "left_semi"), key).select(*short.columns))
+        return short
+    long_logs = lookup(events, broadcast_if_small(hot_keys), [key], "left_semi", nulls_match=True)
+    return short.union(if_long(long_logs, key).select(*short.columns))
 
 
 def state_changes(events: DataFrame, key: str) -> DataFrame:

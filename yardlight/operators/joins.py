@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yardlight.session import materialize
+
 # How many equal rows a row stands for, and the most that it may stand for when rows are dealt out to tasks.
 COPIES = "copies"
 COPY_BLOCK = 1000
 
-# The number of 64-bit words in a Bloom filter. It sifts well up to about ten million keys.
-FILTER_WORDS = 2**20
-
 # The largest table, measured as JSON text, that is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
@@ -59,25 +58,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
-def _filter_place(key: str) -> tuple[Column, Column]:
-    """The word of a Bloom filter in which a value lies, and its three bits there."""
-    hashed = f"xxhash64(`{key}`)"
-    bits = " | ".join(f"(1L << (int({hashed} >>> {start}) % 64))" for start in (40, 46, 52))
-    return F.expr(f"pmod({hashed}, {FILTER_WORDS})"), F.expr(bits)
-
-
-def sift(table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
-    """``table`` without most of the rows whose ``key`` does not occur in ``wanted``, and without a shuffle.
+def with_keys_of(table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
+    """The rows of ``table`` whose ``key`` occurs in ``wanted``; null is a key like any other.
 
-    This spares a job that needs little of a long history from shuffling all of it. All rows of a wanted key
-    stay, null included, and so do those of a few others; the exact join must still follow. What is broadcast is
-    a Bloom filter of at most ``FILTER_WORDS`` rows. Too many keys make it let more rows pass, not grow.
+    The distinct keys are stored and measured first, so a job that needs little of a long history does not shuffle it.
     """
-    word, bits = _filter_place(wanted_key or key)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _filter_place(key)
-    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(words), may_be_wanted, "left_semi")
+    keys = materialize(wanted.select(F.col(wanted_key or key).alias(key)).distinct())
+    return lookup(table, broadcast_if_small(keys), [key], "left_semi", nulls_match=True)
 
 
 def _copies_of(rows: DataFrame) -> Column:
@@ -119,9 +106,8 @@ def spell_out(rows: DataFrame, day: str | None = None) -> DataFrame:
 
 
 def spell_out_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """As :func:`spell_out`, but sorted. A plain sort would gather all copies of a row in one task."""
-    spread = _in_blocks(rows).hint("rebalance", *order, "_before")
-    return _repeated(spread).orderBy(*order, "_before").drop("_before")
+    """As :func:`spell_out`, but sorted by one range shuffle that can divide the copies of a row between tasks."""
+    return _repeated(_in_blocks(rows)).orderBy(*order, "_before").drop("_before")
 
 
 def attach_next(rows: DataFrame, schedule: DataFrame, keys: Sequence[str], since: str, day: str) -> DataFrame:

@@ -11,7 +11,7 @@ from yardlight.config.clock import EXTRACT_TIME, HISTORY_START
 from yardlight.functions.times import each_date, on_dates
 from yardlight.operators.joins import lookup
 from yardlight.operators.ranking import first_per_key
-from yardlight.session import cached, output_folder
+from yardlight.session import cached, materialize, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.feeds import LOAD_COLUMNS, TEXT_COLUMNS, read_loads
 from yardlight.sources.landing import ARRIVAL_ORDER, first_deliveries, read_channel
@@ -48,16 +48,21 @@ class RawLoads:
         """The first deliveries of the file names that no run has taken yet."""
         return self.seen_files.absent(first_deliveries(files), ["file_name"])
 
+    def concerned_by(self, deliveries: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The files of some stored deliveries, and the rows that these could repeat. Other dates are not read."""
+        first, last = deliveries.agg(F.to_date(F.min("landed_at")), F.to_date(F.max("landed_at"))).first()
+        chosen = files.where(on_dates(F.col("landed_at"), first, last)).join(deliveries, "file_id", "left_semi")
+        return chosen, self.read().where(F.col("load_date").between(F.lit(first), F.lit(last)))
+
     def load(self, files: DataFrame, deliveries: DataFrame, carriers: Carriers) -> DataFrame:
         """Load those ``files`` that are among the :meth:`unseen` ``deliveries``, and return the inserted rows.
 
         The names count as seen only once their lines are stored. A run that stops before that reads the same
         files again and finds that it has nothing, or only the rest, to add.
         """
+        self.seen_files.compact()
         with self.seen_files.staged(deliveries, keep=self.seen_files.folders) as taken:
-            first, last = taken.agg(F.to_date(F.min("landed_at")), F.to_date(F.max("landed_at"))).first()
-            stored = self.read().where(F.col("load_date").between(F.lit(first), F.lit(last)))
-            chosen = files.where(on_dates(F.col("landed_at"), first, last)).join(taken, "file_id", "left_semi")
+            chosen, stored = self.concerned_by(taken, files)
             with cached(_without_accepted_text(read_loads(chosen, carriers))) as lines:
                 accepted = lines.where(F.isnull("reject_reason"))
                 candidates = first_per_key(accepted, IDENTITY, [*ARRIVAL_ORDER, "line_no"])
@@ -82,9 +87,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def preview_load(raw: RawLoads, files: DataFrame, carriers: Carriers) -> DataFrame:
     """Per carrier and day, what :meth:`RawLoads.load` would do with each line of the unseen files."""
-    lines = read_loads(files.join(raw.unseen(files), "file_id", "left_semi"), carriers)
+    chosen, earlier = raw.concerned_by(materialize(raw.unseen(files)), files)
+    lines = read_loads(chosen, carriers)
     identities = lines.groupBy(*IDENTITY).agg(F.count("*").alias("lines"), F.count("reject_reason").alias("rejected"))
-    stored = raw.read().select(*IDENTITY).distinct().withColumn("stored", F.lit(True))
+    stored = earlier.select(*IDENTITY).distinct().withColumn("stored", F.lit(True))
     accepted = F.col("lines") - F.col("rejected")
     return (
         identities.join(stored, IDENTITY, "left")

@@ -10,7 +10,7 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import switch
 from yardlight.functions.freight import AT_DESTINATION, risk_tier
 from yardlight.functions.times import hour_boundaries, moment
-from yardlight.operators.joins import attach_all, attach_next, lookup, sift, spell_out
+from yardlight.operators.joins import attach_all, attach_next, lookup, spell_out, with_keys_of
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.appointments import active_appointments
 from yardlight.session import output_folder
@@ -48,8 +48,8 @@ def _dwell() -> Column:
 
 
 def _relevant_to(loads: DataFrame, summaries: DataFrame, appointments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The summaries and appointments without most of those that a few days' loads cannot meet."""
-    return sift(summaries, "shipment_id", loads, "load_id"), sift(appointments, "trailer_id", loads)
+    """The summaries and appointments that a few days' loads can meet."""
+    return with_keys_of(summaries, "shipment_id", loads, "load_id"), with_keys_of(appointments, "trailer_id", loads)
 
 
 def with_first_appointment(loads: DataFrame, appointments: DataFrame) -> DataFrame:

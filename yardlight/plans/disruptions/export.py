@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardlight.config.clock import EXTRACT_TIME, HISTORY_START, SHIFT_END, SHIFT_START
 from yardlight.errors import CheckFailed, ConfigError
+from yardlight.functions.times import each_date
 from yardlight.operators.balances import Shifts
 from yardlight.plans.disruptions.balance import unbalanced_dates
-from yardlight.plans.disruptions.cases import QUEUES, queue_counts, queue_days, shift_figures
-from yardlight.session import cached, output_folder
+from yardlight.plans.disruptions.cases import QUEUES, queue_counts, queue_days, shift_figures, state_events
+from yardlight.session import cached, materialize, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.literals import literal_rows
 from yardlight.sources.warehouse import read_table
@@ -27,6 +29,19 @@ def ticket_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/ticket_snapshot")
 
 
+def lacks_counts(table: Table, first: date, last: date) -> bool:
+    """Whether any queue's count for the dates from ``first`` to ``last`` is still to be stored."""
+    return not table.exists or not table.absent(queue_days(table.spark, first, last), TICKET_KEY).isEmpty()
+
+
+def missing_shifts(tracker: Table, first: date, last: date) -> Shifts | None:
+    """The shifts from the first to the last of these dates that the tracker lacks, or None if it has them all."""
+    if tracker.exists:
+        calendar = tracker.spark.range(1).select(each_date(first, last).alias("report_date"))
+        first, last = tracker.absent(calendar, ["report_date"]).agg(F.min("report_date"), F.max("report_date")).first()
+    return first and Shifts(first, last, SHIFT_START, SHIFT_END)
+
+
 def given_counts(spark: SparkSession, day: date, tickets: Sequence[int]) -> DataFrame:
     """Ticket rows from counts that were read off the queues by hand, one per queue."""
     if len(tickets) != len(QUEUES):
@@ -65,7 +80,7 @@ def ticket_snapshot_insert(
     table = ticket_table(spark, output_folder(spark, output))
     for run_time in (SHIFT_START, SHIFT_END):
         last_date = (as_of - run_time).date()
-        if not table.exists or not table.absent(queue_days(spark, first_date, last_date), TICKET_KEY).isEmpty():
+        if lacks_counts(table, first_date, last_date):
             table.insert_absent(queue_counts(events, first_date, last_date, run_time), TICKET_KEY)
     return table.read()
 
@@ -86,19 +101,22 @@ def disruption_shift_export(
     ``report_date`` is by default that of the last shift finished at ``as_of``. Its morning counts for the four queues
     go to ``ticket_snapshot`` unless that has them: the given ``tickets``, or else those that the case log shows. An
     imbalance fails the run and appends nothing. A dry run checks the figures and returns those that it would append.
+    The case log is scanned once, and not at all if nothing is missing.
     """
     report_date, folder = report_date or (as_of - SHIFT_END).date(), output_folder(spark, output)
-    shifts = Shifts(min(first_date, report_date), report_date, SHIFT_START, SHIFT_END)
-    events, tracker = read_table(spark, data_dir, "case_events"), Table(spark, f"{folder}/case_tracker")
-    figures = shift_figures(events, shifts)
+    tracker, mornings = Table(spark, f"{folder}/case_tracker"), ticket_table(spark, folder)
+    shifts = missing_shifts(tracker, min(first_date, report_date), report_date)
+    events = read_table(spark, data_dir, "case_events")
     if dry_run:
+        figures = shift_figures(events, shifts) if shifts else tracker.read().limit(0)
         require_balance(figures)
         return tracker.absent(figures, TRACKER_KEY)
     if tickets:
-        morning = given_counts(spark, report_date, tickets)
-    else:
-        morning = queue_counts(events, report_date, report_date, SHIFT_START)
-    ticket_table(spark, folder).insert_absent(morning, TICKET_KEY)
-    append_figures(tracker, figures)
+        mornings.insert_absent(given_counts(spark, report_date, tickets), TICKET_KEY)
+    elif lacks_counts(mornings, report_date, report_date):
+        events = materialize(state_events(events).drop("note", "facility_code"))
+        mornings.insert_absent(queue_counts(events, report_date, report_date, SHIFT_START), TICKET_KEY)
+    if shifts:
+        append_figures(tracker, shift_figures(events, shifts))
     log.info("%s: complete up to %s", tracker.path, report_date)
     return tracker.read()

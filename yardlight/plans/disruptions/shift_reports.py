@@ -63,10 +63,9 @@ def check_reports(files: DataFrame) -> DataFrame:
     )
 
 
-def balanced_entries(files: DataFrame) -> DataFrame:
-    """All rows of the reports that balance; ``value`` is null where ``value_text`` is unreadable."""
-    balanced = check_reports(files).where(F.col("outcome") == "balanced")
-    return balanced.select("file_id", "sender", F.inline("entries"))
+def balanced_entries(reports: DataFrame) -> DataFrame:
+    """All rows of the checked reports that balance; ``value`` is null where ``value_text`` is unreadable."""
+    return reports.where(F.col("outcome") == "balanced").select("file_id", "sender", F.inline("entries"))
 
 
 def tracker_rows(entries: DataFrame) -> DataFrame:
@@ -105,17 +104,22 @@ def shift_tracker_append(
 ) -> DataFrame:
     """Append each balanced shift report once to ``shift_tracker``, and return the tracker.
 
-    Rows with an unreadable value go to ``shift_quarantine``. A dry run logs and returns what it would append.
+    Rows with an unreadable value go to ``shift_quarantine``. Every file's outcome goes to ``shift_files``, so no
+    file is parsed twice. A dry run logs and returns what it would append.
     """
     folder = output_folder(spark, output)
     tracker, quarantine = Table(spark, f"{folder}/shift_tracker"), Table(spark, f"{folder}/shift_quarantine")
-    entries = balanced_entries(unlisted(read_channel(spark, data_dir, "shift", landing), tracker))
+    outcomes = Table(spark, f"{folder}/shift_files")
+    reports = check_reports(unlisted(read_channel(spark, data_dir, "shift", landing), outcomes))
+    entries = balanced_entries(reports)
+    offered = tracker.absent(tracker_rows(entries), ["file_id"])
     if dry_run:
-        log.info("%s: would append %d rows", tracker.path, tracker_rows(entries).count())
-        return tracker_rows(entries)
-    with cached(entries):
+        log.info("%s: would append %d rows", tracker.path, offered.count())
+        return offered
+    with cached(reports):
         quarantine.insert_absent(entries.where(F.isnull("value")).drop("value"), ["file_id", "position"])
-        tracker.append(tracker_rows(entries))
+        tracker.append(offered)
+        outcomes.append(reports.select("file_id", "sender", "outcome"))
     return tracker.read()
 
 
@@ -126,4 +130,4 @@ def tracker_trends(spark: SparkSession, data_dir: str, *, tracker: str | None =
     """
     if tracker:
         return trends(Table(spark, tracker).read())
-    return trends(tracker_rows(balanced_entries(read_channel(spark, data_dir, "shift"))))
+    return trends(tracker_rows(balanced_entries(check_reports(read_channel(spark, data_dir, "shift")))))

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from yardlight.functions.casts import safe_decimal, safe_int, safe_timestamp
 from yardlight.functions.freight import ACTIVE_STATUSES
-from yardlight.operators.joins import sift
+from yardlight.operators.joins import with_keys_of
 from yardlight.operators.ranking import ascending, first_per_key, greatest_per_key
-from yardlight.sources.warehouse import read_table
+from yardlight.session import materialize
+from yardlight.sources.declared import RETYPED
+from yardlight.sources.warehouse import read_deliveries, read_table
 
 CONVERSIONS = {
     "unit_count": safe_int,
@@ -17,13 +19,8 @@ CONVERSIONS = {
 }
 
 
-def _text(name: str) -> Column:
-    """Going through text keeps the job alive when the source changes a column's type."""
-    return F.col(name).cast("string")
-
-
 def _converted(name: str) -> Column:
-    return CONVERSIONS[name](_text(name))
+    return CONVERSIONS[name](F.col(name))
 
 
 def current_appointments(versions: DataFrame) -> DataFrame:
@@ -48,12 +45,14 @@ def active_appointments(appointments: DataFrame) -> DataFrame:
 
 
 def versions_for(positions: DataFrame, versions: DataFrame) -> DataFrame:
-    """The versions without most of those that cannot matter to some positions.
+    """The versions that can matter to some positions, stored.
 
     An appointment keeps all its versions if a position names it, or if any version books one of their trailers.
+    The history is scanned once for those ids, in three columns, and once for the versions.
     """
-    booked = sift(active_appointments(versions), "trailer_id", positions)
-    return sift(versions, "appointment_id", positions.select("appointment_id").union(booked.select("appointment_id")))
+    booked = with_keys_of(active_appointments(versions), "trailer_id", positions)
+    named = positions.select("appointment_id").union(booked.select("appointment_id"))
+    return materialize(with_keys_of(versions, "appointment_id", named))
 
 
 def standing_bookings(current: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def audit_conversions(versions: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(F.isnull(name)).alias("null_values"),
-            F.count_if(_text(name) == "").alias("empty_values"),
+            F.count_if(F.col(name) == "").alias("empty_values"),
             F.count(_converted(name)).alias("valid_values"),
         )
 
@@ -105,3 +104,9 @@ def trailer_fallback_appointment(spark: SparkSession, data_dir: str) -> DataFram
 def appointment_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that the safe conversions turn into null, to expose silent changes upstream."""
     return audit_conversions(read_table(spark, data_dir, "inbound_appointments"))
+
+
+def appointment_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load appointment deliveries of any stored types as one table, and name the columns whose type has changed."""
+    loaded = read_deliveries(spark, data_dir, "inbound_appointments")
+    return loaded.select(*loaded.drop(RETYPED).columns, _converted("unit_count").alias("units"), RETYPED)

@@ -1,7 +1,7 @@
 """The daily tables: each day's closing snapshot, and the trailers that have left."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import nulls_last
 from yardlight.functions.freight import YARD_ZONE, dwell_hours
-from yardlight.functions.times import day_start, latest_first, moment, on_dates, wall_time
-from yardlight.operators.joins import lookup, sift, spell_out
+from yardlight.functions.times import day_start, latest_first, moment, on_days, wall_time
+from yardlight.operators.joins import broadcast_if_small, lookup, spell_out
 from yardlight.plans.yard.inputs import SnapshotInputs, YardSources
 from yardlight.plans.yard.positions import positions_by_mark
 from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, assemble, with_appointments
 from yardlight.plans.yard.visits import CHECK_IN, EXITS, closing_lifecycles, home_events, is_type, passages, running_day
-from yardlight.session import cached, output_folder
+from yardlight.session import cached, materialize, output_folder
 from yardlight.sinks.table import Table
 from yardlight.sources.warehouse import read_table
 
@@ -28,39 +28,37 @@ def _dates_in(days: DataFrame) -> list[date]:
     return sorted(day for (day,) in days.distinct().dropna().collect())
 
 
-def reported_dates(updates: DataFrame) -> list[date]:
-    """The dates that have yard updates, oldest first."""
-    return _dates_in(updates.select(F.to_date("updated_timestamp")))
+def reported_dates(updates: DataFrame, but: Iterable[date] = ()) -> list[date]:
+    """The dates that have yard updates, oldest first. The scan skips the files that hold only dates in ``but``."""
+    return _dates_in(updates.where(~on_days(F.col("updated_timestamp"), but)).select(F.to_date("updated_timestamp")))
 
 
-def closing_details(inputs: SnapshotInputs, as_of: datetime, first: date | None, last: date | None) -> DataFrame:
+def closing_details(inputs: SnapshotInputs, as_of: datetime, days: Sequence[date]) -> DataFrame:
     """The rows of :func:`closing_snapshots` with their working columns, equal ones as ``copies`` of one row."""
-    positions = positions_by_mark(inputs.updates.where(on_dates(F.col("updated_timestamp"), first, last)))
-    booked = with_appointments(positions, inputs.appointments)
+    updates = inputs.updates.where(on_days(F.col("updated_timestamp"), days))
+    close_date = F.least(F.to_date("updated_timestamp"), F.lit(running_day(as_of)))
+    booked = with_appointments(positions_by_mark(updates), inputs.appointments)
     last_second = day_start(F.col("close_date")) + F.lit(timedelta(days=1, seconds=-1))
     return assemble(
-        booked.withColumn("close_date", F.least("snapshot_date", F.lit(running_day(as_of)))),
-        closing_lifecycles(inputs.events, as_of, first, last),
+        booked.withColumn("close_date", close_date),
+        closing_lifecycles(inputs.events, updates.withColumn("close_date", close_date), as_of, days),
         inputs.facilities,
         F.least(last_second, moment(as_of)),
         visit_key=["equipment_visit_id", "close_date"],
     )
 
 
-def closing_snapshots(
-    sources: YardSources, as_of: datetime, first: date | None = None, last: date | None = None
-) -> DataFrame:
-    """The live snapshot as it stood at the close of each day from ``first`` to ``last``, all in one pass."""
-    counted = closing_details(sources.between(first, last), as_of, first, last)
-    return spell_out(counted, "snapshot_date").select(*SNAPSHOT_COLUMNS)
+def closing_snapshots(inputs: SnapshotInputs, as_of: datetime, days: Sequence[date]) -> DataFrame:
+    """The live snapshot as it stood at the close of each of the days, all in one pass."""
+    return spell_out(closing_details(inputs, as_of, days), "snapshot_date").select(*SNAPSHOT_COLUMNS)
 
 
-def append_history(history: Table, sources: YardSources, dates: Sequence[date], as_of: datetime) -> None:
+def append_history(history: Table, inputs: SnapshotInputs, dates: Sequence[date], as_of: datetime) -> None:
     """Store the closing snapshots of ``dates`` in place of what the history holds for them.
 
     Days that are over at ``as_of`` are noted as closed; the current one will be taken again.
     """
-    rows = closing_snapshots(sources, as_of, min(dates), max(dates)).where(F.col("snapshot_date").isin(*dates))
+    rows = closing_snapshots(inputs, as_of, dates)
     closed = set(history.notes.get("closed", ())) - set(map(str, dates))
     closed.update(str(day) for day in dates if day < as_of.date())
     history.replace_dates(rows, lambda day: day in dates, closed=sorted(closed))
@@ -96,10 +94,10 @@ def correct_departures(table: Table, events: DataFrame, received_since: datetime
     """Recompute the visits that got events since a time, rewriting only the dates that they leave or enter."""
     visit = ["equipment_visit_id"]
     touched = passages(events).where(F.col("received_at") >= moment(received_since)).select(*visit).distinct()
-    stored = table.read()
+    touched, stored = broadcast_if_small(materialize(touched)), table.read()
 
     def of_touched_visits(rows: DataFrame) -> DataFrame:
-        return lookup(sift(rows, "equipment_visit_id", touched), touched, visit, "left_semi")
+        return lookup(rows, touched, visit, "left_semi")
 
     with cached(departed_trailers(of_touched_visits(events))) as corrected:
         dates = _dates_in(of_touched_visits(stored).unionByName(corrected).select("checkout_date"))
@@ -115,7 +113,7 @@ def yard_history_append(
     output: str | None = None,
     first_date: date | None = None,
     last_date: date | None = None,
-    dates_per_write: int = 366,
+    dates_per_write: int = 31,
 ) -> DataFrame:
     """Daily: add every closing snapshot that ``yard_history`` lacks, and return the whole history.
 
@@ -129,11 +127,13 @@ def yard_history_append(
         first, last = first_date or last_date, last_date or first_date
         dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     else:
-        closed = set(history.notes.get("closed", ()))
-        dates = [day for day in reported_dates(sources.updates) if str(day) not in closed]
+        dates = reported_dates(sources.updates, but=map(date.fromisoformat, history.notes.get("closed", ())))
+    if history.exists and not dates:
+        return history.read()
+    inputs = sources.on(dates)
     for start in range(0, len(dates), dates_per_write):
-        append_history(history, sources, dates[start : start + dates_per_write], as_of)
-    return history.read() if history.exists else closing_snapshots(sources, as_of).limit(0)
+        append_history(history, inputs, dates[start : start + dates_per_write], as_of)
+    return history.read() if history.exists else closing_snapshots(inputs, as_of, dates)
 
 
 def processed_trailers(

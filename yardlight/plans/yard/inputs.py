@@ -1,27 +1,25 @@
 """What the yard snapshots are made of, cut down to the days that a job needs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardlight.functions.times import on_dates
-from yardlight.operators.joins import sift
+from yardlight.functions.times import on_days
+from yardlight.operators.joins import with_keys_of
 from yardlight.plans.yard.appointments import current_appointments, versions_for
 from yardlight.plans.yard.facilities import reconcile_facilities
 from yardlight.plans.yard.positions import newest_day
 from yardlight.session import materialize
 from yardlight.sources.warehouse import read_table
 
-# A range of dates shorter than this needs so little of the history that sifting it pays.
-SHORT_RANGE = timedelta(days=14)
-
 
 @dataclass(frozen=True)
 class SnapshotInputs:
-    """Some yard updates with at least those gate events, current appointments and facilities that they can meet.
+    """Some yard updates with the gate log, the facilities and those current appointments that they can meet.
 
     The appointments are stored, as a snapshot looks them up both by id and by trailer.
     """
@@ -31,6 +29,11 @@ class SnapshotInputs:
     appointments: DataFrame
     facilities: DataFrame
 
+    @cached_property
+    def visit_events(self) -> DataFrame:
+        """The whole gate history of the visits that the updates name."""
+        return with_keys_of(self.events, "equipment_visit_id", self.updates)
+
 
 @dataclass(frozen=True)
 class YardSources:
@@ -56,22 +59,14 @@ class YardSources:
     @cached_property
     def live(self) -> SnapshotInputs:
         """The inputs for the newest day, prepared once for all snapshots of these sources."""
-        return self.narrowed_to(newest_day(self.updates))
+        return self.narrowed_to(materialize(newest_day(self.updates)))
 
-    def between(self, first: date | None, last: date | None) -> SnapshotInputs:
-        """The inputs for the dates from ``first`` to ``last`` (None is open)."""
-        updates = self.updates.where(on_dates(F.col("updated_timestamp"), first, last))
-        if first and last and last - first < SHORT_RANGE:
-            return self.narrowed_to(updates)
-        return self._inputs(updates, self.events, self.appointments)
+    def on(self, days: Sequence[date]) -> SnapshotInputs:
+        """The inputs for some days."""
+        return self.narrowed_to(self.updates.where(on_days(F.col("updated_timestamp"), days)))
 
     def narrowed_to(self, updates: DataFrame) -> SnapshotInputs:
-        """The inputs for a few days' updates, without most of the visits and appointments that these cannot meet."""
-        updates = materialize(updates)
-        events = sift(self.events, "equipment_visit_id", updates)
+        """The inputs for some updates."""
         versions = versions_for(updates.withColumnRenamed("equipment_id", "trailer_id"), self.appointments)
-        return self._inputs(updates, events, versions)
-
-    def _inputs(self, updates: DataFrame, events: DataFrame, versions: DataFrame) -> SnapshotInputs:
         current = materialize(current_appointments(versions))
-        return SnapshotInputs(updates, events, current, reconcile_facilities(self.nodes, self.hourly))
+        return SnapshotInputs(updates, self.events, current, reconcile_facilities(self.nodes, self.hourly))

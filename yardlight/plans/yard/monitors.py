@@ -45,8 +45,7 @@ def latest_totals(sources: YardSources, as_of: datetime, snapshots: int) -> Data
     dates, step = reported_dates(sources.updates), snapshots
     totals = no_rows(sources.updates.sparkSession, "snapshot_date date, total bigint, inbound bigint")
     while dates and totals.count() < snapshots:
-        first, last = dates[-step:][0], dates[-1]
-        history = spell_out(closing_details(sources.between(first, last), as_of, first, last))
+        history = spell_out(closing_details(sources.on(dates[-step:]), as_of, dates[-step:]))
         totals = materialize(totals.union(snapshot_totals(history)))
         dates, step = dates[:-step], step * 2
     return totals
@@ -68,13 +67,14 @@ def inbound_jumps(totals: DataFrame) -> DataFrame:
 
 
 def today_and_yesterday(sources: YardSources, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """The live snapshot, if it is today's, and yesterday's closing one. The sources are sifted once for both."""
+    """The live snapshot, if it is today's, and yesterday's closing one. The sources are narrowed once for both."""
     today, yesterday, updated = as_of.date(), as_of.date() - timedelta(days=1), F.col("updated_timestamp")
     live_updates = newest_day(sources.updates).where(on_dates(updated, today, today))
-    inputs = sources.narrowed_to(live_updates.union(sources.updates.where(on_dates(updated, yesterday, yesterday))))
+    both_days = live_updates.union(sources.updates.where(on_dates(updated, yesterday, yesterday)))
+    inputs = sources.narrowed_to(materialize(both_days))
     return (
         spell_out(live_details(inputs, as_of)).where(F.col("snapshot_date") == today),
-        spell_out(closing_details(inputs, as_of, yesterday, yesterday)),
+        spell_out(closing_details(inputs, as_of, [yesterday])),
     )
 
 

@@ -122,7 +122,7 @@ def corrected_snapshot(sources: YardSources, as_of: datetime) -> DataFrame:
     inputs = sources.live
     return assemble(
         with_one_appointment(positions_by_owner_and_id(inputs.updates), inputs.appointments),
-        whole_lifecycles(inputs.events),
+        whole_lifecycles(inputs.visit_events),
         first_per_key(inputs.facilities, ["facility_code"], ascending("facility_type", "region")),
         moment(as_of),
     ).select(*SNAPSHOT_COLUMNS)

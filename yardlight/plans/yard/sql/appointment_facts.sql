@@ -8,7 +8,7 @@ WITH newest AS (
     ORDER BY facility_code, trailer_id, created_at, scheduled_datetime, arrived_at, checkin_datetime
 ), history AS (
     SELECT appointment_id, count(*) AS appointment_versions, min(scheduled_datetime) AS earliest_scheduled_at
-    FROM inbound_appointments
+    FROM (SELECT DISTINCT * FROM inbound_appointments)
     GROUP BY appointment_id
 )
 SELECT *,

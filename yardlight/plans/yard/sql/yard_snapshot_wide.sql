@@ -16,6 +16,10 @@ WITH partnered AS (
                 ELSE 'primary' END AS match_type,
            detail.matched_id AS appointment_id
     FROM partnered
+), trailers AS (
+    SELECT DISTINCT ON (facility_code, owner, equipment_number) *
+    FROM positions
+    ORDER BY inbound_check DESC, yard_dwell_hours DESC, unit_count DESC, is_empty DESC, location_kind DESC
 ), yards AS (
     SELECT facility_code, count(*) AS yard_trailers, count(*) FILTER (inbound_check = 1) AS yard_inbound_trailers,
            count(*) FILTER (lower(is_empty) = 'true') AS yard_empty_trailers,
@@ -23,7 +27,7 @@ WITH partnered AS (
            (sum(unit_count) FILTER (inbound_check = 1))::BIGINT AS yard_inbound_units,
            avg(if(yard_dwell_hours < 0, 0, yard_dwell_hours)) AS yard_avg_dwell_hours,
            max(if(yard_dwell_hours < 0, 0, yard_dwell_hours)) AS yard_max_dwell_hours
-    FROM positions
+    FROM trailers
     GROUP BY facility_code
 )
 SELECT *, facility_code = booked_facility_code AS is_at_booked_facility,

@@ -1,5 +1,6 @@
 """Trailer visits, rebuilt from the gate system's event log."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.branching import nulls_last
 from yardlight.functions.freight import HOME_REGION, YARD_ZONE
-from yardlight.functions.times import hours_between, moment, on_dates, wall_time
+from yardlight.functions.times import hours_between, moment, on_days, wall_time
 from yardlight.sources.warehouse import read_table
 
 VISIT_KEY = ("equipment_visit_id", "equipment_number")
@@ -76,29 +77,25 @@ def running_day(as_of: datetime) -> date:
     return (as_of + AFTER_CLOSE).date()
 
 
-def closing_lifecycles(events: DataFrame, as_of: datetime, first: date | None, last: date | None) -> DataFrame:
-    """The lifecycles as seen at the close of every ``close_date`` from ``first`` to ``last`` (None is open).
+def closing_lifecycles(events: DataFrame, asked: DataFrame, as_of: datetime, days: Sequence[date]) -> DataFrame:
+    """The lifecycle of every visit in ``asked`` as seen at its ``close_date``, which is that of one of ``days``.
 
-    Dates after the :func:`running_day` are found under that one. The log is read once and reduced to one part per
-    visit and day. Only these parts are repeated for the closes that see them, after the shuffle that brings a visit's
-    days together.
+    Days after the :func:`running_day` close with that one. Only the windows of these closes are read from the log.
+    They are reduced to one part per visit and day, and a part meets just the closes that ask for its visit.
     """
     window, today, event_time = timedelta(days=WINDOW_DAYS), running_day(as_of), F.col("event_time")
-    first, last = first and min(first, today), min(last or today, today)
-    in_reach = on_dates(event_time, first and first - window, last) & (event_time <= moment(as_of))
+    reach = {min(day, today) - timedelta(days=back) for day in days for back in range(WINDOW_DAYS + 1)}
+    in_reach = on_days(event_time, reach) & (event_time <= moment(as_of))
 
     first_close = F.to_date(event_time + F.lit(AFTER_CLOSE))
-    seen_today = event_time > moment(as_of - window)
-    last_close = F.when(seen_today, today).otherwise(F.date_add(first_close, WINDOW_DAYS - 1))
+    last_close = F.when(event_time > moment(as_of - window), today).otherwise(F.date_add(first_close, WINDOW_DAYS - 1))
     parts = lifecycle_parts(
-        home_events(events).where(in_reach),
-        F.greatest(first_close, F.lit(first)).alias("seen_from"),
-        F.least(last_close, F.lit(last)).alias("seen_until"),
-    ).where(F.col("seen_from") <= F.col("seen_until"))
-
-    daily = combine_lifecycles(parts, "seen_from", "seen_until").repartition(*VISIT_KEY)
-    seen = daily.withColumn("close_date", F.explode(F.sequence("seen_from", "seen_until")))
-    return combine_lifecycles(seen, "close_date")
+        home_events(events).where(in_reach), first_close.alias("seen_from"), last_close.alias("seen_until")
+    )
+    closes = asked.groupBy("equipment_visit_id").agg(F.collect_set("close_date").alias("closes"))
+    seeing = F.filter("closes", lambda close: close.between(F.col("seen_from"), F.col("seen_until")))
+    daily = combine_lifecycles(parts, "seen_from", "seen_until").join(closes, "equipment_visit_id")
+    return combine_lifecycles(daily.withColumn("close_date", F.explode(seeing)), "close_date")
 
 
 def whole_lifecycles(events: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.freight import FREE_HOURS, floored, risk_tier, yard_codes
 from yardlight.functions.text import is_word
 from yardlight.functions.times import hours_between, moment, week_start
-from yardlight.operators.joins import COPIES, lookup, sift, spell_out
+from yardlight.operators.joins import COPIES, lookup, with_keys_of
 from yardlight.operators.ranking import ascending, first_per_key
 from yardlight.plans.yard.appointments import current_appointments, standing_bookings
 from yardlight.plans.yard.inputs import YardSources
-from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, live_details, publish
+from yardlight.plans.yard.snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, live_details, publish
 from yardlight.plans.yard.visits import CHECK_IN, EXITS, MOVE, is_stale, is_type, passages, stay_hours, time_of
 from yardlight.session import materialize, output_folder
 from yardlight.sources.warehouse import read_table
@@ -64,7 +64,7 @@ def appointment_facts(current: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("arrival_datetime").alias("arrived_at"),
         F.col("checkin_datetime").alias("dock_checkin_at"),
     )
-    history = versions.groupBy("appointment_id").agg(
+    history = versions.distinct().groupBy("appointment_id").agg(
         F.count("*").alias("appointment_versions"), F.min("scheduled_datetime").alias("earliest_scheduled_at")
     )
     newest = first_per_key(timed, ["appointment_id"], ascending(*timed.columns))
@@ -148,7 +148,7 @@ def capacity_facts(hourly: DataFrame, versions: DataFrame, as_of: datetime) -> D
 
     whole_span = (midnight - 7 * day, hour + day)
     ever_in_span = versions.withColumnRenamed("scheduled_datetime", "slot_hour").where(during(*whole_span))
-    current = current_appointments(sift(versions, "appointment_id", ever_in_span))
+    current = current_appointments(with_keys_of(versions, "appointment_id", ever_in_span))
     bookings = standing_bookings(current).select("facility_code", "scheduled_datetime", "appointment_id")
     released = F.coalesce("dock_slots", F.lit(0))
     slots = hourly.select("facility_code", "slot_hour", released.alias("slots"), F.lit(0).alias("booked"))
@@ -187,9 +187,14 @@ def load_facts(summaries: DataFrame) -> DataFrame:
 
 
 def yard_facts(positions: DataFrame) -> DataFrame:
-    """Per facility, the totals of its snapshot rows, to set a single trailer against."""
+    """Per facility, the totals of its trailers, to set a single one against.
+
+    A trailer with several rows in the snapshot counts once: as inbound if any says so, then at its longest dwell.
+    """
     inbound, dwell = F.col("inbound_check") == 1, floored(F.col("yard_dwell_hours"))
-    return positions.groupBy("facility_code").agg(
+    order = [*map(F.desc_nulls_last, ("inbound_check", "yard_dwell_hours", "unit_count", "is_empty", "location_kind"))]
+    trailers = first_per_key(positions, SNAPSHOT_KEY, order)
+    return trailers.groupBy("facility_code").agg(
         F.count("*").alias("yard_trailers"),
         F.count_if(inbound).alias("yard_inbound_trailers"),
         F.count_if(is_word(F.col("is_empty"), "true")).alias("yard_empty_trailers"),
@@ -205,14 +210,14 @@ def wide_details(sources: YardSources, summaries: DataFrame, as_of: datetime) ->
     inputs = sources.live
     positions = materialize(position_facts(live_details(inputs, as_of), as_of))
     facilities = (
-        yard_facts(spell_out(positions))
+        yard_facts(positions)
         .join(capacity_facts(sources.hourly, sources.appointments, as_of), "facility_code", "left")
         .join(load_facts(summaries), "facility_code", "left")
     )
-    appointments = appointment_facts(inputs.appointments, sift(sources.appointments, "appointment_id", positions))
-    trailers = trailer_facts(sift(sources.events, "equipment_number", positions), as_of)
-    rows = lookup(positions, appointments, ["appointment_id"])
-    rows = lookup(rows, visit_facts(inputs.events, as_of), ["equipment_visit_id"])
+    versions = with_keys_of(sources.appointments, "appointment_id", positions)
+    trailers = trailer_facts(with_keys_of(sources.events, "equipment_number", positions), as_of)
+    rows = lookup(positions, appointment_facts(inputs.appointments, versions), ["appointment_id"])
+    rows = lookup(rows, visit_facts(inputs.visit_events, as_of), ["equipment_visit_id"])
     rows = lookup(rows, trailers, ["equipment_number"])
     return lookup(rows, facilities, ["facility_code"]).withColumns(
         {

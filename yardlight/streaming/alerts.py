@@ -1,58 +1,67 @@
 """Alerts for stays that reach a risk tier, which time alone can raise and a late event can withdraw."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.functions.freight import RISK_TIERS
 from yardlight.functions.times import moment, week_start
-from yardlight.operators.joins import lookup, sift
+from yardlight.operators.joins import broadcast_if_small, lookup
 from yardlight.plans.yard.visits import CHECK_IN, EXITS, is_type, passages
-from yardlight.session import output_folder
-from yardlight.sinks.table import Table
+from yardlight.session import materialize, output_folder
+from yardlight.sinks.table import KeyedTable, Table, merged
 from yardlight.sources.warehouse import stream_table
 from yardlight.streaming.runner import drain, lacks_batch
 from yardlight.streaming.yard import came_in_time
 
+VISIT = "equipment_visit_id"
 LONGEST_TIER = timedelta(hours=max(RISK_TIERS.values()))
+MERGE_CHECKINS = "SELECT equipment_visit_id, min(checkin_time) AS checkin_time FROM {rows} GROUP BY equipment_visit_id"
 
 
-def tiers_reached(log: DataFrame, since: datetime, clock: datetime) -> DataFrame:
-    """The tiers that visits reached from ``since`` to ``clock``, no later than their first exit after check-in.
-
-    Only a recent check-in can lead to one. The older log is just sifted for an earlier check-in of the same visit.
-    """
-    event_time, checkin_time = F.col("event_time"), F.col("checkin_time")
-    horizon = moment(since) - F.lit(LONGEST_TIER)
-    recent, candidates = log.where(event_time >= horizon), log.where(is_type(CHECK_IN))
-    if since > datetime.min:
-        candidates = sift(candidates, "equipment_visit_id", recent.where(is_type(CHECK_IN)))
-    checkins = candidates.groupBy("equipment_visit_id").agg(F.min(event_time).alias("checkin_time"))
-    visits = (
-        lookup(recent, checkins.where(checkin_time >= horizon), ["equipment_visit_id"], "inner")
-        .groupBy("equipment_visit_id", "checkin_time")
-        .agg(F.min(F.when(is_type(*EXITS) & (event_time >= checkin_time), event_time)).alias("exit_time"))
+def tiers_ahead(checkins: DataFrame, exits: DataFrame) -> DataFrame:
+    """The tiers that visits have reached or will reach, no later than their first exit after check-in."""
+    checkin_time, reached_at = F.col("checkin_time"), F.col("reached_at")
+    left = (
+        lookup(exits, checkins, [VISIT], "inner", where=F.col("exit_time") >= checkin_time)
+        .groupBy(VISIT)
+        .agg(F.min("exit_time").alias("exit_time"))
     )
     tiers = [
         F.struct(F.lit(tier).alias("risk_tier"), (checkin_time + F.lit(timedelta(hours=hours))).alias("reached_at"))
         for tier, hours in RISK_TIERS.items()
     ]
     return (
-        visits.select("*", F.inline(F.array(*tiers)))
-        .where(F.col("reached_at").between(moment(since), F.least("exit_time", moment(clock))))
-        .select("equipment_visit_id", "risk_tier", "checkin_time", "reached_at")
+        checkins.join(left, VISIT, "left")
+        .select("*", F.inline(F.array(*tiers)))
+        .where(F.isnull("exit_time") | (reached_at <= F.col("exit_time")))
+        .select(VISIT, "risk_tier", checkin_time, reached_at, week_start(reached_at).alias("week"))
     )
 
 
+def _monday(instant: datetime) -> date:
+    return instant.date() - timedelta(days=instant.weekday())
+
+
+def _from_week(first: date) -> Column:
+    return F.col("week") >= F.to_date(F.lit(first.isoformat()))
+
+
 class DwellAlerts:
-    """The stored check-ins and exits, and the alerts that follow from them up to a noted ``clock``."""
+    """Each visit's first check-in, the exits, the ``schedule`` of alerts that follows, and those of it that are due.
+
+    An event changes the schedule of its own visit only, and never before its own time; so a batch leaves other
+    visits and earlier weeks alone. Moving the clock reads nothing but the schedule.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.log = Table(spark, f"{folder}/gate_passages")
-        self.alerts = Table(spark, f"{folder}/dwell_alerts", partition_by="week")
+        self.checkins = KeyedTable(spark, f"{folder}/visit_checkins", MERGE_CHECKINS)
+        self.exits = Table(spark, f"{folder}/visit_exits")
+        self.schedule = Table(spark, f"{folder}/alert_schedule", partition_by="week")
+        self.alerts = Table(spark, f"{folder}/dwell_alerts", partition_by="week", rebalance=False)
 
     @property
     def clock(self) -> datetime:
@@ -60,24 +69,36 @@ class DwellAlerts:
         return datetime.fromisoformat(self.alerts.notes["clock"]) if self.alerts.exists else datetime.min
 
     def record(self, batch: DataFrame, batch_id: int, as_of: datetime, more_to_come: bool) -> None:
-        """Store a batch of passages and bring the alerts up to ``as_of``.
+        """Store a batch of passages and bring the alerts up to ``as_of``. Repeating any step changes nothing.
 
         If there may be ``more_to_come``, they go only up to the batch's last receipt, as an unread exit must not look
         like a long stay.
         """
-        if lacks_batch(self.log, batch_id):
-            batch = self.log.append(batch, batch=batch_id)
-        earliest, received = batch.agg(F.min("event_time"), F.max("received_at")).first()
+        batch, event_time = materialize(batch), F.col("event_time")
+        if lacks_batch(self.exits, batch_id):
+            self.checkins.upsert(batch.where(is_type(CHECK_IN)).select(VISIT, event_time.alias("checkin_time")))
+            self.exits.append(batch.where(is_type(*EXITS)).select(VISIT, event_time.alias("exit_time")), batch=batch_id)
+        earliest, received = batch.agg(F.min(event_time), F.max("received_at")).first()
+        self.reschedule(batch, _monday(earliest or as_of))
         clock = min(max(received or self.clock, self.clock), as_of) if more_to_come else as_of
         self.advance(clock, changed_from=earliest)
 
+    def reschedule(self, batch: DataFrame, first_week: date) -> None:
+        """Work out again the alerts, from a week on, of the visits in a batch."""
+        touched = broadcast_if_small(materialize(batch.select(VISIT).distinct()))
+        checkins = merged(lookup(self.checkins.parts(), touched, [VISIT], "left_semi"), MERGE_CHECKINS)
+        horizon = moment(datetime.combine(first_week, time.min)) - F.lit(LONGEST_TIER)
+        exits = self.exits.read().where(F.col("exit_time") >= horizon)
+        alerts = tiers_ahead(checkins, exits)
+        if self.schedule.exists:
+            alerts = alerts.unionByName(lookup(self.schedule.read(), touched, [VISIT], "left_anti"))
+        self.schedule.replace_dates(alerts.where(_from_week(first_week)), lambda week: week >= first_week)
+
     def advance(self, clock: datetime, changed_from: datetime | None = None) -> None:
-        """Move the clock. An event cannot alter alerts older than itself, so earlier weeks stay as they are."""
-        oldest = min(self.clock, clock, changed_from or clock).date()
-        first_week = oldest - timedelta(days=oldest.weekday())
-        alerts = tiers_reached(self.log.read(), datetime.combine(first_week, time.min), clock)
-        dated = alerts.withColumn("week", week_start(F.col("reached_at")))
-        self.alerts.replace_dates(dated, lambda week: week >= first_week, clock=clock.isoformat())
+        """Raise the scheduled alerts up to ``clock``, and withdraw those that have left the schedule."""
+        first_week = _monday(min(self.clock, clock, changed_from or clock))
+        due = self.schedule.read().where(_from_week(first_week) & (F.col("reached_at") <= moment(clock)))
+        self.alerts.replace_dates(due, lambda week: week >= first_week, clock=clock.isoformat())
 
 
 def raise_dwell_alerts(events: DataFrame, folder: str, as_of: datetime, *, limited_batches: bool = True) -> DataFrame:
@@ -88,7 +109,7 @@ def raise_dwell_alerts(events: DataFrame, folder: str, as_of: datetime, *, limit
     state = DwellAlerts(events.sparkSession, folder)
     in_time = passages(events).where(came_in_time())
     accepted = in_time.select("equipment_visit_id", "event_type", "event_time", "received_at")
-    drain(accepted, f"{folder}/progress/dwell_alerts", partial(state.record, as_of=as_of, more_to_come=limited_batches))
+    drain(accepted, f"{folder}/progress/visit_exits", partial(state.record, as_of=as_of, more_to_come=limited_batches))
     if state.clock != as_of:
         state.advance(as_of)
     return state.alerts.read().drop("week")
@@ -104,4 +125,4 @@ def stream_dwell_alerts(
 ) -> DataFrame:
     """Keep ``dwell_alerts``: one alert as a stay reaches each risk tier, even if no further event arrives for it."""
     events = stream_table(spark, data_dir, "yard_gate_events", files_per_batch)
-    return raise_dwell_alerts(events, output_folder(spark, output), as_of)
+    return raise_dwell_alerts(events, output_folder(spark, output), as_of, limited_batches=bool(files_per_batch))

@@ -3,24 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardlight.operators.joins import with_keys_of
 from yardlight.plans.disruptions.cases import REOPENED, RESOLVED, state_events
 from yardlight.session import materialize, output_folder
-from yardlight.sinks.table import Table
+from yardlight.sinks.table import KeyedTable, Table, merged
 from yardlight.sources.warehouse import stream_table
-from yardlight.streaming.runner import drain
+from yardlight.streaming.runner import drain, lacks_batch
 
+# A case's state is its last event, however late that arrives.
+MERGE_STATES = "SELECT case_id, max(state) AS state FROM {rows} GROUP BY case_id"
 
-def case_states(events: DataFrame) -> DataFrame:
-    """Each case's last state event. On a stream there is no watermark, as an event counts however late it is."""
-    last = F.max(F.struct("event_time", "event_id", "event_type", "queue_name", "facility_code"))
-    return state_events(events).groupBy("case_id").agg(last.alias("last")).select("case_id", "last.*")
+# Open cases are counted by the time of their state, so that a group's oldest is still known when another leaves.
+MERGE_COUNTS = """
+    SELECT queue_name, facility_code, event_type, event_time, sum(cases) AS cases
+    FROM {rows}
+    GROUP BY ALL
+    HAVING sum(cases) <> 0
+"""
 
 
-def count_backlog(open_cases: DataFrame) -> DataFrame:
+def count_changes(earlier: DataFrame, news: DataFrame) -> DataFrame:
+    """-1 for every open state that the ``news`` supersede, and 1 for every open state that they bring."""
+    old, new = F.col("old"), F.col("state")
+    changed = news.join(earlier.withColumnRenamed("state", "old"), "case_id", "left").where(old.isNull() | (new > old))
+    moves = changed.select(F.stack(F.lit(2), old, F.lit(-1), new, F.lit(1)).alias("state", "cases"))
+    return moves.select("state.*", "cases").drop("event_id").where(F.col("event_type") != RESOLVED)
+
+
+def count_backlog(counts: DataFrame) -> DataFrame:
     """The open cases per queue and facility."""
-    return open_cases.groupBy("queue_name", "facility_code").agg(
-        F.count("*").alias("open_cases"),
-        F.count_if(F.col("event_type") == REOPENED).alias("reopened_cases"),
+    return counts.groupBy("queue_name", "facility_code").agg(
+        F.sum("cases").alias("open_cases"),
+        F.sum(F.when(F.col("event_type") == REOPENED, F.col("cases")).otherwise(0)).alias("reopened_cases"),
         F.min("event_time").alias("oldest_event_time"),
     )
 
@@ -28,20 +42,23 @@ def count_backlog(open_cases: DataFrame) -> DataFrame:
 def track_backlog(events: DataFrame, folder: str) -> DataFrame:
     """Keep and return the backlog for a stream of case events.
 
-    Spark's state store holds one row per case and passes on those that a batch touched. Only the open cases
-    are stored and counted, so a batch costs the same however many cases have been resolved.
+    The stream holds no state. A batch writes only the cases that it touches and the differences that it makes to the
+    counts. The differences go first, since they are taken against the states as they were.
     """
-    open_cases = Table(events.sparkSession, f"{folder}/open_cases")
+    states = KeyedTable(events.sparkSession, f"{folder}/case_states", MERGE_STATES)
+    counts = KeyedTable(events.sparkSession, f"{folder}/open_case_counts", MERGE_COUNTS)
     backlog = Table(events.sparkSession, f"{folder}/case_backlog")
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        touched = materialize(batch)
-        still_open = touched.where(F.col("event_type") != RESOLVED)
-        if open_cases.exists:
-            still_open = still_open.union(open_cases.read().join(touched, "case_id", "left_anti"))
-        backlog.replace(count_backlog(open_cases.replace(still_open)))
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        news = materialize(merged(batch, MERGE_STATES))
+        if lacks_batch(counts, batch_id):
+            earlier = with_keys_of(states.parts(), "case_id", news) if states.exists else news.limit(0)
+            counts.upsert(count_changes(merged(earlier, MERGE_STATES), news), batch=batch_id)
+        states.upsert(news)
+        backlog.replace(count_backlog(counts.read()))
 
-    drain(case_states(events), f"{folder}/progress/case_backlog", apply_batch, "update")
+    state = F.struct("event_time", "event_id", "event_type", "queue_name", "facility_code")
+    drain(state_events(events).select("case_id", state.alias("state")), f"{folder}/progress/case_states", apply_batch)
     return backlog.read()
 
 
