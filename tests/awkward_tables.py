@@ -60,6 +60,15 @@ ETAS = {
     ],
 }
 
+JOB_NAMES = ["job", "Job", "other", "", None]
+SQL_PIECES = """
+    FROM t1 a|join "T2" AS b|from t3 a|From #temp c|JOIN s."t4"|from|join|as|t5|;|;|,|(|)|)|WITH t3 AS (|, t5 as(
+    insert into t6|DELETE FROM t1|update t7|truncate table t8|create table #temp|create table t9|is distinct from t2
+    extract(day from t2|a.units|b.Units|a.other|b.a.units|a.|count(|SUM (|avg(|avg(greatest(0,|dwell|distinct|row_number
+    ::numeric|: : NUMERIC(|x.active_vrid =|= active_vrid|checkin_time|interval '1 Year'|dateadd(year, -1,|é|-- from t0
+    /*|*/|/* ; */|'from t0; it''s'|'|\N{KELVIN SIGN}
+""".strip().replace("\n    ", "|").split("|")
+
 # Instants on which some rule turns: the window's edges, the clock changes, New Year and the stale limit.
 EDGES = [
     EXTRACT_TIME,
@@ -248,6 +257,12 @@ def _workbook_cells(dice):
                         yield {**place, "row_no": row_no, "col_no": col_no, "cell_text": text, "cell_number": number}
 
 
+def _script(dice):
+    """Pieces of SQL in an order that no one would write, so that every token meets every neighbour."""
+    pieces = dice.choices(SQL_PIECES, k=dice.randrange(30))
+    return dice.or_null("".join(piece + dice.choice([" ", " ", " ", "\r\n", "\N{EM SPACE}", ""]) for piece in pieces))
+
+
 def write_awkward_tables(warehouse, seed):
     """Fill every table of a warehouse, and return it."""
     dice = Dice(seed)
@@ -349,7 +364,16 @@ def write_awkward_tables(warehouse, seed):
             45,
             upstream_table=[*(f"t{number}" for number in range(25)), "yard_snapshot_raw", "", None],
             downstream_table=[*(f"t{number}" for number in range(25)), "", None],
-            job_name=["job", None],
+            job_name=JOB_NAMES[1:],
+        ),
+        "job_scripts": [
+            {"script_id": n, "job_name": dice.choice(JOB_NAMES), "sql_text": _script(dice)} for n in range(300)
+        ],
+        "table_registry": dice.rows(
+            12,
+            table_name=["t1", "T1", "T2", "t3", "t6", " t7", None],
+            is_snapshot=[True, False, None],
+            column_names=[["UNITS"], ["id", None], [], None],
         ),
     }
     for name, rows in tables.items():

@@ -1,11 +1,12 @@
 """Table health, query previews and the change gate."""
 
 import json
+import logging
 import time
 
 import pytest
 
-from tests.support import gate_event, only_row, rows_of
+from tests.support import at, gate_event, only_row, rows_of
 from yardlight.errors import CheckFailed
 from yardlight.plans.governance.gate import change_governance_gate
 from yardlight.plans.governance.health import table_health_check
@@ -17,15 +18,16 @@ LOADS = "SELECT shipment_id, unit_count FROM load_summary"
 
 @pytest.fixture
 def gate(spark, warehouse, tmp_path):
-    """Run the gate on a change to a query over twenty loads; the table ``plan`` has two consumers."""
+    """Run the gate on a change to a query over twenty loads. The job writes ``plan``, which has two consumers."""
     warehouse.add("load_summary", [{"shipment_id": f"L{number}", "unit_count": number} for number in range(20)])
-    lineage = [("plan", "weekly"), ("weekly", "review"), ("review", "plan"), ("other", "weekly")]
-    warehouse.add("lineage_edges", [{"upstream_table": read, "downstream_table": built} for read, built in lineage])
+    built = [("plan", "weekly"), ("weekly", "review"), ("review", "plan"), ("load_summary", "other")]
+    lineage = [("load_summary", "plan", "build_plan"), *((*edge, "elsewhere") for edge in built)]
+    warehouse.fill("lineage_edges", "upstream_table downstream_table job_name", *lineage)
 
     def run(proposed_sql, *, strict=False, **settings):
-        change = {"name": "test", "current_sql": LOADS, "proposed_sql": proposed_sql, "key": ["shipment_id"]}
+        change = {"current_sql": LOADS, "proposed_sql": proposed_sql, "key_columns": ["shipment_id"]}
         config = tmp_path / "change.json"
-        config.write_text(json.dumps({**change, "reads": ["load_summary"], "affects": ["plan"], **settings}))
+        config.write_text(json.dumps({**change, "job_name": "build_plan", **settings}))
         verdicts = change_governance_gate(spark, warehouse.path, config=str(config), strict=strict)
         return {row["phase"]: row for row in verdicts.toArrow().to_pylist()}
 
@@ -33,19 +35,47 @@ def gate(spark, warehouse, tmp_path):
 
 
 def test_a_harmless_change_proceeds(gate):
-    verdicts = gate("SELECT shipment_id, unit_count * 2 AS unit_count, account_type FROM load_summary;")
+    verdicts = gate("SELECT shipment_id, unit_count * 2 AS UNIT_COUNT, account_type FROM load_summary; -- doubled")
     assert {(row["verdict"], row["confidence"], row["affected_tables"]) for row in verdicts.values()} == {
-        ("PROCEED", 1.0, 2)
+        ("PROCEED", 1.0, 3)
     }
     assert set(verdicts) == {"before", "after"}
 
 
-@pytest.mark.parametrize(("affects", "verdict"), [("plan", "REVIEW_REQUIRED"), ("unused", "PROCEED")])
-def test_lost_rows_weigh_more_where_there_are_consumers(gate, affects, verdict):
-    after = gate(f"{LOADS} WHERE unit_count > 0", affects=[affects])["after"]
+@pytest.mark.parametrize(("job_name", "verdict"), [("build_plan", "REVIEW_REQUIRED"), ("unused", "PROCEED")])
+def test_lost_rows_weigh_more_where_there_are_consumers(gate, job_name, verdict):
+    after = gate(f"{LOADS} WHERE unit_count > 0", job_name=job_name)["after"]
     assert (after["verdict"], after["completeness"], after["findings"]) == (verdict, 0.95, "loses 1 keys")
 
 
+def test_the_packaged_change_loses_the_trailers_without_an_appointment(spark, warehouse):
+    updates = [(f"T{number}", "A" if number else None, at("2026-03-12")) for number in range(4)]
+    warehouse.fill("yard_snapshot_raw", "equipment_id appointment_id updated_timestamp", *updates)
+    warehouse.fill("inbound_appointments", "appointment_id", ("A",))
+    edges = [("yard_snapshot_raw", "trailers", "build_yard_trailers"), ("yard_snapshot_raw", "unrelated", "other")]
+    warehouse.fill("lineage_edges", "upstream_table downstream_table job_name", *edges, ("trailers", "flash", "other"))
+    verdicts = change_governance_gate(spark, warehouse.path, config="packaged:snapshot_change.toml")
+    assert rows_of(verdicts.drop("change_id", "job_name")) == [
+        ("after", 1.0, 1.0, 0.75, 1.0, 0.9375, 2, "REVIEW_REQUIRED", "loses 1 keys"),
+        ("before", 1.0, 1.0, 1.0, 1.0, 1.0, 2, "PROCEED", ""),
+    ]
+
+
+def test_every_waiting_change_gets_its_own_verdict(spark, warehouse):
+    imprecise = "SELECT shipment_id, unit_count, unit_count::numeric AS exact FROM load_summary"
+    proposals = [(1, ["shipment_id"], LOADS), (2, ["shipment_id"], imprecise), (3, None, LOADS), (4, ["x"], None)]
+    warehouse.fill("load_summary", "shipment_id", ("L1",))
+    warehouse.fill("job_changes", "change_id key_columns proposed_sql current_sql", *((*x, LOADS) for x in proposals))
+    verdicts = change_governance_gate(spark, warehouse.path).where("phase = 'before'")
+    assert rows_of(verdicts, "change_id", "sql_safety", "verdict") == [
+        (1, 1.0, "PROCEED"),
+        (2, 0.75, "REVIEW_REQUIRED"),
+        (3, 1.0, "BLOCKED"),
+        (4, 0.0, "BLOCKED"),
+    ]
+    assert change_governance_gate(spark, warehouse.path, change_id=1, strict=True).count() == 2
+
+
 def test_multiplied_rows_block_a_change(gate):
     tripled = f"{LOADS} LATERAL VIEW explode(array(1, 2, 3)) copies AS copy_no"
     assert gate(tripled)["before"]["verdict"] == "PROCEED"
@@ -74,25 +104,24 @@ def test_a_query_that_fails_on_the_data_is_blocked(gate):
 
 
 def test_an_ailing_source_calls_for_review(gate):
-    before = gate(LOADS, reads=["load_summary", "case_events"])["before"]
+    before = gate(f"{LOADS} LEFT JOIN case_events ON note = shipment_id")["before"]
     assert (before["verdict"], before["findings"]) == ("REVIEW_REQUIRED", "case_events is empty")
 
 
-@pytest.mark.parametrize(
-    ("unsafe", "safe"),
-    [
-        ("SELECT count(*) FROM yard_snapshot_raw", "SELECT count(DISTINCT equipment_id) FROM yard_snapshot_raw"),
-        ("SELECT units::numeric FROM t", "SELECT units::numeric(10, 2) FROM t -- not units::numeric"),
-        ("SELECT AVG(yard_dwell_hours) FROM t", "SELECT AVG(GREATEST(0, yard_dwell_hours)) FROM t"),
-        ("FROM a JOIN b ON a.run = b.final_vrid", "FROM a JOIN b ON a.run = b.active_vrid WHERE final_vrid > ''"),
-        (
-            "FROM yard_gate_events WHERE event_type = 'CHECK_IN'",
-            "FROM yard_gate_events WHERE event_type = 'CHECK_IN' AND event_time >= '2025-03-12'",
-        ),
-    ],
-)
-def test_known_mistakes_are_found(unsafe, safe):
-    assert (len(find_hazards(unsafe)), find_hazards(safe)) == (1, [])
+def test_known_mistakes_are_found(spark, tmp_path):
+    unsafe_and_safe = [
+        "SELECT count(*) FROM yard_snapshot_raw",
+        "SELECT count(DISTINCT equipment_id) FROM yard_snapshot_raw",
+        "SELECT units::numeric FROM t",
+        "SELECT units::numeric(10, 2) FROM t -- not units::numeric",
+        "SELECT AVG(yard_dwell_hours) FROM t",
+        "SELECT AVG(GREATEST(0, yard_dwell_hours)) FROM t",
+        "FROM a JOIN b ON a.run = b.active_vrid",
+        "FROM a JOIN b ON a.run = b.final_vrid WHERE active_vrid > ''",
+        "SELECT checkin_time FROM visits",
+        "SELECT checkin_time FROM visits WHERE checkin_time >= now() - INTERVAL '1 year'",
+    ]
+    assert list(map(len, find_hazards(spark, str(tmp_path), unsafe_and_safe))) == [1, 0] * 5
 
 
 def test_the_registry_comes_from_configuration(spark, warehouse, tmp_path):
@@ -100,13 +129,16 @@ def test_the_registry_comes_from_configuration(spark, warehouse, tmp_path):
     config.write_text(
         """[tables]
         absent = {}
+        bare_folder = { freshness = "day" }
         case_events = {}
         yard_gate_events = { freshness = "received_at", max_age_days = 7 }
         facility_nodes = { freshness = "snapshot_date" }"""
     )
+    (warehouse.folder / "bare_folder.parquet").mkdir()
     warehouse.add("yard_gate_events", [gate_event("V", "CHECK_IN", "2026-03-05")]).add("facility_nodes", [{}])
     assert rows_of(table_health_check(spark, warehouse.path, config=str(config)), "table_name", "status") == [
         ("absent", "missing"),
+        ("bare_folder", "empty"),
         ("case_events", "empty"),
         ("facility_nodes", "stale"),
         ("yard_gate_events", "ok"),
@@ -133,3 +165,16 @@ def test_a_slow_statement_is_cancelled(spark, warehouse):
     endless = "SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 2)"
     assert only_row(query_preview(spark, warehouse.path, sql=endless, timeout=1))["status"] == "timed_out"
     assert time.monotonic() - started < 30
+
+
+@pytest.mark.parametrize("start", ["", "WITH t AS (SELECT 1)", "FROM range(1)"])
+def test_a_preview_refuses_to_write(spark, warehouse, tmp_path, start):
+    sql = f"{start} INSERT OVERWRITE DIRECTORY '{tmp_path}/written' USING parquet SELECT 1 AS one"
+    assert only_row(query_preview(spark, warehouse.path, sql=sql))["status"] == "failed"
+    assert not (tmp_path / "written").exists()
+
+
+def test_an_empty_preview_still_reports_its_columns(spark, warehouse, caplog):
+    with caplog.at_level(logging.INFO, "yardlight"):
+        assert query_preview(spark, warehouse.path, sql=LOADS).count() == 0
+    assert "0 rows of shipment_id, unit_count" in caplog.text

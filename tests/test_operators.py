@@ -61,9 +61,9 @@ def test_shortest_paths_in_a_graph_too_dense_for_long_strides(spark, dice):
 
 
 def test_reachable_from(spark, edges):
-    starts = ["c02", "n3", "absent"]
-    expected = {node for start in starts for node in distances(edges, start)} - set(starts)
-    assert_same_rows(rows_of(reachable_from(frame(spark, EDGES, edges), starts)), [(node,) for node in expected])
+    starts = [("a", "c02"), ("a", "n3"), ("a", "absent"), ("b", "c38")]
+    expected = {(origin, node) for origin, start in starts for node in distances(edges, start)}
+    assert_same_rows(rows_of(reachable_from(frame(spark, EDGES, edges), frame(spark, EDGES, starts))), expected)
 
 
 def test_component_roots(spark, edges):

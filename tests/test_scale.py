@@ -6,27 +6,30 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, defined, landed, rows_of, session_settings
+from tests.support import landed, rows_of, session_settings
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.operators import joins
 from yardlight.operators.intervals import state_changes
-from yardlight.operators.joins import COPIES, broadcast_if_small, lookup, sift, spell_out, spell_out_in_order
+from yardlight.operators.joins import COPIES, broadcast_if_small, lookup, spell_out, spell_out_in_order, with_keys_of
 from yardlight.operators.ranking import greatest_per_key
-from yardlight.plans.carriers.consolidate import carrier_feed_consolidate
+from yardlight.plans.carriers.consolidate import carrier_consolidate_dry_run
 from yardlight.plans.carriers.enrich import enrich_loads, enrichment_sources
-from yardlight.plans.carriers.files import carrier_feed_file_report, carrier_feed_normalize
+from yardlight.plans.carriers.files import carrier_feed_normalize
 from yardlight.plans.dashboards.datasets import dashboard_highest_delays
+from yardlight.plans.disruptions.export import disruption_shift_export
 from yardlight.plans.disruptions.shift_reports import shift_balance_gate
 from yardlight.plans.reports.uploads import metric_csv_cells
 from yardlight.plans.shipments.upsert import Shipments, shipment_payload_normalize, shipment_poll_upsert
 from yardlight.plans.yard.history import closing_snapshots
 from yardlight.plans.yard.inputs import YardSources
 from yardlight.plans.yard.positions import yard_latest_positions
-from yardlight.plans.yard.snapshot import corrected_snapshot, live_snapshot
-from yardlight.sources import landing
+from yardlight.plans.yard.snapshot import corrected_snapshot, live_snapshot, yard_snapshot_publish
+from yardlight.session import bucketed_store
+from yardlight.sinks.table import Table
 from yardlight.sources.landing import read_channel
 
 ROWS = 300_000
+DISTANT_DAYS = [date(2025, 12, 29), date(2026, 3, 10)]
 
 # Thresholds lowered until these few rows count as large.
 AS_IF_LARGE = {
@@ -49,6 +52,21 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch):
+    """The plans of all rows that are checkpointed or written to a table during a test."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, staged = frame_type.checkpoint, Table.staged
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(Table, "staged", lambda table, rows, *more, **notes: staged(table, noted(rows), *more, **notes))
+    return plans
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which every third has the ``key`` 0."""
@@ -61,18 +79,33 @@ def scans_of(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
+def pushed_ranges(scan):
+    return re.findall(r"And\(GreaterThanOrEqual\(\w+,([\d-]+)T00:00\),LessThanOrEqual\(\w+,([\d-]+)T", scan)
+
+
 def largest_share(rows):
     """The share of all rows that the busiest task produces."""
     sizes = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].value_counts().field("counts")
     return max(sizes.to_pylist()) / sum(sizes.to_pylist())
 
 
-@pytest.mark.parametrize("build", [live_snapshot, corrected_snapshot, closing_snapshots])
-def test_snapshots_use_equi_joins_and_force_no_broadcast_but_of_bloom_filters(spark, awkward, plan_of, build):
+def two_distant_days(sources, as_of):
+    return closing_snapshots(sources.on(DISTANT_DAYS), as_of, DISTANT_DAYS)
+
+
+@pytest.mark.parametrize("build", [live_snapshot, corrected_snapshot, two_distant_days])
+def test_snapshots_use_equi_joins_and_broadcast_nothing_that_is_large(spark, awkward, plan_of, monkeypatch, build):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with session_settings(spark, AS_IF_LARGE):
         plan = plan_of(build(YardSources.read(spark, awkward.path), EXTRACT_TIME))
-    assert not re.search("Cartesian|NestedLoop|Python", plan)
-    assert all("_word" in join for join in re.findall("BroadcastHashJoin.*", plan))
+    assert not re.search("Cartesian|NestedLoop|Python|Broadcast", plan)
+
+
+def test_the_hourly_snapshot_scans_the_appointments_twice_and_shuffles_once_to_sort(spark, awkward, stored_plans):
+    yard_snapshot_publish(spark, awkward.path)
+    assert len(scans_of("\n".join(stored_plans), "inbound_appointments")) == 2
+    (published,) = [plan for plan in stored_plans if "rangepartitioning" in plan]
+    assert published.partition("Join")[0].count("Exchange") == 1
 
 
 def test_a_hot_trailer_is_cut_to_one_update_per_task_before_the_shuffle(spark, awkward, plan_of):
@@ -86,12 +119,32 @@ def test_the_hourly_snapshot_reads_only_recent_events_and_needed_columns(spark,
     assert "received_at" not in scan and "facility_code" not in scan
 
 
-def test_a_month_of_history_reads_only_its_part_of_the_logs(spark, awkward, plan_of):
-    month = (date(2026, 2, 10), date(2026, 3, 10))
-    plan = plan_of(closing_snapshots(YardSources.read(spark, awkward.path), EXTRACT_TIME, *month))
-    (events,), (updates,) = scans_of(plan, "yard_gate_events"), scans_of(plan, "yard_snapshot_raw")
-    assert "GreaterThanOrEqual(event_time,2026-02-02T00:00)" in events
-    assert "GreaterThanOrEqual(updated_timestamp,2026-02-10T00:00)" in updates
+def test_distant_days_read_only_their_own_parts_of_the_logs(spark, awkward, plan_of):
+    plan = plan_of(two_distant_days(YardSources.read(spark, awkward.path), EXTRACT_TIME))
+    (events,), updates = scans_of(plan, "yard_gate_events"), scans_of(plan, "yard_snapshot_raw")
+    assert pushed_ranges(events) == [("2025-12-21", "2025-12-29"), ("2026-03-02", "2026-03-10")]
+    assert updates and all(pushed_ranges(scan) == [(str(day),) * 2 for day in DISTANT_DAYS] for scan in updates)
+
+
+def test_a_dry_run_reads_only_the_stored_days_that_its_files_could_repeat(spark, warehouse, plan_of):
+    warehouse.add("landed_files", [landed(1, "feed", "CARRIER_B", "load_ref\nL1", "2026-03-11 08:00")])
+    (scan,) = scans_of(plan_of(carrier_consolidate_dry_run(spark, warehouse.path)), "carrier_dwell_raw")
+    assert "GreaterThanOrEqual(load_date,2026-03-11), LessThanOrEqual(load_date,2026-03-11)" in scan
+
+
+def test_the_shift_export_scans_the_case_log_once_and_then_no_more(spark, awkward, output, stored_plans):
+    for _ in range(2):
+        disruption_shift_export(spark, awkward.path, output=output)
+        assert len(scans_of("\n".join(stored_plans), "case_events")) == 1
+
+
+def test_bucketed_rows_are_joined_without_being_shuffled_again(spark, skewed, plan_of):
+    with bucketed_store(spark, ["id"]) as add:
+        add(spark.range(5))
+        known = add(spark.range(5, 9))
+    new = skewed.join(known, "id", "left_anti")
+    assert (plan_of(new).count("Exchange"), new.count()) == (1, ROWS - 9)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_enrichment_reads_the_window_of_the_loads_and_the_other_sources_once(spark, awkward, plan_of):
@@ -102,34 +155,20 @@ def test_enrichment_reads_the_window_of_the_loads_and_the_other_sources_once(spa
 
 
 @pytest.mark.parametrize(
-    "job", [carrier_feed_normalize, shipment_payload_normalize, shift_balance_gate, metric_csv_cells]
+    ("job", "shuffles"),
+    [(carrier_feed_normalize, 1), (shipment_payload_normalize, 0), (shift_balance_gate, 0), (metric_csv_cells, 1)],
 )
-def test_files_are_parsed_where_they_are_read(spark, awkward, plan_of, job):
+def test_files_are_read_once_and_only_their_lines_are_shuffled(spark, awkward, plan_of, job, shuffles):
     plan = plan_of(job(spark, awkward.path))
-    assert not re.search("Exchange|Python", plan)
-    assert "EqualTo(channel," in plan
-
-
-def test_files_are_dealt_out_only_if_the_scan_would_leave_cores_idle(spark, awkward, plan_of):
-    (size,) = (path.stat().st_size for path in awkward.folder.glob("landed_files.parquet/*"))
-    cores, job = spark.sparkContext.defaultParallelism, carrier_feed_normalize
-    for splits, dealt_out in ((2, cores > 1), (4 * cores, False)):
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size // splits + 1)}):
-            assert ("Exchange" in plan_of(job(spark, awkward.path))) == dealt_out
-            assert_same_rows(rows_of(job(spark, awkward.path)), defined(awkward.path, job))
+    (scan,) = scans_of(plan, "landed_files")
+    assert plan.count("Exchange") == shuffles and "Python" not in plan and "EqualTo(channel," in scan
 
 
 @pytest.mark.parametrize(("job", "channel"), [(carrier_feed_normalize, "feed"), (metric_csv_cells, "metric")])
-def test_one_long_file_is_parsed_by_all_cores(spark, warehouse, job, channel):
-    lines = ["load_ref", *["L" * 99] * (landing.LONG_FILE_BYTES // 99)]
-    warehouse.add("landed_files", [landed(1, channel, "CARRIER_B", "\n".join(lines))])
-    assert largest_share(job(spark, warehouse.path)) < 1.5 / spark.sparkContext.defaultParallelism
-
-
-@pytest.mark.parametrize("job", [carrier_feed_consolidate, carrier_feed_file_report, metric_csv_cells])
-def test_files_give_the_same_rows_whether_or_not_they_count_as_long(spark, awkward, monkeypatch, job):
-    monkeypatch.setattr(landing, "LONG_FILE_BYTES", 200)
-    assert_same_rows(rows_of(job(spark, awkward.path)), defined(awkward.path, job))
+def test_one_long_file_is_parsed_by_many_tasks(spark, warehouse, job, channel):
+    warehouse.add("landed_files", [landed(1, channel, "CARRIER_B", "load_ref" + "\nL1" * 50_000)])
+    with session_settings(spark, AS_IF_LARGE):
+        assert largest_share(job(spark, warehouse.path)) < 0.15
 
 
 def test_a_later_run_neither_reads_nor_shuffles_the_text_of_old_polls(spark, warehouse, output, plan_of):
@@ -160,13 +199,11 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed):
     assert largest_share(lookup(skewed, totals, ["key"])) < 0.1
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(joins.FILTER_WORDS, 3100), (300, 30_000), (1, ROWS)])
-def test_sifting_keeps_every_wanted_row_however_full_the_filter_is(spark, monkeypatch, words, most_kept):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_exactly_the_wanted_keys_stay_whether_or_not_they_are_broadcast(spark, skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     table = spark.range(ROWS).withColumn("key", F.nullif("id", F.lit(0)).cast("string"))
-    kept = sift(table, "key", table.where("id % 100 = 0"))
-    assert kept.where("id % 100 = 0").count() == 3000
-    assert kept.count() <= most_kept
+    assert rows_of(with_keys_of(table, "key", table.where("id % 100 = 0")), "id") == [*zip(range(0, ROWS, 100))]
 
 
 def test_tied_rows_of_a_hot_key_are_spread(skewed):

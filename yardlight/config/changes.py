@@ -8,18 +8,13 @@ from yardlight.config.files import settings_from
 
 @dataclass(frozen=True)
 class Change:
-    """A job's query as it is and as it is meant to become."""
+    """A job's query as it is and as it is meant to become, and the columns that are meant to identify a row."""
 
-    name: str
+    job_name: str
+    key_columns: Sequence[str]
     current_sql: str
     proposed_sql: str
-    key: Sequence[str]
-    reads: Sequence[str]
-    affects: Sequence[str]
-
-    def __post_init__(self) -> None:
-        if not (self.key and self.reads and self.affects):
-            raise ValueError("key, reads and affects must each name something")
+    change_id: int = 0
 
 
 def load_change(path: str | None = None) -> Change:

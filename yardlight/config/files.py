@@ -15,6 +15,8 @@ try:
 except ImportError:
     yaml = None
 
+PACKAGED = "packaged:"
+
 
 def _parse(name: str, text: str) -> dict[str, Any]:
     if name.endswith(".json"):
@@ -33,9 +35,11 @@ def _parse(name: str, text: str) -> dict[str, Any]:
 def settings_from(path: str | None, packaged: str) -> Iterator[dict[str, Any]]:
     """The content of a TOML, YAML or JSON file, or of the packaged default if there is no ``path``.
 
+    A ``path`` like ``packaged:cube_report.toml`` names one of the files that come with the library.
     A setting that the block finds missing or unusable is reported with the name of the file.
     """
-    source = Path(path) if path else resources.files(__package__) / packaged
+    path = path or PACKAGED + packaged
+    source = resources.files(__package__) / path.removeprefix(PACKAGED) if path.startswith(PACKAGED) else Path(path)
     try:
         yield _parse(source.name, source.read_text(encoding="utf-8"))
     except KeyError as missing:

@@ -1,6 +1,6 @@
 """Graph walks of any depth, as repeated joins.
 
-Every pass is checkpointed in the shared folder, so plans stay short and a lost executor costs at most one
+Every pass is stored in the shared folder, so plans stay short and a lost executor costs at most one
 pass. No walk has an iteration limit: each ends when a pass finds nothing new.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardlight.operators.joins import lookup
-from yardlight.session import materialize
+from yardlight.session import bucketed_store, materialize
 
 # A breadth-first pass follows this many links before it stores what it has found.
 HOPS_PER_PASS = 6
@@ -37,40 +37,41 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Once all distances up to n are known, a longer shortest path is one of exactly n hops followed by a known one.
     Along chains the known depth thus doubles with each pass. In a dense graph that would find each pair by very many
-    routes, so there the passes take shorter strides. A pass stores only the paths that it adds.
+    routes, so there the passes take shorter strides. Only a pass's candidates are grouped; the known pairs
+    are stored in buckets, so that checking against them shuffles nothing.
     """
-    hops = F.col("hops")
-    known = latest = materialize(_links(edges).distinct().withColumn("hops", F.lit(1)))
-    links, sources = known.agg(F.count("*"), F.approx_count_distinct("source")).first()
-    paths_by_length, depth = [links] if links else [], 1
-    while len(paths_by_length) == depth:
-        stride, longest = _stride(paths_by_length, sources), latest.where(hops == depth)
-        extended = (
-            longest.select("source", F.col("target").alias("via"))
-            .join(known.where(hops <= stride).withColumnRenamed("source", "via"), "via")
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target", (hops + depth).alias("hops"))
-        )
-        shortest = known.union(extended).groupBy("source", "target").agg(F.min(hops).alias("hops"))
-        latest = materialize(shortest.where(hops > depth))
-        paths_by_length += [paths for _, paths in sorted(latest.groupBy(hops).count().collect())]
-        known, depth = known.union(latest), depth + stride
+    hops, pair = F.col("hops"), ["source", "target"]
+    with bucketed_store(edges.sparkSession, pair) as add:
+        known = add(_links(edges).distinct().withColumn("hops", F.lit(1)))
+        links, sources = known.agg(F.count("*"), F.approx_count_distinct("source")).first()
+        paths_by_length, depth = [links] if links else [], 1
+        while len(paths_by_length) == depth:
+            stride, longest = _stride(paths_by_length, sources), known.where(hops == depth)
+            candidates = (
+                longest.select("source", F.col("target").alias("via"))
+                .join(known.where(hops <= stride).withColumnRenamed("source", "via"), "via")
+                .where(F.col("source") != F.col("target"))
+                .groupBy(*pair)
+                .agg((F.min(hops) + depth).alias("hops"))
+            )
+            known = add(candidates.join(known, pair, "left_anti"))
+            paths_by_length += [paths for _, paths in sorted(known.where(hops > depth).groupBy(hops).count().collect())]
+            depth += stride
     return known
 
 
-def reachable_from(edges: DataFrame, starts: Sequence[str]) -> DataFrame:
-    """Every ``node`` other than the ``starts`` to which a path leads from one of them, breadth first."""
-    links = materialize(_links(edges).where(~F.col("target").isin(*starts)).distinct())
-    direct = links.where(F.col("source").isin(*starts)).select(F.col("target").alias("node"))
-    reached = materialize(direct.distinct().withColumn("is_new", F.lit(True)))
+def reachable_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The ``(origin, node)`` rows of ``starts``, and for each origin every node to which a path leads from those."""
+    links = materialize(_links(edges).distinct())
+    reached = materialize(starts.toDF("origin", "node").dropna().distinct().withColumn("is_new", F.lit(True)))
     while not (frontier := reached.where("is_new")).isEmpty():
         met, wave = reached.withColumn("is_new", F.lit(False)), frontier
         for hop in range(1, HOPS_PER_PASS + 1):
-            followed = links.join(wave.select(F.col("node").alias("source")), "source", "left_semi")
-            wave = followed.select(F.col("target").alias("node"), F.lit(hop == HOPS_PER_PASS).alias("is_new"))
-            met = met.union(wave)
-        reached = materialize(met.groupBy("node").agg(F.bool_and("is_new").alias("is_new")))
-    return reached.select("node")
+            followed = links.join(wave.select("origin", F.col("node").alias("source")), "source")
+            wave = followed.select("origin", F.col("target").alias("node")).distinct()
+            met = met.union(wave.withColumn("is_new", F.lit(hop == HOPS_PER_PASS)))
+        reached = materialize(met.groupBy("origin", "node").agg(F.bool_and("is_new").alias("is_new")))
+    return reached.drop("is_new")
 
 
 def chain_ends(successors: DataFrame) -> DataFrame:

@@ -12,30 +12,25 @@ grain_integrity   1 if the new result has the whole key distinct keys per row of
 ================  ====================================  ==========================================
 """
 
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardlight.config.changes import Change, load_change
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.config.tables import WatchedTable, load_registry
-from yardlight.errors import QUERY_ERRORS, CheckFailed, error_text
-from yardlight.functions.branching import first_match
-from yardlight.operators.graphs import reachable_from
+from yardlight.errors import QUERY_ERRORS, CheckFailed, ConfigError, error_text
 from yardlight.plans.governance.health import check_tables
-from yardlight.plans.governance.lineage import read_lineage
-from yardlight.plans.governance.sql_safety import find_hazards
-from yardlight.plans.yard.inputs import YardSources
-from yardlight.plans.yard.snapshot import corrected_snapshot, live_snapshot
-from yardlight.session import materialize
+from yardlight.plans.governance.lineage import job_reach
+from yardlight.plans.governance.sql_safety import find_hazards, read_only
 from yardlight.sources.literals import literal_rows
-from yardlight.sources.warehouse import mentions, register_views
-
-SCORES = ("schema_match", "sql_safety", "completeness", "grain_integrity")
-DERIVED_VIEWS = {"live_snapshot": live_snapshot, "corrected_snapshot": corrected_snapshot}
+from yardlight.sources.schemas import SCHEMAS
+from yardlight.sources.warehouse import mentions, read_table, register_views
 
 HAZARD_COST = 0.25
 # The lowest score decides. A change that reaches other tables must do better than one that reaches none.
@@ -43,131 +38,134 @@ BLOCK_BELOW = 0.5
 PROCEED_FROM = 0.9
 PROCEED_WITH_CONSUMERS_FROM = 0.995
 
+CHANGES_AT_ONCE = 8
+VERDICTS = """
+    change_id bigint, job_name string, phase string, schema_match double, sql_safety double, completeness double,
+    grain_integrity double, confidence double, affected_tables bigint, verdict string, findings string"""
 
-def _queries(spark: SparkSession, data_dir: str, change: Change, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """The current and the proposed result. As subqueries, statements that would change data do not even parse."""
-    both = f"{change.current_sql}\n{change.proposed_sql}"
-    register_views(spark, data_dir, both)
-    if derived := [name for name in DERIVED_VIEWS if mentions(both, name)]:
-        sources = YardSources.read(spark, data_dir)
-        for name in derived:
-            DERIVED_VIEWS[name](sources, as_of).createOrReplaceTempView(name)
-    current, proposed = (
-        spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)") for sql in (change.current_sql, change.proposed_sql)
-    )
-    return current, proposed
-
-
-def _notes(*notes: str | Column) -> Column:
-    return F.array_compact(F.array(*map(F.lit, notes)).cast("array<string>"))
-
-
-def score_plan(change: Change, current: DataFrame, proposed: DataFrame) -> dict[str, Column]:
-    """What the text and the schema of the proposal show, without running it."""
-    lost = [name for name, data_type in current.dtypes if (name, data_type) not in proposed.dtypes]
-    hazards = find_hazards(change.proposed_sql)
-    keyless = [name for name in change.key if name not in proposed.columns]
-    return {
-        "schema_match": F.lit(1 - len(lost) / len(current.columns)),
-        "sql_safety": F.lit(max(0.0, 1 - HAZARD_COST * len(hazards))),
-        "grain_integrity": F.lit(0.0 if keyless else 1.0),
-        "findings": _notes(
-            *(f"drops or retypes the column {name}" for name in lost),
-            *hazards,
-            *(f"lacks the key column {name}" for name in keyless),
-        ),
-    }
-
-
-def score_before(health: DataFrame, plan_scores: dict[str, Column]) -> DataFrame:
-    """One row with the scores of the plan and the health of its sources."""
-    ailing = F.when(F.col("status") != "ok", F.concat_ws(" is ", "table_name", "status"))
-    sources = health.agg(
-        (1 - F.count(ailing) / F.count("*")).alias("completeness"), F.array_sort(F.collect_list(ailing)).alias("ailing")
+
+class Scores(NamedTuple):
+    """What one phase finds. The defaults are those of a query that cannot be planned or run."""
+
+    phase: str
+    findings: Sequence[str]
+    schema_match: float = 0.0
+    sql_safety: float = 0.0
+    completeness: float = 0.0
+    grain_integrity: float = 0.0
+
+
+def _key(change: Change) -> list[str]:
+    return [name.lower() for name in change.key_columns or () if name]
+
+
+def _sources(sql: str | None) -> list[str]:
+    return [name for name in SCHEMAS if mentions(sql or "", name)]
+
+
+def score_before(
+    change: Change, current: DataFrame, proposed: DataFrame, hazards: Sequence[str], health: Mapping[str, str]
+) -> Scores:
+    """What the text and the schema of the proposal and the health of its sources show, without running it."""
+    types, sources = {name.lower(): kind for name, kind in proposed.dtypes}, _sources(change.proposed_sql)
+    lost = [f"drops or retypes the column {name}" for name, kind in current.dtypes if types.get(name.lower()) != kind]
+    ailing = [f"{name} is {health[name]}" for name in sources if health[name] != "ok"]
+    keyless = [f"lacks the key column {name}" for name in _key(change) if name not in types]
+    keyless = keyless if _key(change) else ["names no key"]
+    return Scores(
+        "before",
+        [*lost, *hazards, *keyless, *ailing],
+        schema_match=1 - len(lost) / len(current.columns),
+        sql_safety=max(0.0, 1 - HAZARD_COST * len(hazards)),
+        completeness=1 - len(ailing) / max(len(sources), 1),
+        grain_integrity=0.0 if keyless else 1.0,
     )
-    return sources.withColumns(plan_scores).select(*SCORES, F.concat("findings", "ailing").alias("findings"))
 
 
-def score_after(change: Change, current: DataFrame, proposed: DataFrame) -> DataFrame:
-    """One row with the scores that take running both queries and comparing their keys."""
+def score_after(change: Change, current: DataFrame, proposed: DataFrame, before: Scores) -> Scores:
+    """The scores that take running both queries and comparing their keys."""
     old, new = F.col("old"), F.col("new")
-    key = F.struct(*(F.col(name).cast("string") for name in change.key)).alias("key")
-    keys = (
+    key = F.struct(*(F.col(name).cast("string") for name in _key(change))).alias("key")
+    old_keys, new_keys, new_rows, lost, repeated = (
         current.select(key, F.lit(False).alias("is_new"))
         .union(proposed.select(key, F.lit(True)))
         .groupBy("key")
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .agg(F.count_if(old > 0), F.count_if(new > 0), F.sum(new), F.count_if(new == 0), F.count_if(new > 1))
+        .first()
     )
-    lost, repeated = F.count_if(new == 0), F.count_if(new > 1)
-    plan = score_plan(change, current, proposed)
-    return keys.agg(
-        plan["schema_match"].alias("schema_match"),
-        plan["sql_safety"].alias("sql_safety"),
-        F.coalesce(1 - F.try_divide(lost, F.count_if(old > 0)), F.lit(1.0)).alias("completeness"),
-        F.coalesce(F.try_divide(F.count_if(new > 0), F.sum(new)), F.lit(1.0)).alias("grain_integrity"),
-        _notes(
-            F.when(lost > 0, F.format_string("loses %d keys", lost)),
-            F.when(repeated > 0, F.format_string("repeats %d keys", repeated)),
-        ).alias("findings"),
+    return before._replace(
+        phase="after",
+        findings=[f"{verb} {keys} keys" for verb, keys in (("loses", lost), ("repeats", repeated)) if keys],
+        completeness=1 - lost / max(old_keys, 1),
+        grain_integrity=new_keys / new_rows if new_rows else 1.0,
     )
 
 
-def score_failure(spark: SparkSession, error: Exception) -> DataFrame:
-    """One row of zeros for a query that cannot be planned or run."""
-    scores = literal_rows(spark, [(0.0,) * len(SCORES)], ", ".join(f"{name} double" for name in SCORES))
-    return scores.withColumn("findings", _notes(error_text(error).splitlines()[0]))
+def score_change(
+    spark: SparkSession, change: Change, hazards: Sequence[str], health: Mapping[str, str]
+) -> Iterator[Scores]:
+    """The scores before the run and, unless they block the change, those after it."""
+    phase = "before"
+    try:
+        current, proposed = (read_only(spark, sql or "") for sql in (change.current_sql, change.proposed_sql))
+        yield (before := score_before(change, current, proposed, hazards, health))
+        if verdict(before, has_consumers=False) != "BLOCKED":
+            phase = "after"
+            yield score_after(change, current, proposed, before)
+    except QUERY_ERRORS as error:
+        yield Scores(phase, error_text(error).splitlines()[:1])
 
 
-def _is_blocked() -> Column:
-    return F.least(*SCORES) < BLOCK_BELOW
+def verdict(scores: Scores, has_consumers: bool) -> str:
+    """PROCEED, REVIEW_REQUIRED or BLOCKED."""
+    _, _, *values = scores
+    if min(values) < BLOCK_BELOW:
+        return "BLOCKED"
+    enough = PROCEED_WITH_CONSUMERS_FROM if has_consumers else PROCEED_FROM
+    return "PROCEED" if min(values) >= enough else "REVIEW_REQUIRED"
 
 
-def score_change(spark: SparkSession, data_dir: str, change: Change, as_of: datetime) -> DataFrame:
-    """The scores before the run and, unless they block the change, those after it."""
+def gate_changes(spark: SparkSession, data_dir: str, changes: Sequence[Change], as_of: datetime) -> DataFrame:
+    """A verdict for each change and phase, with the mean score as ``confidence``.
+
+    ``affected_tables`` counts the tables that the lineage has the job write, and all that are built from those. That
+    takes many small steps, so it runs beside the changes' queries, which run beside each other.
+    """
+    jobs = literal_rows(spark, [(change.job_name,) for change in changes], "job_name string")
     watched = {table.name: table for table in load_registry()}
-    sources = [watched.get(name, WatchedTable(name)) for name in change.reads]
-    health = check_tables(spark, data_dir, sources, as_of.date())
+    sources = {watched.get(name, WatchedTable(name)) for change in changes for name in _sources(change.proposed_sql)}
 
-    def scored(phase: str, scores: DataFrame) -> DataFrame:
-        return materialize(scores.withColumn("phase", F.lit(phase)))
+    def trace() -> dict[str, int]:
+        return dict(job_reach(read_table(spark, data_dir, "lineage_edges"), jobs).collect())
 
-    try:
-        current, proposed = _queries(spark, data_dir, change, as_of)
-    except QUERY_ERRORS as error:
-        return scored("before", score_failure(spark, error))
-    before = scored("before", score_before(health, score_plan(change, current, proposed)))
-    if not before.where(_is_blocked()).isEmpty():
-        return before
-    try:
-        return before.union(scored("after", score_after(change, current, proposed)))
-    except QUERY_ERRORS as error:
-        return before.union(scored("after", score_failure(spark, error)))
-
-
-def with_verdict(scores: DataFrame, change: Change, affected_tables: int) -> DataFrame:
-    """Add the mean score as ``confidence``, and PROCEED, REVIEW_REQUIRED or BLOCKED."""
-    needs_review = F.least(*SCORES) < (PROCEED_WITH_CONSUMERS_FROM if affected_tables else PROCEED_FROM)
-    return scores.select(
-        F.lit(change.name).alias("change"),
-        "phase",
-        *SCORES,
-        (sum(map(F.col, SCORES)) / len(SCORES)).alias("confidence"),
-        F.lit(affected_tables).cast("long").alias("affected_tables"),
-        first_match([(_is_blocked(), "BLOCKED"), (needs_review, "REVIEW_REQUIRED")], "PROCEED").alias("verdict"),
-        F.array_join("findings", "; ").alias("findings"),
-    )
+    def score(change: Change, hazards: Sequence[str]) -> list[Scores]:
+        return list(score_change(spark, change, hazards, health))
 
+    with ThreadPoolExecutor(CHANGES_AT_ONCE) as pool:
+        reach = pool.submit(inheritable_thread_target(spark)(trace))
+        register_views(spark, data_dir, " ".join(f"{change.current_sql} {change.proposed_sql}" for change in changes))
+        health = dict(check_tables(spark, data_dir, sources, as_of.date()).select("table_name", "status").collect())
+        hazards = find_hazards(spark, data_dir, [change.proposed_sql for change in changes])
+        scored = [pool.submit(inheritable_thread_target(spark)(score), *case) for case in zip(changes, hazards)]
 
-def gate_change(spark: SparkSession, data_dir: str, change: Change, as_of: datetime) -> DataFrame:
-    """A verdict for each phase. Tracing the lineage takes many small steps, so it runs beside the scoring."""
+    rows = []
+    for change, phases in zip(changes, scored, strict=True):
+        affected = reach.result().get(change.job_name, 0)
+        for scores in phases.result():
+            phase, findings, *values = scores
+            outcome = sum(values) / len(values), affected, verdict(scores, affected > 0), "; ".join(findings)
+            rows.append((change.change_id, change.job_name, phase, *values, *outcome))
+    return literal_rows(spark, rows, VERDICTS)
 
-    @inheritable_thread_target(spark)
-    def count_affected() -> int:
-        return reachable_from(read_lineage(spark, data_dir), change.affects).count()
 
-    with ThreadPoolExecutor(1) as pool:
-        affected = pool.submit(count_affected)
-        return with_verdict(score_change(spark, data_dir, change, as_of), change, affected.result())
+def waiting_changes(spark: SparkSession, data_dir: str, change_id: int | None) -> list[Change]:
+    """The changes in ``job_changes``, or one of them. People write them by hand, and Spark needs their text to plan."""
+    waiting = read_table(spark, data_dir, "job_changes")
+    chosen = waiting.collect() if change_id is None else waiting.where(F.col("change_id") == change_id).collect()
+    if change_id is not None and not chosen:
+        raise ConfigError(f"no change has the id {change_id}")
+    return [Change(**row.asDict()) for row in chosen]
 
 
 def change_governance_gate(
@@ -175,12 +173,16 @@ def change_governance_gate(
     data_dir: str,
     *,
     as_of: datetime = EXTRACT_TIME,
+    change_id: int | None = None,
     config: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Score the change described in ``config`` before and after running it; if ``strict``, fail when it is blocked."""
-    change = load_change(config)
-    verdicts = gate_change(spark, data_dir, change, as_of)
+    """Score the changes that wait in ``job_changes`` before and after running them, and give each its verdict.
+
+    ``change_id`` picks one of them, and ``config`` describes another instead. If ``strict``, a blocked change fails.
+    """
+    changes = [load_change(config)] if config else waiting_changes(spark, data_dir, change_id)
+    verdicts = gate_changes(spark, data_dir, changes, as_of)
     if strict and (blocked := verdicts.where(F.col("verdict") == "BLOCKED").first()):
-        raise CheckFailed(f"{change.name}: blocked {blocked['phase']} the run: {blocked['findings']}")
+        raise CheckFailed(f"{blocked['job_name']}: blocked {blocked['phase']} the run: {blocked['findings']}")
     return verdicts

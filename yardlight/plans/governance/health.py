@@ -1,6 +1,6 @@
 """Whether the registered tables are there, filled and fresh."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from functools import reduce
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from yardlight.config.clock import EXTRACT_TIME
 from yardlight.config.tables import WatchedTable, load_registry
+from yardlight.errors import QUERY_ERRORS, has_condition
 from yardlight.functions.branching import first_match
-from yardlight.sources.literals import literal_rows
+from yardlight.sources.literals import literal_rows, no_rows
 from yardlight.sources.warehouse import read_table, table_exists
 
 HEALTH_SCHEMA = "table_name string, row_count bigint, latest_date date, status string"
@@ -27,15 +28,21 @@ def table_health(rows: DataFrame, table: WatchedTable, today: date) -> DataFrame
     return measured.select(F.lit(table.name).alias("table_name"), "*", first_match(findings, "ok").alias("status"))
 
 
-def check_tables(spark: SparkSession, data_dir: str, registry: Sequence[WatchedTable], today: date) -> DataFrame:
+def check_tables(spark: SparkSession, data_dir: str, registry: Iterable[WatchedTable], today: date) -> DataFrame:
     """One row per registered table; all that exist are measured side by side in one query."""
 
     def check(table: WatchedTable) -> DataFrame:
-        if table_exists(spark, data_dir, table.name):
+        if not table_exists(spark, data_dir, table.name):
+            return literal_rows(spark, [(table.name, None, None, "missing")], HEALTH_SCHEMA)
+        try:
             return table_health(read_table(spark, data_dir, table.name), table, today)
-        return literal_rows(spark, [(table.name, None, None, "missing")], HEALTH_SCHEMA)
+        except QUERY_ERRORS as error:
+            if not has_condition(error, "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            # Only a folder without data files has no schema.
+            return literal_rows(spark, [(table.name, 0, None, "empty")], HEALTH_SCHEMA)
 
-    return reduce(DataFrame.union, map(check, registry))
+    return reduce(DataFrame.union, map(check, registry), no_rows(spark, HEALTH_SCHEMA))
 
 
 def table_health_check(

@@ -1,16 +1,59 @@
-"""Which tables a change reaches."""
+"""Which tables a change reaches, and whether the recorded lineage can be trusted to say so."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yardlight.operators.graphs import shortest_paths
+from yardlight.functions.branching import first_match, once
+from yardlight.functions.sql_text import split_statements, table_reads, written_tables
+from yardlight.operators.comparison import presence
+from yardlight.operators.graphs import reachable_from, shortest_paths
+from yardlight.operators.joins import lookup
+from yardlight.session import materialize
 from yardlight.sources.warehouse import read_table
 
+EDGE = ["upstream_table", "downstream_table"]
 
-def read_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges from each table to those that are built from it."""
-    return read_table(spark, data_dir, "lineage_edges").select("upstream_table", "downstream_table")
+
+def job_reach(lineage: DataFrame, jobs: DataFrame) -> DataFrame:
+    """For each ``job_name`` of ``jobs`` that writes a table: how many tables it writes or feeds, at any depth."""
+    outputs = lookup(lineage, jobs.select("job_name").distinct(), ["job_name"], "left_semi")
+    reached = reachable_from(lineage.select(*EDGE), outputs.select("job_name", "downstream_table"))
+    return reached.groupBy(F.col("origin").alias("job_name")).agg(F.count("*").alias("tables_reached"))
+
+
+def found_edges(scripts: DataFrame) -> DataFrame:
+    """An edge from every table that a script reads to every table that it writes, so also through temporary ones."""
+
+    def in_any_statement(tables: Column) -> Column:
+        return F.array_distinct(F.flatten(tables))
+
+    reads = in_any_statement(F.transform("statements", lambda text: table_reads(text)["table_name"]))
+    return (
+        scripts.select("job_name", once(split_statements(F.col("sql_text"))).alias("statements"))
+        .withColumn("written", once(in_any_statement(F.transform("statements", written_tables))))
+        .withColumn("upstream_table", F.explode(reads))
+        .select("job_name", "upstream_table", F.explode("written").alias("downstream_table"))
+    )
+
+
+def reconcile_edges(found: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Every job's edges on either side. One that is only recorded is obsolete if the job's SQL shows any other."""
+    recorded = recorded.select("job_name", *(F.lower(name).alias(name) for name in EDGE))
+    edges = materialize(presence(found.dropna(), recorded.dropna()))
+    is_found, is_recorded = F.col("in_left"), F.col("in_right")
+    readable = edges.where(is_found).select("job_name", F.lit(True).alias("has_found")).distinct()
+    cases = [(is_found & is_recorded, "confirmed"), (is_found, "unrecorded"), (F.col("has_found"), "obsolete")]
+    status = first_match(cases, "unverified")
+    return lookup(edges, readable, ["job_name"]).select("job_name", *EDGE, status.alias("status"))
 
 
 def lineage_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every table, list all tables built from it, directly or through others, with the fewest steps between."""
-    return shortest_paths(read_lineage(spark, data_dir)).toDF("changed_table", "affected_table", "hops")
+    edges = read_table(spark, data_dir, "lineage_edges").select(*EDGE)
+    return shortest_paths(edges).toDF("changed_table", "affected_table", "hops")
+
+
+def lineage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the lineage from the jobs' SQL and compare it with the recorded one, to find consumers nobody knew of."""
+    found = found_edges(read_table(spark, data_dir, "job_scripts"))
+    return reconcile_edges(found, read_table(spark, data_dir, "lineage_edges"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from yardlight.errors import QUERY_ERRORS, CheckFailed, error_text
 from yardlight.folder import Folder
-from yardlight.plans.governance.sql_safety import find_hazards
+from yardlight.plans.governance.sql_safety import find_hazards, read_only
 from yardlight.session import materialize
 from yardlight.sinks.table import Table
 from yardlight.sources.literals import literal_rows
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 TIMEOUT_SECONDS = 120.0
+# The low bits of a monotonically increasing id, which number the rows of a task.
+ROW_NUMBER_BITS = 33
 # A query is several Spark jobs in a row, so cancelling is repeated this often until it has stopped.
 CANCEL_EVERY_SECONDS = 0.1
 
@@ -57,12 +59,23 @@ def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
 
 
 def preview(result: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of a result, numbered, each with the whole result's row count and column names."""
-    head = materialize(result.limit(limit).coalesce(1))
+    """The first rows of a result, numbered, each with the whole result's row count and column names.
+
+    The query runs once: every task counts its rows and keeps its first ones. The count and the names are also
+    logged, as an empty result has no row to carry them.
+    """
+    task, place = F.spark_partition_id(), F.col("place")
+    in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), ROW_NUMBER_BITS)
+    numbered = result.select(task.alias("task"), in_task.alias("place"), F.struct("*").alias("row"))
+    first_rows = F.collect_list(F.when(place < limit, F.struct(place, "row")))
+    tasks = materialize(numbered.groupBy("task").agg(F.count("*").alias("rows"), first_rows.alias("first_rows")))
+    (total,) = tasks.agg(F.zeroifnull(F.sum("rows"))).first()
+    log.info("%d rows of %s", total, ", ".join(result.columns))
+    head = tasks.select("task", F.inline("first_rows")).orderBy("task", place).limit(limit).coalesce(1)
     return head.select(
         (F.monotonically_increasing_id() + 1).cast("int").alias("position"),
-        "*",
-        F.lit(result.count()).cast("long").alias("total_rows"),
+        "row.*",
+        F.lit(total).cast("long").alias("total_rows"),
         F.lit(",".join(result.columns)).alias("column_names"),
     )
 
@@ -83,20 +96,20 @@ def query_preview(
     timeout: float = TIMEOUT_SECONDS,
     strict: bool = False,
 ) -> DataFrame:
-    """Run any SQL over the source tables and return its first 20 rows, its row count and its column names.
+    """Run any query over the source tables and return its first 20 rows, its row count and its column names.
 
     It may also use the tables that jobs have stored in the folder ``published``. Known mistakes in it are logged. A
-    statement that fails or outlasts ``timeout`` seconds gives one row of ``status`` and ``error`` instead, or fails
-    the run if ``strict``.
+    statement that is no query, fails or outlasts ``timeout`` seconds gives one row of ``status`` and ``error``
+    instead, or fails the run if ``strict``.
     """
-    for hazard in find_hazards(sql):
-        log.warning("the statement %s", hazard)
+    for correction in find_hazards(spark, data_dir, [sql])[0]:
+        log.warning("the query should %s", correction)
     try:
         with time_limit(spark, timeout):
             register_views(spark, data_dir, sql)
             if published:
                 register_published(spark, published, sql)
-            return preview(spark.sql(sql))
+            return preview(read_only(spark, sql))
     except TimeoutError as error:
         outcome = ("timed_out", str(error))
     except QUERY_ERRORS as error:

@@ -1,44 +1,79 @@
-"""Patterns in SQL text that are known to give wrong freight figures."""
+"""Checking SQL text for mistakes that are known to give wrong freight figures."""
 
 import re
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import reduce
 
-COMMENTS = r"--[^\n]*|/\*.*?\*/"
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from yardlight.config.sql_rules import SqlRule, load_sql_rules
+from yardlight.functions.sql_text import NAME, call_arguments
+from yardlight.operators.joins import lookup
+from yardlight.plans.governance.lineage import job_reach
+from yardlight.plans.governance.scripts import STATEMENT, statements
+from yardlight.session import materialize
+from yardlight.sources.literals import literal_rows
+from yardlight.sources.schemas import SCHEMAS, SNAPSHOT_SOURCES
+from yardlight.sources.warehouse import read_table, table_exists
 
-class Hazard(NamedTuple):
-    """A mistake that is suspected where all ``signs`` occur and the ``remedy`` does not."""
 
-    message: str
-    signs: tuple[str, ...]
-    remedy: str | None = None
+def _breaks(rule: SqlRule, statement: Column) -> Column:
+    def shows_mistake(text: Column) -> Column:
+        signs = [text.rlike(sign.replace("NAME", NAME)) for sign in rule.signs]
+        remedies = [~text.rlike(rule.remedy.replace("NAME", NAME))] if rule.remedy else []
+        return reduce(lambda left, right: left & right, signs + remedies)
 
+    return F.exists(call_arguments(statement, rule.within), shows_mistake) if rule.within else shows_mistake(statement)
 
-HAZARDS = (
-    Hazard(
-        "aggregates yard updates without first keeping one per unit",
-        (r"\byard_snapshot_raw\b", r"\b(count|sum|avg)\s*\("),
-        r"\b(row_number|max_by|distinct)\b",
-    ),
-    Hazard("casts to a decimal type without a precision", (r"(::|\bas\s)\s*(numeric|decimal)\b(?!\s*\()",)),
-    Hazard("averages dwell without flooring it at zero", (r"\bavg\s*\((?!\s*greatest\b)[^)]*dwell",)),
-    Hazard(
-        "joins on a route's final run instead of the active one",
-        (r"\b(on|using)\b((?!\b(where|select)\b).)*\bfinal_vrid\b",),
-    ),
-    Hazard(
-        "uses check-ins without a lower bound on their time",
-        (r"\byard_gate_events\b", r"'CHECK_IN'"),
-        r"\b(event_time|checkin_time)\s*(>|between\b)",
-    ),
-)
 
+def broken_rules(scripts: DataFrame, registry: DataFrame, rules: Sequence[SqlRule]) -> DataFrame:
+    """One row per statement and ``rule`` that it breaks, with its ``job_name``."""
+    broken = F.array_compact(F.array(*(F.when(_breaks(rule, F.col("text")), rule.name) for rule in rules)))
+    needs_snapshot = F.col("rule").isin([rule.name for rule in rules if rule.reads_snapshot])
+    suspected = (
+        statements(scripts)
+        .withColumn("rule", F.explode(broken))
+        .withColumn("table_name", F.explode_outer(F.when(needs_snapshot, F.col("reads.table_name"))))
+    )
+    snapshots = registry.where("is_snapshot").select(F.lower("table_name").alias("table_name"), "is_snapshot")
+    confirmed = lookup(suspected, snapshots.distinct(), ["table_name"]).where(~needs_snapshot | F.col("is_snapshot"))
+    return confirmed.select(*STATEMENT, "rule", "job_name").distinct()
 
-def find_hazards(sql: str) -> list[str]:
-    """The messages of the hazards that a statement shows. This looks at words, so it warns rather than proves."""
-    text = re.sub(COMMENTS, " ", sql, flags=re.DOTALL)
 
-    def occurs(pattern: str | None) -> bool:
-        return bool(pattern and re.search(pattern, text, re.IGNORECASE | re.DOTALL))
+def rank_by_reach(findings: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Add the number of tables that each finding's job reaches, and its rank among those numbers, greatest first.
 
-    return [hazard.message for hazard in HAZARDS if all(map(occurs, hazard.signs)) and not occurs(hazard.remedy)]
+    Only the distinct numbers are ranked in one task; n of them take n * n / 2 reached tables, so they stay few.
+    """
+    findings = materialize(findings)
+    jobs = findings.select("job_name").distinct()
+    reach = materialize(jobs.join(job_reach(lineage, jobs), "job_name", "left").fillna({"tables_reached": 0}))
+    greatest_first = Window.orderBy(F.desc("tables_reached"))
+    ranks = reach.select("tables_reached").distinct().withColumn("reach_rank", F.row_number().over(greatest_first))
+    return lookup(findings, lookup(reach, ranks, ["tables_reached"]), ["job_name"], nulls_match=True)
+
+
+def find_hazards(spark: SparkSession, data_dir: str, queries: Sequence[str | None]) -> list[list[str]]:
+    """For each of a few queries, the corrections that the packaged rules ask for."""
+    if table_exists(spark, data_dir, "table_registry"):
+        registry = read_table(spark, data_dir, "table_registry")
+    else:
+        registry = literal_rows(spark, [(name, True, None) for name in SNAPSHOT_SOURCES], SCHEMAS["table_registry"])
+    scripts = literal_rows(spark, [(place, None, sql) for place, sql in enumerate(queries)], SCHEMAS["job_scripts"])
+    rules = load_sql_rules()
+    broken = set(broken_rules(scripts, registry, rules).select("script_id", "rule").collect())
+    return [[rule.correction for rule in rules if (place, rule.name) in broken] for place in range(len(queries))]
+
+
+def read_only(spark: SparkSession, sql: str) -> DataFrame:
+    """The result of a query, in its order. In parentheses, a statement that would change anything does not parse."""
+    without_semicolon = re.sub(r";\s*(--[^\n]*\s*)*\Z", "", sql)
+    return spark.sql(f"(\n{without_semicolon}\n)")
+
+
+def job_sql_audit(spark: SparkSession, data_dir: str, *, config: str | None = None) -> DataFrame:
+    """Check every job's SQL for the known mistakes, and rank the findings by the number of tables that they reach."""
+    scripts, registry = (read_table(spark, data_dir, name) for name in ("job_scripts", "table_registry"))
+    findings = broken_rules(scripts, registry, load_sql_rules(config))
+    return rank_by_reach(findings, read_table(spark, data_dir, "lineage_edges"))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def bucketed_store(spark: SparkSession, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows in the shared folder and returns all so far, which join by ``keys`` unshuffled.
+
+    Spark keeps the buckets of a table only in its catalog. The entry lasts as long as the block; the rows stay.
+    """
+    name, path = f"yardlight_{uuid.uuid4().hex}", output_folder(spark, None)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def add(rows: DataFrame) -> DataFrame:
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, "parquet", "append", path=path)
+        return spark.table(name)
+
+    try:
+        yield add
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several writes use them."""
