@@ -78,6 +78,8 @@ def test_the_weekly_cube_feeds_a_report_configured_in_yaml(spark, warehouse, out
         ("All: item_count", "2026-W10", "Overall", 3.0),
         ("Busiest", "2026-W10", "BBB2", 2.0),
     ]
+    report = metric_report_build(spark, warehouse.path, csv=str(export), config="packaged:cube_report.toml")
+    assert rows_of(report, "position", "label", "value") == [(0, "Overall", 2), (1, "BBB2", 2 / 3), (2, "AAA1", 1 / 3)]
 
 
 @pytest.mark.parametrize(

@@ -19,14 +19,17 @@ from yardlight.plans.dashboards.datasets import (
 )
 from yardlight.plans.dashboards.delays import arrival_delay_attribution
 from yardlight.plans.dashboards.forecast import facility_arrival_forecast
+from yardlight.plans.dashboards.outlook import facility_inbound_outlook
 from yardlight.plans.dashboards.scheduling import dock_capacity_use
 from yardlight.plans.disruptions.cases import case_open_intervals, case_resolution_times
 from yardlight.plans.disruptions.export import disruption_shift_export, ticket_snapshot_insert
 from yardlight.plans.disruptions.shift_reports import shift_balance_gate, shift_tracker_append, tracker_trends
 from yardlight.plans.governance.gate import change_governance_gate
 from yardlight.plans.governance.health import table_health_check
-from yardlight.plans.governance.lineage import lineage_blast_radius
+from yardlight.plans.governance.lineage import lineage_blast_radius, lineage_reconcile
 from yardlight.plans.governance.preview import query_preview
+from yardlight.plans.governance.scripts import job_schema_check, job_table_usage
+from yardlight.plans.governance.sql_safety import job_sql_audit
 from yardlight.plans.reports.build import metric_completeness_check, metric_report_build
 from yardlight.plans.reports.exports import metric_export_diff
 from yardlight.plans.reports.rollups import metric_rollup_pivot, metric_top_sites
@@ -47,6 +50,7 @@ from yardlight.plans.review.throughput import (
     weekly_metric_cube,
     weekly_review_bridge,
 )
+from yardlight.plans.review.weekly import weekly_review_run
 from yardlight.plans.shipments.agreement import shipment_feed_agreement
 from yardlight.plans.shipments.drift import shipment_eta_drift
 from yardlight.plans.shipments.outages import shipment_poll_outages
@@ -58,6 +62,7 @@ from yardlight.plans.shipments.upsert import (
 )
 from yardlight.plans.yard.appointments import (
     appointment_cast_audit,
+    appointment_delivery_load,
     appointment_latest_version,
     trailer_fallback_appointment,
 )
@@ -107,6 +112,7 @@ JOBS = (
     arrival_delay_attribution,
     facility_arrival_forecast,
     dock_capacity_use,
+    facility_inbound_outlook,
     case_open_intervals,
     case_resolution_times,
     ticket_snapshot_insert,
@@ -118,6 +124,10 @@ JOBS = (
     table_health_check,
     lineage_blast_radius,
     query_preview,
+    job_table_usage,
+    job_schema_check,
+    job_sql_audit,
+    lineage_reconcile,
     metric_report_build,
     metric_report_sheet,
     metric_completeness_check,
@@ -137,6 +147,7 @@ JOBS = (
     shift_yard_counts,
     weekly_review_bridge,
     weekly_metric_cube,
+    weekly_review_run,
     approx_distinct_trailers,
     shipment_feed_agreement,
     shipment_eta_drift,
@@ -148,6 +159,7 @@ JOBS = (
     appointment_latest_version,
     trailer_fallback_appointment,
     appointment_cast_audit,
+    appointment_delivery_load,
     facility_dimension,
     facility_master_audit,
     shared_yard_campuses,

@@ -84,6 +84,16 @@ def check_completeness(sums: DataFrame, built: DataFrame, report: Report) -> Dat
     )
 
 
+def publish_report(lines: DataFrame, report: Report, path: str) -> DataFrame:
+    """Check an export's columns, store its report at ``path`` and its blank sections in ``<path>_warnings``."""
+    sums = node_sums(lines, report)
+    built = Table(lines.sparkSession, path).replace(build_sections(sums, report))
+    warnings = Table(lines.sparkSession, f"{path}_warnings")
+    if blank := warnings.replace(check_completeness(sums, built, report).where("warning")).count():
+        log.warning("%d sections have source rows but no values; see %s", blank, warnings.path)
+    return built
+
+
 def metric_report_build(
     spark: SparkSession,
     data_dir: str,
@@ -101,12 +111,7 @@ def metric_report_build(
     if validate_only:
         require_columns(lines, report)
         return lines.agg(F.count("*").alias("row_count"))
-    folder, sums = output_folder(spark, output), node_sums(lines, report)
-    built = Table(spark, f"{folder}/report").replace(build_sections(sums, report))
-    warnings = Table(spark, f"{folder}/report_warnings")
-    if blank := warnings.replace(check_completeness(sums, built, report).where("warning")).count():
-        log.warning("%d sections have source rows but no values; see %s", blank, warnings.path)
-    return built
+    return publish_report(lines, report, f"{output_folder(spark, output)}/report")
 
 
 def metric_completeness_check(

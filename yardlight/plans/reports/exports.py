@@ -1,5 +1,7 @@
 """The exports behind the reports: lines of text, several numbered exports per report."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,13 @@ def latest_exports(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(materialize(newest)), EXPORT, "left_semi")
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with a header as the lines of report 0, all text. ``line_no`` keeps their order."""
-    lines = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+def read_csv_export(spark: SparkSession, path: str, *, verbatim: bool = False) -> DataFrame:
+    """A CSV file or folder with a header as the lines of report 0, all text. ``line_no`` keeps their order.
+
+    ``verbatim`` also keeps quoted line breaks and tells ``""`` from null; each file is then read by a single task.
+    """
+    exact = {"multiLine": True, "nullValue": uuid.uuid4().hex} if verbatim else {}
+    lines = spark.read.csv(path, header=True, escape='"', enforceSchema=False, **exact)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return lines.withColumns({"report_id": F.lit(0).cast("long"), "line_no": place})
 
