@@ -19,8 +19,8 @@ ALPHABETS |= {"greek": "αβγδε", "han": "遅延荷物車"}
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(None, prose(number, 300, letters), lang) for lang, letters in ALPHABETS.items() for number in range(9)]
-    wrong = (1, prose(0, 30, ALPHABETS["greek"]), "l0")
-    return with_clashes(documents(spark, [*rows, rows[0], wrong, (2, None, "void"), (3, "123", "void"), (4, "x", None)]))
+    odd = [rows[0], (1, prose(0, 30, ALPHABETS["greek"]), "l0"), (2, None, "void"), (3, "123", "void"), (4, "x", None)]
+    return with_clashes(documents(spark, rows + odd))
 
 
 @pytest.fixture(scope="module")
