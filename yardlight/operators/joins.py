@@ -107,7 +107,8 @@ def spell_out(rows: DataFrame, day: str | None = None) -> DataFrame:
 
 def spell_out_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """As :func:`spell_out`, but sorted by one range shuffle that can divide the copies of a row between tasks."""
-    return _repeated(_in_blocks(rows)).orderBy(*order, "_before").drop("_before")
+    spread = _repeated(_in_blocks(rows)).repartitionByRange(*order, "_before")
+    return spread.sortWithinPartitions(*order).drop("_before")
 
 
 def attach_next(rows: DataFrame, schedule: DataFrame, keys: Sequence[str], since: str, day: str) -> DataFrame:
