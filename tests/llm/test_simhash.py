@@ -40,7 +40,7 @@ def test_some_mask_hides_any_difference_within_the_distance(distance, fixed):
 def test_crowded_buckets_lose_no_link(spark, bucket_size):
     dice = random.Random(2)
     prints = {-12345 ^ sum({1 << dice.randrange(0, 63, 3) for _ in range(dice.randint(0, 6))}) for _ in range(400)}
-    found = close_pairs(frame(spark, "bits bigint", [(bits,) for bits in prints]), 2, bucket_size).distinct()
+    found = close_pairs(frame(spark, "node bigint, bits bigint", zip(prints, prints)), 2, bucket_size).distinct()
     assert rows_of(found) == sorted((b, a) for a, b in combinations(sorted(prints), 2) if (a ^ b).bit_count() <= 2)
 
 

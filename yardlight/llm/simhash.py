@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from yardlight.errors import ConfigError
 from yardlight.llm.arrays import each_utf8
+from yardlight.llm.components import connected_components
 from yardlight.llm.frames import unwrapped, wrapped
-from yardlight.operators.graphs import component_roots
 from yardlight.operators.joins import lookup
+from yardlight.operators.ranking import top_per_key
 from yardlight.session import materialize
 
 HASH_SEED = 42
@@ -69,35 +70,40 @@ def covering_masks(distance: int, fixed: int = 0) -> Iterator[int]:
 
 
 def close_pairs(prints: DataFrame, distance: int, bucket_size: int) -> DataFrame:
-    """Links ``(bits, other)`` between all of the distinct fingerprints ``bits`` that are within the distance.
+    """Links ``(node, other)`` between all rows of ``node`` and distinct ``bits`` that are within the distance.
 
-    A bucket of more than ``bucket_size`` fingerprints is not compared but covered again, on the bits that its mask
-    left free. Those halve each time, so a few passes break up any bucket, and no link is lost.
+    A bucket of more than ``bucket_size`` fingerprints is not compared. Each task sends just enough of it to show
+    that, and all its members are then covered again, on the bits that its mask left free. Those halve each time, so
+    a few passes break up any bucket, and no link is lost.
     """
 
     def is_close(other: Column) -> Column:
-        return (other < F.col("bits")) & (F.bit_count(other.bitwiseXOR(F.col("bits"))) <= distance)
+        return (other["bits"] < F.col("bits")) & (F.bit_count(other["bits"].bitwiseXOR(F.col("bits"))) <= distance)
 
-    bucket, links = ["mask", "key"], []
-    is_crowded = F.col("count") > max(bucket_size, 2**distance)
-    crowded, masks = prints.withColumn("fixed", F.lit(0).cast("long")), [0]
-    while masks:
+    bucket, most, links = ["key", "mask"], max(bucket_size, 2**distance), []
+    pending, masks = prints.withColumn("fixed", F.lit(0).cast("long")), [0]
+    while True:
         finer = pa.table({"fixed": masks, "finer": [sorted({*covering_masks(distance, mask)}) for mask in masks]})
         entries = (
-            crowded.join(F.broadcast(prints.sparkSession.createDataFrame(finer)), "fixed")
-            .select("bits", F.explode("finer").alias("mask"))
+            pending.join(F.broadcast(prints.sparkSession.createDataFrame(finer)), "fixed")
+            .select("node", "bits", F.explode("finer").alias("mask"))
             .withColumn("key", F.col("bits").bitwiseAND(F.col("mask")))
         )
         if links:
             # Two crowded buckets can lead a fingerprint to the same finer mask.
-            entries = entries.distinct()
-        shared = materialize(lookup(entries, entries.groupBy(*bucket).count().where("count > 1"), bucket, "inner"))
-        buckets = shared.where(~is_crowded).groupBy(*bucket).agg(F.collect_list("bits").alias("members"))
-        members = buckets.select("members", F.explode("members").alias("bits"))
-        links.append(members.select("bits", F.explode(F.filter("members", is_close)).alias("other")))
-        crowded = shared.where(is_crowded).select("bits", F.col("mask").alias("fixed"))
-        masks = [fixed for (fixed,) in crowded.select("fixed").distinct().collect()]
-    return reduce(DataFrame.union, links)
+            entries = materialize(entries.distinct())
+        buckets = materialize(
+            top_per_key(entries, bucket, ["bits"], most + 1)
+            .groupBy(*bucket)
+            .agg(F.collect_list(F.struct("node", "bits")).alias("members"))
+            .where(F.size("members") > 1)
+        )
+        members = buckets.where(F.size("members") <= most).select("members", F.inline("members"))
+        links.append(members.select("node", F.explode(F.filter("members", is_close)["node"]).alias("other")))
+        if (crowded := buckets.where(F.size("members") > most).select(*bucket)).isEmpty():
+            return reduce(DataFrame.union, links)
+        pending = lookup(entries, crowded, bucket, "left_semi").withColumnRenamed("mask", "fixed")
+        masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 2, bucket_size: int = 128) -> DataFrame:
@@ -112,16 +118,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 2, b
         raise ConfigError(f"a shingle needs a word, and the distance must be 0 to {MAX_DISTANCE}")
     printed = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("bits")))
     named = printed.where(F.isnotnull("doc_id"))
-    prints = materialize(named.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-
-    links = close_pairs(prints.select("bits"), distance, bucket_size)
-    linked = materialize(lookup(prints, component_roots(links).withColumnRenamed("node", "bits"), ["bits"]))
-    linked = linked.withColumn("root", F.coalesce("root", "bits"))
-    groups = lookup(linked, linked.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    return lookup(printed, groups.select("bits", "component_id"), ["bits"]).select(
+    prints = materialize(named.groupBy("bits").agg(F.min("doc_id").alias("node")))
+    groups = prints.join(connected_components(close_pairs(prints, distance, bucket_size)), "node", "left")
+    return lookup(printed, groups, ["bits"]).select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.when(F.isnotnull("doc_id"), F.col("component_id")).alias("component_id"),
+        F.when(F.isnotnull("doc_id"), F.coalesce("root", "node")).alias("component_id"),
     )
 
 
