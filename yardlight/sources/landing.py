@@ -94,7 +94,11 @@ def with_json_array(files: DataFrame, name: str, text: Column, element_type: str
     braces and once inside brackets. Whatever follows its first value may end one of these, but never both.
     """
     is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    envelope = F.when(is_single, F.concat(F.lit('{"values":'), text, F.lit("}")))
+    return _with_first_array(files, name, F.when(is_single, text), element_type)
+
+
+def _with_first_array(files: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
+    envelope = F.concat(F.lit('{"values":'), text, F.lit("}"))
     parsed = F.from_json(envelope, f"values array<{element_type}>, corrupt string", STRICT_JSON)
     valid = F.when(F.col(name)["corrupt"].isNull(), F.col(name)["values"])
     return files.withColumn(name, once(parsed)).withColumn(name, valid)
@@ -108,7 +112,7 @@ def with_json_rows(files: DataFrame) -> DataFrame:
 
 def with_typed_json_rows(files: DataFrame) -> DataFrame:
     """As :func:`with_json_rows`, but each row is a struct of its ``texts`` and its cells as ``variants``."""
-    typed = with_json_array(with_json_rows(files), "variants", F.col("body"), "array<variant>")
+    typed = _with_first_array(with_json_rows(files), "variants", F.col("body"), "array<variant>")
     return typed.withColumn("rows", F.arrays_zip(F.col("rows").alias("texts"), "variants")).drop("variants")
 
 
