@@ -1,9 +1,9 @@
 """Connected components of links between integers, in two shuffles a pass.
 
 These are the star steps of Kiveris et al. (2014) in the partition-aware form of Park et al., "PACC: Large Scale
-Connected Component Computation on Hadoop and Spark" (2020). Every node has a home, and a task contracts all the
-links that it is sent. A node is hung below the smallest of its component with the same home, and only that one
-below the root, so a component with a third of all nodes has no hub that would fill a task.
+Connected Component Computation on Hadoop and Spark" (2020). A node's home is its hash partition, and a task contracts
+all the links that it is sent. A node is hung below the smallest of its component with the same home, and only that
+one below the root, so even the root of a third of all nodes has only a few links per partition.
 """
 
 from collections.abc import Iterator
@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 
 from yardlight.session import materialize
 
-HOMES_PER_PARTITION = 4
-
-# An arbitrary odd multiplier that scatters nodes over their homes.
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-TREES = "node long, parent long, root long, node_home long, parent_home long, at_home boolean, moved boolean"
+TREES = "node long, parent long, root long, at_home boolean, moved boolean"
 
 
 def smallest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -35,35 +30,34 @@ def smallest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.n
     return roots
 
 
-def _contracted(links: DataFrame, homes: int) -> DataFrame:
+def _contracted(links: DataFrame) -> DataFrame:
     """Replace each task's links by trees that connect the same nodes, and say whether any ``root`` has ``moved``.
 
     A link that is only a ``witness`` is kept by another task. Here it just tells its node's home of a smaller root.
     """
+    ends, homes = ("node", "parent", "root"), int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return
-        node, parent, root, witness = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        ids, index = np.unique(np.append(node, parent), return_inverse=True)
-        node, parent = np.split(index, 2)
-        roots, own = smallest_connected(len(ids), node, parent), np.arange(len(ids))
-        home = (ids.view(np.uint64) * MULTIPLIER >> np.uint64(32)).astype(np.int64) % homes
+        witness, *columns = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        ids, seen_at, index = np.unique(np.concatenate(columns[:3]), return_index=True, return_inverse=True)
+        (node, parent, root), home, own = np.split(index, 3), np.concatenate(columns[3:])[seen_at], np.arange(len(ids))
+        roots = smallest_connected(len(ids), np.append(node, node), np.append(parent, root))
         _, first, group = np.unique(roots * homes + home, return_index=True, return_inverse=True)
         parents = np.where(first[group] == own, roots, first[group])
         trees = {
             "node": ids,
             "parent": ids[parents],
             "root": ids[roots],
-            "node_home": home,
-            "parent_home": home[parents],
             "at_home": np.isin(own, node[witness]),
-            "moved": np.full(len(ids), (ids[roots[node]] != root).any()),
+            "moved": np.full(len(ids), (roots[node] != root).any()),
         }
         needed = np.append(node, parent[~witness])
         yield pa.record_batch(trees).filter(np.isin(own, np.append(needed, parents[needed])) & (roots != own))
 
-    return links.select("node", "parent", "root", "witness").mapInArrow(contract, TREES)
+    placed = links.select("witness", *ends, *(F.pmod(F.hash(end), F.lit(homes)).alias(f"{end}_home") for end in ends))
+    return placed.mapInArrow(contract, TREES)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -72,12 +66,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves have no row. A task holds the links of its partition as arrays. The passes end when all links of
     every node, met at its home, name the same root.
     """
-    homes = HOMES_PER_PARTITION * int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     given = links.toDF("node", "parent").selectExpr("bigint(node)", "bigint(parent)", "bigint(parent) AS root")
-    trees = _contracted(given.withColumn("witness", F.lit(False)), homes)
-    both_homes = F.stack(F.lit(2), "parent_home", F.lit(False), "node_home", F.lit(True)).alias("home", "witness")
+    trees = _contracted(given.withColumn("witness", F.lit(False)))
+    both_ends = F.stack(F.lit(2), "parent", F.lit(False), "node", F.lit(True)).alias("end", "witness")
     while True:
-        one_parent_each = _contracted(trees.repartition("node_home").withColumn("witness", F.lit(False)), homes)
-        trees = materialize(_contracted(one_parent_each.select("*", both_homes).repartition("home"), homes))
+        one_parent_each = _contracted(trees.repartition("node").withColumn("witness", F.lit(False)))
+        trees = materialize(_contracted(one_parent_each.select("*", both_ends).repartition("end")))
         if trees.where("moved").isEmpty():
             return trees.where("at_home").select("node", "root")

@@ -117,8 +117,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 2, b
     if shingle_words < 1 or not 0 <= distance <= MAX_DISTANCE:
         raise ConfigError(f"a shingle needs a word, and the distance must be 0 to {MAX_DISTANCE}")
     printed = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("bits")))
-    named = printed.where(F.isnotnull("doc_id"))
-    prints = materialize(named.groupBy("bits").agg(F.min("doc_id").alias("node")))
+    prints = printed.where(F.isnotnull("doc_id")).groupBy("bits").agg(F.min("doc_id").alias("node"))
     groups = prints.join(connected_components(close_pairs(prints, distance, bucket_size)), "node", "left")
     return lookup(printed, groups, ["bits"]).select(
         "doc_id",
