@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import embeddings, smallest_reachable, with_clashes
 from tests.support import rows_of, session_settings
+from yardlight.llm import embedding_dedup
 from yardlight.llm.embedding_dedup import HashTables, embedding_groups
 from yardlight.llm.queries import near_duplicate_embeddings
 
@@ -34,15 +35,22 @@ def test_recall_at_the_threshold_holds_at_any_size(vectors):
     assert (far[0] == far[1]).mean() < 1 / vectors + 1e-4
 
 
-@pytest.mark.parametrize("block_rows", [25, 512])
-def test_links_and_groups_are_those_of_comparing_all_pairs(spark, block_rows):
+@pytest.mark.parametrize("crowd_sample", [0, 60], ids=["no crowd found", "a crowd with a fringe"])
+def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, crowd_sample):
+    monkeypatch.setattr(embedding_dedup, "CROWD_SAMPLE", crowd_sample)
     dice = np.random.default_rng(1)
-    crowd = dice.standard_normal(32) + 0.1 * dice.standard_normal((120, 32))
+    crowd = dice.standard_normal(32) + np.linspace(0.02, 0.18, 120)[:, None] * dice.standard_normal((120, 32))
     arc = [[math.cos(step / 4), math.sin(step / 4), *[0] * 30] for step in range(12)]
     vectors = np.vstack([crowd, crowd[:9], 3 * crowd[:4], arc, *pairs_at(0.95, 40, dice), *pairs_at(0.929, 40, dice)])
     rows = [(1000 - place, vector.tolist(), int(place % 10 == 0)) for place, vector in enumerate(vectors)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        assert rows_of(embedding_groups(embeddings(spark, rows), block_rows=block_rows)) == plain_groups(rows)
+        assert rows_of(embedding_groups(embeddings(spark, rows), block_rows=25)) == plain_groups(rows)
+
+
+def test_a_crowd_too_large_to_compare_pair_by_pair_is_counted_exactly(spark):
+    vectors = 1 + 0.01 * np.random.default_rng(3).standard_normal((20_000, 8))
+    groups = embedding_groups(embeddings(spark, [(own, vector, 1) for own, vector in enumerate(vectors.tolist())]))
+    assert rows_of(groups.groupBy("n_links", "component_id").count()) == [(19_999, 0, 20_000)]
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yardlight.errors import ConfigError
 from yardlight.llm.arrays import matrix, runs
-from yardlight.operators.graphs import component_roots
+from yardlight.llm.components import connected_components, smallest_connected
 from yardlight.operators.joins import lookup
 from yardlight.session import materialize
 
@@ -30,6 +30,9 @@ GRID = 2.0**-20
 
 HASHED_AT_ONCE = 1024
 
+# Crowds are looked for in a sample of this many vectors, which shows any that holds a hundredth of the table.
+CROWD_SAMPLE = 1024
+
 
 def collision_chance(distance: float, width: float) -> float:
     """The probability that two points at this distance fall into the same cell of one projection."""
@@ -70,8 +73,44 @@ class HashTables:
         return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _with_crowds(distinct: DataFrame, hashing: HashTables, threshold: float) -> DataFrame:
+    """Add the number of the ``crowd``, a very large group of near copies, to which a vector belongs, if any.
+
+    A crowd's members lie within half the linking angle of its centre, so all of them link with each other and need
+    not be compared pair by pair. The sample only finds the centres; what it misses is compared in the ordinary way.
+    """
+    inside = math.sqrt((1 + threshold) / 2) + 1e-12
+    sample = distinct.orderBy(F.xxhash64("node")).limit(CROWD_SAMPLE).select("label", "vector").toArrow()
+    units, labels, chosen = hashing.units(sample["vector"]), sample["label"].to_numpy(), []
+    cosines = units @ units.T * (labels[:, None] == labels)
+    company = (cosines >= inside).sum(axis=1)
+    for index in np.argsort(-company, kind="stable"):
+        if company[index] > 2 and not (cosines[index, chosen] >= threshold).any():
+            chosen.append(index)
+    if not chosen:
+        return distinct.withColumn("crowd", F.lit(None).cast("long"))
+    centres, centre_labels = units[chosen], labels[chosen]
+
+    @F.arrow_udf("long")
+    def crowd(labels: pa.Array, vectors: pa.Array) -> pa.Array:
+        is_member = (hashing.units(vectors) @ centres.T >= inside) & (labels.to_numpy()[:, None] == centre_labels)
+        return pa.array(is_member.argmax(axis=1), mask=~is_member.any(axis=1))
+
+    return materialize(distinct.withColumn("crowd", crowd("label", "vector")))
+
+
+def _crowd_links(distinct: DataFrame) -> DataFrame:
+    """For each ``node`` in a crowd: its ``links`` to the rest of that, and the smallest member as its ``peer``."""
+    members = distinct.where(F.isnotnull("crowd"))
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("peer"))
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "size - copies AS links", "peer")
+
+
 def _tiles(distinct: DataFrame, hashing: HashTables, block_rows: int) -> DataFrame:
-    """The vectors to compare, by ``tile``: a bucket, or for a large bucket two of its blocks, ``side`` 0 and 1."""
+    """The vectors to compare, by ``tile``: a bucket, or for a large bucket two of its blocks, ``side`` 0 and 1.
+
+    The members of a bucket's one crowd have blocks of their own, which meet the other blocks but not each other.
+    """
 
     @F.arrow_udf("array<long>")
     def bucket_keys(vectors: pa.Array) -> pa.Array:
@@ -80,19 +119,24 @@ def _tiles(distinct: DataFrame, hashing: HashTables, block_rows: int) -> DataFra
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
     bucket, own, other = ["label", "table", "key"], F.col("own"), F.col("other")
-    entries = distinct.select("node", "label", F.posexplode_outer(bucket_keys("vector")).alias("table", "key"))
-    blocks = F.ceil(F.col("count") / block_rows)
+    entries = distinct.select("node", "label", "crowd", F.posexplode_outer(bucket_keys("vector")).alias("table", "key"))
+    crowded = F.when(F.min("crowd") == F.max("crowd"), F.count("crowd")).otherwise(0)
+    sizes = entries.groupBy(*bucket).agg((F.count("*") - crowded).alias("loose"), crowded.alias("crowded"))
+    loose_blocks, crowd_blocks = (F.ceil(F.col(name) / block_rows) for name in ("loose", "crowded"))
+    is_loose, draw = F.isnull("crowd") | (F.col("crowded") == 0), F.xxhash64("node")
+    block = F.when(is_loose, F.pmod(draw, loose_blocks)).otherwise(loose_blocks + F.pmod(draw, crowd_blocks))
+    blocks_to_meet = loose_blocks + F.when(is_loose, crowd_blocks).otherwise(0)
     seats = (
-        lookup(entries, entries.groupBy(*bucket).count().where("count > 1"), bucket, "inner", nulls_match=True)
-        .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup(entries, sizes.where("loose > 0 AND loose + crowded > 1"), bucket, "inner", nulls_match=True)
+        .withColumn("own", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .select(
             "node",
             F.struct(*bucket, F.least(own, other).alias("low"), F.greatest(own, other).alias("high")).alias("tile"),
             (own > other).cast("byte").alias("side"),
         )
     )
-    return seats.join(distinct.select("node", "copies", "vector"), "node")
+    return seats.join(distinct.select("node", "copies", "crowd", "vector"), "node")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[slice]]]:
@@ -110,18 +154,6 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield pa.Table.from_batches(held), [slice(0, None)]
 
 
-def _forest(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``size`` indexes, the smallest that the pairs connect it to."""
-    roots = np.arange(size)
-    while (apart := roots[first] != roots[second]).any():
-        first, second = first[apart], second[apart]
-        ends = roots[first], roots[second]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _tile_links(tiles: DataFrame, hashing: HashTables, threshold: float) -> DataFrame:
     """Per tile and linked ``node``: its number of ``links`` there, and a ``peer`` that stands for all it reaches there.
 
@@ -131,12 +163,14 @@ def _tile_links(tiles: DataFrame, hashing: HashTables, threshold: float) -> Data
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, parts in _whole_tiles(batches):
             units, found = hashing.units(rows["vector"]), []
-            nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "copies", "side"))
+            # A null crowd becomes NaN, which differs from every crowd and from itself.
+            nodes, copies, sides, crowds = (rows[name].to_numpy() for name in ("node", "copies", "side", "crowd"))
             _, tables, _, low, high = (field.to_numpy() for field in rows["tile"].flatten())
             for part in parts:
                 members = units[part]
                 order = np.arange(len(members)) if low[part.start] == high[part.start] else sides[part]
-                first, second = np.nonzero((members @ members.T >= threshold) & (order[:, None] < order))
+                is_pair = (order[:, None] < order) & (crowds[part, None] != crowds[part])
+                first, second = np.nonzero(is_pair & (members @ members.T >= threshold))
                 for earlier in hashing.keys(members, tables[part.start]).T if len(first) else ():
                     is_new = earlier[first] != earlier[second]
                     first, second = first[is_new], second[is_new]
@@ -145,7 +179,7 @@ def _tile_links(tiles: DataFrame, hashing: HashTables, threshold: float) -> Data
                 if len(first):
                     ends, partners = np.append(first, second), np.append(second, first)
                     links = np.bincount(ends, copies[part][partners], len(members)).astype(np.int64)
-                    peers = nodes[part][_forest(len(members), first, second)]
+                    peers = nodes[part][smallest_connected(len(members), first, second)]
                     found.append(np.stack([nodes[part], links, peers])[:, links > 0])
             if found:
                 yield pa.record_batch(list(np.ascontiguousarray(np.hstack(found))), ["node", "links", "peer"])
@@ -161,8 +195,8 @@ def embedding_groups(
 
     The result has a row for each: ``vec_id``, its ``n_links``, the smallest id that links lead to, ``component_id``,
     and whether that is its own, ``kept``. No link is false. A pair exactly at the threshold is found with probability
-    ``recall`` at any size of the table, and closer pairs more surely. Equal vectors are compared as one, and a large
-    bucket in tiles of two blocks of about ``block_rows``.
+    ``recall`` at any size of the table, and closer pairs more surely. Equal vectors are compared as one, a crowd of
+    near copies through its centre, and any other large bucket in tiles of two blocks of about ``block_rows``.
 
     A row links with nothing if its id or label is null, or its vector is null, zero or holds a null or non-finite
     value. Shorter vectors are filled up with zeros. Repeated rows link with each other. Other columns are ignored,
@@ -188,11 +222,13 @@ def embedding_groups(
     dimensions, vectors = labels.agg(F.max("dimensions"), F.max("vectors")).first()
     hashing = HashTables.sized(dimensions or 1, vectors or 1, threshold, recall, seed)
 
-    found = materialize(_tile_links(_tiles(distinct, hashing, block_rows), hashing, threshold))
+    distinct = _with_crowds(distinct, hashing, threshold)
+    compared = _tile_links(_tiles(distinct, hashing, block_rows), hashing, threshold)
+    found = materialize(compared.union(_crowd_links(distinct)))
     classes = (
         distinct.select("content", "node", "copies")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(component_roots(found.select("node", "peer")), "node", "left")
+        .join(connected_components(found.select("node", "peer")), "node", "left")
     )
     component = F.coalesce("root", "node", "vec_id")
     return lookup(rows.select("vec_id", "content"), classes, ["content"]).select(
