@@ -13,8 +13,8 @@ from yardlight.errors import ConfigError
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How a byte-level BPE divides a text before it merges bytes.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level BPE divides a text before it merges bytes, with the commonest case, a word, tried first.
+BYTE_LEVEL_SPLIT = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Anything but Latin, Greek, Cyrillic, punctuation and symbols, whose classes no recent Unicode version has changed.
 UNSETTLED_CHARACTER = re.compile(r"[^\x00-\U0000052f\U00001e00-\U00002bff]")
