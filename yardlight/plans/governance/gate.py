@@ -94,9 +94,10 @@ def score_after(change: Change, current: DataFrame, proposed: DataFrame, before:
         .agg(F.count_if(old > 0), F.count_if(new > 0), F.sum(new), F.count_if(new == 0), F.count_if(new > 1))
         .first()
     )
+    faults = [f"{verb} {keys} keys" for verb, keys in (("loses", lost), ("repeats", repeated)) if keys]
     return before._replace(
         phase="after",
-        findings=[f"{verb} {keys} keys" for verb, keys in (("loses", lost), ("repeats", repeated)) if keys],
+        findings=[*before.findings, *faults],
         completeness=1 - lost / max(old_keys, 1),
         grain_integrity=new_keys / new_rows if new_rows else 1.0,
     )

@@ -15,12 +15,19 @@ EDGE = ["upstream_table", "downstream_table"]
 
 
 def job_reach(lineage: DataFrame, jobs: DataFrame) -> DataFrame:
-    """For each ``job_name`` of ``jobs`` that writes a table: how many tables it writes or feeds, at any depth."""
+    """For each of a few ``jobs`` that writes a table: how many tables it writes or feeds, at any depth."""
     outputs = lookup(lineage, jobs.select("job_name").distinct(), ["job_name"], "left_semi")
     reached = reachable_from(lineage.select(*EDGE), outputs.select("job_name", "downstream_table"))
     return reached.groupBy(F.col("origin").alias("job_name")).agg(F.count("*").alias("tables_reached"))
 
 
+def every_job_reach(lineage: DataFrame) -> DataFrame:
+    """The :func:`job_reach` of all jobs. Their walks overlap, so all are read off one closure of the lineage."""
+    outputs = lineage.select("job_name", F.col("downstream_table").alias("source")).dropna().distinct()
+    fed = shortest_paths(lineage.select(*EDGE)).join(outputs, "source").select("job_name", "target")
+    return fed.union(outputs).groupBy("job_name").agg(F.count_distinct("target").alias("tables_reached"))
+
+
 def found_edges(scripts: DataFrame) -> DataFrame:
     """An edge from every table that a script reads to every table that it writes, so also through temporary ones."""
 

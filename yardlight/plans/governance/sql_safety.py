@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yardlight.config.sql_rules import SqlRule, load_sql_rules
 from yardlight.functions.sql_text import NAME, call_arguments
 from yardlight.operators.joins import lookup
-from yardlight.plans.governance.lineage import job_reach
+from yardlight.plans.governance.lineage import every_job_reach
 from yardlight.plans.governance.scripts import STATEMENT, statements
 from yardlight.session import materialize
 from yardlight.sources.literals import literal_rows
@@ -48,7 +48,7 @@ def rank_by_reach(findings: DataFrame, lineage: DataFrame) -> DataFrame:
     """
     findings = materialize(findings)
     jobs = findings.select("job_name").distinct()
-    reach = materialize(jobs.join(job_reach(lineage, jobs), "job_name", "left").fillna({"tables_reached": 0}))
+    reach = materialize(jobs.join(every_job_reach(lineage), "job_name", "left").fillna({"tables_reached": 0}))
     greatest_first = Window.orderBy(F.desc("tables_reached"))
     ranks = reach.select("tables_reached").distinct().withColumn("reach_rank", F.row_number().over(greatest_first))
     return lookup(findings, lookup(reach, ranks, ["tables_reached"]), ["job_name"], nulls_match=True)
