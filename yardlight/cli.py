@@ -52,8 +52,8 @@ def _option(annotation: Any) -> dict[str, Any]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job. Unlike in the library, runs are strict and as of now unless told otherwise."""
-    scheduled = {"strict": True, "as_of": datetime.now(UTC).replace(tzinfo=None, microsecond=0)}
+    """One subcommand per job. Unlike in the library, runs are strict, linted and as of now unless told otherwise."""
+    scheduled = {"strict": True, "lint": True, "as_of": datetime.now(UTC).replace(tzinfo=None, microsecond=0)}
     parser = argparse.ArgumentParser(prog="yardlight", description="Freight and yard analytics on Apache Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for job in JOBS:

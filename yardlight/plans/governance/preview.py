@@ -94,15 +94,16 @@ def query_preview(
     sql: str = GATE_ACTIVITY,
     published: str | None = None,
     timeout: float = TIMEOUT_SECONDS,
+    lint: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Run any query over the source tables and return its first 20 rows, its row count and its column names.
 
-    It may also use the tables that jobs have stored in the folder ``published``. Known mistakes in it are logged. A
-    statement that is no query, fails or outlasts ``timeout`` seconds gives one row of ``status`` and ``error``
-    instead, or fails the run if ``strict``.
+    It may also use the tables that jobs have stored in the folder ``published``. With ``lint``, known mistakes in it
+    are logged. A statement that is no query, fails or outlasts ``timeout`` seconds gives one row of ``status`` and
+    ``error`` instead, or fails the run if ``strict``.
     """
-    for correction in find_hazards(spark, data_dir, [sql])[0]:
+    for correction in find_hazards(spark, data_dir, [sql])[0] if lint else ():
         log.warning("the query should %s", correction)
     try:
         with time_limit(spark, timeout):

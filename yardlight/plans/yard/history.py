@@ -113,7 +113,7 @@ def yard_history_append(
     output: str | None = None,
     first_date: date | None = None,
     last_date: date | None = None,
-    dates_per_write: int = 31,
+    dates_per_write: int = 92,
 ) -> DataFrame:
     """Daily: add every closing snapshot that ``yard_history`` lacks, and return the whole history.
 
