@@ -86,6 +86,18 @@ def test_a_passage_in_every_document_is_linked_to_its_first_only(spark):
     assert found == [(number, 0, 1, 71) for number in range(1, 600)]
 
 
+def test_earlier_fragments_do_not_hide_a_passage(spark):
+    rows, expected = [], []
+    for number in range(0, 400, 10):
+        shared = words(f"shared {number}", 50 + number % 7)
+        fragments = [shared[:49], shared[-49:], shared[5:45]]
+        rows += [(number + place, " ".join(fragment)) for place, fragment in enumerate(fragments)]
+        for doc_id in range(number + 3, number + 6):
+            rows.append((doc_id, " ".join([f"<{doc_id}", *shared, f"{doc_id}>"])))
+        expected += [(doc_id, number + 3, 1, 1 + len(shared)) for doc_id in (number + 4, number + 5)]
+    assert rows_of(repeated_passages(documents(spark, rows)), "doc_id", "source_doc_id", "start", "end") == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long, refrain = prose(1, 60), prose(2, 60_000), f"{prose(3, 9)} " * 200
     kept = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, long), (5, refrain), (6, "la " * 900)]
