@@ -11,6 +11,7 @@ from tests.llm.corpus import documents, prose, smallest_reachable, with_clashes,
 from tests.support import frame, rows_of
 from yardlight.llm.queries import near_duplicate_documents
 from yardlight.llm.simhash import close_pairs, covering_masks, drop_near_duplicates, simhash_groups
+from yardlight.operators import joins
 
 
 def plain_fingerprint(text):
@@ -61,7 +62,9 @@ def test_the_sample_corpus_is_grouped_as_by_comparing_all_pairs(spark, sample_ta
     assert rows_of(near_duplicate_documents(spark, str(tables))) == plain_groups(texts)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     docs = with_clashes(documents(spark, [(2, "a b c"), (1, "A B C"), (1, "A B C"), (3, None), (4, ""), (None, "x")]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == [(1, "A B C"), (3, None), (None, "x")]

@@ -18,7 +18,7 @@ from yardlight.errors import ConfigError
 from yardlight.llm.arrays import each_utf8
 from yardlight.llm.components import connected_components
 from yardlight.llm.frames import unwrapped, wrapped
-from yardlight.operators.joins import lookup
+from yardlight.operators.joins import broadcast_if_small, lookup
 from yardlight.operators.ranking import top_per_key
 from yardlight.session import materialize
 
@@ -130,8 +130,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     """One unchanged row for each group of :func:`simhash_groups`, that with the smallest id.
 
     Of several rows with that id one stays, chosen by a hash of the text. Rows without an id are in no group and stay.
+    Only the texts of repeated ids are grouped; the others are not shuffled at all if the ids are measured to be few.
     """
-    firsts = simhash_groups(docs, shingle_words, distance).where("doc_id = component_id").select("doc_id")
-    rows = wrapped(docs.where(F.isnotnull("doc_id")), "doc_id")
-    once = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
-    return unwrapped(once.join(firsts.distinct(), "doc_id")).union(docs.where(F.isnull("doc_id")))
+    firsts = materialize(
+        simhash_groups(docs, shingle_words, distance)
+        .groupBy("doc_id")
+        .agg(F.bool_or(F.expr("doc_id <=> component_id")).alias("stays"), (F.count("doc_id") > 1).alias("repeated"))
+        .where("stays")
+    )
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(ids.select("doc_id"))
+        return lookup(wrapped(docs, "doc_id"), wanted, ["doc_id"], "left_semi", nulls_match=True)
+
+    once = rows_of(firsts.where("repeated")).groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return unwrapped(rows_of(firsts.where("NOT repeated")).unionByName(once))
