@@ -76,6 +76,23 @@ def test_the_mix_repeats_whole_rows(spark):
     assert Counter(rows_of(mixed, "source")) == {("a",): 15, ("b",): 5}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_the_mix_takes_what_was_assigned_even_of_rows_that_share_an_id(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(number, prose(number, 1 + number % 7), "en", ["a", "b", None][number % 3]) for number in range(300)]
+    rows += [(None, prose(number, 5), "en", "b") for number in range(40)] + [(7, "said again", "en", None)] * 90
+    docs, weights, assigned = documents(spark, rows), named_weights({"a": 1, "b": 2, None: 1}), Counter()
+    for row in dicts(assign_copies(docs.withColumn("size", word_count("text")), weights)):
+        assigned[row["doc_id"], row["source"]] += row["copies"]
+    assert assigned[None, "b"] % 40 and assigned[7, None] % 90
+    assert Counter(rows_of(mix_documents(with_clashes(docs), weights), "doc_id", "source")) == assigned
+
+
+def test_the_mix_does_not_shuffle_the_texts(spark, sample_tables):
+    docs = spark.read.parquet(str(sample_tables / "sf0.001" / "documents.parquet"))
+    assert "Exchange hashpartitioning" not in plan_of(mix_documents(docs, **MIX))
+
+
 def test_only_ascii_white_space_divides_words(spark):
     texts = [None, "", " \t\n\v\f\r", "a\tb\nc\vd\fe\rf g", "one\xa0word\x1c\x85", "word " * 200_000]
     counted = documents(spark, list(enumerate(texts))).select("doc_id", word_count("text"))

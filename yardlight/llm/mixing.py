@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yardlight.errors import ConfigError, JobError
 from yardlight.llm.frames import hash_block, ranked, unwrapped, wrapped
-from yardlight.operators.joins import is_small, lookup
+from yardlight.operators.joins import broadcast_if_small, is_small, lookup
 from yardlight.session import materialize
 from yardlight.sources.literals import literal_rows
 
@@ -148,6 +148,11 @@ def _rounded(cells: DataFrame) -> DataFrame:
     )
 
 
+def _draw() -> Column:
+    """The order in which the documents of a cell are rounded up."""
+    return F.xxhash64("doc_id")
+
+
 def assign_copies(sized: DataFrame, weigh: Weighing, budget: float = 1.0, max_copies: int = 2) -> DataFrame:
     """Add ``source_size``, ``target``, ``rate`` and ``copies`` to rows with ``doc_id``, ``source`` and ``size``.
 
@@ -158,7 +163,7 @@ def assign_copies(sized: DataFrame, weigh: Weighing, budget: float = 1.0, max_co
     """
     if budget < 0 or max_copies < 1:
         raise ConfigError("a mix needs a budget of at least 0 and at least 1 copy")
-    draw = F.xxhash64("doc_id")
+    draw = _draw()
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     rows = wrapped(sized, "doc_id", "source", size, hash_block(sized.sparkSession, draw).alias("block"))
     blocks = materialize(rows.groupBy("source", "size", "block").count())
@@ -172,8 +177,43 @@ def assign_copies(sized: DataFrame, weigh: Weighing, budget: float = 1.0, max_co
     return unwrapped(decided, "source_size", "target", "rate", "copies")
 
 
+def _cuts(decided: DataFrame) -> DataFrame:
+    """The decisions of :func:`assign_copies` in one row per source and size.
+
+    Every document is taken ``least`` times, and once more if its draw is at most ``cut``. If the rows with just that
+    draw were ``parted``, only ``ups`` of them are taken once more.
+    """
+    draws = decided.groupBy("source", "size", F.floor("rate").alias("least"), _draw().alias("cut")).agg(
+        F.count_if(F.col("copies") > F.col("rate")).alias("ups"), (F.min("copies") < F.max("copies")).alias("parted")
+    )
+    last = F.max_by(F.struct("cut", "ups", "parted"), F.when(F.col("ups") > 0, F.col("cut"))).alias("last")
+    return draws.groupBy("source", "size", "least").agg(last).select("source", "size", "least", "last.*")
+
+
 def mix_documents(docs: DataFrame, weigh: Weighing, budget: float = 1.0, max_copies: int = 2) -> DataFrame:
-    """The mix itself: every row of ``docs``, unchanged, as often as :func:`assign_copies` takes it for its words."""
-    sized = wrapped(docs, "doc_id", "source", word_count("text").alias("size"))
-    repeated = F.array_repeat("row", F.col("copies").cast("int"))
-    return assign_copies(sized, weigh, budget, max_copies).select(F.inline(repeated))
+    """The mix itself: every row of ``docs``, unchanged, as often as :func:`assign_copies` takes it for its words.
+
+    The copies are decided without the texts, and reach them as one cut per source and size. Those grow with the square
+    root of a source's words; as long as they are measured to be small, the texts are not shuffled. Only rows that
+    share the id at a cut have to be ranked, which is done by a hash of the text.
+    """
+    cell, size, by_text = ["source", "size"], word_count("text").alias("size"), F.xxhash64("row.text")
+    decided = assign_copies(materialize(docs.select("doc_id", "source", size)), weigh, budget, max_copies)
+    cuts = materialize(_cuts(decided))
+    sent, is_tied = broadcast_if_small(cuts), F.col("draw").eqNullSafe(F.when(F.col("parted"), F.col("cut")))
+
+    def with_cuts(rows: DataFrame) -> DataFrame:
+        return lookup(rows.select("row", "draw", "source", size), sent, cell, "inner", nulls_match=True)
+
+    def taken(rows: DataFrame, once_more: Column) -> DataFrame:
+        copies = F.col("least") + F.when(once_more, 1).otherwise(0)
+        return rows.select(F.inline(F.array_repeat("row", copies.cast("int"))))
+
+    drawn = wrapped(docs, "source", "text", _draw().alias("draw"))
+    mix = taken(with_cuts(drawn).where(~is_tied), F.col("draw") <= F.col("cut"))
+    if (parted := cuts.where("parted").select(F.col("cut").alias("draw"))).isEmpty():
+        return mix
+    tied = with_cuts(lookup(drawn, broadcast_if_small(parted.distinct()), ["draw"], "left_semi")).where(is_tied)
+    tied = materialize(tied.withColumn("block", hash_block(docs.sparkSession, by_text)))
+    in_order = ranked(tied, tied.groupBy(*cell, "block").count(), cell, [by_text])
+    return mix.union(taken(in_order, F.col("rank") < F.col("ups")))
