@@ -109,7 +109,8 @@ def _pages(texts: DataFrame, requests: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(pages, schema)
 
     wanted = requests.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_set("page").alias("pages"))
-    return lookup(texts, wanted, ["doc_id"], "inner").mapInArrow(cut, "owner long, page int, words binary")
+    owners = lookup(texts, broadcast_if_small(written(wanted)), ["doc_id"], "inner")
+    return owners.mapInArrow(cut, "owner long, page int, words binary")
 
 
 def align_chains(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
