@@ -36,7 +36,6 @@ def test_features_see_through_disguises():
     rude, null, empty, alone, _, stretched = (dict(zip(FEATURES, row)) for row in dense_features(texts, {"grob": 0.7}))
     assert rude == {
         "hits": 2,
-        "distinct_hits": 2,
         "hit_density": 2 / 5,
         "insult_density": 1 / 5,
         "learned_density": 1 / 5,
@@ -57,12 +56,6 @@ def test_the_lexicon_has_the_stem_but_not_the_words_of_a_copied_text(model):
     assert model.lexicon == {"grobn": 1}
 
 
-def test_a_repeated_word_is_one_distinct_hit():
-    features = dense_features(pa.array(["idiot Idiot, 1d1ot", "nothing", "idiot loser"]), {})
-    assert features[:, [FEATURES.index("hits"), FEATURES.index("distinct_hits")]].tolist() == [[3, 1], [0, 0], [2, 2]]
-    assert not dense_features(pa.array(["nothing"]), {}).any()
-
-
 def test_unseen_texts_are_scored_whole(spark, model):
     toxic = [insulting(2001), insulting(2001), f"{prose(1, 100_000)} GR0BNISH grobnoid"]
     clean = [prose(2002, 62), prose(1, 100_000), None, ""]

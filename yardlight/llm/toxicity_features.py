@@ -34,7 +34,6 @@ STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 
 FEATURES = (
     "hits",
-    "distinct_hits",
     "hit_density",
     "insult_density",
     "learned_density",
@@ -111,10 +110,8 @@ def dense_features(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
         closeness = np.maximum(closeness, (text_at[nearest] == text_at[hits]) / np.maximum(abs(nearest - hits), 1))
 
     length = np.maximum(count(pc.not_equal(tokens, "")), 1)
-    hit_words = words.take(token_at[hits]).dictionary_encode().indices.to_numpy()
     features = {
         "hits": count(is_hit),
-        "distinct_hits": np.bincount(np.unique([text_at[hits], hit_words], axis=1)[0], minlength=len(texts)),
         "hit_density": count(is_hit) / length,
         "insult_density": count(is_insult) / length,
         "learned_density": count(weights > 0) / length,
