@@ -98,6 +98,38 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert rows_of(repeated_passages(documents(spark, rows)), "doc_id", "source_doc_id", "start", "end") == expected
 
 
+def with_edits(passage, count, dice):
+    """Replace, insert or delete words, though not at the ends. The edits are made up for the test."""
+    source = list(passage)
+    for at in sorted(dice.sample(range(1, len(passage) - 1), count), reverse=True):
+        source[at : at + 1] = dice.choice([[f"#{at}"], [f"#{at}", source[at]], []])
+    return source
+
+
+def test_edited_passages_are_found_down_to_the_least_identity(spark):
+    dice, texts = random.Random(7), {}
+    for number in range(400):
+        shared = words(f"shared {number}", dice.randint(50, 100))
+        source = with_edits(shared, len(shared) * (5, 10, 15, 20)[number % 4] // 100, dice)
+        for doc_id, passage in ((number, source), (1000 + number, shared)):
+            texts[doc_id] = [*words(f"before {doc_id}", number % 30), *passage, *words(f"after {doc_id}", number % 7)]
+    found = dicts(repeated_passages(documents(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()])))
+    assert {(row["doc_id"], row["source_doc_id"]) for row in found} == {(1000 + n, n) for n in range(400)}
+    for row in found:
+        passage = texts[row["doc_id"]][row["start"] : row["end"]]
+        source = texts[row["source_doc_id"]][row["source_start"] : row["source_end"]]
+        assert len(passage) >= 50 and plain_distance(passage, source) <= row["edits"] <= len(passage) / 5
+
+
+def test_four_unedited_words_in_a_row_are_enough_and_one_edit_more_is_too_many(spark):
+    shared = words(1, 50)
+    # The edits are made up for the test.
+    edited = [f"#{at}" if at % 5 == 3 else word for at, word in enumerate(shared)]
+    unlike = [f"%{at}" if at % 5 == 3 or at == 1 else word for at, word in enumerate(shared)]
+    found = repeated_passages(documents(spark, [*enumerate(map(" ".join, (shared, edited, unlike)))]))
+    assert rows_of(found.drop("checksum")) == [(1, 0, 50, 0, 0, 50, 10)]
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long, refrain = prose(1, 60), prose(2, 60_000), f"{prose(3, 9)} " * 200
     kept = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, long), (5, refrain), (6, "la " * 900)]

@@ -41,6 +41,26 @@ class PassageRules:
         """The fewest words from the first seed's start to the last one's, in an exact passage of ``min_words``."""
         return max(self.min_words - self.seed_words - 2 * (self.window - 1), 0)
 
+    def allowed_edits(self, words: int) -> int:
+        """The most edits in a passage of so many words."""
+        return int(words * (1 - self.min_identity) + 1e-9)
+
+    @property
+    def sure_words(self) -> int:
+        """How many unedited words in a row every passage has, however its edits are spread."""
+        lengths = range(self.min_words, self.reach + 1)
+        return max(min(words // (self.allowed_edits(words) + 1) for words in lengths), 1)
+
+    @property
+    def reach(self) -> int:
+        """How many words a single run of equal words is extended by, each way."""
+        return 2 * self.min_words
+
+    @property
+    def drift(self) -> int:
+        """How many words either text may get ahead of the other in that extension."""
+        return self.allowed_edits(self.min_words)
+
 
 class Passage(NamedTuple):
     """Words ``start`` to ``end`` of a text, which ``edits`` turn into words of its source. Ends are exclusive."""

@@ -5,6 +5,7 @@ The matches of a pair are chained, and only the pages of words under a chain are
 
 The first document with a seed may have only a fragment of a passage that later ones share. Where shared seeds have led
 to no passage, the search is therefore repeated with seeds as long as a whole passage, which no fragment can hold.
+Edits can spoil all of these seeds, so the remaining words are then searched densely; see :mod:`.sweeping`.
 """
 
 import re
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardlight.llm.arrays import each_utf8, text_slices
+from yardlight.llm.arrays import ROW_BYTES, each_utf8, text_slices
 from yardlight.llm.chaining import PassageRules, align, chains, seeds, word_hashes
 from yardlight.llm.frames import unwrapped, written
+from yardlight.llm.sweeping import Block, sweep
 from yardlight.operators.joins import broadcast_if_small, lookup, with_keys_of
 
 PAGE_WORDS = 64
+BLOCK_BYTES = 16 * 2**20
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CHAIN = ["doc_id", "source_doc_id", "chain"]
 PASSAGE_FIELDS = ("start", "end", "source_doc_id", "source_start", "source_end", "edits", "checksum")
@@ -172,6 +175,64 @@ def _doubtful_places(texts: DataFrame, sown: DataFrame, unexplained: DataFrame,
     return lookup(texts, broadcast_if_small(written(positions)), ["doc_id"], "inner").select("doc_id", "text", places)
 
 
+def _blocks(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """One row per block of ``texts``, each with its ``words`` and which of them are ``covered`` by those ``found``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                rows = []
+                for row in batch[part].to_pylist():
+                    words = word_hashes(row["text"].encode())
+                    covered = np.zeros(len(words), bool)
+                    for span in row["spans"] or ():
+                        if zlib.crc32(words[span["start"] : span["end"]]) == span["checksum"]:
+                            covered[span["start"] : span["end"]] = True
+                    rows.append({"doc_id": row["doc_id"], "words": words.tobytes(), "covered": covered.tobytes()})
+                yield pa.RecordBatch.from_pylist(rows)
+
+    texts = texts.dropna()
+    (size,) = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()
+    count = (size or 0) // BLOCK_BYTES + 1
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "checksum")).alias("spans"))
+    return written(
+        lookup(texts, broadcast_if_small(written(spans)), ["doc_id"])
+        .mapInArrow(hashed, "doc_id long, words binary, covered binary")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
+        .repartitionById(count, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "words", "covered"))).alias("texts"))
+        .select("texts")
+    )
+
+
+def remaining_passages(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages with words outside those ``found``, from a dense search of every block against every block."""
+
+    def unpacked(block: pa.Scalar) -> tuple[Block, np.ndarray]:
+        ids, words, covered = (column.to_pylist() for column in block.values.flatten())
+        lengths, words = np.array([*map(len, covered)]), np.frombuffer(b"".join(words), "<u4")
+        return Block(np.array(ids), lengths, words, rules), np.frombuffer(b"".join(covered), bool)
+
+    def swept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, other in zip(batch["texts"], batch["sources"], strict=True):
+                (text, covered), (source, _) = unpacked(own), unpacked(other)
+                if rows := list(sweep(text, source, covered, rules)):
+                    yield pa.record_batch([*map(pa.array, zip(*rows, strict=True))], ["doc_id", *PASSAGE_FIELDS])
+
+    blocks = _blocks(texts, found)
+    source = F.min(F.struct("edits", "source_doc_id", "source_start", "source_end")).alias("source")
+    return (
+        blocks.crossJoin(blocks.toDF("sources").hint("shuffle_replicate_nl"))
+        .mapInArrow(swept, _long_columns("doc_id", *PASSAGE_FIELDS))
+        .groupBy("doc_id", "start", "end", "checksum")
+        .agg(source)
+        .select("*", "source.*")
+        .select("doc_id", *PASSAGE_FIELDS)
+    )
+
+
 def repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> DataFrame:
     """One row per passage of a ``text`` that repeats one in a document with a smaller ``doc_id``.
 
@@ -192,7 +253,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> Dat
     whole = replace(rules, seed_words=max(rules.min_words, rules.seed_words), window=1)
     doubtful = _doubtful_places(texts, sown, _outside(matches, found, rules), rules)
     overlooked = _outside(seed_matches(sow_seeds(doubtful, whole)), found, whole)
-    return found.union(align_chains(texts, written(chain_matches(overlooked, whole)), whole))
+    found = found.union(written(align_chains(texts, written(chain_matches(overlooked, whole)), whole)))
+    return found.union(written(remaining_passages(texts, found, rules)))
 
 
 def _cut_out(text: str, passages: list[dict]) -> dict:
