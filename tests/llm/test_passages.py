@@ -130,6 +130,29 @@ def test_four_unedited_words_in_a_row_are_enough_and_one_edit_more_is_too_many(s
     assert rows_of(found.drop("checksum")) == [(1, 0, 50, 0, 0, 50, 10)]
 
 
+@pytest.mark.parametrize("block_bytes", [2**24, 2**16])
+def test_an_edited_passage_is_found_among_many_holders_of_its_lines(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("yardlight.llm.passages.BLOCK_BYTES", block_bytes)
+    shared = words(1, 200)
+    fragments = [shared[at : at + 30] for at in range(0, 180, 10)] * 20
+    # The edits are made up for the test.
+    edited = [f"#{at}" if at % 40 == 20 else word for at, word in enumerate(shared)]
+    texts = [*fragments, shared, *fragments, edited]
+    found = repeated_passages(documents(spark, [*enumerate(map(" ".join, texts))]))
+    assert set(rows_of(found, "doc_id", "source_doc_id")) == {(len(texts) - 1, len(fragments))}
+    assert {at for start, end in rows_of(found, "start", "end") for at in range(start, end)} == set(range(200))
+
+
+def test_the_ends_of_a_repeat_go_with_the_boilerplate_between_them(spark):
+    rows, expected = [], []
+    for count in range(1, 31):
+        boilerplate = prose(f"boilerplate {count}", 70)
+        repeat = f"{prose(f'before {count}', 31 - count)} {boilerplate} {prose(f'after {count}', count)}"
+        rows += [(count, boilerplate), (100 + count, repeat), (200 + count, f"< {repeat} >")]
+        expected.append((200 + count, "< >"))
+    assert rows_of(remove_repeated_passages(documents(spark, rows)).where("doc_id > 200"), "doc_id", "text") == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long, refrain = prose(1, 60), prose(2, 60_000), f"{prose(3, 9)} " * 200
     kept = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, long), (5, refrain), (6, "la " * 900)]

@@ -1,28 +1,26 @@
 """Find and remove passages that repeat, word for word or nearly, what a document with a smaller id says.
 
-Every seed is matched to its first occurrence in the corpus only, so a passage in n documents makes n - 1 pairs.
-The matches of a pair are chained, and only the pages of words under a chain are fetched to align it.
+A first search takes out the bulk. Its sparse seeds are matched to their first occurrence in the corpus, so a passage in
+n documents makes n - 1 pairs. The matches of a pair are chained, and only the pages under a chain are fetched.
 
-The first document with a seed may have only a fragment of a passage that later ones share. Where shared seeds have led
-to no passage, the search is therefore repeated with seeds as long as a whole passage, which no fragment can hold.
-Edits can spoil all of these seeds, so the remaining words are then searched densely; see :mod:`.sweeping`.
+Edits can spoil all of those seeds, and the first document with a seed may have only a fragment of a passage that later
+ones share. A second search therefore tries every short seed with a word still left against all its earlier holders.
 """
 
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardlight.llm.arrays import ROW_BYTES, each_utf8, text_slices
 from yardlight.llm.chaining import PassageRules, align, chains, seeds, word_hashes
 from yardlight.llm.frames import unwrapped, written
 from yardlight.llm.sweeping import Block, sweep
-from yardlight.operators.joins import broadcast_if_small, lookup, with_keys_of
+from yardlight.operators.joins import broadcast_if_small, lookup
 
 PAGE_WORDS = 64
 BLOCK_BYTES = 16 * 2**20
@@ -36,18 +34,12 @@ def _long_columns(*names: str) -> str:
 
 
 def sow_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``seed`` at each ``position`` of the texts; only at a text's ``places``, if there is such a column."""
-
-    def only_at(found: tuple[np.ndarray, ...], places: pa.Scalar) -> list[np.ndarray]:
-        is_wanted = np.isin(found[1], places.values.to_numpy())
-        return [values[is_wanted] for values in found]
+    """The ``seed`` at each ``position`` of the texts."""
 
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 found = (seeds(word_hashes(text), rules) for text in each_utf8(batch["text"][part]))
-                if "places" in batch.schema.names:
-                    found = map(only_at, found, batch["places"][part])
                 hashes, positions, leads = zip(*found, strict=True)
                 ids = batch["doc_id"][part].to_numpy().repeat([*map(len, hashes)])
                 hashes, positions, leads = map(np.concatenate, (hashes, positions, leads))
@@ -154,27 +146,6 @@ def align_chains(texts: DataFrame, found: DataFrame, rules: PassageRules) -> Dat
     return excerpts.join(found, CHAIN).mapInArrow(aligned, _long_columns("doc_id", *PASSAGE_FIELDS))
 
 
-def _outside(matches: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The matches whose seed lies within none of the passages that were ``found`` in its document."""
-    position = F.col("position")
-    within = (F.col("start") <= position) & (position + rules.seed_words <= F.col("end"))
-    spans = broadcast_if_small(found.select("doc_id", "start", "end"))
-    return lookup(matches, spans, ["doc_id"], "left_anti", where=within)
-
-
-def _doubtful_places(texts: DataFrame, sown: DataFrame, unexplained: DataFrame, rules: PassageRules) -> DataFrame:
-    """The texts with the ``places`` at which an exact passage made of ``unexplained`` seeds, or its source, can begin.
-
-    Such a passage has a seed within a window of its start, and another at least ``min_span`` words after that.
-    """
-    ahead = Window.partitionBy("doc_id").orderBy("position")
-    ahead = ahead.rangeBetween(rules.min_span, max(rules.min_words - rules.seed_words, 0))
-    openings = unexplained.withColumn("followers", F.count("*").over(ahead)).where("followers > 0")
-    positions = with_keys_of(sown, "seed", openings).groupBy("doc_id").agg(F.collect_set("position").alias("at"))
-    places = F.flatten(F.transform("at", lambda at: F.sequence(at - rules.window + 1, at))).alias("places")
-    return lookup(texts, broadcast_if_small(written(positions)), ["doc_id"], "inner").select("doc_id", "text", places)
-
-
 def _blocks(texts: DataFrame, found: DataFrame) -> DataFrame:
     """One row per block of ``texts``, each with its ``words`` and which of them are ``covered`` by those ``found``."""
 
@@ -238,22 +209,17 @@ def repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> Dat
 
     ``start`` and ``end`` count words from 0, the end excluded. ``edits`` of words turn the passage into the words
     ``source_start`` to ``source_end`` of ``source_doc_id``, and ``checksum`` identifies its words. Passages may
-    overlap. No exact repeat of ``min_words`` goes unnoticed, even if still earlier documents have fragments of it.
-    Where a repeat overlaps a passage from another source, an end of it that is too short to be a passage may be left.
+    overlap. Every word of an exact repeat of ``min_words`` lies in one, whatever still earlier documents have of it.
+    An edited repeat is found from any run of ``sure_words`` unedited words, within the rules' ``reach`` and ``drift``
+    of that run. An end of it that by itself falls below the identity may be left.
 
     Rows with a null id or text take no part, and rows with the same id are one document, which never repeats itself.
     Other columns are ignored, and no rows give no rows.
     """
     rules = rules or PassageRules()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sown = sow_seeds(texts, rules)
-    matches = written(seed_matches(sown))
+    matches = seed_matches(sow_seeds(texts, rules))
     found = written(align_chains(texts, written(chain_matches(matches, rules)), rules))
-
-    whole = replace(rules, seed_words=max(rules.min_words, rules.seed_words), window=1)
-    doubtful = _doubtful_places(texts, sown, _outside(matches, found, rules), rules)
-    overlooked = _outside(seed_matches(sow_seeds(doubtful, whole)), found, whole)
-    found = found.union(written(align_chains(texts, written(chain_matches(overlooked, whole)), whole)))
     return found.union(written(remaining_passages(texts, found, rules)))
 
 
