@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardlight.llm.frames import written
 from yardlight.llm.mixing import mix_documents
-from yardlight.llm.queries import MIX, NEAR_DUPLICATES, TOXIC_FROM, piece_manifest, toxicity_model
+from yardlight.llm.packing import cut_documents, place_pieces
+from yardlight.llm.queries import MIX, NEAR_DUPLICATES, TOXIC_FROM, toxicity_model
 from yardlight.llm.secret_scan import mask_secrets
 from yardlight.llm.simhash import drop_near_duplicates
 from yardlight.sources.warehouse import read_table
@@ -36,8 +37,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, also of a repeated one, its place in a sequence. A null text is empty."""
-    return piece_manifest(docs)
+    """Cut every row, also a repeated one, into pieces of token ``ids`` placed in sequences. A null text is empty."""
+    return place_pieces(cut_documents(docs))
 
 
 STAGES = [

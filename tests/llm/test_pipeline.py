@@ -2,14 +2,17 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, arrow_table, prose, with_clashes
 from tests.support import rows_of
 from yardlight.llm.frames import written
+from yardlight.llm.tokens import read_tokenizer
 
 CLEAN = {number: prose(number, 40) for number in range(90)}
 TOXIC = {number: f"{prose(number, 38)} stupid idiot" for number in range(100, 130)}
@@ -61,5 +64,14 @@ def test_every_copy_of_the_mix_is_packed(stages):
     assert ids(stages["packing"].where("start = 0")) == ids(stages["mixing"])
 
 
+def test_the_packed_corpus_holds_the_tokens_of_the_masked_texts(stages):
+    tokenizer, expected = Tokenizer.from_str(read_tokenizer(None)), Counter()
+    for doc_id, text in rows_of(stages["mixing"], "doc_id", "text"):
+        tokens = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        expected.update((doc_id, at, *tokens[at : at + 1024]) for at in range(0, len(tokens), 1024))
+    pieces = rows_of(stages["packing"], "doc_id", "start", "ids")
+    assert Counter((doc_id, at, *np.frombuffer(held, "<u4").tolist()) for doc_id, at, held in pieces) == expected
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).count() == 0
