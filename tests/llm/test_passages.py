@@ -13,6 +13,7 @@ from tests.support import rows_of
 from yardlight.llm.chaining import PassageRules, align, chains, edit_distance
 from yardlight.llm.passages import remove_repeated_passages, repeated_passages
 from yardlight.llm.queries import documents_without_repeats
+from yardlight.llm.sweeping import sweep
 
 FEW_WORDS = st.lists(st.integers(0, 2), max_size=14)
 
@@ -143,6 +144,50 @@ def test_an_edited_passage_is_found_among_many_holders_of_its_lines(spark, monke
     assert {at for start, end in rows_of(found, "start", "end") for at in range(start, end)} == set(range(200))
 
 
+def test_the_dense_search_grows_with_the_corpus_and_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr("yardlight.llm.passages.BLOCK_BYTES", 2**16)
+    searched = spark.sparkContext.accumulator(0)
+
+    def counted(block, *rest):
+        searched.add(len(block.words))
+        return sweep(block, *rest)
+
+    monkeypatch.setattr("yardlight.llm.passages.sweep", counted)
+    texts = [words(number, 500) for number in range(100)]
+    # The edits are made up for the test.
+    texts += [[f"#{at}" if at % 5 == 3 else word for at, word in enumerate(text[300:350])] for text in texts[:20]]
+    found = repeated_passages(documents(spark, [*enumerate(map(" ".join, texts))]))
+    assert rows_of(found.drop("checksum")) == [(100 + number, 0, 50, number, 300, 350, 10) for number in range(20)]
+    assert 0 < searched.value < 2 * sum(map(len, texts))
+
+
+def test_no_spread_of_edits_hides_a_passage(spark, monkeypatch):
+    monkeypatch.setattr("yardlight.llm.passages.BLOCK_BYTES", 2**18)
+    dice, rows = random.Random(3), []
+    for number in range(200):
+        text, source, runs = [], [], [3] * 11
+        for _ in range(7):
+            runs[dice.randrange(11) if number % 2 else number % 11] += 1
+        # The edits are made up for the test.
+        for place, length in enumerate(runs):
+            run = [f"{number}.{place}.{at}" for at in range(length)]
+            text += ["#", *run] if place else run
+            source += dice.choice([run, ["%", *run]])
+        rows += [(number, " ".join(source)), (1000 + number, " ".join(text))]
+    found = rows_of(repeated_passages(documents(spark, rows)), "doc_id", "source_doc_id", "start", "end", "edits")
+    assert found == [(1000 + number, number, 0, 50, 10) for number in range(200)]
+
+
+def test_runs_of_one_word_are_matched_across_edits(spark, monkeypatch):
+    monkeypatch.setattr("yardlight.llm.passages.BLOCK_BYTES", 2**13)
+    # The stuttering texts are made up for the test.
+    texts = ["la " * 22 + f"{number} " * 30 for number in range(40)]
+    texts += ["la " * 22 + "x " * 6 + "di " * 22, "ho " * 22 + "x " * 6 + "ho " * 22]
+    texts += [text.replace("x", "y") for text in texts[40:]]
+    found = repeated_passages(documents(spark, [*enumerate(texts)]))
+    assert rows_of(found.drop("checksum")) == [(42, 0, 50, 40, 0, 50, 6), (43, 0, 50, 41, 0, 50, 6)]
+
+
 def test_the_ends_of_a_repeat_go_with_the_boilerplate_between_them(spark):
     rows, expected = [], []
     for count in range(1, 31):
