@@ -1,19 +1,24 @@
 """Repeated passages are found through edits, and removed from all but their first document."""
 
 import random
+import zlib
 from functools import cache
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import dicts, documents, prose, with_clashes, words
+from tests.llm.corpus import dicts, documents, plan_of, prose, with_clashes, words
 from tests.support import rows_of
-from yardlight.llm.chaining import PassageRules, align, chains, edit_distance
+from yardlight.llm.chaining import PassageRules, align, chains, chains_of_pairs, edit_distance, seeds
+from yardlight.llm.frames import written
 from yardlight.llm.passages import remove_repeated_passages, repeated_passages
 from yardlight.llm.queries import documents_without_repeats
 from yardlight.llm.sweeping import sweep
+from yardlight.llm.words import each_split, packed_places, unpacked_places
 
 FEW_WORDS = st.lists(st.integers(0, 2), max_size=14)
 
@@ -229,3 +234,78 @@ def test_the_sample_corpus_loses_every_exact_repeat_and_nothing_unlike_its_sourc
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_the_search_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(number, prose(number % 10, 80)) for number in range(20)])
+    found = repeated_passages(docs.mapInArrow(counted, docs.schema))
+    assert rows_of(found, "doc_id", "source_doc_id") == [(10 + number, number) for number in range(10)]
+    assert reads.value == 20
+
+
+def test_the_stored_words_are_not_shuffled_when_nothing_can_be_broadcast(spark, monkeypatch):
+    plans, setting = [], "spark.sql.autoBroadcastJoinThreshold"
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return written(rows)
+
+    monkeypatch.setattr("yardlight.operators.joins.BROADCAST_BYTES", -1)
+    for module in ("passages", "excerpts"):
+        monkeypatch.setattr(f"yardlight.llm.{module}.written", recorded)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = repeated_passages(documents(spark, [(number, prose(1, 80)) for number in range(2)]))
+    finally:
+        spark.conf.set(setting, before)
+    assert rows_of(found.drop("checksum")) == [(1, 0, 80, 0, 0, 80, 0)]
+    steps = [line for plan in plans for line in plan.splitlines() if "- Filter" not in line and "- Project" not in line]
+    readers = [above for above, step in pairwise(steps) if "FileScan" in step and "text_bytes" in step]
+    assert readers and not any("Exchange" in step for step in readers)
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text() | st.text("aZ\0É \t\r\x0e\x1f\xa0") | st.text("aB", min_size=7, max_size=20)))
+def test_words_hashed_together_are_those_of_each_text_alone(texts):
+    for text, (encoded, starts, hashes) in zip(texts, each_split(pa.array(texts, pa.string())), strict=True):
+        own = (text or "").encode().lower().split()
+        assert hashes.tolist() == [*map(zlib.crc32, own)]
+        assert [encoded[start : start + len(word)].lower() for start, word in zip(starts, own, strict=True)] == own
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=30), min_size=1, max_size=4), st.integers(1, 7))
+def test_the_seeds_of_a_text_leave_no_window_out_and_ignore_its_neighbours(texts, window):
+    rules, texts = PassageRules(seed_words=3, window=window), [np.array(text, np.uint32) for text in texts]
+    numbers, *together = seeds(texts, rules)
+    for number, text in enumerate(texts):
+        _, *alone = seeds([text], rules)
+        assert [column[numbers == number].tolist() for column in together] == [column.tolist() for column in alone]
+        assert all(set(range(at, at + window)) & set(alone[1]) for at in range(len(text) - window - 1))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 2)] * 2, *[st.integers(0, 120)] * 2), min_size=1, max_size=25))
+def test_pairs_chained_together_have_the_chains_of_each_alone(matches):
+    rules, expected = PassageRules(), []
+    for pair in sorted({match[:2] for match in matches}):
+        anchors = [match[2:] for match in matches if match[:2] == pair]
+        expected += [(*pair, number, chain) for number, chain in enumerate(chains(anchors, rules))]
+    found = chains_of_pairs(np.array(matches).T, rules)
+    assert [(*row[:3], [*zip(*row[3:], strict=True)]) for row in found] == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([-(2**63), 0, 7, 2**63 - 1]), st.integers(0, 2**31 - 1)), min_size=1))
+def test_packed_places_come_back_whole(places):
+    ids, positions = np.array(places).T
+    unpacked = unpacked_places(packed_places(ids, positions.astype(np.int32)), len(places))
+    assert [*zip(*unpacked, strict=True)] == places
