@@ -13,11 +13,12 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import dicts, documents, plan_of, prose, with_clashes, words
 from tests.support import rows_of
+from yardlight.llm import sweeping
 from yardlight.llm.chaining import PassageRules, align, chains, chains_of_pairs, edit_distance, seeds
 from yardlight.llm.frames import written
 from yardlight.llm.passages import remove_repeated_passages, repeated_passages
 from yardlight.llm.queries import documents_without_repeats
-from yardlight.llm.sweeping import sweep
+from yardlight.llm.sweeping import AHEAD, BACK, Block, sweep
 from yardlight.llm.words import each_split, packed_places, unpacked_places
 
 FEW_WORDS = st.lists(st.integers(0, 2), max_size=14)
@@ -149,6 +150,16 @@ def test_an_edited_passage_is_found_among_many_holders_of_its_lines(spark, monke
     assert {at for start, end in rows_of(found, "start", "end") for at in range(start, end)} == set(range(200))
 
 
+@pytest.mark.parametrize("pairs", [30, 100])
+def test_every_two_holders_of_a_common_line_meet(spark, monkeypatch, pairs):
+    monkeypatch.setattr("yardlight.llm.passages.BLOCK_BYTES", 2**14)
+    texts = [[*words("line", 10), *words(number, 40)] for number in range(pairs)]
+    # The edits are made up for the test. They leave no seed outside the line.
+    texts += [["#" if at >= 10 and at % 4 == 2 else word for at, word in enumerate(text)] for text in texts]
+    found = repeated_passages(documents(spark, [*enumerate(map(" ".join, texts))]))
+    assert rows_of(found.drop("checksum")) == [(pairs + number, 0, 50, number, 0, 50, 10) for number in range(pairs)]
+
+
 def test_the_dense_search_grows_with_the_corpus_and_not_with_its_square(spark, monkeypatch):
     monkeypatch.setattr("yardlight.llm.passages.BLOCK_BYTES", 2**16)
     searched = spark.sparkContext.accumulator(0)
@@ -193,6 +204,50 @@ def test_runs_of_one_word_are_matched_across_edits(spark, monkeypatch):
     assert rows_of(found.drop("checksum")) == [(42, 0, 50, 40, 0, 50, 6), (43, 0, 50, 41, 0, 50, 6)]
 
 
+def swept(texts, rules):
+    """The passages of the dense search alone, without their checksums. A text's id is its number."""
+    ids, lengths = np.arange(len(texts)), np.array([*map(len, texts)])
+    block = Block(ids, ids * 0, lengths, np.concatenate(texts).astype("<u4"), rules)
+    at_home = np.ones(lengths.sum(), bool)
+    return [row[:-1] for row in sweep(block, ~at_home, at_home, rules)]
+
+
+def test_the_alignments_do_not_multiply_with_the_holders_of_a_run(monkeypatch):
+    aligned, extensions = [], sweeping._extensions
+
+    def counted(*arguments):
+        edits, leads = extensions(*arguments)
+        aligned[-1] += edits.shape[1]
+        return edits, leads
+
+    monkeypatch.setattr(sweeping, "_extensions", counted)
+    for holders in (10, 100):
+        aligned.append(0)
+        # The stuttering texts are made up for the test.
+        texts = [[own] * 20 + [1] * size + [own] * 20 for own, size in enumerate([45] * holders + [60, 60], 2)]
+        spans = [row[1:3] for row in swept(texts, PassageRules()) if row[0] == holders + 1]
+        assert {at for span in spans for at in range(*span)} == set(range(20, 80))
+    assert aligned[1] <= 1.1 * aligned[0]
+
+
+@pytest.mark.parametrize(("min_words", "min_identity"), [(50, 0.8), (20, 0.7), (12, 1.0), (130, 0.9)])
+def test_the_bounds_on_an_alignment_change_no_passage(monkeypatch, min_words, min_identity):
+    rules, dice, corpora = PassageRules(min_words, min_identity), random.Random(11), []
+    # The stuttering texts and their edits are made up for the test.
+    for number in range(30):
+        shared = [word for word in dice.choices(range(600), k=150) for _ in range(dice.randint(1, 1 + number % 3 * 6))]
+        cuts = [shared[dice.randrange(30) :][: dice.randint(rules.min_words, 3 * rules.min_words)] for _ in range(4)]
+        texts = [with_edits(cut, len(cut) * dice.randrange(20) // 100, dice) for cut in cuts]
+        corpora.append([[zlib.crc32(str(word).encode()) for word in text] for text in texts])
+    found = [swept(texts, rules) for texts in corpora]
+
+    def all_words(block, edges, *_):
+        return np.stack([block.room(edges[0, 0], BACK), block.room(edges[1, 0], AHEAD)]).clip(max=rules.reach)
+
+    monkeypatch.setattr(sweeping, "_useful_words", all_words)
+    assert any(found) and found == [swept(texts, rules) for texts in corpora]
+
+
 def test_the_ends_of_a_repeat_go_with_the_boilerplate_between_them(spark):
     rows, expected = [], []
     for count in range(1, 31):
